@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
+from holdfast.functions.columns import constant
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import LINE, RAW_HEADERS
 
@@ -45,20 +46,19 @@ def check_headers(files: DataFrame) -> DataFrame:
     each business column's place from 1, or 0 if it is absent.
     """
     header = F.regexp_replace(F.regexp_extract("csv_text", r"\A[^\n]*+\n?", 0), r"\r?\n", "")
-    standard_names = F.create_map(*(F.lit(text) for name, raw in RAW_HEADERS.items() for text in (raw, name)))
-    names = F.transform(
-        F.transform(_split_fields(header), _unquote),
-        lambda name: F.coalesce(F.try_element_at(standard_names, name), name),
-    )
-    missing = F.array_except(F.lit(list(LINE)), "_names")
-    n_columns = F.when(header == "", 0).otherwise(F.size("_names"))
-    return files.withColumn("_names", names).select(
+    standard_names = constant({raw: name for name, raw in RAW_HEADERS.items()}, "map<string, string>")
+    names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(standard_names[name], name))
+    named = _with_once(_with_once(files, header=header), names=names)
+
+    missing = F.array_except(F.lit(list(LINE)), "names")
+    n_columns = F.when(F.col("header") == "", 0).otherwise(F.size("names"))
+    return named.select(
         *files.columns,
         (F.size(missing) == 0).alias("accepted"),
         F.array_join(missing, ",").alias("missing_columns"),
         (n_columns - len(LINE) + F.size(missing)).alias("n_extra_columns"),
         n_columns.alias("n_columns"),
-        F.struct(*(F.array_position("_names", name).cast("int").alias(name) for name in LINE)).alias("positions"),
+        F.struct(*(F.array_position("names", name).cast("int").alias(name) for name in LINE)).alias("positions"),
     )
 
 
@@ -72,22 +72,22 @@ def parse_lines(checked_files: DataFrame) -> DataFrame:
         checked_files.where("accepted")
         .select("file_name", "n_columns", "positions", F.posexplode(_lines()).alias("offset", "raw_line"))
         .where("offset > 0 AND raw_line != ''")
-        .withColumn("fields", _split_fields(F.col("raw_line")))
     )
-    raw_fields = lines.withColumns({name: F.get("fields", F.col("positions")[name] - 1) for name in LINE})
-    texts = raw_fields.withColumns({name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in LINE})
+    split = _with_once(lines, fields=_fields(F.col("raw_line")))
+    texts = _with_once(split, **{f"{name}_text": F.get("fields", F.col("positions")[name] - 1) for name in LINE})
+    typed = _with_once(texts, **{name: _typed(F.col(f"{name}_text"), LINE[name]) for name in LINE})
 
-    reason = F.when(~F.concat("raw_line", F.lit(",")).rlike(_WELL_QUOTED_FIELDS), "broken quoting")
+    line = F.col("raw_line")
+    reason = F.when(line.contains('"') & ~F.concat(line, F.lit(",")).rlike(_WELL_QUOTED_FIELDS), "broken quoting")
     reason = reason.when(F.size("fields") != F.col("n_columns"), "wrong field count")
-    for name, data_type in LINE.items():
-        if data_type in _FORMS:
-            reason = reason.when(F.col(name).isNotNull() & _typed(name).isNull(), f"invalid {name}")
-    return texts.withColumn("reason", reason).select(
+    for name in LINE:
+        reason = reason.when(F.col(name).isNull() & (F.col(f"{name}_text") != ""), f"invalid {name}")
+    return typed.withColumn("reason", reason).select(
         "file_name",
         (F.col("offset") + 1).alias("line_no"),
-        *(_typed(name).alias(name) for name in LINE),
+        *LINE,
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("raw_line")).alias("raw_line"),
+        F.when(F.col("reason").isNotNull(), line).alias("raw_line"),
     )
 
 
@@ -124,19 +124,25 @@ def _lines() -> Column:
     return F.split("csv_text", r"\r?\n")
 
 
-def _split_fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+def _fields(line: Column) -> Column:
+    """A line's fields without their quotes. Most lines have none and need no pattern matching."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(as_written, unquote)).otherwise(F.split(line, ","))
 
 
-def _typed(name: str) -> Column:
-    """A business column's text as its declared type; null if it is empty or not of that type."""
-    text, data_type = F.col(name), LINE[name]
-    if data_type not in _FORMS:
-        return text
+def _typed(text: Column, data_type: str) -> Column:
+    """A field as its declared type; null if it is empty or not written in that type's form."""
+    if data_type == "string":
+        return F.when(text != "", text)
     digits = F.substring_index(text, ".", 1) if data_type == "bigint" else text
     return F.when(text.rlike(_FORMS[data_type]), digits.try_cast(data_type))
+
+
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a one-row generator; as plain columns, filters would repeat them at every use."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
