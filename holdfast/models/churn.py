@@ -25,6 +25,9 @@ VECTOR = "_inputs"
 # Below this many rows per task, a pass of the tree learner costs more to schedule than to compute.
 _MIN_ROWS_PER_TASK = 50_000
 
+# Without a least gain, MLlib goes on splitting nodes whose customers are all alike.
+_MIN_SPLIT_GAIN = 1e-12
+
 
 def input_names(features: DataFrame) -> tuple[str, ...]:
     """Every column of a feature table is a model input, except the id and the label."""
@@ -118,10 +121,17 @@ class TrainingSet:
         """The label and `VECTOR` of one cross-validation fold."""
         return with_vector(self.rows.where(F.col("cv_fold") == cv_fold), self.inputs).select("churned", VECTOR)
 
-    def fit_trees(self, setting: Trees, n_trees: int | None = None, without: int | None = None) -> GBTClassificationModel:
-        """Class-weighted boosted trees on all training customers, or on all but the fold `without`."""
+    def examples(self, without: int | None = None) -> DataFrame:
+        """What `fit_trees` learns from: all training customers, or all but the fold `without`.
+
+        They are stored, since every fit reads them several times and ships their lineage with each pass.
+        """
         self._require(1 if without is None else self.options.n_folds)
         learns = F.col("fold") == TRAIN if without is None else F.col("cv_fold") != without
+        return materialize(with_vector(self.rows.where(learns), self.inputs).select("churned", "class_weight", VECTOR))
+
+    def fit_trees(self, setting: Trees, examples: DataFrame, n_trees: int | None = None) -> GBTClassificationModel:
+        """Class-weighted boosted trees with logistic loss."""
         learner = GBTClassifier(
             featuresCol=VECTOR,
             labelCol="churned",
@@ -132,16 +142,16 @@ class TrainingSet:
             subsamplingRate=setting.row_share,
             featureSubsetStrategy=str(float(setting.column_share)),
             minWeightFractionPerNode=min(setting.min_leaf_weight / self.n_train, 0.25),
+            minInfoGain=_MIN_SPLIT_GAIN,
             seed=self.seed,
         )
-        trees = learner.fit(with_vector(self.rows.where(learns), self.inputs).select("churned", "class_weight", VECTOR))
-        return trees.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
+        return learner.fit(examples).setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
 
     def fit_calibrated(self, setting: Trees) -> ChurnModel:
         """Per fold, fit trees on the other folds and learn their map on customers that they have not seen."""
 
         def fit_fold(cv_fold: int) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-            trees = self.fit_trees(setting, without=cv_fold)
+            trees = self.fit_trees(setting, self.examples(without=cv_fold))
             return trees, fit_score_map(with_probability(self.held_out(cv_fold), trees, "score"), "score")
 
         folds = (partial(fit_fold, cv_fold) for cv_fold in range(self.options.n_folds))

@@ -52,7 +52,9 @@ class Benchmark:
 def fit_and_score(training: TrainingSet, setting: Trees) -> tuple[ChurnModel, DataFrame]:
     """The calibrated model for `setting`, and all customers with the columns `RAW` and `CALIBRATED`."""
     trees, model = concurrently(
-        training.spark, partial(training.fit_trees, setting), partial(training.fit_calibrated, setting)
+        training.spark,
+        lambda: training.fit_trees(setting, training.examples()),
+        lambda: training.fit_calibrated(setting),
     )
     raw = with_probability(with_vector(training.rows, training.inputs), trees, RAW)
     return model, model.score_vectors(raw, CALIBRATED).drop(VECTOR)

@@ -72,7 +72,8 @@ def random_search(training: TrainingSet) -> Search:
     options = training.options
     settings = draw_settings(options.search_space, options.n_candidates, training.seed)
     folds = range(options.n_folds)
-    fits = (partial(training.fit_trees, each, options.search_trees, fold) for fold in folds for each in settings)
+    examples = concurrently(training.spark, *(partial(training.examples, without=fold) for fold in folds))
+    fits = (partial(training.fit_trees, each, rows, options.search_trees) for rows in examples for each in settings)
     models = concurrently(training.spark, *fits, at_most=options.concurrent_fits)
 
     per_fold = (

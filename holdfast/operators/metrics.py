@@ -1,7 +1,6 @@
 """How well churn scores rank and predict, for any number of scores in one plan.
 
-The operators take a long table with a `score`, the label `churned`, and columns that name the score.
-Scores that are null or not finite are left out.
+The operators take a long table with a finite `score`, the label `churned`, and columns that name the score.
 """
 
 from __future__ import annotations
@@ -21,8 +20,8 @@ def named(*columns: str) -> dict[str, Column]:
 
 
 def long_scores(rows: DataFrame, scores: Mapping[str, Column], *keep: str, name: str = "score_name") -> DataFrame:
-    """One row per customer and entry of `scores`, in the shape that the other operators take."""
-    return rows.select(*keep, "churned", stacked(scores, name, "score"))
+    """One row per customer and entry of `scores`, leaving out scores that are null or not finite."""
+    return rows.select(*keep, "churned", stacked(scores, name, "score")).where(is_finite("score"))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,10 +61,8 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
     """
     m = round(2 / max_error)
     levels = constant([(i + 0.5) / m for i in range(m)], "array<double>")
-    sketches = (
-        scored.where(is_finite("score"))
-        .groupBy(*by, "churned")
-        .agg(F.count("*").alias("n"), F.percentile_approx("score", levels, accuracy=5 * m).alias("quantiles"))
+    sketches = scored.groupBy(*by, "churned").agg(
+        F.count("*").alias("n"), F.percentile_approx("score", levels, accuracy=5 * m).alias("quantiles")
     )
     stand_ins = sketches.select(*by, "churned", "n", F.explode("quantiles").alias("score"))
     # Every stand-in weighs as much as its whole label, so the counts come out exactly m times too high.
@@ -76,25 +73,20 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
 def brier_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: `n_scored`, the mean squared error `brier`, `mean_predicted` and the actual `churn_rate`."""
     error = F.col("score") - F.col("churned")
-    return (
-        scored.where(is_finite("score"))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.avg(error * error).alias("brier"),
-            F.avg("score").alias("mean_predicted"),
-            F.avg("churned").alias("churn_rate"),
-        )
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("n_scored"),
+        F.avg(error * error).alias("brier"),
+        F.avg("score").alias("mean_predicted"),
+        F.avg("churned").alias("churn_rate"),
     )
 
 
 def reliability_curve(scored: DataFrame, n_bins: int) -> DataFrame:
     """Predicted against observed churn per `score_name` and quantile bin; equal scores share a bin."""
-    finite = scored.where(is_finite("score"))
     bin_no = F.lit(None).cast("int")
-    for name, edges in quantile_edges(finite, "score", "score_name", n_bins).items():
+    for name, edges in quantile_edges(scored, "score", "score_name", n_bins).items():
         bin_no = F.when(F.col("score_name") == name, edges_below("score", edges)).otherwise(bin_no)
-    return finite.groupBy("score_name", bin_no.alias("bin_no")).agg(
+    return scored.groupBy("score_name", bin_no.alias("bin_no")).agg(
         F.count("*").alias("n_customers"),
         F.avg("score").alias("mean_predicted"),
         F.avg("churned").alias("observed_churn_rate"),
@@ -105,8 +97,7 @@ def _tie_runs(scored: DataFrame, by: Sequence[str], weight: Column | int = 1) ->
     """One run per distinct score, so that a score shared by most customers becomes one row."""
     churned = F.col("churned")
     return (
-        scored.where(is_finite("score"))
-        .groupBy(*by, "score")
+        scored.groupBy(*by, "score")
         .agg(F.sum(churned * weight).alias("n_churned"), F.sum((1 - churned) * weight).alias("n_stayed"))
         .withColumn("wins", pairs() / 2)
     )

@@ -12,6 +12,7 @@ from holdfast.models.value import SCORES, ValueModel
 from holdfast.operators.dependence import HABITS
 from holdfast.operators.features import Activity, fill_missing, join_features
 from holdfast.operators.rfm import RFM, SUMMARY, customer_histories
+from holdfast.plans.stages import stored_activity
 from holdfast.settings import Features, Settings
 from holdfast.sources.workspace import Workspace
 
@@ -47,3 +48,10 @@ class ScoringModels:
         """The summary, purchase habits, value scores and `p_churn` for rows of `features_at`."""
         valued = self.value.score(self.churn.score(features), settings.windows.holdout_days, settings.valuation)
         return valued.select("customer_id", *RFM, *HABITS, *SCORES, "p_churn")
+
+
+def rescore(workspace: Workspace, cutoff: date, settings: Settings) -> DataFrame:
+    """Score the workspace's loaded customers at `cutoff` with its saved models, into `rescored_customers`."""
+    models = ScoringModels.load(workspace)
+    features = models.features_at(stored_activity(workspace), cutoff, settings)
+    return workspace.table("rescored_customers").replace(models.score(features, settings))

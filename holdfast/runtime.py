@@ -33,6 +33,7 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }

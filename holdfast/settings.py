@@ -139,7 +139,7 @@ class Training:
     test_share: float = 0.20
     n_folds: int = 5
     n_candidates: int = 30
-    search_trees: int = 4
+    search_trees: int = 3
     n_trees: int = 12
     concurrent_fits: int = 12
     trees: Trees = Trees()

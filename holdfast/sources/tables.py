@@ -55,6 +55,15 @@ def read_order_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_read_sheet(spark, path) for path in paths))
 
 
+def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.csv` files directly in a folder, as an `extract_files` table."""
+    return _open(spark.read.format("binaryFile"), f"{folder}/*.csv").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("content").cast("string").alias("csv_text"),
+    )
+
+
 def normalize_columns(sheet: DataFrame, source: str = "the sheet") -> DataFrame:
     """The business columns under their standard names and types; all other columns are dropped."""
     stored_types = dict(sheet.dtypes)

@@ -29,7 +29,7 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
 
 def load_extracts(files: DataFrame, workspace: Workspace) -> DataStreamWriter:
     """Load each landed extract file exactly once, into the tables of `ingest_extracts`."""
-    return _writer(files, workspace, "file_ledger", lambda batch, no: ingest_extracts(batch, workspace, no))
+    return _writer(files, workspace, "file_ledger", lambda batch, _: ingest_extracts(batch, workspace))
 
 
 def route_lines(lines: DataFrame, workspace: Workspace, rules: Cleaning) -> DataStreamWriter:

@@ -16,9 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.runtime import literal_table
+from holdfast.settings import Evaluation, SearchSpace, Settings, Training
 from holdfast.sources.schemas import LINE, TABLES, ddl
 from holdfast.sources.tables import table_path
 
+# A small search, for tests of what the stages do around it.
+QUICK = Settings(
+    training=Training(n_folds=3, n_candidates=2, search_trees=2, n_trees=4, search_space=SearchSpace(max_depth=(2, 3))),
+    evaluation=Evaluation(n_resamples=200),
+)
+
 _SQL_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
