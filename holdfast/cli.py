@@ -53,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="From order lines to a retention plan, on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (stage, summary) in _STAGES.items():
-        command = commands.add_parser(name, aliases=["all"] if name == "allocate" else [], parents=[shared], help=summary)
+        aliases = ["all"] if name == "allocate" else []
+        command = commands.add_parser(name, aliases=aliases, parents=[shared], help=summary)
         command.add_argument("--order-lines", nargs="+", default=[], metavar="PATH", help="Parquet or CSV sheets")
         command.add_argument("--playbook", metavar="PATH", help="Parquet table of the action for each segment")
         command.add_argument("--features", metavar="PATH", help="use this feature table instead of building one")
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="DATE", help="the new cut-off")
     command.set_defaults(run=lambda arguments, workspace, settings: rescore(workspace, arguments.as_of, settings))
 
-    command = commands.add_parser("ingest", parents=[shared], help="load a folder's new CSV extracts, with a quarantine")
+    command = commands.add_parser("ingest", parents=[shared], help="load a folder's new CSV extracts")
     command.add_argument("--extracts", required=True, metavar="PATH", help="folder of .csv files")
     command.set_defaults(run=_ingest)
     return parser

@@ -20,7 +20,8 @@ def fit_score_map(labelled: DataFrame, score: str) -> IsotonicRegressionModel:
     rates = labelled.groupBy(F.col(score).alias(_INPUT)).agg(
         F.avg("churned").alias("churn_rate"), F.count("*").cast("double").alias("n")
     )
-    return IsotonicRegression(featuresCol=_INPUT, labelCol="churn_rate", weightCol="n", predictionCol=_OUTPUT).fit(rates)
+    learner = IsotonicRegression(featuresCol=_INPUT, labelCol="churn_rate", weightCol="n", predictionCol=_OUTPUT)
+    return learner.fit(rates)
 
 
 def apply_score_map(rows: DataFrame, score_map: IsotonicRegressionModel, score: str, output: str) -> DataFrame:

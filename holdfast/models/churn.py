@@ -174,7 +174,8 @@ class TrainingSet:
             tol=1e-9,
         )
         fitted = learner.fit(with_vector(self.rows.where(F.col("fold") == TRAIN), inputs).select("churned", VECTOR))
-        terms = (F.col(name) * float(weight) for name, weight in zip(inputs, fitted.coefficients.toArray(), strict=True))
+        weights = fitted.coefficients.toArray().tolist()
+        terms = (F.col(name) * weight for name, weight in zip(inputs, weights, strict=True))
         return _logistic(sum(terms, F.lit(fitted.intercept)))
 
     def _require(self, n_customers: int) -> None:

@@ -18,8 +18,9 @@ _INSTANT = 1e-6
 
 def with_holdout_forecast(histories: DataFrame, model: PurchaseModel, holdout_days: int) -> DataFrame:
     """Add `predicted_purchases_holdout` to the valid `histories`."""
-    forecast = model.probability_alive() * model.purchases_if_active([holdout_days])[0]
-    return histories.where(has_valid_history()).withColumn("predicted_purchases_holdout", forecast)
+    forecast = model.with_forecast(histories.where(has_valid_history()), [holdout_days])
+    expected = model.probability_alive() * F.col("if_active")[0]
+    return forecast.withColumn("predicted_purchases_holdout", expected).drop("if_active")
 
 
 def holdout_error(forecasts: DataFrame) -> DataFrame:
@@ -102,7 +103,9 @@ def _actual() -> Column:
     return F.coalesce("actual_holdout_purchases", F.lit(0))
 
 
-def _total_forecast(histories: DataFrame, model: PurchaseModel, horizons: Sequence[float], **worth: Column) -> DataFrame:
+def _total_forecast(
+    histories: DataFrame, model: PurchaseModel, horizons: Sequence[float], **worth: Column
+) -> DataFrame:
     """Per horizon, numbered by `step`: all customers' expected purchases times each per-customer `worth`.
 
     Customers are first pooled by frequency and age, so the series is summed once per pair whatever their number.
@@ -114,8 +117,8 @@ def _total_forecast(histories: DataFrame, model: PurchaseModel, horizons: Sequen
         .agg(*(F.sum(F.col("_alive") * column).alias(name) for name, column in worth.items()))
     )
     return (
-        pools.withColumn("forecast", model.purchases_if_active(horizons))
-        .select(*worth, F.posexplode("forecast").alias("step", "if_active"))
+        model.with_forecast(pools, horizons)
+        .select(*worth, F.posexplode("if_active").alias("step", "each"))
         .groupBy("step")
-        .agg(*(F.sum(F.col(name) * F.col("if_active")).alias(name) for name in worth))
+        .agg(*(F.sum(F.col(name) * F.col("each")).alias(name) for name in worth))
     )

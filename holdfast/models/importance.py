@@ -14,8 +14,6 @@ from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ordering import shuffled_positions
 from holdfast.runtime import literal_table, materialize, partitions_for
 
-_UNSHUFFLED = -1
-
 
 def permutation_importance(model: ChurnModel, labelled: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
     """The model's inputs ranked from 1 by their `mean_auc_drop` on `labelled`; ties go by name.
@@ -37,18 +35,19 @@ def permutation_importance(model: ChurnModel, labelled: DataFrame, n_shuffles: i
     donors = numbered.where("shuffle = 0").select("position", F.col("own").alias("donated"))
 
     used = sorted({int(no) for trees in model.trees for no in trees.featureImportances.toArray().nonzero()[0]})
-    swapped = F.when(F.col("shuffle") == 0, F.lit([_UNSHUFFLED])).otherwise(constant(used, "array<int>"))
-    mixed = ", ".join(f"if(input = {no}, donated[{no}], own[{no}])" for no in range(len(model.inputs)))
+    # In shuffle 0 every customer is their own donor, which gives the baseline.
+    swapped = F.when(F.col("shuffle") == 0, F.lit([0])).otherwise(constant(used, "array<int>"))
+    mixed = F.expr("concat(slice(own, 1, input), array(donated[input]), slice(own, input + 2, size(own)))")
     variants = (
         numbered.join(donors, "position")
         .repartition(partitions_for(spark, n_customers * n_shuffles * len(used), min_rows=20_000), "position")
         .withColumn("input", F.explode(swapped))
-        .select("input", "shuffle", "churned", array_to_vector(F.expr(f"array({mixed})")).alias(VECTOR))
+        .select("input", "shuffle", "churned", array_to_vector(mixed).alias(VECTOR))
     )
     measured = roc_auc(model.score_vectors(variants, "score"), ["input", "shuffle"]).collect()
 
     aucs = {(row.input, row.shuffle): row.auc for row in measured}
-    baseline = aucs.get((_UNSHUFFLED, 0))
+    baseline = aucs.get((0, 0))
     drops = dict.fromkeys(model.inputs, None if baseline is None else 0.0)
     if baseline is not None:
         for no in used:

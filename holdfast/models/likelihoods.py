@@ -45,6 +45,10 @@ class Likelihood(ABC):
     def starting_points(self, mean_count: float, mean_scale: float) -> np.ndarray:
         """Plausible parameters for customers with these means of `x` and of `scale`, the most typical first."""
 
+    @abstractmethod
+    def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+        """`value` for a batch of rows. For thousands of points, vectorised logarithms beat SQL tenfold."""
+
     @abstractmethod
     def count_value(self, point: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
         """The terms that depend only on the purchase count `x`; all arguments broadcast."""
@@ -103,6 +107,12 @@ class PurchaseLikelihood(Likelihood):
         dropouts = ((1.0, 5.0), (0.1, 0.3), (0.1, 5.0), (5.0, 5.0), (5.0, 100.0))
         return np.array([(r, r * days_per_purchase / 1.5, a, b) for r, (a, b) in product((0.7, 4.0), dropouts)])
 
+    def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+        (r, alpha, a, b), x = point, rows["x"]
+        to_end, to_last = ((r + x) * np.log1p(rows[days] / alpha) for days in ("t", "recency"))
+        hazard = a / (b + np.maximum(x - 1, 0))
+        return np.where(x == 0, -to_end, np.log(hazard + np.exp(to_last - to_end)) - to_last)
+
     def count_value(self, point: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
         r, alpha, a, b = point
         return log_rising(r, x) - x * np.log(alpha) + log_rising(b, x) - log_rising(a + b, x)
@@ -141,6 +151,11 @@ class SpendLikelihood(Likelihood):
         shapes = product((2.0, 0.5, 10.0), (4.0, 1.5, 15.0))
         return np.array([(p, q, np.exp(mean_scale) * q / p) for p, q in shapes])
 
+    def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
+        (p, q, v), x = point, rows["x"]
+        total = x * rows["m"]
+        return -rows["scale"] - p * x * np.log1p(v / total) - q * np.log1p(total / v)
+
     def count_value(self, point: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
         p, q, _ = point
         return -log_beta(p * x, q)

@@ -60,11 +60,12 @@ def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
     axes = [list(dict.fromkeys(values)) for values in astuple(space)]
     shape = [len(values) for values in axes]
     picks = random.Random(seed).sample(range(math.prod(shape)), min(n, math.prod(shape)))
-    return [Trees(*(values[i] for values, i in zip(axes, np.unravel_index(pick, shape), strict=True))) for pick in picks]
+    places = (np.unravel_index(pick, shape) for pick in picks)
+    return [Trees(*(values[index] for values, index in zip(axes, place, strict=True))) for place in places]
 
 
 def random_search(training: TrainingSet) -> Search:
-    """Fit every drawn setting on every fold, and judge it on the fold that it did not see.
+    """Fit every drawn setting on every fold, and measure it on the fold that it did not see.
 
     Unlike MLlib's `CrossValidator`, this keeps fits of all folds running side by side and takes all the AUCs,
     exactly rather than from bins, in one plan.

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
@@ -66,16 +67,37 @@ class Surface:
         population = self.populations[segment]
         return self.likelihood.starting_points(population.x @ population.n / population.size, population.mean_scale)
 
-    def values(self, points: np.ndarray, segment: str = EVERYONE) -> np.ndarray:
-        """The segment's log-likelihood at each of very many points, from one pass."""
-        population = self.populations[segment]
-        totals = self._totals(spread(self._rows), {segment: points}, self._sums[:1])
-        by_count = self.likelihood.count_value(points.T[:, :, None], population.x) @ population.n
-        return by_count + [totals[segment, no][0] for no in range(len(points))]
+    def values(self, points: np.ndarray) -> np.ndarray:
+        """The log-likelihood of all segments together at each of very many points, from one pass."""
+        likelihood = self.likelihood
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(points))
+            for batch in batches:
+                rows = {name: batch[name].to_numpy() for name in batch.column_names}
+                sums += [(likelihood.batch_value(point, rows) * rows["n"]).sum() for point in points]
+            yield pa.record_batch({"point": np.arange(len(points)), "total": sums})
+
+        per_task = spread(self._rows).drop("segment").mapInArrow(partial_sums, "point long, total double")
+        totals = np.array([total for _, total in sorted(per_task.groupBy("point").sum("total").collect())])
+        for population in self.populations.values():
+            totals += likelihood.count_value(points.T[:, :, None], population.x) @ population.n
+        return totals
 
     def readings(self, points: Mapping[str, np.ndarray]) -> dict[str, list[Reading]]:
-        """Value and derivatives at each segment's own points, from one pass."""
-        totals = self._totals(self._rows, points, self._sums)
+        """Value and derivatives at each segment's own few points, from one pass."""
+        names = self.likelihood.parameters
+        listed = {
+            segment: [{"point": no, **dict(zip(names, point, strict=True))} for no, point in enumerate(own.tolist())]
+            for segment, own in points.items()
+        }
+        fields = ", ".join(f"{name}: double" for name in names)
+        # Only this literal differs from pass to pass, so Spark compiles the plan's code once.
+        own_points = constant(listed, f"map<string, array<struct<point: int, {fields}>>>")[F.col("segment")]
+        rows = self._rows.select("*", F.inline(own_points))
+        for step in self._steps:
+            rows = rows.select("*", *step)
+        totals = {row[:2]: row[2:] for row in rows.groupBy("segment", "point").agg(*self._sums).collect()}
         return {
             segment: [self._reading(segment, point, totals[segment, no]) for no, point in enumerate(own)]
             for segment, own in points.items()
@@ -92,22 +114,6 @@ class Surface:
         columns = {segment: np.array(own, dtype=float).T for segment, own in cells.items()}
         return {segment: Population(x, n, scale.sum() / n.sum()) for segment, (x, n, scale) in columns.items()}
 
-    def _totals(
-        self, rows: DataFrame, points: Mapping[str, np.ndarray], sums: list[Column]
-    ) -> dict[tuple[str, int], tuple[float, ...]]:
-        names = self.likelihood.parameters
-        listed = {
-            segment: [{"point": no, **dict(zip(names, point, strict=True))} for no, point in enumerate(own.tolist())]
-            for segment, own in points.items()
-        }
-        fields = ", ".join(f"{name}: double" for name in names)
-        # Only this literal differs from pass to pass, so Spark compiles the plan's code once.
-        own_points = constant(listed, f"map<string, array<struct<point: int, {fields}>>>")[F.col("segment")]
-        rows = rows.select("*", F.inline(own_points))
-        for step in self._steps:
-            rows = rows.select("*", *step)
-        return {row[:2]: row[2:] for row in rows.groupBy("segment", "point").agg(*sums).collect()}
-
     def _reading(self, segment: str, point: np.ndarray, totals: tuple[float, ...]) -> Reading:
         likelihood, population = self.likelihood, self.populations[segment]
         index, remaining = likelihood.parameters.index, iter(totals)

@@ -55,10 +55,11 @@ class PurchaseModel:
         odds_gone = self.a / (self.b + (x - 1)) * F.pow(silence, self.r + x)
         return F.when(x == 0, 1.0).otherwise(1 / (1 + odds_gone))
 
-    def purchases_if_active(self, horizons: Sequence[float], weights: np.ndarray | None = None) -> Column:
-        """An array of the purchases expected within each horizon, or of their sums under each row of `weights`.
+    def with_forecast(self, rows: DataFrame, horizons: Sequence[float], weights: np.ndarray | None = None) -> DataFrame:
+        """Add `if_active`, the purchases that an active customer is expected to make within each horizon.
 
-        Only `frequency` and `t` matter, so each distinct pair in a batch is worked out once.
+        With `weights`, the array holds their sum under each row of weights instead. Only `frequency` and `t` matter,
+        so each task sorts by them and works out every distinct pair once.
         """
         parameters = astuple(self)
 
@@ -69,7 +70,8 @@ class PurchaseModel:
             return as_lists((table if weights is None else _weighted(table, weights))[pair_of])
 
         # Marked so that the optimizer does not copy the call into every filter that uses its result.
-        return forecast.asNondeterministic()("frequency", "t")
+        once = forecast.asNondeterministic()
+        return rows.sortWithinPartitions("frequency", "t").withColumn("if_active", once("frequency", "t"))
 
 
 @dataclass(frozen=True)
@@ -110,25 +112,13 @@ class ValueModel:
 
         `clv_12m` is the margin on each month's expected purchases, discounted to the cut-off.
         """
-        forecast = self.purchases.purchases_if_active(*_forecast_weights(holdout_days, valuation))
-        p_alive, spend = F.col("p_alive"), F.col("expected_avg_value")
-        return (
-            histories.where(has_valid_history())
-            .withColumns(
-                {
-                    "_forecast": forecast,
-                    "p_alive": self.purchases.probability_alive(),
-                    "expected_avg_value": self.spend.expected_value(),
-                }
-            )
-            .withColumns(
-                {
-                    "predicted_purchases_holdout": p_alive * F.col("_forecast")[0],
-                    "clv_12m": valuation.margin * spend * p_alive * F.col("_forecast")[1],
-                }
-            )
-            .drop("_forecast")
+        valid = histories.where(has_valid_history()).withColumns(
+            {"p_alive": self.purchases.probability_alive(), "expected_avg_value": self.spend.expected_value()}
         )
+        forecast = self.purchases.with_forecast(valid, *_forecast_weights(holdout_days, valuation))
+        in_holdout, discounted = (F.col("p_alive") * F.col("if_active")[index] for index in (0, 1))
+        value = valuation.margin * F.col("expected_avg_value") * discounted
+        return forecast.withColumns({"predicted_purchases_holdout": in_holdout, "clv_12m": value}).drop("if_active")
 
     def save(self, spark: SparkSession, path: str) -> None:
         Folder(spark, path).write_json("value_model.json", self.parameters)

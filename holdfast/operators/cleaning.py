@@ -90,9 +90,14 @@ def lines_after(step: str, lines: DataFrame, rules: Cleaning) -> DataFrame:
     return distinct_lines(lines.where(~reduce(or_, applied)))
 
 
+def sale_lines(lines: DataFrame, rules: Cleaning) -> DataFrame:
+    """The sales with their `line_revenue`, copies still included."""
+    return lines.where(is_sale(rules)).select(*LINE, _line_revenue())
+
+
 def clean_lines(lines: DataFrame, rules: Cleaning) -> DataFrame:
     """The distinct sales with their `line_revenue`. Filtering first keeps removed lines out of the shuffle."""
-    return distinct_lines(lines.where(is_sale(rules))).withColumn("line_revenue", F.col("quantity") * F.col("price"))
+    return distinct_lines(lines.where(is_sale(rules))).select(*LINE, _line_revenue())
 
 
 def invoice_totals(clean: DataFrame, *more_totals: Column) -> DataFrame:
@@ -150,16 +155,25 @@ def cleaning_audit(lines: DataFrame, rules: Cleaning, clean: DataFrame | None =
 
 def sheet_overlap(lines: DataFrame) -> DataFrame:
     """Per invoice day, the copies that come from overlapping sheets and those keyed twice into one sheet."""
-    day = F.col("invoice_date").cast("date").alias("invoice_day")
-    dated = lines.where(F.col("invoice_date").isNotNull())
-    per_line = dated.groupBy(*LINE).agg(F.count("*").alias("n_rows"), F.count_distinct("sheet_name").alias("n_holders"))
-    copies = per_line.groupBy(day).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_distinct_lines"),
-        F.sum(F.col("n_holders") - 1).alias("n_overlap_copies"),
-        F.sum(F.col("n_rows") - F.col("n_holders")).alias("n_same_sheet_copies"),
+    dated = lines.withColumn("invoice_day", F.col("invoice_date").cast("date")).where("invoice_day IS NOT NULL")
+
+    def count_distinct(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
+        return rows.select("invoice_day", *columns).distinct().groupBy("invoice_day").agg(F.count("*").alias(name))
+
+    days = dated.groupBy("invoice_day").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("sheet_name").alias("n_sheets")
     )
-    sheets = dated.groupBy(day).agg(F.count_distinct("sheet_name").alias("n_sheets"))
-    return copies.join(sheets, "invoice_day").select(
-        "invoice_day", "n_rows", "n_sheets", "n_distinct_lines", "n_overlap_copies", "n_same_sheet_copies"
+    # Only the days that several sheets share, which the calendar bounds, are deduplicated a second time.
+    shared = dated.join(F.broadcast(days.where("n_sheets > 1")), "invoice_day", "left_semi")
+    n_per_sheet = F.coalesce("n_per_sheet", "n_distinct_lines")
+    return (
+        days.join(count_distinct(dated, [*LINE], "n_distinct_lines"), "invoice_day")
+        .join(count_distinct(shared, [*LINE, "sheet_name"], "n_per_sheet"), "invoice_day", "left")
+        .withColumn("n_overlap_copies", n_per_sheet - F.col("n_distinct_lines"))
+        .withColumn("n_same_sheet_copies", F.col("n_rows") - n_per_sheet)
+        .drop("n_per_sheet")
     )
+
+
+def _line_revenue() -> Column:
+    return F.expr("quantity * price AS line_revenue")

@@ -99,4 +99,5 @@ def _reportable(p_value: float) -> float:
 
 def _p_text(name: str) -> Column:
     """A p-value for readers. With many customers every test rejects, so tiny values are shown as a bound."""
-    return F.when(F.col(name) < 0.001, "< 0.001").otherwise(F.concat(F.lit("= "), F.format_number(name, 3))).alias("p_text")
+    exact = F.concat(F.lit("= "), F.format_number(name, 3))
+    return F.when(F.col(name) < 0.001, "< 0.001").otherwise(exact).alias("p_text")

@@ -23,6 +23,9 @@ SLICE = "_slice"
 # Up to this many leading rows are found with Spark's bounded top-k; more take a distributed sort.
 MAX_TOP_K = 10_000
 
+# A value is common if one row in this many has it, so no column has more common values than this.
+_MAX_COMMON_VALUES = 5_000
+
 Order = Sequence[Column | str]
 
 
@@ -98,23 +101,19 @@ def quantile_edges(rows: DataFrame, value: str, group: str, n_bins: int) -> dict
 def centred_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per unique `key`, each column's rank minus the mean rank; equal values share their mean rank.
 
-    The rows of one value are salted by key, so a value that most rows have is counted and joined back in
-    many pieces. `rows` is read twice.
+    Ranks are worked out per distinct value and joined back, so `rows` is read several times. Common values, which
+    would skew that join, are necessarily few and are looked up in a broadcast instead.
     """
-    cells = rows.select(
-        key,
-        F.pmod(F.xxhash64(key), F.lit(_shuffle_partitions(rows))).alias("salt"),
-        stacked({name: F.col(name) for name in columns}, "measure", "value"),
-    )
-    pieces = cells.groupBy("measure", "value", "salt").count()
-    values = pieces.groupBy("measure", "value").agg(
-        F.sum("count").alias("n_equal"), F.collect_list("salt").alias("salts")
-    )
-    ranked = running_totals(values, ["value"], {"n_up_to": F.col("n_equal")}, within=["measure"])
-    centred = F.col("n_up_to") - (F.col("n_equal") + ranked.total("n_up_to", columns[0])) / 2
-    ranks = ranked.rows.select("measure", "value", F.explode("salts").alias("salt"), centred.alias("rank"))
+    cell = ["measure", "value"]
+    cells = rows.select(key, stacked({name: F.col(name) for name in columns}, *cell))
+    ranked = running_totals(cells.groupBy(*cell).count(), ["value"], {"n_up_to": F.col("count")}, within=["measure"])
+    n = ranked.total("n_up_to", columns[0])
+    ranks = ranked.rows.withColumn("rank", F.col("n_up_to") - (F.col("count") + n) / 2)
+    common = F.broadcast(ranks.where(F.col("count") >= n / _MAX_COMMON_VALUES).select(*cell, "rank"))
+    rare_cells = cells.join(common, cell, "left_anti").join(ranks.select(*cell, "rank"), cell)
     return (
-        cells.join(ranks, ["measure", "value", "salt"])
+        cells.join(common, cell)
+        .unionByName(rare_cells)
         .groupBy(key)
         .agg(*(F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in columns))
     )

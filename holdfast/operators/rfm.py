@@ -8,12 +8,13 @@ bounds a customer's days, so even a reseller with a third of all lines makes a s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
-from holdfast.functions.columns import constant, days_between, ratio_or_zero
+from holdfast.functions.columns import constant, days_between, midnight, ratio_or_zero
 from holdfast.settings import Windows
 
 CALIBRATION, HOLDOUT = "calibration", "holdout"
@@ -26,7 +27,9 @@ def split_windows(transactions: DataFrame, windows: Windows) -> DataFrame:
 
     The full time decides: noon on the day of the cut-off is already holdout.
     """
-    return _tag_windows(transactions, F.col("invoice_date"), F.lit(windows.cutoff), F.lit(windows.holdout_end))
+    time = F.col("invoice_date")
+    name = F.when(time <= midnight(windows.cutoff), CALIBRATION).otherwise(HOLDOUT)
+    return transactions.where(time <= midnight(windows.holdout_end)).withColumn("window_name", name)
 
 
 def require_holdout(transactions: DataFrame, windows: Windows) -> None:
@@ -63,30 +66,46 @@ def summarise_days(days: DataFrame, windows: Windows) -> DataFrame:
     new to have shown a habit are flagged `is_new_cohort`. `actual_holdout_purchases` and `churned` come
     from the holdout.
     """
-    return _summarise(days, ["customer_id"], F.lit(windows.cutoff), windows.new_cohort_days)
+    learned = F.col("window_name") == CALIBRATION
+    day = F.when(learned, F.col("purchase_day"))
+    repeat = day > F.col("first_day")
+    totals = (
+        days.withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
+        .groupBy("customer_id", "first_day")
+        .agg(
+            F.max(day).alias("last_day"),
+            F.count_if(repeat).alias("frequency"),
+            F.sum(F.when(repeat, F.col("revenue"))).alias("repeat_revenue"),
+            F.count_if(~learned).alias("actual_holdout_purchases"),
+        )
+    )
+    return _as_summaries(totals, F.lit(windows.cutoff), windows.new_cohort_days, F.col("actual_holdout_purchases") > 0)
 
 
-def rolling_histories(transactions: DataFrame, series: Sequence[Windows]) -> DataFrame:
-    """`customer_histories` at several cut-offs, keyed by `cutoff_date`, for the shuffles of one.
+def rolling_histories(transactions: DataFrame, cutoffs: Sequence[date], windows: Windows) -> DataFrame:
+    """Summaries and churn labels at each `cutoff_date`, under holdouts as long as that of `windows`.
 
-    The first entry of `series` says how long customers count as new.
+    All cut-offs share the shuffles of one: each customer's days are sorted once and totalled per cut-off in place.
     """
-    bounds = [{"cutoff_date": str(each.cutoff), "holdout_end": str(each.holdout_end)} for each in series]
-    per_cutoff = (
-        transactions.groupBy(
-            "customer_id", F.col("invoice_date").cast("date").alias("purchase_day"), _known_by().alias("known_by")
-        )
-        .agg(F.sum("revenue").alias("revenue"))
-        .repartition("customer_id")
-        .select("*", F.inline(constant(bounds, "array<struct<cutoff_date: date, holdout_end: date>>")))
-    )
-    cutoff = F.col("cutoff_date")
-    days = (
-        _tag_windows(per_cutoff, F.col("known_by").cast("timestamp_ntz"), cutoff, F.col("holdout_end"))
-        .groupBy("cutoff_date", "customer_id", "window_name", "purchase_day")
+    day, cutoff = F.col("purchase_day"), F.col("cutoff_date")
+    in_order = Window.partitionBy("customer_id").orderBy("purchase_day", "known_by")
+    learned = F.col("known_by") <= cutoff
+    totals = (
+        transactions.where(F.col("invoice_date").isNotNull())
+        .groupBy("customer_id", F.col("invoice_date").cast("date").alias("purchase_day"), _known_by().alias("known_by"))
         .agg(F.sum("revenue").alias("revenue"))
+        .withColumns({"first_day": F.first(day).over(in_order), "opens_day": day > F.lag(day).over(in_order)})
+        .withColumn("cutoff_date", F.explode(constant(sorted(set(map(str, cutoffs))), "array<date>")))
+        .groupBy("cutoff_date", "customer_id", "first_day")
+        .agg(
+            F.max(F.when(learned, day)).alias("last_day"),
+            F.count_if(learned & F.col("opens_day")).alias("frequency"),
+            F.sum(F.when(learned & (day > F.col("first_day")), F.col("revenue"))).alias("repeat_revenue"),
+            F.bool_or(~learned & (F.col("known_by") <= cutoff + windows.holdout_days)).alias("returned"),
+        )
     )
-    return _summarise(days, ["cutoff_date", "customer_id"], cutoff, series[0].new_cohort_days)
+    summaries = _as_summaries(totals, cutoff, windows.new_cohort_days, F.col("returned"))
+    return summaries.select("cutoff_date", *SUMMARY, "churned")
 
 
 def age_violations(histories: DataFrame, n_examples: int = 5) -> DataFrame:
@@ -183,32 +202,13 @@ def _known_by() -> Column:
     return (F.col("invoice_date") - F.expr("INTERVAL 1 MICROSECOND")).cast("date") + 1
 
 
-def _tag_windows(rows: DataFrame, time: Column, cutoff: Column, holdout_end: Column) -> DataFrame:
-    name = F.when(time <= cutoff.cast("timestamp_ntz"), CALIBRATION).otherwise(HOLDOUT)
-    return rows.where(time <= holdout_end.cast("timestamp_ntz")).withColumn("window_name", name)
-
-
-def _summarise(days: DataFrame, keys: Sequence[str], cutoff: Column, new_cohort_days: int) -> DataFrame:
-    learned = F.col("window_name") == CALIBRATION
-    day = F.when(learned, F.col("purchase_day"))
-    repeat = day > F.col("first_day")
-    totals = (
-        days.withColumn("first_day", F.min(day).over(Window.partitionBy(*keys)))
-        .where(F.col("first_day").isNotNull())
-        .groupBy(*keys, "first_day")
-        .agg(
-            F.max(day).alias("last_day"),
-            F.count_if(repeat).alias("frequency"),
-            F.coalesce(F.avg(F.when(repeat, F.col("revenue"))), F.lit(0.0)).alias("monetary_value"),
-            F.count_if(~learned).alias("actual_holdout_purchases"),
-        )
-    )
+def _as_summaries(totals: DataFrame, cutoff: Column, new_cohort_days: int, returned: Column) -> DataFrame:
     age = days_between("first_day", cutoff)
-    return totals.withColumns(
-        {
-            "recency": days_between("first_day", "last_day"),
-            "t": age,
-            "is_new_cohort": age <= new_cohort_days,
-            "churned": (F.col("actual_holdout_purchases") == 0).cast("int"),
-        }
-    )
+    derived = {
+        "recency": days_between("first_day", "last_day"),
+        "t": age,
+        "monetary_value": ratio_or_zero("repeat_revenue", "frequency"),
+        "is_new_cohort": age <= new_cohort_days,
+        "churned": (~returned).cast("int"),
+    }
+    return totals.where(F.col("last_day").isNotNull()).withColumns(derived).drop("repeat_revenue")

@@ -7,19 +7,19 @@ after a stop at any point, or for a delivery sent twice, the remedy is simply to
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import midnight
+from holdfast.functions.columns import constant, midnight
 from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
-from holdfast.operators.cleaning import INVOICE_KEY, clean_lines, invoice_totals
-from holdfast.runtime import materialize
+from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
+from holdfast.runtime import concurrently, materialize
 from holdfast.settings import Cleaning, Settings, Windows
 from holdfast.sources.schemas import LINE
 from holdfast.sources.workspace import Table, Workspace
@@ -28,6 +28,22 @@ from holdfast.sources.workspace import Table, Workspace
 MAX_BROADCAST_KEYS = 2_000_000
 
 _MONTH = "invoice_month"
+_UNDATED = 0
+
+
+class ChangedKeys:
+    """The keys of some changed rows, for finding their stored rows without shuffling a whole table.
+
+    Keys are matched by hash, so a rare further key may come along, and then also with all of its rows.
+    """
+
+    def __init__(self, changes: DataFrame, *key: str) -> None:
+        self._hash = F.xxhash64(*key)
+        hashes = materialize(changes.select(self._hash.alias("_key_hash")).distinct())
+        self._hashes = F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else hashes
+
+    def rows_of(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._hashes, self._hash == F.col("_key_hash"), "left_semi")
 
 
 class LineLedger:
@@ -36,24 +52,32 @@ class LineLedger:
     def __init__(self, table: Table) -> None:
         self.table = table
 
-    def add(self, distinct: DataFrame) -> None:
-        """Store those of the `distinct` lines that are not stored yet. Further columns are kept but not compared."""
-        month = F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(0))
-        new = distinct.withColumn(_MONTH, month)
+    def add(self, lines: DataFrame) -> None:
+        """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared."""
+        month = F.coalesce(F.expr("year(invoice_date) * 100 + month(invoice_date)"), F.lit(_UNDATED))
+        offered = lines.withColumns({_MONTH: month, "_stored": F.lit(False)})
         if self.table.version():
-            new = materialize(new)
-            stored = rows_touched_by(new, self.in_months_of(new), list(LINE)).select(F.struct(*LINE).alias("stored"))
-            new = new.join(stored, F.struct(*LINE) == F.col("stored"), "left_anti")
+            stored, invoices = concurrently(
+                self.table.spark,
+                lambda: self.in_months(self.months_of(offered)),
+                lambda: ChangedKeys(lines, *INVOICE_KEY),
+            )
+            offered = offered.unionByName(invoices.rows_of(stored).withColumn("_stored", F.lit(True)))
+        others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
+        new = offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored")
         self.table.append(new.hint("rebalance", _MONTH), partition_by=[_MONTH])
 
-    def in_months_of(self, lines: DataFrame) -> DataFrame:
-        """The stored lines of the months in which the given ledger rows fall; other months are not read."""
-        months = [month for (month,) in lines.select(_MONTH).distinct().collect()]
-        return self.table.read().where(F.col(_MONTH).isin(months))
-
     def read(self) -> DataFrame:
         return self.table.read().drop(_MONTH)
 
+    def in_months(self, months: Iterable[int]) -> DataFrame:
+        """The stored lines of some months, written as yyyymm; the other months' files are not opened."""
+        return self.table.read().where(F.array_contains(constant(sorted(months), "array<int>"), F.col(_MONTH)))
+
+    @staticmethod
+    def months_of(ledger_rows: DataFrame) -> set[int]:
+        return {month for (month,) in ledger_rows.select(_MONTH).distinct().collect()}
+
 
 class Transactions:
     """One row per customer and invoice, equal to a full rebuild from all the lines merged so far."""
@@ -65,12 +89,29 @@ class Transactions:
 
     def merge(self, delivery: DataFrame, delivery_no: int) -> None:
         """Insert new invoices and update those that gain lines, noting the first and last delivery to add one."""
-        self._ledger.add(clean_lines(delivery, self._rules).withColumn("delivery_no", F.lit(delivery_no)))
+        self._ledger.add(sale_lines(delivery, self._rules).withColumn("delivery_no", F.lit(delivery_no)))
         _catch_up(self.table, self._ledger.table, self._invoices_of)
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_month", "last_month")
+
     def _invoices_of(self, new_lines: DataFrame) -> DataFrame:
-        lines = rows_touched_by(new_lines, self._ledger.read(), INVOICE_KEY) if self.table.version() else new_lines
-        return invoice_totals(lines, F.min("delivery_no").alias("first_delivery"), F.max("delivery_no").alias("last_delivery"))
+        return invoice_totals(
+            self._whole_invoices(new_lines) if self.table.version() else new_lines,
+            F.min("delivery_no").alias("first_delivery"),
+            F.max("delivery_no").alias("last_delivery"),
+            F.min(F.nullif(_MONTH, F.lit(_UNDATED))).alias("first_month"),
+            F.max(_MONTH).alias("last_month"),
+        )
+
+    def _whole_invoices(self, new_lines: DataFrame) -> DataFrame:
+        """All lines of the invoices that gained one, read from just the months that these invoices span."""
+        invoices, months = concurrently(
+            self.table.spark, lambda: ChangedKeys(new_lines, *INVOICE_KEY), lambda: self._ledger.months_of(new_lines)
+        )
+        spans = invoices.rows_of(self.table.written_after(0)).select("first_month", "last_month").dropna().distinct()
+        months.update([_UNDATED], *(range(first, last + 1) for first, last in spans.collect()))
+        return invoices.rows_of(self._ledger.in_months(months))
 
 
 class CustomerSummaries:
@@ -100,7 +141,7 @@ class CustomerSummaries:
         changed = self.transactions.table.written_after(source_version).unionByName(
             included.where(F.col("window_name") == rfm.HOLDOUT).drop("window_name")
         )
-        recomputed = self._summarise(rows_touched_by(changed, transactions, ["customer_id"]), cutoff)
+        recomputed = self._summarise(ChangedKeys(changed, "customer_id").rows_of(transactions), cutoff)
 
         age = F.col("t") + (cutoff - previous).days
         older = self.table.read().withColumns({"t": age, "is_new_cohort": age <= self._windows.new_cohort_days})
@@ -123,15 +164,15 @@ class DailyTotals:
         self.table = workspace.keyed_table("daily_totals", "purchase_day")
 
     def merge(self, delivery: DataFrame) -> None:
-        self._ledger.add(clean_lines(delivery, self._rules))
+        self._ledger.add(sale_lines(delivery, self._rules))
         _catch_up(self.table, self._ledger.table, self._days_of)
 
     def _days_of(self, new_lines: DataFrame) -> DataFrame:
         day = F.col("invoice_date").cast("date")
         changed = new_lines.select(day.alias("changed_day")).distinct()
+        lines = self._ledger.in_months(self._ledger.months_of(new_lines))
         # The calendar bounds the changed days.
-        lines = self._ledger.in_months_of(new_lines).join(F.broadcast(changed), day == F.col("changed_day"), "left_semi")
-        return daily_totals(lines)
+        return daily_totals(lines.join(F.broadcast(changed), day == F.col("changed_day"), "left_semi"))
 
 
 class CustomerActivity:
@@ -148,15 +189,16 @@ class CustomerActivity:
         self.table = workspace.keyed_table("customer_activity", "customer_id")
 
     def merge(self, delivery: DataFrame) -> None:
-        self._ledger.add(clean_lines(delivery, self._rules))
+        self._ledger.add(sale_lines(delivery, self._rules))
         _catch_up(self._days, self._ledger.table, self._day_revenue_of)
         _catch_up(self.table, self._days, self._customers_of)
 
     def _day_revenue_of(self, new_lines: DataFrame) -> DataFrame:
-        return rfm.purchase_days(new_lines.withColumnRenamed("line_revenue", "revenue"), self._windows).drop("n_invoices")
+        purchases = new_lines.withColumnRenamed("line_revenue", "revenue")
+        return rfm.purchase_days(purchases, self._windows).drop("n_invoices")
 
     def _customers_of(self, new_days: DataFrame) -> DataFrame:
-        parts = rows_touched_by(new_days, self._days.read(), ["customer_id"]) if self.table.version() else new_days
+        parts = ChangedKeys(new_days, "customer_id").rows_of(self._days.read()) if self.table.version() else new_days
         days = parts.groupBy("customer_id", "window_name", "purchase_day").agg(F.sum("revenue").alias("revenue"))
         return rfm.summarise_days(days, self._windows).select(
             "customer_id", "first_day", "last_day", *rfm.RFM, self._model.probability_alive().alias("p_alive")
@@ -169,17 +211,6 @@ def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame
     return [lines.where(~earlier & by_now) for earlier, by_now in pairwise(arrived_before)]
 
 
-def rows_touched_by(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All `stored` rows of every key in `changes`, found without shuffling `stored` when the keys are few.
-
-    Keys are matched by hash, so a rare further key may come along, again with all its rows.
-    """
-    hashes = materialize(changes.select(F.xxhash64(*key).alias("_key_hash")).distinct())
-    if hashes.count() <= MAX_BROADCAST_KEYS:
-        hashes = F.broadcast(hashes)
-    return stored.join(hashes, F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
-
-
 def _catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
     """Write to `target` what `derive` makes of the source rows that it does not reflect yet."""
     pending = source.written_after(target.manifest().get("source_version", 0))

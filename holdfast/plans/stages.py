@@ -199,7 +199,8 @@ def write_sensitivity(scored: DataFrame, workspace: Workspace, settings: Setting
 
 def stored_activity(workspace: Workspace) -> features.Activity:
     """The load stage's three tables."""
-    return features.Activity(*(workspace.table(name).read() for name in ("clean_lines", "cancellations", "transactions")))
+    names = ("clean_lines", "cancellations", "transactions")
+    return features.Activity(**{name: workspace.table(name).read() for name in names})
 
 
 def labelled_summaries(workspace: Workspace) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge and repair the churn scores of earlier models, given what then happened."""
+"""Queries that measure and repair the churn scores of earlier models, given what then happened."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def reliability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_auc_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the first model's AUC gain over 1 - p_alive, among repeat buyers of the test fold, is more than chance."""
+    """Whether the first model's AUC gain over 1 - p_alive, among the test fold's repeat buyers, is beyond chance."""
     repeat_buyers = _test_fold(spark, data_dir).where(comparison.track_members()[comparison.REPEAT_BUYERS])
     baseline = comparison.ranking_baselines()[comparison.DROPOUT]
     return paired_auc_bootstrap(repeat_buyers, F.col("score_a"), baseline, DEFAULTS.evaluation, DEFAULTS.seed)
@@ -80,4 +80,5 @@ def _test_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_every(measured: DataFrame, **keys: Iterable[str]) -> DataFrame:
     """`measured` with a row for every combination of `keys`; one that nobody was scored for has counts of 0."""
     grid = literal_table(measured.sparkSession, product(*keys.values()), ", ".join(f"{key} string" for key in keys))
-    return grid.join(measured, list(keys), "left").fillna(0, [name for name in measured.columns if name.startswith("n_")])
+    counts = [name for name in measured.columns if name.startswith("n_")]
+    return grid.join(measured, list(keys), "left").fillna(0, counts)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact queries of `holdfast.queries.backtests`. AUC is taken from the rank sum here."""
 
-_AUC = """(sum(mid_rank * churned) - sum(churned) * (sum(churned) + 1) / 2) / nullif(sum(churned) * sum(1 - churned), 0)"""
+_AUC = "(sum(mid_rank * churned) - sum(churned) * (sum(churned) + 1) / 2) / nullif(sum(churned) * sum(1 - churned), 0)"
 
 
 def _ranked(rows: str, group: str) -> str:
@@ -30,7 +30,8 @@ FROM grid LEFT JOIN {_ranked("scores", "fold, score_name")} USING (fold, score_n
 BRIER_SCORE = f"""{_WITH_SCORES}
 SELECT fold, score_name, count(score) AS n_scored, avg(pow(score - churned, 2)) AS brier,
        avg(score) AS mean_predicted, avg(churned) AS churn_rate
-FROM grid LEFT JOIN scores USING (fold, score_name) WHERE score_name IN ('score_a', 'score_b') GROUP BY fold, score_name"""
+FROM grid LEFT JOIN scores USING (fold, score_name)
+WHERE score_name IN ('score_a', 'score_b') GROUP BY fold, score_name"""
 
 RELIABILITY_CURVE = f"""{_WITH_SCORES},
 tested AS (SELECT * FROM scores WHERE fold = 'test' AND score_name IN ('score_a', 'score_b')),
@@ -52,7 +53,8 @@ WITH tracked AS (
 tested AS (
     SELECT track, churned, unnest(['majority', 'one_minus_p_alive', 'recency', 'score_a', 'score_b']) AS model,
            unnest([train_rate, 1 - p_alive, days_since_last_purchase, score_a, score_b]) AS score
-    FROM (SELECT *, coalesce(avg(churned) FILTER (fold = 'train') OVER (PARTITION BY track), 0) AS train_rate FROM tracked)
+    FROM (SELECT *, coalesce(avg(churned) FILTER (fold = 'train') OVER (PARTITION BY track), 0) AS train_rate
+          FROM tracked)
     WHERE fold = 'test'
 ),
 measured AS (

@@ -40,7 +40,8 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What contacting each customer costs if busier accounts cost more, and the save that is then left."""
     saves = allocation.with_saves(inputs.matched_customers(spark, data_dir), CAMPAIGN)
-    return allocation.with_variable_cost(saves, CAMPAIGN).select("customer_id", "variable_cost", "expected_save_variable_cost")
+    costed = allocation.with_variable_cost(saves, CAMPAIGN)
+    return costed.select("customer_id", "variable_cost", "expected_save_variable_cost")
 
 
 def allocate_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,8 @@ def budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_classifier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw order lines to the funded customers in one plan, with 1 - p_alive of the stored model as the risk."""
-    valued = inputs.STORED_MODEL.score(inputs.histories(spark, data_dir), DEFAULTS.windows.holdout_days, DEFAULTS.valuation)
+    histories = inputs.histories(spark, data_dir)
+    valued = inputs.STORED_MODEL.score(histories, DEFAULTS.windows.holdout_days, DEFAULTS.valuation)
     saves = allocation.with_saves(valued.withColumn("p_churn", 1 - F.col("p_alive")), CAMPAIGN)
     funded = allocation.fund_uniform(saves.select("customer_id", "p_alive", "clv_12m", "expected_save"), CAMPAIGN)
     return funded.drop("priority_no")

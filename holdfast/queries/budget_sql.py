@@ -5,7 +5,8 @@ from holdfast.queries.inputs_sql import WITH_HISTORIES, WITH_SAVES, forecast_sub
 
 def _policies(budget: str) -> str:
     return f"""expected_save,
-       customer_id IN (SELECT customer_id FROM uniform_order WHERE 5 * priority_no <= {budget}) AS selected_uniform_cost,
+       customer_id IN (SELECT customer_id FROM uniform_order WHERE 5 * priority_no <= {budget})
+           AS selected_uniform_cost,
        variable_cost, expected_save_variable_cost,
        customer_id IN (SELECT customer_id FROM greedy_order WHERE running_cost <= {budget})
            AS selected_variable_cost_knapsack"""
@@ -31,7 +32,8 @@ SELECT customer_id, {_policies("(SELECT count(*) FROM scored)")} FROM scored"""
 
 BUDGET_UTILISATION = f"""{WITH_SAVES}
 SELECT *, 5000 - spent AS left_over FROM (
-    SELECT 'uniform' AS policy, count(*) AS n_eligible, least(count(*), 1000) AS n_selected, 5::DOUBLE * n_selected AS spent
+    SELECT 'uniform' AS policy, count(*) AS n_eligible, least(count(*), 1000) AS n_selected,
+           5::DOUBLE * n_selected AS spent
     FROM uniform_order
     UNION ALL
     SELECT 'greedy', count(*), count(*) FILTER (running_cost <= 5000),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 import pandas as pd
@@ -33,13 +32,14 @@ def rfm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each customer stayed away for the whole holdout, and whether they are too new to judge."""
+    """Whether each customer stayed away for the whole holdout, and whether they are too new to tell."""
     return inputs.histories(spark, data_dir).select("customer_id", "churned", "is_new_cohort")
 
 
 def calibration_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that models learn from and are judged on; fails if there are none of the latter."""
-    transactions = materialize(inputs.transactions(spark, data_dir).select("customer_id", "invoice", "invoice_date", "revenue"))
+    kept = ("customer_id", "invoice", "invoice_date", "revenue")
+    transactions = materialize(inputs.transactions(spark, data_dir).select(*kept))
     rfm.require_holdout(transactions, WINDOWS)
     return rfm.split_windows(transactions, WINDOWS)
 
@@ -71,9 +71,8 @@ def churn_base_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_cutoff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries and labels at the cut-off and at the same day of the twelve months before, for backtests."""
-    cutoffs = ((WINDOWS.cutoff - pd.DateOffset(months=back)).date() for back in range(BACKFILL_MONTHS + 1))
-    series = [replace(WINDOWS, cutoff=day, holdout_end=day + timedelta(WINDOWS.holdout_days)) for day in cutoffs]
-    return rfm.rolling_histories(inputs.transactions(spark, data_dir), series).select("cutoff_date", *rfm.SUMMARY, "churned")
+    cutoffs = [(WINDOWS.cutoff - pd.DateOffset(months=back)).date() for back in range(BACKFILL_MONTHS + 1)]
+    return rfm.rolling_histories(inputs.transactions(spark, data_dir), cutoffs, WINDOWS)
 
 
 def label_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +82,14 @@ def label_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store summaries from the lines at hand the day after the cut-off, then merge the rest and move to the holdout's end.
+    """Store summaries from the lines at hand just after the cut-off, then merge the rest up to the holdout's end.
 
     `previous_frequency` is what the first summaries said, and null for customers who were not in them.
     """
     at_hand, later = split_deliveries(read_table(spark, data_dir, "order_lines"), [WINDOWS.cutoff + timedelta(1)])
     summaries = CustomerSummaries(Workspace(spark), DEFAULTS)
     summaries.transactions.merge(at_hand, delivery_no=1)
-    previous = summaries.roll_forward(WINDOWS.cutoff).select("customer_id", F.col("frequency").alias("previous_frequency"))
+    first = summaries.roll_forward(WINDOWS.cutoff)
+    previous = first.select("customer_id", F.col("frequency").alias("previous_frequency"))
     summaries.transactions.merge(later, delivery_no=2)
     return summaries.roll_forward(WINDOWS.holdout_end).join(previous, "customer_id", "left")

@@ -33,7 +33,9 @@ CHURN_BASE_RATES = f"""{WITH_HISTORIES}
 SELECT population, count(customer_id) AS n_customers, count(*) FILTER (churned = 1) AS n_churned,
        count(*) FILTER (is_new_cohort) AS n_new_cohort, avg(churned) AS churn_rate
 FROM (VALUES ('all'), ('one_time'), ('repeat')) AS populations(population)
-LEFT JOIN (SELECT *, unnest(['all', if(frequency = 0, 'one_time', 'repeat')]) AS population FROM histories) USING (population)
+LEFT JOIN (
+    SELECT *, unnest(['all', if(frequency = 0, 'one_time', 'repeat')]) AS population FROM histories
+) USING (population)
 GROUP BY population"""
 
 ROLLING_CUTOFF_SNAPSHOTS = WITH_TRANSACTIONS + " UNION ALL ".join(

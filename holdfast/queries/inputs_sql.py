@@ -73,17 +73,20 @@ modelled AS (
 series AS (
     SELECT draw_id, frequency, t, h, (a + b + frequency - 1) / (a - 1) * (1 - pow(1 - z, r + frequency) * list_reduce(
         range(ceil((2 * z * (r + frequency) + 50) / (1 - z))::BIGINT, 0, -1)::DOUBLE[],
-        lambda tail, n: 1 + tail * z * (r + frequency + n - 1) * (b + frequency + n - 1) / (a + b + frequency + n - 2) / n,
+        lambda tail, n:
+            1 + tail * z * (r + frequency + n - 1) * (b + frequency + n - 1) / (a + b + frequency + n - 2) / n,
         1::DOUBLE)) AS if_alive
     FROM (SELECT *, h / (alpha + t + h) AS z
-          FROM (SELECT *, unnest({horizons}) AS h FROM (SELECT DISTINCT draw_id, r, alpha, a, b, frequency, t FROM modelled)))
+          FROM (SELECT *, unnest({horizons}) AS h
+                FROM (SELECT DISTINCT draw_id, r, alpha, a, b, frequency, t FROM modelled)))
 ),
 forecasts AS (
     SELECT customer_id, draw_id, p_alive, expected_avg_value, h, p_alive * if_alive AS y
     FROM modelled JOIN series USING (draw_id, frequency, t)
 ),
 months AS (
-    SELECT *, (h / 30)::INT AS month_no, y - lag(y, 1, 0) OVER (PARTITION BY customer_id, draw_id ORDER BY h) AS purchases
+    SELECT *, (h / 30)::INT AS month_no,
+           y - lag(y, 1, 0) OVER (PARTITION BY customer_id, draw_id ORDER BY h) AS purchases
     FROM forecasts WHERE h % 30 = 0
 ),
 scores AS (
@@ -109,7 +112,8 @@ WITH saves AS (
 ),
 scored AS (SELECT * FROM saves WHERE value_at_risk IS NOT NULL),
 uniform_order AS (
-    SELECT *, row_number() OVER (ORDER BY expected_save DESC, customer_id) AS priority_no FROM saves WHERE expected_save > 0
+    SELECT *, row_number() OVER (ORDER BY expected_save DESC, customer_id) AS priority_no
+    FROM saves WHERE expected_save > 0
 ),
 greedy_order AS (
     SELECT *, row_number() OVER by_return AS priority_no, sum(variable_cost) OVER by_return AS running_cost

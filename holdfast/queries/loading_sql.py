@@ -8,7 +8,7 @@ LOAD_TRANSACTIONS_JOB = TRANSACTIONS
 WITH_EXTRACTS = r"""
 WITH file_lines AS (
     SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT file_name, string_split(replace(csv_text, chr(13) || chr(10), chr(10)), chr(10)) AS lines FROM extract_files)
+    FROM (SELECT file_name, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM extract_files)
 ),
 records AS (
     SELECT *, regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",]*))+') AS well_quoted,
@@ -18,7 +18,8 @@ records AS (
 ),
 headers AS (
     SELECT file_name, CASE WHEN line = '' THEN 0 ELSE len(fields) END AS width,
-           ['invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price', 'customer_id', 'country'] AS required,
+           ['invoice', 'stock_code', 'description', 'quantity', 'invoice_date', 'price', 'customer_id', 'country']
+               AS required,
            ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country'] AS raw,
            [least(list_position(fields, required[i]), list_position(fields, raw[i])) FOR i IN range(1, 9)] AS places,
            [required[i] FOR i IN range(1, 9) IF places[i] IS NULL] AS missing,
@@ -30,7 +31,8 @@ loaded AS (
     SELECT * EXCLUDE (f) FROM (
         SELECT f, file_name, f[1] AS invoice, f[2] AS stock_code, f[3] AS description,
                TRY_CAST(regexp_extract(f[4], '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT) AS quantity,
-               CASE WHEN strftime(TRY_CAST(f[5] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = f[5] AND f[5] BETWEEN '0001' AND ':'
+               CASE WHEN strftime(TRY_CAST(f[5] AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = f[5]
+                         AND year(TRY_CAST(f[5] AS TIMESTAMP)) BETWEEN 1 AND 9999
                     THEN TRY_CAST(f[5] AS TIMESTAMP) END AS invoice_date,
                TRY_CAST(regexp_extract(f[6], '^-?[0-9]+(\.[0-9]+)?$') AS DOUBLE) AS price,
                TRY_CAST(regexp_extract(f[7], '^(-?[0-9]+)(\.0)?$', 1) AS BIGINT) AS customer_id, f[8] AS country
@@ -76,7 +78,8 @@ FROM order_lines WHERE invoice_date IS NOT NULL GROUP BY invoice_day"""
 TRANSACTIONS_UPSERT = f"""{WITH_TRANSACTIONS},
 arrivals AS (
     SELECT struct_pack({LINE_COLUMNS}) AS line,
-           1 + (min(loaded_at) >= TIMESTAMP '2010-12-10')::INT + (min(loaded_at) >= TIMESTAMP '2011-06-10')::INT AS delivery
+           CASE WHEN min(loaded_at) < TIMESTAMP '2010-12-10' THEN 1
+                WHEN min(loaded_at) < TIMESTAMP '2011-06-10' THEN 2 ELSE 3 END AS delivery
     FROM order_lines GROUP BY line
 )
 SELECT * FROM transactions JOIN (

@@ -4,13 +4,15 @@ from holdfast.queries.inputs_sql import WITH_SAVES
 
 
 def _band(measure: str) -> str:
-    low, medium = (f"(SELECT list({measure} ORDER BY {measure})[{k} * (count(*) - 1) // 3 + 1] FROM scored)" for k in (1, 2))
+    ordered = f"list({measure} ORDER BY {measure})"
+    low, medium = (f"(SELECT {ordered}[{k} * (count(*) - 1) // 3 + 1] FROM scored)" for k in (1, 2))
     return f"CASE WHEN {measure} <= {low} THEN 'Low' WHEN {measure} <= {medium} THEN 'Medium' ELSE 'High' END"
 
 
 _WITH_BANDS = f"""{WITH_SAVES},
 banded AS (
-    SELECT customer_id, clv_12m, p_churn, {_band("clv_12m")} AS clv_tercile, {_band("p_churn")} AS risk_tercile FROM scored
+    SELECT customer_id, clv_12m, p_churn, {_band("clv_12m")} AS clv_tercile, {_band("p_churn")} AS risk_tercile
+    FROM scored
 ),
 cells AS (
     SELECT clv_tercile, risk_tercile, coalesce(n, 0) AS observed,
@@ -18,7 +20,9 @@ cells AS (
     FROM (SELECT *, unnest(['Low', 'Medium', 'High']) AS risk_tercile
           FROM (SELECT clv_tercile, count(*) AS value_total FROM banded GROUP BY ALL))
     JOIN (SELECT risk_tercile, count(*) AS risk_total FROM banded GROUP BY ALL) USING (risk_tercile)
-    LEFT JOIN (SELECT clv_tercile, risk_tercile, count(*) AS n FROM banded GROUP BY ALL) USING (clv_tercile, risk_tercile)
+    LEFT JOIN (
+        SELECT clv_tercile, risk_tercile, count(*) AS n FROM banded GROUP BY ALL
+    ) USING (clv_tercile, risk_tercile)
 )"""
 
 VALUE_RISK_TERCILES = f"{_WITH_BANDS} SELECT * FROM banded"

@@ -22,7 +22,8 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines, deduplicated across the whole stream; cancellations go to a table of their own."""
     workspace = Workspace(spark)
-    jobs.run_until_caught_up(jobs.route_lines(stream_table(spark, data_dir, "order_lines"), workspace, DEFAULTS.cleaning))
+    lines = stream_table(spark, data_dir, "order_lines")
+    jobs.run_until_caught_up(jobs.route_lines(lines, workspace, DEFAULTS.cleaning))
     clean, _ = jobs.routed_ledgers(workspace)
     return clean.read()
 

@@ -101,7 +101,8 @@ def expected_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's discounted margin of the next twelve months and its ingredients, under the stored models."""
-    return STORED_MODEL.score(_histories(spark, data_dir), HOLDOUT_DAYS, DEFAULTS.valuation).select("customer_id", *SCORES)
+    scored = STORED_MODEL.score(_histories(spark, data_dir), HOLDOUT_DAYS, DEFAULTS.valuation)
+    return scored.select("customer_id", *SCORES)
 
 
 def posterior_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import constant
 from holdfast.sources.schemas import LINE, RAW_HEADERS
 
+_LINES_PER_PIECE = 1000
+
 # Quantifiers are possessive so that matching a long note neither backtracks nor recurses.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
@@ -32,7 +34,7 @@ def check_headers(files: DataFrame) -> DataFrame:
     New columns: `accepted`, `missing_columns`, `n_extra_columns`, `n_columns`, and `positions`, which has
     each business column's place from 1, or 0 if it is absent.
     """
-    header = F.regexp_replace(F.regexp_extract("csv_text", r"\A[^\n]*+\n?", 0), r"\r?\n", "")
+    header = F.substring_index(_text_with_lf(), "\n", 1)
     standard_names = constant({raw: name for name, raw in RAW_HEADERS.items()}, "map<string, string>")
     names = F.transform(_fields(F.col("header")), lambda name: F.coalesce(standard_names[name], name))
     named = _with_once(_with_once(files, header=header), names=names)
@@ -53,12 +55,14 @@ def parse_lines(checked_files: DataFrame) -> DataFrame:
     """One row per non-empty data line of the accepted files of `check_headers`.
 
     Beside `file_name`, `line_no` and the typed business columns, a line that cannot be loaded has a
-    `reason` and its `raw_line`; both are null for a good line.
+    `reason` and its `raw_line`; both are null for a good line. Files are dealt out in pieces, so that one huge
+    file is parsed by many tasks.
     """
     lines = (
         checked_files.where("accepted")
         .select("file_name", "n_columns", "positions", F.posexplode(_lines()).alias("offset", "raw_line"))
         .where("offset > 0 AND raw_line != ''")
+        .repartition("file_name", F.expr(f"offset DIV {_LINES_PER_PIECE}"))
     )
     split = _with_once(lines, fields=_fields(F.col("raw_line")))
     texts = _with_once(split, **{f"{name}_text": F.get("fields", F.col("positions")[name] - 1) for name in LINE})
@@ -90,13 +94,9 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 
 def file_ledger(checked_files: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per file, how many data lines it has and how many of them were loaded or set aside."""
-    data_lines = F.filter(_lines(), lambda line, offset: (offset > 0) & (line != ""))
+    n_data_lines = F.size(F.array_remove(_lines(), "")) - (F.col("n_columns") > 0).cast("long")
     sizes = checked_files.select(
-        "file_name",
-        "received_at",
-        "accepted",
-        "missing_columns",
-        F.size(data_lines).cast("long").alias("n_data_lines"),
+        "file_name", "received_at", "accepted", "missing_columns", n_data_lines.alias("n_data_lines")
     )
     set_aside = quarantined.groupBy("file_name").agg(F.count("*").alias("n_quarantined"))
     n_quarantined = F.coalesce("n_quarantined", F.lit(0))
@@ -107,8 +107,12 @@ def file_ledger(checked_files: DataFrame, quarantined: DataFrame) -> DataFrame:
     )
 
 
+def _text_with_lf() -> Column:
+    return F.replace("csv_text", F.lit("\r\n"), F.lit("\n"))
+
+
 def _lines() -> Column:
-    return F.split("csv_text", r"\r?\n")
+    return F.split(_text_with_lf(), "\n")
 
 
 def _fields(line: Column) -> Column:

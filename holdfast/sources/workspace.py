@@ -94,7 +94,8 @@ class Report(Output):
             summary = summary.repartition(1).sortWithinPartitions(*order_by)
         shown = summary.drop(*hide)
         rows = shown.collect()
-        log.info("%s\n%s", self.root.rpartition("/")[2], pd.DataFrame(rows, columns=shown.columns).to_string(index=False))
+        text = pd.DataFrame(rows, columns=shown.columns).to_string(index=False, max_rows=40, na_rep="")
+        log.info("%s\n%s", self.root.rpartition("/")[2], text)
         computed = literal_table(self.spark, rows, shown.schema)
         self.write_parts(computed.coalesce(1))
         return computed

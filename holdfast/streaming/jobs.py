@@ -39,8 +39,8 @@ def route_lines(lines: DataFrame, workspace: Workspace, rules: Cleaning) -> Data
     def route(batch: DataFrame, _batch_no: int) -> None:
         concurrently(
             workspace.spark,
-            lambda: sales.add(cleaning.clean_lines(batch, rules)),
-            lambda: cancellations.add(cleaning.cancellation_lines(batch)),
+            lambda: sales.add(cleaning.sale_lines(batch, rules)),
+            lambda: cancellations.add(batch.where(cleaning.is_cancellation())),
         )
 
     return _writer(lines.select(*LINE), workspace, "routed_lines", route)
@@ -79,5 +79,7 @@ def track_shortlist(risks: DataFrame, values: DataFrame, workspace: Workspace, c
     return _writer(risks.select("customer_id", "p_churn"), workspace, "shortlist", admit)
 
 
-def _writer(stream: DataFrame, workspace: Workspace, name: str, merge: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def _writer(
+    stream: DataFrame, workspace: Workspace, name: str, merge: Callable[[DataFrame, int], object]
+) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", workspace.stream_checkpoint(name)).foreachBatch(merge)

@@ -20,6 +20,10 @@ _EDGE_DAYS = ["2010-06-09", "2010-10-17", "2011-03-10", "2011-03-11", "2011-06-0
 _EDGE_SHIFTS = [timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(hours=12)]
 
 
+def _mostly(pick: random.Random, usual: float, *odd: float | None) -> float | None:
+    return pick.choices([usual, *odd], [40] + [1] * len(odd))[0]
+
+
 def order_lines(seed: int = 1, n_invoices: int = 400) -> list[tuple]:
     """Customer 1 holds about a third of the lines, and copies arrive months apart."""
     pick = random.Random(seed)
@@ -34,7 +38,8 @@ def order_lines(seed: int = 1, n_invoices: int = 400) -> list[tuple]:
 
     rows = []
     for number in range(n_invoices):
-        invoice = pick.choices([f"{number}", f"C{number}", f"c{number}", f" C{number}", "7", "", None], [20, 4] + [1] * 5)[0]
+        numbers = [f"{number}", f"C{number}", f"c{number}", f" C{number}", "7", "", None]
+        invoice = pick.choices(numbers, [20, 4, 1, 1, 1, 1, 1])[0]
         customer, opened, home = pick.choice([1, 1, None, *pick.sample(range(2, 90), 3)]), time(), country()
         for _ in range(pick.randint(1, 5)):
             line = (
@@ -43,7 +48,7 @@ def order_lines(seed: int = 1, n_invoices: int = 400) -> list[tuple]:
                 pick.choice(["LAMP", "LAMP ", 'a "note"\nover two lines', "", None]),
                 pick.choices([pick.randint(1, 9), -2, 0, None], [12, 2, 1, 1])[0],
                 opened if pick.random() < 0.8 else time(),
-                pick.choices([pick.randint(1, 4000) / 100, 0.0, -1.5, *UNUSABLE], [30] + [1] * 6)[0],
+                _mostly(pick, pick.randint(1, 4000) / 100, 0.0, -1.5, *UNUSABLE),
                 customer,
                 home if pick.random() < 0.7 else country(),
             )
@@ -67,8 +72,10 @@ def extract_files() -> list[tuple]:
         f'"country","In,voice",{HEADER},invoice\n"A, B",x,1,2,"say ""hi"" \\",-0,,,,ignored,also\n,,,,"",,,,,,',
         "\n".join(
             [HEADER]
-            + [good.replace("LAMP", text) for text in ('7" PIPE', '"open', '"a"b', ' "a"', '""""', '"' + 'x"",' * 9000 + '"')]
-            + [good.replace(",2,", f",{text},") for text in ("two", "2.00", "+2", " 2", "1e3", "9" * 19, -(2**63), '"3"', "٣")]
+            + [good.replace("LAMP", text) for text in ('7" PIPE', '"open', '"a"b', ' "a"', '""""')]
+            + [good.replace("LAMP", '"' + 'x"",' * 9000 + '"')]
+            + [good.replace(",2,", f",{text},") for text in ("two", "2.00", "+2", " 2", "1e3", '"3"', "٣")]
+            + [good.replace(",2,", f",{number},") for number in (2**63, -(2**63))]
             + [good.replace("1.50", text) for text in (".5", "5.", "NaN", "1e2", "-0.25", "7")]
             + [good.replace("2011-01-02", text) for text in ("2011-02-29", "2012-02-29", "2011-1-2", "0000-01-01")]
             + [good.replace(" 03:04:05", text) for text in (" 24:00:00", " 23:59:60", "T03:04:05", " 03:04", "")]
@@ -86,7 +93,7 @@ def rfm_histories() -> list[tuple]:
         recency = pick.randint(0, age) if pick.random() < 0.7 else 0
         shapes.append((min(recency, pick.randint(1, 12)), recency, age))
     return [
-        (90 + no, *shape, pick.choices([pick.uniform(5, 900), 0.0, -3.0, *UNUSABLE], [30] + [1] * 6)[0], pick.choice([None, 0, 1, 4]))
+        (90 + no, *shape, _mostly(pick, pick.uniform(5, 900), 0.0, -3.0, *UNUSABLE), pick.choice([None, 0, 1, 4]))
         for no, shape in enumerate(shapes)
     ]
 
@@ -96,10 +103,11 @@ def backtest_scores() -> list[tuple]:
     rows = []
     for customer in range(400):
         risk, once = pick.random(), pick.random() < 0.35
-        score_a = pick.choices([risk, 0.0, -0.0, 1.2, *UNUSABLE], [60] + [1] * 7)[0]
-        score_b = pick.choices([round(risk, 1), 0.5, *UNUSABLE], [30, 20, 1, 1, 1, 1])[0]
+        score_a = _mostly(pick, risk, 0.0, -0.0, 1.2, *UNUSABLE)
+        score_b = _mostly(pick, pick.choice([round(risk, 1), 0.5]), *UNUSABLE)
         label = int(pick.random() < risk)
-        rows.append((customer, pick.choice(["train", "test"]), label, int(once), pick.randrange(9), 1.0 if once else pick.random(), score_a, score_b))
+        fold, p_alive = pick.choice(["train", "test"]), 1.0 if once else pick.random()
+        rows.append((customer, fold, label, int(once), pick.randrange(9), p_alive, score_a, score_b))
     return rows
 
 
@@ -109,10 +117,10 @@ def customer_values() -> list[tuple]:
     return [
         (
             customer,
-            pick.choices([pick.expovariate(1), 0.4, -0.001, *UNUSABLE], [60, 30, 5, 1, 1, 1, 1])[0],
+            _mostly(pick, pick.choice([pick.expovariate(1), 0.4]), -0.001, *UNUSABLE),
             pick.random(),
             pick.choice([80.0, None]),
-            pick.choices([pick.lognormvariate(4, 1.5), 120.0, 0.0, -5.0, *UNUSABLE], [60, 40] + [1] * 6)[0],
+            _mostly(pick, pick.choice([pick.lognormvariate(4, 1.5), 120.0]), 0.0, -5.0, *UNUSABLE),
         )
         for customer in range(3000)
     ]
@@ -120,8 +128,12 @@ def customer_values() -> list[tuple]:
 
 def risk_scores() -> list[tuple]:
     pick = random.Random(5)
+
+    def risk() -> float:
+        return 0.75 if pick.random() < 0.7 else pick.randint(0, 20) / 20
+
     return [
-        (customer, pick.choices([pick.randint(0, 20) / 20, 0.75, math.nan], [30, 69, 1])[0], "test", pick.choice([0.0, pick.random()]), 0.0)
+        (customer, _mostly(pick, risk(), math.nan), "test", pick.choice([0.0, pick.random()]), 0.0)
         for customer in range(20, 3020)
     ]
 
@@ -137,7 +149,11 @@ def write_all(folder: Path) -> str:
         "customer_values": customer_values(),
         "risk_scores": risk_scores(),
         "parameter_draws": draws,
-        "retention_playbook": [("Low", "Low", ' Say "hello", café \\ '), ("high", "Low", "never matches"), ("High", "High", "")],
+        "retention_playbook": [
+            ("Low", "Low", ' Say "hello", café \\ '),
+            ("high", "Low", "never matches"),
+            ("High", "High", ""),
+        ],
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

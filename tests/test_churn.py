@@ -1,8 +1,7 @@
 from __future__ import annotations
 
-import json
 import math
-from dataclasses import astuple, replace
+from dataclasses import astuple
 from itertools import combinations
 
 import numpy as np
@@ -92,7 +91,7 @@ def test_the_split_follows_the_seed_and_not_the_layout(spark):
 
 def test_customers_without_a_label_or_too_few_to_train_on_are_refused(spark):
     with pytest.raises(ValidationError, match="not for 2 customers"):
-        stratified_split(literal_table(spark, [(1, None), (2, 2), (3, 0)], "customer_id bigint, churned int"), Training(), 0)
+        stratified_split(labels(spark, 1, 1).union(spark.sql("VALUES (7, NULL), (8, 2)")), Training(), 0)
     with pytest.raises(ValidationError, match="needs 5 or more training customers, but has 3"):
         TrainingSet(labels(spark, 2, 2).withColumn("x", F.lit(1)), Training(), 0).fit_calibrated(TREES)
 
@@ -113,7 +112,8 @@ def test_test_labels_never_reach_a_fit(spark, planted, training, model):
     flipped = F.when(F.col("fold") == "test", 1 - F.col("churned")).otherwise(F.col("churned"))
     tampered.rows = tampered.rows.withColumn("churned", flipped)
     again = tampered.fit_calibrated(TREES)
-    assert by_customer(again.score(training.test)).p_churn.tolist() == pytest.approx(by_customer(model.score(training.test)).p_churn.tolist())
+    found, expected = (by_customer(each.score(training.test)).p_churn.tolist() for each in (again, model))
+    assert found == pytest.approx(expected)
 
 
 def test_a_saved_model_scores_the_same(spark, training, model, tmp_path):
@@ -125,8 +125,10 @@ def test_a_saved_model_scores_the_same(spark, training, model, tmp_path):
 
 def test_settings_are_drawn_repeatably_without_repeats():
     drawn = draw_settings(SearchSpace(), 30, seed=42)
-    assert len(set(drawn)) == 30 and drawn == draw_settings(SearchSpace(), 30, seed=42) != draw_settings(SearchSpace(), 30, seed=1)
-    assert all(value in values for each in drawn for value, values in zip(astuple(each), astuple(SearchSpace()), strict=True))
+    assert len(set(drawn)) == 30
+    assert drawn == draw_settings(SearchSpace(), 30, seed=42) != draw_settings(SearchSpace(), 30, seed=1)
+    for setting in drawn:
+        assert all(value in values for value, values in zip(astuple(setting), astuple(SearchSpace()), strict=True))
     assert len(draw_settings(SearchSpace((3, 3, 4), (0.1,), (1.0,), (1.0,), (1,)), 30, seed=42)) == 2
 
 
@@ -145,7 +147,7 @@ def test_the_search_reports_each_settings_out_of_fold_auc(spark, training):
 def test_attributions_are_the_shapley_values_by_definition(spark, training, model, tmp_path):
     trees, inputs = model.trees[0], model.inputs
     trees.save(str(tmp_path / "trees"))
-    saved = map(json.loads, spark.read.parquet(str(tmp_path / "trees" / "data")).toDF("tree", "node").toJSON().collect())
+    saved = spark.read.parquet(str(tmp_path / "trees" / "data")).toDF("tree", "node").collect()
     nodes = {(row["tree"], row["node"]["id"]): row["node"] for row in saved}
 
     def output(tree, node, values, present):
@@ -163,23 +165,27 @@ def test_attributions_are_the_shapley_values_by_definition(spark, training, mode
         rows = rows.set_index("feature").loc[list(inputs)]
         values, everything = rows.feature_value.tolist(), range(len(inputs))
         worth = {
-            frozenset(present): sum(2 * w * output(tree, nodes[tree, 0], values, present) for tree, w in enumerate(trees.treeWeights))
+            frozenset(present): sum(
+                2 * weight * output(no, nodes[no, 0], values, present) for no, weight in enumerate(trees.treeWeights)
+            )
             for size in range(len(inputs) + 1)
             for present in combinations(everything, size)
         }
         expected = [
-            sum((worth[others | {no}] - worth[others]) / (4 * math.comb(3, len(others))) for others in worth if no not in others)
+            sum((worth[rest | {no}] - worth[rest]) / (4 * math.comb(3, len(rest))) for rest in worth if no not in rest)
             for no in everything
         ]
         assert rows.attribution.tolist() == pytest.approx(expected, abs=1e-12)
         assert rows.attribution["constant"] == 0
-        assert (rows.base_value.iloc[0], rows.log_odds.iloc[0]) == pytest.approx((worth[frozenset()], worth[frozenset(everything)]))
+        assert rows.base_value.iloc[0] == pytest.approx(worth[frozenset()])
+        assert rows.log_odds.iloc[0] == pytest.approx(worth[frozenset(everything)])
 
 
 def test_permutation_importance_matches_shuffling_in_memory(spark, training, model):
     found = permutation_importance(model, training.test, n_shuffles=20, seed=0).toPandas().set_index("feature")
     test, random = training.test.toPandas(), np.random.default_rng(0)
-    copies = pd.concat(test.assign(copy=no, strong=random.permutation(test.strong) if no else test.strong) for no in range(21))
+    orders = [test.strong, *(random.permutation(test.strong) for _ in range(20))]
+    copies = pd.concat(test.assign(copy=no, strong=strong) for no, strong in enumerate(orders))
     scored = model.score(spark.createDataFrame(copies.drop(columns=["cv_fold", "class_weight"]))).toPandas()
     baseline, *shuffled = (pairwise_auc(rows.p_churn, rows.churned) for _, rows in scored.groupby("copy"))
 
@@ -194,7 +200,8 @@ def test_a_single_label_gives_a_constant_model_with_nothing_to_explain(spark, pl
     model = training.fit_calibrated(random_search(training).best.setting)
     scored = model.score(training.rows).select("p_churn", training.fit_logistic(["strong"]))
     assert set(map(tuple, scored.collect())) == {(0.0, 0.0)}
-    assert set(Explainer(spark, model.trees[0], model.inputs).importance(training.test).toPandas().mean_abs_attribution) == {0}
+    influence = Explainer(spark, model.trees[0], model.inputs).importance(training.test).toPandas()
+    assert set(influence.mean_abs_attribution) == {0}
     assert permutation_importance(model, training.test, 2, seed=0).toPandas().mean_auc_drop.isna().all()
 
 
@@ -214,13 +221,15 @@ def test_the_logistic_baseline_is_the_penalised_optimum(spark, sample_dir, sampl
 
 def test_the_default_trees_beat_recency_and_stay_calibrated_on_held_out_customers(spark, sample_dir, sample_features):
     found = by_customer(churn.isotonic_calibration(spark, sample_dir))
-    assert found.p_raw.tolist() == pytest.approx(by_customer(churn.boosted_churn_model(spark, sample_dir)).p_raw.tolist())
+    uncalibrated = by_customer(churn.boosted_churn_model(spark, sample_dir))
+    assert found.p_raw.tolist() == pytest.approx(uncalibrated.p_raw.tolist())
     assert found.fold.equals(by_customer(churn.stratified_split(spark, sample_dir)).fold)
 
     test = found[found.fold == "test"]
     recency_auc = pairwise_auc(sample_features.days_since_last_purchase[test.index], test.churned)
     assert min(pairwise_auc(test[name], test.churned) for name in ("p_raw", "p_calibrated")) > recency_auc
-    raw, calibrated, constant = (((p - test.churned) ** 2).mean() for p in (test.p_raw, test.p_calibrated, found.churned.mean()))
+    predictions = (test.p_raw, test.p_calibrated, found.churned.mean())
+    raw, calibrated, constant = (((p - test.churned) ** 2).mean() for p in predictions)
     assert calibrated < min(raw + 0.01, constant)
 
 
@@ -228,8 +237,10 @@ def test_the_explanation_queries_cover_every_customer_and_input(spark, small_dir
     explained = churn.feature_attributions(spark, small_dir).toPandas()
     customers = explained.groupby("customer_id")
     assert customers.feature.nunique().tolist() == [30] * 200
-    assert (customers.attribution.sum() + customers.base_value.first()).tolist() == pytest.approx(customers.log_odds.first().tolist())
-    influence = explained[explained.fold == "test"].groupby("importance_rank").attribution.agg(lambda own: own.abs().mean())
+    totals = customers.attribution.sum() + customers.base_value.first()
+    assert totals.tolist() == pytest.approx(customers.log_odds.first().tolist())
+    tested = explained[explained.fold == "test"]
+    influence = tested.attribution.abs().groupby(tested.importance_rank).mean()
     assert influence.index.tolist() == list(range(1, 31)) and influence.is_monotonic_decreasing
 
     ranking = churn.permutation_importance(spark, small_dir).toPandas()
@@ -246,7 +257,8 @@ def test_the_benchmark_reports_gains_only_among_repeat_buyers(spark, sample_feat
     assert set(pooled.n_test) == {400} and set(repeat.n_test) == {math.ceil((sample_features.frequency > 0).sum() / 5)}
     assert pooled.brier.isna().tolist() == [False, True, True, False, False, False]
     assert pooled.incremental_auc_over_p_alive.isna().all()
-    assert repeat.incremental_auc_over_p_alive[1:].tolist() == pytest.approx((repeat.auc - repeat.auc["one_minus_p_alive"])[1:].tolist())
+    gains = repeat.auc - repeat.auc["one_minus_p_alive"]
+    assert repeat.incremental_auc_over_p_alive[1:].tolist() == pytest.approx(gains[1:].tolist())
 
     final = repeat.loc["boosted_calibrated"]
     assert table.delta_vs_p_alive_p_value.count() == 1
@@ -257,7 +269,7 @@ def test_the_benchmark_reports_gains_only_among_repeat_buyers(spark, sample_feat
 
 def test_the_benchmark_goes_on_without_repeat_buyers(spark, sample_features, caplog):
     one_time = spark.createDataFrame(sample_features[sample_features.is_one_time_buyer == 1].reset_index())
-    table = evaluation.benchmark(one_time, replace(QUICK, training=replace(QUICK.training, n_candidates=1))).metrics.toPandas()
+    table = evaluation.benchmark(one_time, QUICK).metrics.toPandas()
     assert table.groupby("track").auc.count().to_dict() == {"pooled": 6, "repeat_buyers_only": 0}
     assert "repeat_buyers_only: skipped" in caplog.text
 

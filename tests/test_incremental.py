@@ -60,7 +60,7 @@ def test_a_merge_writes_only_the_invoices_that_gained_a_line(spark, workspace):
     version = transactions.table.version()
     transactions.merge(late, 3)
     assert transactions.table.version() == version
-    updated = transactions.table.read().where("invoice = '2'").first()
+    updated = transactions.read().where("invoice = '2'").first()
     assert (updated.invoice_date.year, *updated[3:]) == (2009, 20.0, 2, 2, "Away", 1, 2)
 
 
@@ -75,7 +75,9 @@ def test_looking_for_copies_reads_only_the_months_of_the_delivery(spark, workspa
 
 
 @pytest.mark.parametrize(("stop_at", "max_broadcast"), [("delivered_lines", 10**6), ("merged_transactions", 0)])
-def test_a_stopped_merge_is_completed_by_repeating_it(spark, workspace, awkward_dir, many_slices, monkeypatch, stop_at, max_broadcast):
+def test_a_stopped_merge_is_completed_by_repeating_it(
+    spark, workspace, awkward_dir, many_slices, monkeypatch, stop_at, max_broadcast
+):
     monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", max_broadcast)
     lines = read_table(spark, awkward_dir, "order_lines")
     first, second, third = incremental.split_deliveries(lines, [date(2010, 12, 10), date(2011, 6, 10)])
@@ -85,7 +87,7 @@ def test_a_stopped_merge_is_completed_by_repeating_it(spark, workspace, awkward_
         transactions.merge(second, 2)
     transactions.merge(second, 2)
     transactions.merge(third, 3)
-    assert_matches_sql(transactions.table.read(), loading_sql.TRANSACTIONS_UPSERT, awkward_dir)
+    assert_matches_sql(transactions.read(), loading_sql.TRANSACTIONS_UPSERT, awkward_dir)
 
 
 def test_summaries_follow_the_cutoff_without_any_new_line(spark, workspace, awkward_dir):
@@ -146,7 +148,8 @@ def test_better_newcomers_displace_members_of_the_streamed_shortlist(spark, work
     write_table(tmp_path, "customer_values", awkward_data.customer_values())
 
     def start(risks):
-        return jobs.track_shortlist(risks, read_table(spark, str(tmp_path), "customer_values"), workspace, DEFAULTS.campaign)
+        values = read_table(spark, str(tmp_path), "customer_values")
+        return jobs.track_shortlist(risks, values, workspace, DEFAULTS.campaign)
 
     stream_in_parts(spark, tmp_path, "risk_scores", awkward_data.risk_scores(), start, stop_at="shortlist")
     assert_matches_sql(workspace.table("shortlist").read(), streams_sql.STREAM_BUDGET_SHORTLIST, tmp_path)

@@ -43,10 +43,16 @@ def test_auc_is_the_share_of_correctly_ranked_pairs(spark, scores, many_slices):
 
 def test_the_approximate_auc_keeps_its_bound_when_scores_cluster_or_tie(spark):
     noise = F.randn(1) + F.col("churned")
-    shapes = {"smooth": noise, "clustered": 0.999999 + noise * 1e-12, "tied": F.round(noise), "one_sided": F.greatest(noise, F.lit(1.0))}
+    shapes = {
+        "smooth": noise,
+        "clustered": 0.999999 + noise * 1e-12,
+        "tied": F.floor(noise),
+        "one_sided": F.greatest(noise, F.lit(1.0)),
+    }
     rows = spark.range(0, 120_000, 1, 16).withColumn("churned", (F.col("id") % 10 == 0).cast("int"))
     long = metrics.long_scores(rows.withColumns(shapes), metrics.named(*shapes))
-    exact, estimated = (sorted(auc(long, ["score_name"]).collect()) for auc in (metrics.roc_auc, metrics.approximate_auc))
+    exact = sorted(metrics.roc_auc(long, ["score_name"]).collect())
+    estimated = sorted(metrics.approximate_auc(long, ["score_name"]).collect())
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert [row.auc for row in estimated] == pytest.approx([row.auc for row in exact], abs=0.001)
 
@@ -97,12 +103,13 @@ def test_the_score_map_is_the_least_squares_monotone_fit(spark, awkward_dir, man
     table = pd.read_parquet(table_path(awkward_dir, "backtest_scores"))
     usable = table[np.isfinite(table.score_a)].set_index("customer_id").sort_index()
     pooled = usable[usable.fold == "train"].groupby("score_a").churned.agg(["sum", "count"])
-    churners, customers = (np.append(0, pooled[name].cumsum()) for name in ("sum", "count"))
+
+    def around(at, name):
+        totals = np.append(0, pooled[name].cumsum())
+        return totals[at + 1 :] - totals[: at + 1, None]
+
     # The max-min formula of isotonic regression, over the mean label of every range around a score.
-    fitted = [
-        ((churners[at + 1 :] - churners[: at + 1, None]) / (customers[at + 1 :] - customers[: at + 1, None])).min(axis=1).max()
-        for at in range(len(pooled))
-    ]
+    fitted = [(around(at, "sum") / around(at, "count")).min(axis=1).max() for at in range(len(pooled))]
     found = backtests.isotonic_score_map(spark, awkward_dir).toPandas().set_index("customer_id").sort_index()
     assert found.index.tolist() == usable.index.tolist()
     assert found.p_isotonic.tolist() == pytest.approx(np.interp(usable.score_a, pooled.index, fitted), abs=1e-12)

@@ -45,12 +45,13 @@ def test_chi_square_of_known_tables(spark):
     assert tuple(strong) == (4941, pytest.approx(3931.359443), 4, 0, "< 0.001")
     two_by_two = chi_square_of(spark, [[12, 0, 5], [0, 0, 0], [0, 0, 3]])
     corrected = 20 * (12 * 3 - 20 / 2) ** 2 / (17 * 3 * 12 * 8)
-    assert tuple(two_by_two) == (20, pytest.approx(corrected), 1, pytest.approx(math.erfc(math.sqrt(corrected / 2))), "= 0.097")
+    assert two_by_two[:4] == pytest.approx((20, corrected, 1, math.erfc(math.sqrt(corrected / 2))))
+    assert two_by_two.p_text == "= 0.097"
     assert tuple(chi_square_of(spark, [[4, 5, 6]])) == (15, 0, 0, 1, "= 1.000")
 
 
 @pytest.mark.parametrize("name", ["segment_chi_square", "segment_contingency", "value_risk_density"])
-@pytest.mark.parametrize("risks", [[0.5] * 9, [0.1, 0.9, 0.1, 0.1, 0.1, 0.9, 0.9, 0.9, 0.9]], ids=["constant", "two values"])
+@pytest.mark.parametrize("risks", [[0.5] * 9, [0.1, 0.9, 0.1, 0.1, 0.1] + [0.9] * 4], ids=["constant", "two values"])
 def test_degenerate_layouts_match_sql(spark, tmp_path, name, risks):
     write_table(tmp_path, "customer_values", [(no, 1.0, 1.0, 1.0, 0.5 if no < 5 else 70.0) for no in range(9)])
     write_table(tmp_path, "risk_scores", [(no, risk, "test", 0.0, 0.0) for no, risk in enumerate(risks)])
@@ -76,12 +77,14 @@ def test_rank_correlations_match_ranking_in_memory(spark, request, many_slices,
     data_dir = request.getfixturevalue(folder)
     table = inputs.scored_customers(spark, data_dir, *dependence.HABITS).toPandas()
     expected = table.rank().corr()
-    assert queries.value_risk_spearman(spark, data_dir).first()[:2] == pytest.approx((len(table), expected.clv_12m.p_churn))
+    overall = queries.value_risk_spearman(spark, data_dir).first()
+    assert (overall.n_customers, overall.spearman_r) == pytest.approx((len(table), expected.clv_12m.p_churn))
     rows = queries.habit_correlations(spark, data_dir).collect()
     assert len(rows) == 4
     for target, habit, *found in rows:
         r = expected[target][habit]
-        assert found == pytest.approx([len(table), *((None, None) if np.isnan(r) else (r, correlation_p_value(r, len(table))))])
+        statistics = (None, None) if np.isnan(r) else (r, correlation_p_value(r, len(table)))
+        assert found == pytest.approx([len(table), *statistics])
 
 
 def test_approximate_cuts_are_real_values_near_their_rank(spark, awkward_dir, sample_dir, empty_dir):
@@ -89,5 +92,5 @@ def test_approximate_cuts_are_real_values_near_their_rank(spark, awkward_dir, sa
         table = inputs.scored_customers(spark, data_dir).toPandas()
         for measure, cut_no, n, cut in queries.approx_tercile_cuts(spark, data_dir).collect():
             assert n == len(table) and cut in set(table[measure])
-            assert (table[measure] < cut).sum() - 0.001 * n <= n * cut_no / 3 <= (table[measure] <= cut).sum() + 0.001 * n
+            assert (table[measure] < cut).mean() - 0.001 <= cut_no / 3 <= (table[measure] <= cut).mean() + 0.001
     assert [row[2:] for row in queries.approx_tercile_cuts(spark, empty_dir).collect()] == [(0, None)] * 4

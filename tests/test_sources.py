@@ -67,6 +67,7 @@ def test_headers_must_match_exactly_but_in_any_order(checked_files):
 
 def test_each_data_line_is_loaded_or_set_aside_with_its_reason(checked_files):
     parsed = extracts.parse_lines(checked_files.where("file_name IN ('branch_6.csv', 'branch_7.csv')"))
+    parsed = parsed.orderBy("file_name", "line_no")
     assert [tuple(row[1:]) for row in extracts.loaded_lines(parsed).collect()] == [
         TYPED,
         TYPED,

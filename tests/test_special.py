@@ -20,7 +20,8 @@ def test_log_rising_is_the_log_of_the_product(start):
 @pytest.mark.parametrize("x", ARGUMENTS)
 def test_log_beta_and_the_derivatives_agree_with_lgamma(x):
     step = x * 1e-5
-    assert special.log_beta(x, 2.5) == pytest.approx(math.lgamma(x) + math.lgamma(2.5) - math.lgamma(x + 2.5), rel=1e-12)
+    log_beta = math.lgamma(x) + math.lgamma(2.5) - math.lgamma(x + 2.5)
+    assert special.log_beta(x, 2.5) == pytest.approx(log_beta, rel=1e-12)
     assert special.digamma(x) == pytest.approx((math.lgamma(x + step) - math.lgamma(x - step)) / (2 * step), rel=1e-8)
     slope = (special.digamma(x + step) - special.digamma(x - step)) / (2 * step)
     assert special.trigamma(x) == pytest.approx(slope, rel=1e-8)
@@ -39,9 +40,12 @@ def test_correlation_p_value_is_the_tail_of_the_null_density(n, r):
 
 @pytest.mark.parametrize("z", [0.5, 1.7, 1.8, 5.0])
 def test_correlation_p_value_of_a_billion_customers_is_normal(z):
-    assert special.correlation_p_value(z / math.sqrt(1e9), 10**9) == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-5)
+    normal_tails = math.erfc(z / math.sqrt(2))
+    assert special.correlation_p_value(z / math.sqrt(1e9), 10**9) == pytest.approx(normal_tails, rel=1e-5)
 
 
-@pytest.mark.parametrize(("statistic", "dof"), [(3.841459, 1), (5.991465, 2), (7.814728, 3), (9.487729, 4), (16.918978, 9)])
+@pytest.mark.parametrize(
+    ("statistic", "dof"), [(3.841459, 1), (5.991465, 2), (7.814728, 3), (9.487729, 4), (16.918978, 9)]
+)
 def test_chi_square_p_value_at_the_five_percent_points(statistic, dof):
     assert special.chi_square_p_value(statistic, dof) == pytest.approx(0.05, rel=1e-6)

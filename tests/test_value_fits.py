@@ -50,7 +50,8 @@ def spend_log_likelihood(point, customers: pd.DataFrame) -> float:
     repeat = (customers.frequency > 0).to_numpy()
     x, m = customers.frequency.to_numpy()[repeat], customers.monetary_value.to_numpy()[repeat]
     gammas = lgamma(p * x + q) - lgamma(p * x) - lgamma(q)
-    return float(np.sum(gammas + q * np.log(v) + (p * x - 1) * np.log(m) + p * x * np.log(x) - (p * x + q) * np.log(v + x * m)))
+    powers = q * np.log(v) + (p * x - 1) * np.log(m) + p * x * np.log(x) - (p * x + q) * np.log(v + x * m)
+    return float(np.sum(gammas + powers))
 
 
 PLAIN = {PURCHASES: purchase_log_likelihood, SPEND: spend_log_likelihood}
@@ -86,7 +87,10 @@ def test_the_surface_and_its_derivatives_match_the_plain_likelihood(spark, custo
 
     steps = np.diag(point * 1e-3)
     gradient = [(plain(i) - plain(-i)) / (2 * i.sum()) for i in steps]
-    hessian = [[(plain(i + j) - plain(i - j) - plain(j - i) + plain(-i - j)) / (4 * i.sum() * j.sum()) for j in steps] for i in steps]
+    hessian = [
+        [(plain(i + j) - plain(i - j) - plain(j - i) + plain(-i - j)) / (4 * i.sum() * j.sum()) for j in steps]
+        for i in steps
+    ]
     assert [reading.value, *surface.values(point[None])] == pytest.approx([plain(0)] * 2, rel=1e-12)
     assert reading.gradient == pytest.approx(gradient, rel=1e-4)
     assert reading.hessian == pytest.approx(np.array(hessian), rel=1e-4)
@@ -104,7 +108,8 @@ def test_a_fit_recovers_known_parameters(spark, customers, likelihood):
 @each_model
 def test_tiny_segments_each_reach_their_own_supremum(spark, likelihood):
     segments = {f"{size}-{seed}": simulate(size, seed) for size in (2, 4, 9, 30) for seed in range(3)}
-    segments["all alike"] = simulate(5, 0).assign(frequency=3, recency=90.0, t=100.0, monetary_value=[9.0, 10, 10, 10, 11])
+    alike = simulate(5, 0).assign(frequency=3, recency=90.0, t=100.0)
+    segments["all alike"] = alike.assign(monetary_value=[9.0, 10, 10, 10, 11])
     stacked = pd.concat(rows.assign(segment=name) for name, rows in segments.items())
     fits = fitting.maximise(Surface(likelihood, spark.createDataFrame(stacked), "segment"))
     for name, fit in fits.items():
@@ -158,7 +163,8 @@ def test_the_fit_queries_keep_their_shape_without_customers(spark, empty_dir):
 def test_each_market_is_fitted_to_its_own_customers(spark, small_dir):
     sql = f"""SELECT country_group, frequency, recency, t
               FROM ({histories_sql.RFM_SUMMARY}) JOIN ({features_sql.COUNTRY_FEATURES}) USING (customer_id)"""
-    markets = pd.DataFrame(run_sql(sql, small_dir)[1], columns=["market", "frequency", "recency", "t"]).groupby("market")
+    _, rows = run_sql(sql, small_dir)
+    markets = pd.DataFrame(rows, columns=["market", "frequency", "recency", "t"]).groupby("market")
     fits = value.bgnbd_fit_by_country(spark, small_dir).collect()
     assert {fit.country_group: fit.n_customers for fit in fits} == markets.size().to_dict()
     for fit in fits:

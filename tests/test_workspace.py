@@ -78,7 +78,9 @@ def test_a_report_is_one_ordered_standard_csv_file(spark, workspace):
 def session_without_checkpoints(master, configured):
     """A stand-in for a session, since a test cannot start one on a cluster."""
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
 
 
