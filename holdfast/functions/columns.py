@@ -50,7 +50,7 @@ def seeded_hash(seed: int, purpose: str, *keys: Column | str) -> Column:
     Unlike `rand`, it survives repartitioning and task retries. `purpose` keeps the uses of one seed
     independent of each other.
     """
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), *keys)
 
 
 def constant(value: Any, data_type: str) -> Column:

@@ -34,6 +34,7 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }

@@ -25,9 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at `path`, with the schema declared for the table `name`."""
-    _require_columns(_open(spark.read.format("parquet"), path).columns, TABLES[name], path)
-    return spark.read.schema(ddl(TABLES[name])).parquet(path)
+    """The Parquet or CSV data at `path`, with the schema declared for the table `name`."""
+    schema, found = TABLES[name], _open(_reader_for(spark, path), path)
+    _require_columns(found.columns, schema, path)
+    if _is_csv(path):
+        return found.select(*(F.col(column).cast(data_type) for column, data_type in schema.items()))
+    return spark.read.schema(ddl(schema)).parquet(path)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -86,12 +89,23 @@ def normalize_columns(sheet: DataFrame, source: str = "the sheet") -> DataFrame:
 
 
 def _read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        reader = spark.read.format("csv").options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-        return normalize_columns(_open(reader.option("multiLine", True), path), path)
-    headers = _find_headers(_open(spark.read.format("parquet"), path).columns, path)
-    declared = {header: LINE[name] for name, header in headers.items()}
-    return normalize_columns(spark.read.schema(ddl(declared)).parquet(path), path)
+    sheet = _open(_reader_for(spark, path), path)
+    if _is_csv(path):
+        return normalize_columns(sheet, path)
+    declared = {header: LINE[name] for name, header in _find_headers(sheet.columns, path).items()}
+    return spark.read.schema(ddl(declared)).parquet(path).toDF(*LINE)
+
+
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith((".csv", ".csv.gz"))
+
+
+def _reader_for(spark: SparkSession, path: str) -> DataFrameReader:
+    """Notes in a sheet may span lines, so a CSV file is read by one task; large inputs should be many files."""
+    if not _is_csv(path):
+        return spark.read.format("parquet")
+    strict = {"enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.format("csv").options(header=True, escape='"', multiLine=True, **strict)
 
 
 def _find_headers(present: Sequence[str], source: str) -> dict[str, str]:

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from holdfast.runtime import session_builder
 from holdfast.sources.workspace import Workspace
 from tests import awkward_data
+from tests.support import LARGE_DATA_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +31,11 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
-    """Plan as for large data, so that small inputs too are cut into several slices and joined by shuffles."""
-    changes = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in changes.items():
+    """Run one test under `LARGE_DATA_PLANS`."""
+    for name, value in LARGE_DATA_PLANS.items():
         spark.conf.set(name, value)
     yield
-    for name in changes:
+    for name in LARGE_DATA_PLANS:
         spark.conf.unset(name)
 
 

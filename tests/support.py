@@ -26,6 +26,12 @@ QUICK = Settings(
     evaluation=Evaluation(n_resamples=200),
 )
 
+# Under these options small inputs too are cut into several slices and joined by shuffles.
+LARGE_DATA_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SQL_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 

@@ -32,6 +32,12 @@ def test_csv_and_parquet_sheets_are_stacked_under_standard_names(spark, tmp_path
     assert Counter(map(tuple, stacked.collect())) == Counter(expected)
 
 
+def test_a_playbook_can_be_kept_as_csv(spark, tmp_path):
+    (tmp_path / "playbook.csv").write_text('recommended_action,risk_tercile,clv_tercile\n"Call, then write",Low,High\n')
+    playbook = tables.read_declared(spark, str(tmp_path / "playbook.csv"), "retention_playbook")
+    assert playbook.collect() == [("High", "Low", "Call, then write")]
+
+
 def test_a_malformed_value_in_a_sheet_is_not_silently_lost(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text(f"{HEADER}\n1,A,LAMP,two,2011-01-02 03:04:05,1.5,12,Home\n")
     with pytest.raises(NumberFormatException):

@@ -19,8 +19,6 @@ from tests.support import run_sql
 
 TRUTH = {"r": 0.9, "alpha": 50.0, "a": 0.7, "b": 3.0, "p": 2.5, "q": 4.0, "v": 300.0}
 
-lgamma = np.vectorize(math.lgamma)
-
 
 def simulate(n: int, seed: int) -> pd.DataFrame:
     """Customers who behave exactly as the two models assume under `TRUTH`."""
@@ -35,9 +33,9 @@ def simulate(n: int, seed: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["customer_id", "frequency", "recency", "t", "monetary_value"])
 
 
-def purchase_log_likelihood(point, customers: pd.DataFrame) -> float:
+def purchase_log_likelihood(point, customers) -> float:
     r, alpha, a, b = point
-    x, recency, t = (customers[name].to_numpy() for name in ("frequency", "recency", "t"))
+    x, recency, t = (np.asarray(customers[name]) for name in ("frequency", "recency", "t"))
     j = np.arange(x.max())
     products = np.append(0, np.cumsum(np.log((r + j) * (b + j) / (a + b + j))))
     log_odds = np.log(a / (b + np.maximum(x - 1, 0))) + (r + x) * np.log1p((t - recency) / (alpha + recency))
@@ -45,11 +43,11 @@ def purchase_log_likelihood(point, customers: pd.DataFrame) -> float:
     return float(np.sum(products[x] - r * np.log1p(t / alpha) - x * np.log(alpha + t) + dropout))
 
 
-def spend_log_likelihood(point, customers: pd.DataFrame) -> float:
+def spend_log_likelihood(point, customers) -> float:
     p, q, v = point
-    repeat = (customers.frequency > 0).to_numpy()
-    x, m = customers.frequency.to_numpy()[repeat], customers.monetary_value.to_numpy()[repeat]
-    gammas = lgamma(p * x + q) - lgamma(p * x) - lgamma(q)
+    x, m = np.asarray(customers["frequency"]), np.asarray(customers["monetary_value"])
+    x, m = x[x > 0], m[x > 0]
+    gammas = [math.lgamma(p * count + q) - math.lgamma(p * count) - math.lgamma(q) for count in x.tolist()]
     powers = q * np.log(v) + (p * x - 1) * np.log(m) + p * x * np.log(x) - (p * x + q) * np.log(v + x * m)
     return float(np.sum(gammas + powers))
 
@@ -61,7 +59,7 @@ each_model = pytest.mark.parametrize("likelihood", PLAIN, ids=lambda likelihood:
 def best_by_random_search(likelihood, customers: pd.DataFrame) -> float:
     """The highest log-likelihood that a derivative-free search from many places reaches."""
     random, floor = np.random.default_rng(0), np.array(likelihood.lower_limits)
-    points = random.uniform(-5, 8, (40, len(floor)))
+    points, customers = random.uniform(-5, 8, (40, len(floor))), customers.to_records()
     values = np.array([PLAIN[likelihood](floor + np.exp(point), customers) for point in points])
     for _ in range(3000):
         target, *others = random.choice(len(points), 4, replace=False)
@@ -182,7 +180,8 @@ def test_the_posterior_of_few_customers_matches_integration_on_a_grid(spark):
     # The grid is sheared along the ridge of equal mean spend, where the posterior lies.
     axes = np.meshgrid(np.linspace(-3, 7, 36), np.linspace(-3, 6, 36), np.linspace(-1, 1.2, 36))
     shifts = np.stack([axes[0], axes[1], axes[2] + axes[1] - axes[0]], axis=-1).reshape(-1, 3)
-    log_density = np.array([spend_log_likelihood(floor + np.exp(prior_centre + shift), few) for shift in shifts])
+    records = few.to_records()
+    log_density = np.array([spend_log_likelihood(floor + np.exp(prior_centre + shift), records) for shift in shifts])
     log_density -= ((shifts / posterior.PRIOR_LOG_DEVIATION) ** 2).sum(axis=1) / 2
     weights = np.exp(log_density - log_density.max())
     mean = np.average(shifts, axis=0, weights=weights)
