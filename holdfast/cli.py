@@ -55,7 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (stage, summary) in _STAGES.items():
         aliases = ["all"] if name == "allocate" else []
         command = commands.add_parser(name, aliases=aliases, parents=[shared], help=summary)
-        command.add_argument("--order-lines", nargs="+", default=[], metavar="PATH", help="Parquet or CSV sheets")
+        command.add_argument(
+            "--order-lines", nargs="+", default=[], metavar="PATH", help="sheets to use instead of ingested lines"
+        )
         command.add_argument("--playbook", metavar="PATH", help="table of the action for each segment")
         command.add_argument("--features", metavar="PATH", help="use this feature table instead of building one")
         command.add_argument("--values", metavar="PATH", help="allocate on these customer values")

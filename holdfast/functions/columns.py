@@ -26,12 +26,7 @@ def finite_or_null(name: str) -> Column:
 
 def midnight(day: date) -> Column:
     """00:00 on `day` as a zone-less time, whatever the session's time zone."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
-def days_between(start: Column | str, end: Column | str) -> Column:
-    """Calendar days from one date to another."""
-    return F.datediff(end, start).cast("long")
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import constant, is_finite, sum_or_zero
+from holdfast.operators.grouping import group_by_every
 from holdfast.operators.ordering import leading_rows, running_totals
 from holdfast.runtime import concurrently, literal_table
 from holdfast.settings import Campaign
@@ -136,26 +136,20 @@ def sensitivity(scored: DataFrame, campaign: Campaign) -> DataFrame:
 
     Neither changes the order of customers, so they are ranked once for all scenarios.
     """
-    grid = [
-        (float(uplift), float(cost), replace(campaign, cost=cost).n_affordable)
-        for uplift, cost in product(set(campaign.uplift_sweep), set(campaign.cost_sweep))
-    ]
-    scenarios = literal_table(scored.sparkSession, grid, "uplift double, cost_per_customer double, reach bigint")
-    as_array = constant(
-        [dict(zip(scenarios.columns, scenario, strict=True)) for scenario in grid],
-        f"array<{scenarios.schema.simpleString()}>",
-    )
+    uplifts = sorted(set(campaign.uplift_sweep))
+    reach = {cost: replace(campaign, cost=cost).n_affordable for cost in campaign.cost_sweep}
+    costs = [{"cost_per_customer": cost, "reach": n} for cost, n in reach.items()]
     at_risk = with_saves(scored, campaign).select("customer_id", "value_at_risk")
-    leaders = leading_rows(at_risk, best_first("value_at_risk"), max(reach for _, _, reach in grid))
-
-    keys = ["uplift", "cost_per_customer"]
-    save = F.col("value_at_risk") * F.col("uplift") - F.col("cost_per_customer")
-    offers = leaders.select("*", F.inline(as_array)).where((F.col("priority_no") <= F.col("reach")) & (save > 0))
-    return (
-        offers.select(*keys, save.alias("save"))
-        .unionByName(scenarios.select(*keys), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("save").alias("n_selected"), sum_or_zero("save").alias("net_value_retained"))
+    offers = (
+        leading_rows(at_risk, best_first("value_at_risk"), max(reach.values()))
+        .select("*", F.inline(constant(costs, "array<struct<cost_per_customer: double, reach: bigint>>")))
+        .where("priority_no <= reach")
+        .withColumn("uplift", F.explode(constant(uplifts, "array<double>")))
+        .withColumn("save", F.expr("value_at_risk * uplift - cost_per_customer"))
+        .where("save > 0")
+    )
+    return group_by_every(offers, uplift=uplifts, cost_per_customer=reach).agg(
+        F.count("save").alias("n_selected"), sum_or_zero("save").alias("net_value_retained")
     )
 
 

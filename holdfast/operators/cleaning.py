@@ -20,12 +20,12 @@ INVOICE_KEY = ("customer_id", "invoice")
 
 def is_cancellation() -> Column:
     """An invoice number that starts with an upper-case C reverses an earlier sale."""
-    return F.col("invoice").isNotNull() & F.col("invoice").startswith("C")
+    return F.expr("invoice IS NOT NULL AND startswith(invoice, 'C')")
 
 
 def is_anonymous() -> Column:
     """A line without a customer cannot enter any per-customer model."""
-    return F.col("customer_id").isNull()
+    return F.expr("customer_id IS NULL")
 
 
 def is_non_product(rules: Cleaning) -> Column:
@@ -39,8 +39,7 @@ def is_non_product(rules: Cleaning) -> Column:
 
 def is_non_positive() -> Column:
     """Quantity or price is missing, not a number, or not above 0."""
-    quantity, price = F.col("quantity"), F.col("price")
-    return quantity.isNull() | price.isNull() | (quantity <= 0) | (price <= 0) | ~is_finite(price)
+    return F.expr("quantity IS NULL OR price IS NULL OR quantity <= 0 OR price <= 0") | ~is_finite("price")
 
 
 def removal_steps(rules: Cleaning) -> dict[str, Column]:
@@ -106,17 +105,16 @@ def invoice_totals(clean: DataFrame, *more_totals: Column) -> DataFrame:
     The country is that of the earliest line that has one: undated lines come last, and ties go to the
     lowest name. Lines without an invoice number belong to no transaction.
     """
-    undated = F.col("invoice_date").isNull().alias("undated")
-    dated_country = F.when(F.col("country").isNotNull(), F.struct(undated, "invoice_date", "country"))
+    dated_country = "struct(invoice_date IS NULL AS undated, invoice_date, country)"
     return (
-        clean.where(F.col("invoice").isNotNull())
+        clean.where("invoice IS NOT NULL")
         .groupBy(*INVOICE_KEY)
         .agg(
-            F.min("invoice_date").alias("invoice_date"),
-            F.sum("line_revenue").alias("revenue"),
-            F.sum("quantity").alias("quantity"),
-            F.count_distinct("stock_code").alias("n_distinct_products"),
-            F.min(dated_country)["country"].alias("country"),
+            F.expr("min(invoice_date) AS invoice_date"),
+            F.expr("sum(line_revenue) AS revenue"),
+            F.expr("sum(quantity) AS quantity"),
+            F.expr("count(DISTINCT stock_code) AS n_distinct_products"),
+            F.expr(f"min(CASE WHEN country IS NOT NULL THEN {dated_country} END).country AS country"),
             *more_totals,
         )
     )
@@ -133,23 +131,20 @@ def cleaning_audit(lines: DataFrame, rules: Cleaning, clean: DataFrame | None =
         distinct = distinct_lines(lines.where(~is_sale(rules))).unionByName(clean.select(*LINE))
 
     steps = {"duplicates": F.lit(False), **removal_steps(rules)}
-    removed_at = F.coalesce(*(F.when(removes, no) for no, removes in enumerate(steps.values(), 1)))
-    fates = distinct.select(F.coalesce(removed_at, F.lit(len(steps) + 1)).alias("removed_at")).unionByName(
-        lines.select(F.lit(0).alias("removed_at"))
-    )
-    survivors = (F.count_if(F.col("removed_at") > no) for no in range(1, len(steps) + 1))
-    counts = fates.agg(F.array(F.count_if(F.col("removed_at") == 0), *survivors).alias("remaining"))
-
-    index = F.col("index")
-    before, after = F.col("remaining")[index], F.col("remaining")[index + 1]
-    return counts.select("remaining", F.posexplode(F.lit(list(steps))).alias("index", "step_name")).select(
-        (index + 1).alias("step_no"),
-        "step_name",
-        before.alias("rows_before"),
-        after.alias("rows_after"),
-        (before - after).alias("rows_removed"),
-        ratio_or_zero(before - after, before).alias("share_removed"),
-        ((index == 0) & (before - after < rules.min_expected_duplicates)).alias("too_few_duplicates"),
+    # Distinct lines are tagged with the step that removes them, or one more if none does; raw rows with 0.
+    charges = (F.when(removes, no) for no, removes in enumerate(steps.values(), 1))
+    removed_at = F.coalesce(*charges, F.lit(len(steps) + 1))
+    tags = distinct.select(removed_at.alias("tag")).unionByName(lines.selectExpr("0 AS tag"))
+    survivors = (F.expr(f"count_if(tag > {no})") for no in range(1, len(steps) + 1))
+    return (
+        tags.agg(F.array(F.expr("count_if(tag = 0)"), *survivors).alias("remaining"))
+        .select("remaining", F.posexplode(F.lit(list(steps))).alias("index", "step_name"))
+        .selectExpr(
+            "index + 1 AS step_no", "step_name", "remaining[index] AS rows_before", "remaining[index + 1] AS rows_after"
+        )
+        .withColumn("rows_removed", F.expr("rows_before - rows_after"))
+        .withColumn("share_removed", ratio_or_zero("rows_removed", "rows_before"))
+        .withColumn("too_few_duplicates", F.expr(f"step_no = 1 AND rows_removed < {rules.min_expected_duplicates:d}"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import is_finite, sum_or_zero
 from holdfast.functions.special import chi_square_p_value, correlation_p_value
+from holdfast.operators.grouping import group_by_every
 from holdfast.operators.ordering import centred_ranks
 from holdfast.operators.segments import SEGMENT
 from holdfast.runtime import literal_table
@@ -63,15 +64,9 @@ def habit_correlations(customers: DataFrame) -> DataFrame:
 
 def contingency(banded: DataFrame, bands: Sequence[str]) -> DataFrame:
     """`observed` and, under independence, `expected` customers for every pair of bands that are not empty."""
-    empty_cells = [(value_band, risk_band, 0) for value_band, risk_band in product(bands, bands)]
-    grid = literal_table(banded.sparkSession, empty_cells, "clv_tercile string, risk_tercile string, n int")
-    cells = (
-        banded.select(*SEGMENT, F.lit(1).alias("n"))
-        .unionByName(grid)
-        .groupBy(*SEGMENT)
-        .agg(F.sum("n").alias("observed"))
-        .coalesce(1)
-    )
+    members = banded.select(*SEGMENT, F.lit(1).alias("member"))
+    counts = group_by_every(members, clv_tercile=bands, risk_tercile=bands).agg(F.count("member").alias("observed"))
+    cells = counts.coalesce(1)
     value_total, risk_total = (F.sum("observed").over(Window.partitionBy(band)).cast("double") for band in SEGMENT)
     expected = F.try_divide(value_total * risk_total, F.sum("observed").over(Window.partitionBy()))
     return cells.withColumn("expected", expected).where("expected > 0")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
@@ -90,9 +90,9 @@ def with_ratios(histories: DataFrame) -> DataFrame:
     return histories.withColumns(
         {
             "recency_ratio": ratio_or_zero("recency", "t"),
-            "days_since_last_purchase": F.col("t") - F.col("recency"),
+            "days_since_last_purchase": F.expr("t - recency"),
             "purchase_rate": ratio_or_zero("frequency", "t"),
-            "is_one_time_buyer": (F.col("frequency") == 0).cast("int"),
+            "is_one_time_buyer": F.expr("int(frequency = 0)"),
         }
     )
 
@@ -104,27 +104,25 @@ def timing_features(lines: DataFrame, cutoff: date, trend_days: int) -> DataFram
     as many days. It is a neutral 1 for those who have not been customers for longer than that.
     """
     recent = F.col("invoice_date") > midnight(cutoff - timedelta(days=trend_days))
-    days = lines.groupBy("customer_id", F.col("invoice_date").cast("date").alias("day")).agg(
+    days = lines.groupBy("customer_id", F.expr("date(invoice_date) AS day")).agg(
         F.min("invoice_date").alias("first_time"),
         F.sum("line_revenue").alias("revenue"),
         F.sum(F.when(recent, F.col("line_revenue"))).alias("recent_revenue"),
     )
-    gap = F.datediff("day", "previous_day")
-    opens_month = ~F.trunc("day", "month").eqNullSafe(F.trunc("previous_day", "month"))
     full_days = F.extract(F.lit("DAY"), midnight(cutoff) - F.min("first_time"))
     customers = (
-        days.withColumn("previous_day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
+        days.withColumn("previous", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
         .groupBy("customer_id")
         .agg(
-            F.coalesce(F.avg(gap), F.lit(UNDEFINED_GAP)).alias("avg_interpurchase_days"),
-            F.coalesce(F.stddev_samp(gap), F.lit(UNDEFINED_GAP)).alias("std_interpurchase_days"),
-            F.count_if(opens_month).alias("n_distinct_months_active"),
+            F.expr(f"coalesce(avg(datediff(day, previous)), {UNDEFINED_GAP}) AS avg_interpurchase_days"),
+            F.expr(f"coalesce(stddev_samp(datediff(day, previous)), {UNDEFINED_GAP}) AS std_interpurchase_days"),
+            F.expr("count_if(previous IS NULL OR previous < trunc(day, 'month')) AS n_distinct_months_active"),
             F.greatest(full_days, F.lit(1)).cast("long").alias("tenure_days"),
             F.sum("revenue").alias("total_revenue"),
             sum_or_zero("recent_revenue").alias("recent_revenue"),
         )
     )
-    usual = F.col("total_revenue") / F.col("tenure_days") * trend_days
+    usual = F.expr("total_revenue / tenure_days") * trend_days
     trend = F.when(F.col("tenure_days") > trend_days, F.try_divide("recent_revenue", usual))
     return customers.withColumn("revenue_trend_90d", F.coalesce(trend, F.lit(1.0)))
 
@@ -154,7 +152,7 @@ def basket_features(transactions: DataFrame) -> DataFrame:
 def with_returns(baskets: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Add `RETURNS` to rows of `basket_features`. Refunds include fees, so their share can exceed 1."""
     refunds = (
-        cancellations.where(F.col("customer_id").isNotNull())
+        cancellations.where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
             F.count_distinct("invoice").alias("n_cancelled_orders"),
@@ -170,7 +168,7 @@ def with_returns(baskets: DataFrame, cancellations: DataFrame) -> DataFrame:
 
 def top_markets(transactions: DataFrame, n_markets: int) -> list[str]:
     """The countries with the most transactions, biggest first; ties go to the lowest name."""
-    counts = transactions.where(F.col("country").isNotNull()).groupBy("country").count()
+    counts = transactions.where("country IS NOT NULL").groupBy("country").count()
     return [row.country for row in counts.orderBy(F.desc("count"), "country").take(n_markets)]
 
 
@@ -225,10 +223,11 @@ def join_features(
     )
 
 
-def count_missing(features: DataFrame) -> Column:
-    """An aggregate of the cells that `fill_missing` would change."""
+def count_missing(features: DataFrame) -> int:
+    """How many cells `fill_missing` would change."""
     numeric = (f"`{name}`" for name, data_type in features.dtypes if data_type in ("int", "bigint", "double"))
-    return sum_or_zero(F.expr(" + ".join(f"int({name} IS NULL OR isnan({name}))" for name in numeric)))
+    per_row = F.expr(" + ".join(f"int({name} IS NULL OR isnan({name}))" for name in numeric))
+    return features.agg(sum_or_zero(per_row)).first()[0]
 
 
 def fill_missing(features: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def auc_of_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     return _concatenate(runs, by).select(
         *by,
-        (F.col("n_churned") + F.col("n_stayed")).alias("n_scored"),
+        F.expr("n_churned + n_stayed AS n_scored"),
         "n_churned",
         F.try_divide("wins", pairs()).alias("auc"),
     )
@@ -50,7 +50,7 @@ def auc_of_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def pairs() -> Column:
     """A run's churner-stayer pairs, as a double because billions of customers overflow a long."""
-    return F.col("n_churned").cast("double") * F.col("n_stayed")
+    return F.expr("double(n_churned) * n_stayed")
 
 
 def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.001) -> DataFrame:
@@ -66,7 +66,7 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
     )
     stand_ins = sketches.select(*by, "churned", "n", F.explode("quantiles").alias("score"))
     # Every stand-in weighs as much as its whole label, so the counts come out exactly m times too high.
-    estimate = auc_of_runs(_tie_runs(stand_ins, by, weight=F.col("n")), by)
+    estimate = auc_of_runs(_tie_runs(stand_ins, by, weight="n"), by)
     return estimate.withColumns({count: F.expr(f"{count} DIV {m}") for count in ("n_scored", "n_churned")})
 
 
@@ -93,26 +93,22 @@ def reliability_curve(scored: DataFrame, n_bins: int) -> DataFrame:
     )
 
 
-def _tie_runs(scored: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
+def _tie_runs(scored: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """One run per distinct score, so that a score shared by most customers becomes one row."""
-    churned = F.col("churned")
-    return (
-        scored.groupBy(*by, "score")
-        .agg(F.sum(churned * weight).alias("n_churned"), F.sum((1 - churned) * weight).alias("n_stayed"))
-        .withColumn("wins", pairs() / 2)
-    )
+    labels = (F.expr(f"sum(churned * {weight}) AS n_churned"), F.expr(f"sum((1 - churned) * {weight}) AS n_stayed"))
+    return scored.groupBy(*by, "score").agg(*labels).withColumn("wins", pairs() / 2)
 
 
 def _concatenate(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's runs as one run: a churner also beats every stayer of the runs below."""
     below = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        runs.withColumn("stayed_below", F.coalesce(F.sum("n_stayed").over(below).cast("double"), F.lit(0.0)))
+        runs.withColumn("stayed_below", F.sum("n_stayed").over(below))
         .groupBy(*by)
         .agg(
-            F.min("score").alias("score"),
-            F.sum(F.col("wins") + F.col("n_churned") * F.col("stayed_below")).alias("wins"),
-            F.sum("n_churned").alias("n_churned"),
-            F.sum("n_stayed").alias("n_stayed"),
+            F.expr("min(score) AS score"),
+            F.expr("sum(wins + double(n_churned) * coalesce(stayed_below, 0)) AS wins"),
+            F.expr("sum(n_churned) AS n_churned"),
+            F.expr("sum(n_stayed) AS n_stayed"),
         )
     )

@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
-from holdfast.functions.columns import constant, days_between, midnight, ratio_or_zero
+from holdfast.functions.columns import constant, midnight, ratio_or_zero
+from holdfast.operators.grouping import group_by_every
 from holdfast.settings import Windows
 
 CALIBRATION, HOLDOUT = "calibration", "holdout"
 RFM = ("frequency", "recency", "t", "monetary_value")
 SUMMARY = ("customer_id", *RFM, "is_new_cohort")
 
+_BUYER_KINDS = ("one_time", "repeat")
+
 
 def split_windows(transactions: DataFrame, windows: Windows) -> DataFrame:
     """The transactions of the calibration and holdout windows, told apart by `window_name`.
@@ -42,7 +45,7 @@ def purchase_days(transactions: DataFrame, windows: Windows) -> DataFrame:
     """One purchase event per customer, window and day, however many invoices the order was split into."""
     return (
         split_windows(transactions, windows)
-        .groupBy("customer_id", "window_name", F.col("invoice_date").cast("date").alias("purchase_day"))
+        .groupBy("customer_id", "window_name", F.expr("date(invoice_date) AS purchase_day"))
         .agg(F.count("*").alias("n_invoices"), F.sum("revenue").alias("revenue"))
     )
 
@@ -66,46 +69,46 @@ def summarise_days(days: DataFrame, windows: Windows) -> DataFrame:
     new to have shown a habit are flagged `is_new_cohort`. `actual_holdout_purchases` and `churned` come
     from the holdout.
     """
-    learned = F.col("window_name") == CALIBRATION
-    day = F.when(learned, F.col("purchase_day"))
-    repeat = day > F.col("first_day")
     totals = (
-        days.withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
+        days.withColumn("known_day", F.expr(f"CASE WHEN window_name = '{CALIBRATION}' THEN purchase_day END"))
+        .withColumn("first_day", F.min("known_day").over(Window.partitionBy("customer_id")))
         .groupBy("customer_id", "first_day")
         .agg(
-            F.max(day).alias("last_day"),
-            F.count_if(repeat).alias("frequency"),
-            F.sum(F.when(repeat, F.col("revenue"))).alias("repeat_revenue"),
-            F.count_if(~learned).alias("actual_holdout_purchases"),
+            F.lit(windows.cutoff).alias("cutoff_date"),
+            F.expr("max(known_day) AS last_day"),
+            F.expr("count_if(known_day > first_day) AS frequency"),
+            F.expr("sum(revenue) FILTER (WHERE known_day > first_day) AS repeat_revenue"),
+            F.expr("count_if(known_day IS NULL) AS actual_holdout_purchases"),
+            F.expr("count_if(known_day IS NULL) > 0 AS returned"),
         )
     )
-    return _as_summaries(totals, F.lit(windows.cutoff), windows.new_cohort_days, F.col("actual_holdout_purchases") > 0)
+    return _as_summaries(totals, windows.new_cohort_days).drop("cutoff_date")
 
 
 def rolling_histories(transactions: DataFrame, cutoffs: Sequence[date], windows: Windows) -> DataFrame:
     """Summaries and churn labels at each `cutoff_date`, under holdouts as long as that of `windows`.
 
     All cut-offs share the shuffles of one: each customer's days are sorted once and totalled per cut-off in place.
+    A day has two rows if it has purchases both at and after its midnight, and only the first one `opens_day`.
     """
-    day, cutoff = F.col("purchase_day"), F.col("cutoff_date")
+    day = F.col("purchase_day")
     in_order = Window.partitionBy("customer_id").orderBy("purchase_day", "known_by")
-    learned = F.col("known_by") <= cutoff
     totals = (
-        transactions.where(F.col("invoice_date").isNotNull())
-        .groupBy("customer_id", F.col("invoice_date").cast("date").alias("purchase_day"), _known_by().alias("known_by"))
+        transactions.where("invoice_date IS NOT NULL")
+        .groupBy("customer_id", F.expr("date(invoice_date) AS purchase_day"), _known_by().alias("known_by"))
         .agg(F.sum("revenue").alias("revenue"))
         .withColumns({"first_day": F.first(day).over(in_order), "opens_day": day > F.lag(day).over(in_order)})
         .withColumn("cutoff_date", F.explode(constant(sorted(set(map(str, cutoffs))), "array<date>")))
+        .withColumn("known", F.expr("known_by <= cutoff_date"))
         .groupBy("cutoff_date", "customer_id", "first_day")
         .agg(
-            F.max(F.when(learned, day)).alias("last_day"),
-            F.count_if(learned & F.col("opens_day")).alias("frequency"),
-            F.sum(F.when(learned & (day > F.col("first_day")), F.col("revenue"))).alias("repeat_revenue"),
-            F.bool_or(~learned & (F.col("known_by") <= cutoff + windows.holdout_days)).alias("returned"),
+            F.expr("max(purchase_day) FILTER (WHERE known) AS last_day"),
+            F.expr("count_if(known AND opens_day) AS frequency"),
+            F.expr("sum(revenue) FILTER (WHERE known AND purchase_day > first_day) AS repeat_revenue"),
+            F.expr(f"bool_or(NOT known AND known_by <= cutoff_date + {windows.holdout_days}) AS returned"),
         )
     )
-    summaries = _as_summaries(totals, cutoff, windows.new_cohort_days, F.col("returned"))
-    return summaries.select("cutoff_date", *SUMMARY, "churned")
+    return _as_summaries(totals, windows.new_cohort_days).select("cutoff_date", *SUMMARY, "churned")
 
 
 def age_violations(histories: DataFrame, n_examples: int = 5) -> DataFrame:
@@ -141,23 +144,21 @@ def suspect_labels(histories: DataFrame, windows: Windows) -> DataFrame:
 
 def churn_base_rates(labelled: DataFrame) -> DataFrame:
     """Size, new cohort and churn rate of all customers, one-time buyers and repeat buyers."""
-    rows = (
-        F.struct(
-            F.lit(name).alias("population"),
-            F.count_if(member).alias("n_customers"),
-            F.count_if(member & (F.col("churned") == 1)).alias("n_churned"),
-            F.count_if(member & F.col("is_new_cohort")).alias("n_new_cohort"),
-        )
-        for name, member in {"all": F.lit(True), **_buyer_kinds()}.items()
+    members = labelled.selectExpr(
+        "explode(array('all', if(frequency = 0, 'one_time', 'repeat'))) AS population", "churned", "is_new_cohort"
+    )
+    return group_by_every(members, population=("all", *_BUYER_KINDS)).agg(
+        F.expr("count(churned) AS n_customers"),
+        F.expr("count_if(churned = 1) AS n_churned"),
+        F.expr("count_if(is_new_cohort) AS n_new_cohort"),
+        F.expr("avg(churned) AS churn_rate"),
     )
-    counts = labelled.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-    return counts.withColumn("churn_rate", F.try_divide("n_churned", "n_customers"))
 
 
 def label_window_sensitivity(transactions: DataFrame, windows: Windows, lengths: Sequence[int]) -> DataFrame:
     """Churn under holdouts of each length in days, and how many of those churners return in the full one."""
     learned = F.col("window_name") == CALIBRATION
-    day = F.when(learned, F.col("invoice_date").cast("date"))
+    day = F.when(learned, F.expr("date(invoice_date)"))
     customers = (
         split_windows(transactions, windows)
         .groupBy("customer_id")
@@ -165,50 +166,30 @@ def label_window_sensitivity(transactions: DataFrame, windows: Windows, lengths:
             (F.max(day) > F.min(day)).alias("repeats"),
             F.datediff(F.min(F.when(~learned, _known_by())), F.lit(windows.cutoff)).alias("days_to_return"),
         )
+        .where("repeats IS NOT NULL")
+        .withColumn("population", F.expr("if(repeats, 'repeat', 'one_time')"))
+        .withColumn("holdout_days", F.explode(constant(sorted(set(lengths)), "array<int>")))
+        .withColumn("churned", F.expr("int(days_to_return IS NULL OR days_to_return > holdout_days)"))
     )
-    wait = F.col("days_to_return")
-    rows = (
-        F.struct(
-            F.lit(length).alias("holdout_days"),
-            F.lit(name).alias("population"),
-            F.count_if(member).alias("n_customers"),
-            F.count_if(member & wait.isNull()).alias("n_gone"),
-            F.count_if(member & (wait > length)).alias("n_returned_later"),
-        )
-        for length in lengths
-        for name, member in {"one_time": ~F.col("repeats"), "repeat": F.col("repeats")}.items()
-    )
-    n_churned = F.col("n_gone") + F.col("n_returned_later")
-    return (
-        customers.agg(F.array(*rows).alias("rows"))
-        .select(F.inline("rows"))
-        .select(
-            "holdout_days",
-            "population",
-            "n_customers",
-            n_churned.alias("n_churned"),
-            F.try_divide(n_churned, "n_customers").alias("churn_rate"),
-            "n_returned_later",
-        )
+    return group_by_every(customers, holdout_days=lengths, population=_BUYER_KINDS).agg(
+        F.expr("count(churned) AS n_customers"),
+        F.expr("count_if(churned = 1) AS n_churned"),
+        F.expr("avg(churned) AS churn_rate"),
+        F.expr("count_if(days_to_return > holdout_days) AS n_returned_later"),
     )
 
 
-def _buyer_kinds() -> dict[str, Column]:
-    return {"one_time": F.col("frequency") == 0, "repeat": F.col("frequency") > 0}
-
-
 def _known_by() -> Column:
     """The date of the first midnight at or after a transaction: the earliest cut-off that includes it."""
-    return (F.col("invoice_date") - F.expr("INTERVAL 1 MICROSECOND")).cast("date") + 1
+    return F.expr("date(invoice_date - INTERVAL 1 MICROSECOND) + 1")
 
 
-def _as_summaries(totals: DataFrame, cutoff: Column, new_cohort_days: int, returned: Column) -> DataFrame:
-    age = days_between("first_day", cutoff)
+def _as_summaries(totals: DataFrame, new_cohort_days: int) -> DataFrame:
     derived = {
-        "recency": days_between("first_day", "last_day"),
-        "t": age,
+        "recency": F.expr("bigint(datediff(last_day, first_day))"),
+        "t": F.expr("bigint(datediff(cutoff_date, first_day))"),
         "monetary_value": ratio_or_zero("repeat_revenue", "frequency"),
-        "is_new_cohort": age <= new_cohort_days,
-        "churned": (~returned).cast("int"),
+        "is_new_cohort": F.expr(f"datediff(cutoff_date, first_day) <= {new_cohort_days:d}"),
+        "churned": F.expr("int(NOT returned)"),
     }
-    return totals.where(F.col("last_day").isNotNull()).withColumns(derived).drop("repeat_revenue")
+    return totals.where("last_day IS NOT NULL").withColumns(derived).drop("repeat_revenue", "returned")

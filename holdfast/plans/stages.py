@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.models import fitting, forecasts, posterior
@@ -53,7 +53,7 @@ def rfm_stage(workspace: Workspace, settings: Settings) -> None:
         workspace.spark,
         lambda: workspace.table("rfm_calibration").replace(histories.drop("churned")),
         lambda: workspace.table("churn_labels").replace(histories.select("customer_id", "churned", "is_new_cohort")),
-        lambda: workspace.report("label_rates").write(rates),
+        lambda: workspace.report("label_rates").write(rates, "population"),
         lambda: workspace.report("suspect_labels").write(rfm.suspect_labels(histories, settings.windows)),
     )
 
@@ -99,12 +99,14 @@ def feature_stage(workspace: Workspace, settings: Settings, purchase_model: Purc
     else:
         customers = customers.join(workspace.table("clv").read().select("customer_id", "p_alive"), "customer_id")
 
-    joined = features.join_features(customers, known, cutoff, markets, settings.features)
-    filled = Observation()
-    counted = joined.observe(filled, features.count_missing(joined).alias("n_cells"))
-    workspace.table("features").replace(features.fill_missing(counted))
+    joined = materialize(features.join_features(customers, known, cutoff, markets, settings.features))
+    n_filled, _ = concurrently(
+        workspace.spark,
+        lambda: features.count_missing(joined),
+        lambda: workspace.table("features").replace(features.fill_missing(joined)),
+    )
+    log.info("filled %d missing feature values with 0", n_filled)
     workspace.model("markets").publish(markets=markets, features=vars(settings.features))
-    log.info("filled %d missing feature values with 0", filled.get["n_cells"])
     return markets
 
 
@@ -114,7 +116,7 @@ def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settin
     Training customers are scored too, since all compete for the budget; `fold` tells them apart.
     """
     spark = workspace.spark
-    workspace.report("churn_base_rates").write(rfm.churn_base_rates(feature_table))
+    workspace.report("churn_base_rates").write(rfm.churn_base_rates(feature_table), "population")
     result = benchmark(feature_table, settings)
     pooled = result.pooled
 

@@ -49,6 +49,7 @@ SELECT file_name, accepted, coalesce(array_to_string(missing, ','), '') AS missi
 FROM headers"""
 
 INGEST_EXTRACT_FILES = f"{WITH_EXTRACTS} SELECT * FROM loaded"
+EXTRACTS_TO_TRANSACTIONS = f"{WITH_EXTRACTS}, order_lines AS (SELECT * FROM loaded) SELECT * FROM ({TRANSACTIONS})"
 DEDUP_ORDER_LINES = f"SELECT {LINE_COLUMNS}, count(*) AS n_copies FROM order_lines GROUP BY ALL"
 SPLIT_CANCELLATIONS = f"{WITH_TRANSACTIONS} SELECT * FROM cancellations"
 DROP_ANONYMOUS_LINES = f"{WITH_TRANSACTIONS} SELECT * FROM identified_lines"

@@ -73,5 +73,5 @@ def test_countries_are_flagged_by_the_given_markets(spark):
 def test_missing_numbers_are_counted_and_become_zero(spark):
     rows = [(1, None, float("nan"), True), (2, 3, -1.0, False)]
     table = literal_table(spark, rows, "id bigint, a int, b double, c boolean")
-    assert table.agg(features.count_missing(table)).first()[0] == 2
+    assert features.count_missing(table) == 2
     assert list(map(tuple, features.fill_missing(table).collect())) == [(1, 0, 0.0, True), (2, 3, -1.0, False)]
