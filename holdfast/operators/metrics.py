@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import constant, edges_below, is_finite, stacked
-from holdfast.operators.ordering import SLICE, quantile_edges, range_slices
+from holdfast.operators.ordering import SLICE, one_task_per_slice, quantile_edges, range_slices
 
 
 def named(*columns: str) -> dict[str, Column]:
@@ -30,7 +30,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     AUC is the share of churner-stayer pairs in which the churner scores higher, ties counting half. The
     pairs are counted, never formed: per score, then per slice of scores, then across the slices.
     """
-    slices = range_slices(_tie_runs(scored, by), [*by, "score"])
+    slices = one_task_per_slice(range_slices(_tie_runs(scored, by), [*by, "score"]))
     return auc_of_runs(_concatenate(slices, [*by, SLICE]), by)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import stacked
-from holdfast.runtime import literal_table, materialize
+from holdfast.runtime import literal_table, materialize, partitions_for
 
 SLICE = "_slice"
 
@@ -26,6 +26,8 @@ MAX_TOP_K = 10_000
 # A value is common if one row in this many has it, so no column has more common values than this.
 _MAX_COMMON_VALUES = 5_000
 
+_MIN_ROWS_PER_TASK = 3_000
+
 Order = Sequence[Column | str]
 
 
@@ -50,6 +52,11 @@ def range_slices(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare `range_slices` for a window by slice, which would otherwise hash several slices onto one task."""
+    return sliced.repartitionById(_shuffle_partitions(sliced), SLICE)
+
+
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], within: Sequence[str] = ()
 ) -> Accumulated:
@@ -120,23 +127,26 @@ def centred_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 
 def _accumulate(sliced: DataFrame, order: Order, amounts: Mapping[str, Column], within: Sequence[str]) -> Accumulated:
-    keys = [*within, SLICE]
-    per_slice = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-
-    offsets, totals = [], {}
-    for row in sorted(per_slice.collect()):
+    spark, keys = sliced.sparkSession, [*within, SLICE]
+    sums = (F.sum(amount).alias(f"_{name}") for name, amount in amounts.items())
+    per_slice = sliced.groupBy(*keys).agg(*sums, F.count("*").alias("_n_rows"))
+    slices = sorted(per_slice.collect())
+    n_rows = sum(row["_n_rows"] for row in slices)
+    n_tasks = partitions_for(spark, n_rows, min_rows=_MIN_ROWS_PER_TASK)
+
+    offsets, totals, rows_before = [], {}, 0
+    for row in slices:
         so_far = totals.setdefault(row[: len(within)], dict.fromkeys(amounts, 0))
-        offsets.append((*row[: len(keys)], *so_far.values()))
+        offsets.append((*row[: len(keys)], *so_far.values(), n_tasks * (rows_before + row["_n_rows"] // 2) // n_rows))
+        rows_before += row["_n_rows"]
         for name in amounts:
             so_far[name] += row[f"_{name}"]
+    earlier = literal_table(spark, offsets, per_slice.drop("_n_rows").withColumn("_task", F.lit(0)).schema)
 
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = F.broadcast(literal_table(sliced.sparkSession, offsets, per_slice.schema))
-    accumulated = sliced.join(earlier, keys).select(
-        *(name for name in sliced.columns if name != SLICE),
-        *((F.col(f"_{name}") + F.sum(amount).over(inside)).alias(name) for name, amount in amounts.items()),
-    )
-    return Accumulated(accumulated, totals)
+    inside = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = ((F.col(f"_{name}") + F.sum(amount).over(inside)).alias(name) for name, amount in amounts.items())
+    dealt = sliced.join(F.broadcast(earlier), keys).repartitionById(n_tasks, "_task")
+    return Accumulated(dealt.select(*sliced.drop(SLICE).columns, *running), totals)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

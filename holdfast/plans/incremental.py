@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import constant, midnight
@@ -19,7 +19,7 @@ from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
 from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
-from holdfast.runtime import concurrently, materialize
+from holdfast.runtime import materialize
 from holdfast.settings import Cleaning, Settings, Windows
 from holdfast.sources.schemas import LINE
 from holdfast.sources.workspace import Table, Workspace
@@ -35,12 +35,16 @@ class ChangedKeys:
     """The keys of some changed rows, for finding their stored rows without shuffling a whole table.
 
     Keys are matched by hash, so a rare further key may come along, and then also with all of its rows.
+    For rows of a `LineLedger`, the same pass finds the `months` that they fall in.
     """
 
-    def __init__(self, changes: DataFrame, *key: str) -> None:
+    def __init__(self, changes: DataFrame, *key: Column | str) -> None:
         self._hash = F.xxhash64(*key)
-        hashes = materialize(changes.select(self._hash.alias("_key_hash")).distinct())
-        self._hashes = F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_KEYS else hashes
+        month = F.col(_MONTH) if _MONTH in changes.columns else F.lit(_UNDATED)
+        hashes = materialize(changes.select(self._hash.alias("_key_hash"), month.alias("_key_month")).distinct())
+        counts = dict(hashes.groupBy("_key_month").count().collect())
+        self._hashes = F.broadcast(hashes) if sum(counts.values()) <= MAX_BROADCAST_KEYS else hashes
+        self.months = set(counts)
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         return stored.join(self._hashes, self._hash == F.col("_key_hash"), "left_semi")
@@ -57,12 +61,9 @@ class LineLedger:
         month = F.coalesce(F.expr("year(invoice_date) * 100 + month(invoice_date)"), F.lit(_UNDATED))
         offered = lines.withColumns({_MONTH: month, "_stored": F.lit(False)})
         if self.table.version():
-            stored, invoices = concurrently(
-                self.table.spark,
-                lambda: self.in_months(self.months_of(offered)),
-                lambda: ChangedKeys(lines, *INVOICE_KEY),
-            )
-            offered = offered.unionByName(invoices.rows_of(stored).withColumn("_stored", F.lit(True)))
+            invoices = ChangedKeys(offered, *INVOICE_KEY)
+            stored = invoices.rows_of(self.in_months(invoices.months))
+            offered = offered.unionByName(stored.withColumn("_stored", F.lit(True)))
         others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
         new = offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored")
         self.table.append(new.hint("rebalance", _MONTH), partition_by=[_MONTH])
@@ -74,10 +75,6 @@ class LineLedger:
         """The stored lines of some months, written as yyyymm; the other months' files are not opened."""
         return self.table.read().where(F.array_contains(constant(sorted(months), "array<int>"), F.col(_MONTH)))
 
-    @staticmethod
-    def months_of(ledger_rows: DataFrame) -> set[int]:
-        return {month for (month,) in ledger_rows.select(_MONTH).distinct().collect()}
-
 
 class Transactions:
     """One row per customer and invoice, equal to a full rebuild from all the lines merged so far."""
@@ -106,11 +103,9 @@ class Transactions:
 
     def _whole_invoices(self, new_lines: DataFrame) -> DataFrame:
         """All lines of the invoices that gained one, read from just the months that these invoices span."""
-        invoices, months = concurrently(
-            self.table.spark, lambda: ChangedKeys(new_lines, *INVOICE_KEY), lambda: self._ledger.months_of(new_lines)
-        )
+        invoices = ChangedKeys(new_lines, *INVOICE_KEY)
         spans = invoices.rows_of(self.table.written_after(0)).select("first_month", "last_month").dropna().distinct()
-        months.update([_UNDATED], *(range(first, last + 1) for first, last in spans.collect()))
+        months = invoices.months.union([_UNDATED], *(range(first, last + 1) for first, last in spans.collect()))
         return invoices.rows_of(self._ledger.in_months(months))
 
 
@@ -168,11 +163,10 @@ class DailyTotals:
         _catch_up(self.table, self._ledger.table, self._days_of)
 
     def _days_of(self, new_lines: DataFrame) -> DataFrame:
-        day = F.col("invoice_date").cast("date")
-        changed = new_lines.select(day.alias("changed_day")).distinct()
-        lines = self._ledger.in_months(self._ledger.months_of(new_lines))
-        # The calendar bounds the changed days.
-        return daily_totals(lines.join(F.broadcast(changed), day == F.col("changed_day"), "left_semi"))
+        if not self.table.version():
+            return daily_totals(new_lines)
+        days = ChangedKeys(new_lines, F.expr("date(invoice_date)"))
+        return daily_totals(days.rows_of(self._ledger.in_months(days.months)))
 
 
 class CustomerActivity:

@@ -84,9 +84,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def partitions_for(spark: SparkSession, n_rows: int, min_rows: int) -> int:
-    """A partition count for compute-bound work: all cores once each gets `min_rows`, more for huge inputs."""
+    """Partitions for compute-bound work: at least two, all cores once each gets `min_rows`, more if huge."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // min_rows), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    return max(2, min(cores, n_rows // min_rows), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:

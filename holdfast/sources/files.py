@@ -16,11 +16,12 @@ class Folder:
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def names(self) -> list[str]:
-        """The names of the folder's direct children."""
+    def names_after(self, prefix: str) -> list[str]:
+        """What follows `prefix` in the names of the direct children that start with it."""
         if not self._files.exists(self._root):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+        names = (status.getPath().getName() for status in self._files.listStatus(self._root))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))

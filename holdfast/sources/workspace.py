@@ -39,10 +39,11 @@ class Output:
         self.spark = spark
         self.root = root
         self._folder = Folder(spark, root)
+        self._seen = 0
 
     def manifest(self) -> dict[str, Any]:
         """What was recorded with the newest finished version; empty if there is none."""
-        for version in sorted(self._started_versions(), reverse=True):
+        for version in range(self._newest_started(), 0, -1):
             if self._folder.holds(name := f"{_VERSION}={version}/{_MANIFEST}"):
                 return self._folder.read_json(name)
         return {}
@@ -68,15 +69,20 @@ class Output:
 
     def publish(self, write: Callable[[str], None] | None = None, **details: Any) -> None:
         """Let `write` fill a new version's folder, then mark it finished with `details` in its manifest."""
-        version = max(self._started_versions(), default=0) + 1
+        version = self._newest_started() + 1
         if write:
             write(self._path_of(version))
             log.info("wrote %s", self._path_of(version))
         self._folder.write_json(f"{_VERSION}={version}/{_MANIFEST}", {_VERSION: version, **details})
 
-    def _started_versions(self) -> list[int]:
+    def _newest_started(self) -> int:
+        """The folder is listed once and only probed after that, as a stream adds a version with every batch."""
         prefix = f"{_VERSION}="
-        return [int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)]
+        newest = self._seen or max(map(int, self._folder.names_after(prefix)), default=0)
+        while self._folder.holds(f"{prefix}{newest + 1}"):
+            newest += 1
+        self._seen = newest
+        return newest
 
     def _path_of(self, version: int) -> str:
         return f"{self.root}/{_VERSION}={version}"
