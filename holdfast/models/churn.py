@@ -85,6 +85,7 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+        """The model that `save` wrote to `path`."""
         described = Folder(spark, path).read_json("churn_model.json")
         n_folds = described["n_folds"]
         kinds = {"trees": GBTClassificationModel, "score_maps": IsotonicRegressionModel}
@@ -115,6 +116,7 @@ class TrainingSet:
 
     @property
     def fills_folds(self) -> bool:
+        """Whether every cross-validation fold has a customer."""
         return self.n_train >= self.options.n_folds
 
     def held_out(self, cv_fold: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Maximum-likelihood fits of the value models, by Newton's method with one Spark aggregate per step.
 
-The search runs on the logarithms of the parameters. Each pass tries several step lengths at once and serves
-all segments that are still climbing, so a fit typically takes five to ten passes however large the data.
+Each pass serves all segments that are still climbing. A fit typically takes five to ten, however large the data.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
 from holdfast.models.likelihoods import PURCHASES, SPEND, Likelihood
+from holdfast.models.newton import Climb
 from holdfast.models.surface import EVERYONE, Reading, Surface
 from holdfast.models.value import ValueModel
 from holdfast.runtime import concurrently, literal_table
@@ -24,17 +25,8 @@ log = logging.getLogger(__name__)
 
 MAX_PASSES = 80
 
-# How far, in natural logarithms, a parameter may move from its typical value. Customers who all behave
-# alike have their best fit at infinity; at this distance the likelihood has long stopped changing.
-_SEARCH_SPAN = 15.0
-_FIRST_RADIUS, _MAX_RADIUS, _MIN_RADIUS = 1.0, 2.0, 1e-7
-_RADIUS_FACTORS = (2.0, 1.0, 0.4, 0.1)
-
-# The search ends when a further Newton step promises less log-likelihood than this.
-_NEGLIGIBLE_GAIN = 1e-5
-
-# A flat top whose Newton step is still longer than this is a ridge, not a peak.
-_PEAK_DISTANCE = 0.1
+# The likelihood of a few customers can have several peaks, so up to this size every starting point is climbed from.
+_SMALL_SEGMENT = 50
 
 
 @dataclass(frozen=True)
@@ -66,67 +58,30 @@ class Fit:
         return self.converged and self.covariance is not None
 
 
-class _Climb:
-    """The state of one segment's trust-region search."""
-
-    def __init__(self, likelihood: Likelihood, starts: np.ndarray) -> None:
-        self._floor = np.array(likelihood.lower_limits)
-        self._centre = np.log(starts[0] - self._floor)
-        self._radius = _FIRST_RADIUS
-        self.trials = starts
-        self.best: Reading | None = None
-        self.finished = self.converged = False
-
-    def advance(self, readings: list[Reading]) -> None:
-        """Move to the best of the trials if it is an improvement, and choose the next trials."""
-        winner = max(readings, key=lambda reading: np.nan_to_num(reading.value, nan=-np.inf))
-        if self.best is None:
-            self.best = winner
-        elif winner.value > self.best.value:
-            self._radius = min(np.linalg.norm(self._position(winner) - self._position(self.best)), _MAX_RADIUS)
-            self.best = winner
-        else:
-            self._radius *= min(_RADIUS_FACTORS) ** 2
-
-        position, size = self._position(self.best), self.best.point - self._floor
-        slope = self.best.gradient * size
-        bend = -(self.best.hessian * np.outer(size, size) + np.diag(slope))
-        free = (position - self._centre) * np.sign(slope) < _SEARCH_SPAN - 1e-6
-        steps = _damped_steps(slope * free, bend * np.outer(free, free))
-        lengths = np.linalg.norm(steps, axis=1)
-
-        at_top = slope @ steps[0] / 2 < _NEGLIGIBLE_GAIN + 1e-13 * abs(self.best.value)
-        self.finished = at_top or self._radius < _MIN_RADIUS
-        self.converged = bool(at_top and free.all() and lengths[0] < _PEAK_DISTANCE)
-        chosen = sorted({int(np.argmax(lengths <= self._radius * factor)) for factor in _RADIUS_FACTORS})
-        targets = np.clip(position + steps[chosen], self._centre - _SEARCH_SPAN, self._centre + _SEARCH_SPAN)
-        self.trials = self._floor + np.exp(targets)
-
-    def _position(self, reading: Reading) -> np.ndarray:
-        return np.log(reading.point - self._floor)
-
-
-def _damped_steps(slope: np.ndarray, bend: np.ndarray) -> np.ndarray:
-    """Newton's step followed by ever shorter ones, all uphill even where the surface is not concave."""
-    curvatures, axes = np.linalg.eigh(bend)
-    dampings = max(np.linalg.norm(slope), 1e-300) * np.logspace(-6, 9, 151)
-    return (slope @ axes) / (np.abs(curvatures) + dampings[:, None]) @ axes.T
+def _climbs_for(surface: Surface, segment: str) -> list[Climb]:
+    starts = surface.starting_points(segment)
+    n_climbs = len(starts) if surface.populations[segment].size <= _SMALL_SEGMENT else 1
+    return [Climb(surface.likelihood.lower_limits, starts[0], own) for own in np.split(starts, n_climbs)]
 
 
 def maximise(surface: Surface) -> dict[str, Fit]:
     """Fit every segment of `surface` by itself. A fit that cannot be trusted is kept, with a warning."""
     likelihood = surface.likelihood
-    climbs = {segment: _Climb(likelihood, surface.starting_points(segment)) for segment in surface.populations}
+    climbs = {segment: _climbs_for(surface, segment) for segment in surface.populations}
     for _ in range(MAX_PASSES):
-        trials = {segment: climb.trials for segment, climb in climbs.items() if not climb.finished}
+        active = {segment: [climb for climb in own if not climb.finished] for segment, own in climbs.items()}
+        trials = {segment: np.vstack([climb.trials for climb in own]) for segment, own in active.items() if own}
         if not trials:
             break
         for segment, readings in surface.readings(trials).items():
-            climbs[segment].advance(readings)
+            remaining = iter(readings)
+            for climb in active[segment]:
+                climb.advance(islice(remaining, len(climb.trials)))
 
     fits = {}
-    for segment, climb in climbs.items():
-        fits[segment] = Fit(likelihood, surface.populations[segment].size, climb.best, climb.converged)
+    for segment, own in climbs.items():
+        highest = max(own, key=lambda climb: climb.best.value)
+        fits[segment] = Fit(likelihood, surface.populations[segment].size, highest.best, highest.converged)
         if not fits[segment].trusted:
             log.warning(
                 "the %s fit for %s (%d customers) has not converged to a clear maximum; do not trust its parameters",

@@ -23,8 +23,9 @@ from holdfast.models.value import has_valid_history, has_valid_spend
 class Likelihood(ABC):
     """What the fitter and the sampler need to know about a model.
 
-    The SQL fragments see the parameters and the history `columns` under their names. Each entry of `steps`
-    defines further columns for those after it. Derivatives that are not listed are zero.
+    The SQL fragments see the parameters and the history `columns` under their names. The mean of `scale` sizes the
+    starting points. Each entry of `steps` defines further columns for those after it. `value`, `gradient` and
+    `hessian` are one customer's terms; second derivatives that are not listed are zero.
     """
 
     name: ClassVar[str]
@@ -59,7 +60,12 @@ class Likelihood(ABC):
 
 
 class PurchaseLikelihood(Likelihood):
-    """BG/NBD. `gone` is the chance that a customer dropped out at their last purchase."""
+    """BG/NBD, for customers with `x` repeat purchases.
+
+    The odds that a customer dropped out at their last purchase are `hazard / unseen`: the prior odds of doing so,
+    over the chance that an active customer would have stayed silent since. `gone` is the matching probability,
+    `doubt` is gone * (1 - gone), and `silence` and `pull` are the slopes of the log-odds in r and in alpha.
+    """
 
     name = "bgnbd"
     parameters = ("r", "alpha", "a", "b")
@@ -128,7 +134,7 @@ class PurchaseLikelihood(Likelihood):
 
 
 class SpendLikelihood(Likelihood):
-    """Gamma-Gamma, for repeat buyers with a positive mean spend `m`."""
+    """Gamma-Gamma, for customers with `x` repeat purchases at a positive mean spend `m`."""
 
     name = "gamma_gamma"
     parameters = ("p", "q", "v")

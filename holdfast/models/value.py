@@ -84,6 +84,7 @@ class SpendModel:
 
     @property
     def population_mean(self) -> float:
+        """The spend per purchase expected of a customer about whom nothing is known."""
         return self.p * self.v / (self.q - 1)
 
     def expected_value(self) -> Column:
@@ -121,6 +122,7 @@ class ValueModel:
         return forecast.withColumns({"predicted_purchases_holdout": in_holdout, "clv_12m": value}).drop("if_active")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the seven parameters into the new folder `path`."""
         Folder(spark, path).write_json("value_model.json", self.parameters)
 
     @classmethod

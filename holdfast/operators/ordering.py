@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import stacked
@@ -79,7 +79,7 @@ def leading_rows(rows: DataFrame, order: Order, k: int, **amounts: Column) -> Da
     amounts = {"priority_no": F.lit(1), **amounts}
     if k > MAX_TOP_K:
         return running_totals(rows, order, amounts).rows.where(F.col("priority_no") <= k)
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _up_to_current_row(Window.orderBy(*order))
     leaders = rows.orderBy(*order).limit(k)
     return leaders.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
 
@@ -132,22 +132,28 @@ def _accumulate(sliced: DataFrame, order: Order, amounts: Mapping[str, Column],
     per_slice = sliced.groupBy(*keys).agg(*sums, F.count("*").alias("_n_rows"))
     slices = sorted(per_slice.collect())
     n_rows = sum(row["_n_rows"] for row in slices)
-    n_tasks = partitions_for(spark, n_rows, min_rows=_MIN_ROWS_PER_TASK)
+    n_tasks = partitions_for(spark, n_rows, _MIN_ROWS_PER_TASK)
 
+    # Each slice gets its group's totals up to it, and a task such that all tasks have about as many rows.
     offsets, totals, rows_before = [], {}, 0
     for row in slices:
         so_far = totals.setdefault(row[: len(within)], dict.fromkeys(amounts, 0))
-        offsets.append((*row[: len(keys)], *so_far.values(), n_tasks * (rows_before + row["_n_rows"] // 2) // n_rows))
+        task = n_tasks * (rows_before + row["_n_rows"] // 2) // n_rows
+        offsets.append((*row[: len(keys)], *so_far.values(), task))
         rows_before += row["_n_rows"]
         for name in amounts:
             so_far[name] += row[f"_{name}"]
-    earlier = literal_table(spark, offsets, per_slice.drop("_n_rows").withColumn("_task", F.lit(0)).schema)
+    earlier = literal_table(spark, offsets, per_slice.schema[:-1].add("_task", "integer"))
 
-    inside = Window.partitionBy("_task", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = _up_to_current_row(Window.partitionBy("_task", *keys).orderBy(*order))
     running = ((F.col(f"_{name}") + F.sum(amount).over(inside)).alias(name) for name, amount in amounts.items())
     dealt = sliced.join(F.broadcast(earlier), keys).repartitionById(n_tasks, "_task")
     return Accumulated(dealt.select(*sliced.drop(SLICE).columns, *running), totals)
 
 
+def _up_to_current_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -47,6 +47,7 @@ class ChangedKeys:
         self.months = set(counts)
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
+        """The `stored` rows that have one of the keys."""
         return stored.join(self._hashes, self._hash == F.col("_key_hash"), "left_semi")
 
 
@@ -90,6 +91,7 @@ class Transactions:
         _catch_up(self.table, self._ledger.table, self._invoices_of)
 
     def read(self) -> DataFrame:
+        """The current transactions, without the month span that only serves later merges."""
         return self.table.read().drop("first_month", "last_month")
 
     def _invoices_of(self, new_lines: DataFrame) -> DataFrame:
@@ -159,6 +161,7 @@ class DailyTotals:
         self.table = workspace.keyed_table("daily_totals", "purchase_day")
 
     def merge(self, delivery: DataFrame) -> None:
+        """Insert or update the days on which raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
         _catch_up(self.table, self._ledger.table, self._days_of)
 
@@ -173,7 +176,8 @@ class CustomerActivity:
     """Each customer's purchase summary and chance of being active at `cutoff`, from all clean lines so far.
 
     Every line counts on its own day. Summaries are recomputed from stored revenue per customer and day, not from
-    the lines, so a very large customer costs no more than their number of days.
+    the lines, so a very large customer costs no more than their number of days. Under another cut-off or model,
+    the next merge rebuilds them all.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings, model: PurchaseModel, cutoff: date) -> None:
@@ -183,9 +187,10 @@ class CustomerActivity:
         self.table = workspace.keyed_table("customer_activity", "customer_id")
 
     def merge(self, delivery: DataFrame) -> None:
+        """Insert or update the customers for whom raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
-        _catch_up(self._days, self._ledger.table, self._day_revenue_of)
-        _catch_up(self.table, self._days, self._customers_of)
+        _catch_up(self._days, self._ledger.table, self._day_revenue_of, basis=self._windows)
+        _catch_up(self.table, self._days, self._customers_of, basis=(self._windows, self._model))
 
     def _day_revenue_of(self, new_lines: DataFrame) -> DataFrame:
         purchases = new_lines.withColumnRenamed("line_revenue", "revenue")
@@ -205,8 +210,13 @@ def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame
     return [lines.where(~earlier & by_now) for earlier, by_now in pairwise(arrived_before)]
 
 
-def _catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Write to `target` what `derive` makes of the source rows that it does not reflect yet."""
-    pending = source.written_after(target.manifest().get("source_version", 0))
-    if not target.version() or not pending.isEmpty():
-        target.append(derive(pending), source_version=source.version())
+def _catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame], basis: object = None) -> None:
+    """Write to `target` what `derive` makes of the source rows that it does not reflect yet.
+
+    A target that is new, or was derived on another `basis`, is built from the whole source.
+    """
+    stored, details = target.manifest(), {"basis": repr(basis), "source_version": source.version()}
+    if stored.get("basis") != details["basis"]:
+        target.replace(derive(source.read()), **details)
+    elif not (pending := source.written_after(stored["source_version"])).isEmpty():
+        target.append(derive(pending), **details)

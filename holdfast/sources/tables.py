@@ -40,12 +40,12 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return features
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 2**38) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 2000) -> DataFrame:
     """A data folder's table as a stream of its Parquet files, with its declared schema."""
     schema = read_table(spark, data_dir, name).schema
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
 
 
 def read_order_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_in_parts(spark, folder, name, rows, start, stop_at):
     """Land a third of the rows and stream them; land the rest as two batches, stop in the first, and restart."""
 
     def run():
-        jobs.run_until_caught_up(start(stream_table(spark, str(folder), name, max_bytes_per_batch=1)))
+        jobs.run_until_caught_up(start(stream_table(spark, str(folder), name, max_files_per_batch=1)))
 
     write_table(folder, name, rows[0::3], part=0)
     run()
@@ -100,6 +100,14 @@ def test_summaries_follow_the_cutoff_without_any_new_line(spark, workspace, awkw
     assert summaries.table.version() == 4
 
 
+def test_customer_activity_is_rebuilt_under_a_new_cutoff(spark, workspace, awkward_dir):
+    lines = read_table(spark, awkward_dir, "order_lines")
+    for cutoff, delivery in {date(2010, 6, 1): lines, date(2011, 12, 9): lines_table(spark)}.items():
+        customers = incremental.CustomerActivity(workspace, DEFAULTS, STORED_MODEL.purchases, cutoff)
+        customers.merge(delivery)
+    assert_matches_sql(customers.table.read(), streams_sql.STREAM_CUSTOMER_RFM, awkward_dir)
+
+
 def test_streamed_lines_are_routed_once(spark, workspace, tmp_path):
     def start(lines):
         return jobs.route_lines(lines, workspace, DEFAULTS.cleaning)
