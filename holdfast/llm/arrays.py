@@ -99,11 +99,15 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value among `sorted_keys`, or -1."""
-    if not len(sorted_keys):
-        return np.full(wanted.shape, -1)
-    places = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-    return np.where(sorted_keys[places] == wanted, places, -1)
+    """The place of each wanted hash among `sorted_keys`, or -1. Their low bits spare most misses the search."""
+    low_bits = (1 << (8 * len(sorted_keys)).bit_length()) - 1
+    occurs = np.zeros(low_bits + 1, bool)
+    occurs[sorted_keys.view(np.int64) & low_bits] = True
+    likely = np.flatnonzero(occurs[wanted.view(np.int64) & low_bits])
+    nearest = np.minimum(np.searchsorted(sorted_keys, wanted[likely]), len(sorted_keys) - 1)
+    places = np.full(len(wanted), -1)
+    places[likely] = np.where(sorted_keys[nearest] == wanted[likely], nearest, -1)
+    return places
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

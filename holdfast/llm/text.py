@@ -45,6 +45,14 @@ class Words:
             data = data + in_range(data, "A", "Z") * np.uint8(0x20)
         return Ragged(_hash_spans(data, self.starts, self.ends), self.offsets)
 
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """A 64-bit hash of each word's first `n_bytes`, unlike that of any whole word; 0 for a shorter word."""
+        stems = np.zeros(len(self.starts), np.uint64)
+        long_enough = np.flatnonzero(self.ends - self.starts >= n_bytes)
+        starts = self.starts[long_enough]
+        stems[long_enough] = _hash_spans(self.bytes.values, starts, starts + n_bytes) + GOLDEN
+        return stems
+
     def line_hashes(self) -> Ragged:
         """A 64-bit hash of each line that holds a word."""
         ends = np.flatnonzero(self.bytes.values == 0x0A)

@@ -3,8 +3,8 @@
 Moderators confirm toxic texts, but rarely clean ones. Given the share of toxic texts in the corpus, the loss on clean
 texts can still be estimated: it is the loss on all texts, less the part that the toxic ones contribute.
 
-A passage's margin is the sum of the weights of its distinct words, and a text is as toxic as its worst passage, so an
-insult is not diluted by a long text around it.
+A passage's margin is the sum of the weights of its distinct words and stems. A text is as toxic as its worst passage,
+so an insult is not diluted by a long text around it.
 """
 
 from __future__ import annotations
@@ -28,10 +28,13 @@ from holdfast.runtime import materialize
 
 PASSAGE_WORDS = 400
 
+# The beginnings of a word count as terms too, so that what is learned of one inflection holds for the others.
+STEM_BYTES = (4, 5, 6, 7)
+
 _ASCII_PUNCTUATION_TO_SPACE = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
-_OTHER_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
-# The G statistic that chance exceeds once in a thousand words.
+# The G statistic that chance exceeds once in a thousand terms. A term needs this, or an eighth of the best term's.
 _MIN_EVIDENCE = 10.83
 
 
@@ -44,8 +47,9 @@ class ToxicityTraining:
     max_terms: int = 4096
     texts_per_shard: int = 20_000
     n_steps: int = 200
-    step_size: float = 0.25
-    ridge: float = 0.002
+    step_size: float = 0.5
+    ridge: float = 0.05
+    tolerance: float = 0.5
 
 
 @dataclass(frozen=True)
@@ -81,7 +85,7 @@ def fit_toxicity(
         raise SettingsError("the share of toxic texts must lie between 0 and 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     sample = materialize(_bounded_sample(confirmed.select("doc_id", "text"), training.max_confirmed))
-    terms, scales = _telling_terms(sample, unlabelled.select("text"), training)
+    terms, scales = _telling_terms(sample, unlabelled.select("text"), prior, training)
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), math.log(prior / (1 - prior)))
 
@@ -101,14 +105,19 @@ def fit_toxicity(
     return ToxicityModel(terms, averaged.to_numpy()[:-1], averaged[-1].as_py())
 
 
-def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The direction of the non-negative risk, under the logistic loss, by each confirmed and unlabelled margin.
+def risk_slopes(
+    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the non-negative risk, under the logistic loss, by each confirmed and each unlabelled margin.
+
+        risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as clean) - prior * loss(toxic as clean))
 
-    The estimated loss on clean texts can only fall below zero by overfitting. The step then raises it instead.
+    The second term estimates the loss on clean texts. Once it is further below zero than `tolerance` times the prior,
+    which is itself an estimate, the classifier is overfitting, and the step raises that term instead.
     """
     as_toxic = -prior * sigmoid(-toxic) / len(toxic)
     correction, as_clean = -prior * sigmoid(toxic) / len(toxic), sigmoid(unlabelled) / len(unlabelled)
-    if np.logaddexp(0, unlabelled).mean() < prior * np.logaddexp(0, toxic).mean():
+    if np.logaddexp(0, unlabelled).mean() < prior * (np.logaddexp(0, toxic).mean() - tolerance):
         return -correction, -as_clean
     return as_toxic + correction, as_clean
 
@@ -142,9 +151,10 @@ def _minimise_risk(
     descent = Adam(parameters, training.step_size, training.n_steps)
     for _ in range(training.n_steps):
         margins = [side.margins(parameters[:-1] * scales) for side in sides]
-        slopes = risk_slopes(*(parameters[-1] + margin.reduce(np.maximum) for margin in margins), prior)
+        worst = (parameters[-1] + margin.reduce(np.maximum) for margin in margins)
+        slopes = risk_slopes(*worst, prior, training.tolerance)
         by_term = sum(side.gradient(*both, len(scales)) for side, *both in zip(sides, margins, slopes, strict=True))
-        penalty = training.ridge * parameters[:-1] / len(toxic)
+        penalty = prior * training.ridge * parameters[:-1] / len(toxic)
         descent.step(np.append(by_term * scales + penalty, sum(slope.sum() for slope in slopes)))
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters * np.append(scales, 1)
@@ -161,9 +171,14 @@ def _ticket() -> Column:
     return F.xxhash64("doc_id", "text").alias("ticket")
 
 
-def _telling_terms(sample: DataFrame, corpus: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray]:
-    """The words that significantly more of the confirmed texts hold, with the evidence relative to the best word's."""
-    distinct_terms = text_function(lambda texts: _terms(texts).distinct()[0].to_arrow(), "array<bigint>")
+def _telling_terms(
+    sample: DataFrame, corpus: DataFrame, prior: float, training: ToxicityTraining
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that significantly more of the confirmed texts hold, and a scale of up to 1 for each.
+
+    The scale is the estimated share of toxic texts among those that hold the term, lowered where evidence is thin.
+    """
+    distinct_terms = text_function(lambda texts: _distinct_terms(texts).to_arrow(), "array<bigint>")
     in_sample = sample.select(distinct_terms("text").alias("terms")).select(F.explode("terms").alias("term"))
     frequent = in_sample.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
     counted = frequent.limit(training.max_candidates).toArrow().sort_by("term")
@@ -173,13 +188,20 @@ def _telling_terms(sample: DataFrame, corpus: DataFrame, training: ToxicityTrain
         return candidates[:0], np.zeros(0)
 
     sample_size = sample.count()
+    evidence = _evidence(n_toxic, sample_size, n_all, corpus_size)
+    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
+    best = np.sort(best[evidence[best] > min(_MIN_EVIDENCE, evidence.max() / 8)])
+    toxic_share = np.minimum(prior * (n_toxic[best] / sample_size) / ((n_all[best] + 2) / corpus_size), 1)
+    scales = toxic_share * np.sqrt(evidence[best] / (evidence[best] + 2 * _MIN_EVIDENCE))
+    return candidates[best], scales / scales.max(initial=1e-300)
+
+
+def _evidence(n_toxic: np.ndarray, sample_size: int, n_all: np.ndarray, corpus_size: int) -> np.ndarray:
+    """The G statistic of each term's share of texts in the sample against the corpus; 0 unless it is larger."""
     observed = np.array([[n_toxic, sample_size - n_toxic], [n_all, corpus_size - n_all]], float)
     expected = observed.sum(axis=0) * observed.sum(axis=1, keepdims=True) / (sample_size + corpus_size)
-    evidence = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
-    evidence[n_toxic <= expected[0, 0]] = 0
-    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
-    best = np.sort(best[evidence[best] > min(_MIN_EVIDENCE, evidence.max() / 3)])
-    return candidates[best], np.sqrt(evidence[best] / max(evidence.max(), 1e-9))
+    statistic = 2 * (observed * np.log(np.maximum(observed, 1e-9) / np.maximum(expected, 1e-9))).sum(axis=(0, 1))
+    return np.where(n_toxic * corpus_size > n_all * sample_size, statistic, 0)
 
 
 def _texts_holding(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -189,7 +211,7 @@ def _texts_holding(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value) + 1, np.int64)
         for batch in text_slices(batches):
-            places = find(shared.value, _terms(batch["text"]).distinct()[0].values)
+            places = find(shared.value, _distinct_terms(batch["text"]).values)
             counts += np.bincount(places[places >= 0], minlength=len(counts))
             counts[-1] += len(batch)
         yield pa.record_batch({"place": np.flatnonzero(counts), "n": counts[counts > 0]})
@@ -201,16 +223,23 @@ def _texts_holding(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
     return counts[:-1], int(counts[-1])
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """Hashes of the lower-cased words, with punctuation as a separator."""
+def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Hashes of the lower-cased words and of their stems, and the passage of each. Punctuation separates words."""
     lowered = (_OTHER_PUNCTUATION.sub(" ", text.lower()).encode() for text in strings_of(texts))
-    words = Words(pa.array([text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary())).hashes()
-    return words.holding(words.values.view(np.int64))
+    words = Words(pa.array([text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary()))
+    hashes = np.column_stack([words.hashes().values, *map(words.stem_hashes, STEM_BYTES)]).view(np.int64)
+    passages = Ragged.of_ranges(0, words.counts).values // PASSAGE_WORDS
+    exists = hashes.ravel() != 0
+    terms = Ragged(hashes.ravel(), words.offsets * hashes.shape[1]).where(exists)
+    return terms, passages[np.flatnonzero(exists) // hashes.shape[1]]
+
+
+def _distinct_terms(texts: pa.Array) -> Ragged:
+    return _terms(texts)[0].distinct()[0]
 
 
-def _passage_terms(texts: pa.Array, terms: np.ndarray) -> Ragged:
-    """Per text, its distinct pairs of a passage's number (high 32 bits) and a place in `terms` (low 32 bits)."""
-    words = _terms(texts)
-    places = find(terms, words.values)
-    passages = Ragged.of_ranges(0, words.sizes).values // PASSAGE_WORDS
-    return words.holding(passages << 32 | places).where(places >= 0).distinct()[0]
+def _passage_terms(texts: pa.Array, known: np.ndarray) -> Ragged:
+    """Per text, its distinct pairs of a passage's number (high 32 bits) and a place in `known` (low 32 bits)."""
+    terms, passages = _terms(texts)
+    places = find(known, terms.values)
+    return terms.holding(passages << 32 | places).where(places >= 0).distinct()[0]
