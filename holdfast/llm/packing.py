@@ -4,6 +4,7 @@ A sequence is limited in its tokens, its segments and its loss-bearing tokens at
 one sequence at a time, always adding the piece whose demands line up best with the room that is left.
 
 An example is a row with `doc_id`, `ids` (see `tokenizing`) and `loss_mask`: one byte per token, 1 where it bears loss.
+A null mask means that every token does.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class Limits:
 def document_examples(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
     """One example per row: the ids of its `text` (none if null) and `end_id`, all bearing loss."""
     ids = F.concat(token_ids(docs.sparkSession, encoder, "text"), F.lit(id_bytes(end_id)))
-    return docs.select("doc_id", ids.alias("ids")).withColumn("loss_mask", _mask(F.lit(_LOSS)))
+    return docs.select("doc_id", ids.alias("ids")).withColumn("loss_mask", F.lit(None).cast("binary"))
 
 
 def conversation_examples(
@@ -64,11 +65,10 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `n_loss`, the example's `doc_tokens`, `ids` and `loss_mask`.
 
     An example that fits a sequence stays whole. Any other is cut into pieces that do, and none of its tokens is lost.
-    Examples without tokens give no piece, and a null mask means that every token bears loss.
+    Examples without tokens give no piece.
     """
-    masked = examples.select("doc_id", "ids", F.coalesce("loss_mask", _mask(F.lit(_LOSS))).alias("loss_mask"))
     stride = F.when(_n_loss() > limits.loss_tokens, min(limits.loss_tokens, limits.tokens)).otherwise(limits.tokens)
-    sized = masked.withColumns({"doc_tokens": _n_tokens(), "stride": stride}).where("doc_tokens > 0")
+    sized = examples.withColumns({"doc_tokens": _n_tokens(), "stride": stride}).where("doc_tokens > 0")
     start, stride = F.col("start"), F.col("stride")
     pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, stride))).withColumns(
         {
@@ -77,7 +77,8 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
         }
     )
     numbers = {"start": start, "length": _n_tokens(), "n_loss": _n_loss(), "doc_tokens": F.col("doc_tokens")}
-    return pieces.select("doc_id", *(n.cast("bigint").alias(name) for name, n in numbers.items()), "ids", "loss_mask")
+    mask = F.coalesce("loss_mask", _mask(F.lit(_LOSS))).alias("loss_mask")
+    return pieces.select("doc_id", *(n.cast("bigint").alias(name) for name, n in numbers.items()), "ids", mask)
 
 
 def place_pieces(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -149,7 +150,7 @@ def _n_tokens() -> Column:
 
 
 def _n_loss() -> Column:
-    return F.octet_length(F.replace(F.col("loss_mask").cast("string"), F.lit(_NO_LOSS)))
+    return F.coalesce(F.octet_length(F.replace(F.col("loss_mask").cast("string"), F.lit(_NO_LOSS))), _n_tokens())
 
 
 def _mask(mark: Column) -> Column:

@@ -6,36 +6,40 @@ In that form Spark itself can measure, cut, join and checksum them.
 from __future__ import annotations
 
 import os
-from itertools import pairwise
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from holdfast.errors import InputError, SettingsError
+from holdfast.llm.arrays import GOLDEN, Ragged, scramble
 from holdfast.llm.frames import broadcast_object
-from holdfast.llm.text import bytes_of, text_function
+from holdfast.llm.text import bytes_of, in_range, strings_of, text_function
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 600_000
-_MAX_CACHED_WORD_BYTES = 32
-_WORDS_PER_CALL = 128
-_DIVIDER = b" ^"
+# New words are encoded as one text, this many at a time, with a divider after each.
+_WORDS_PER_TEXT, _DIVIDER = 256, b" ^"
 
 # The bytes with which a white-space or control character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_PROBE = "It's one of the  1 234 tests, isn't it? \n\n New York   é ́ ΟΔΟΣ 中 文 ... ( a ) \t's "
+# The marks that begin a new word when they follow a letter.
+_MARKS = b".,!\n"
+
+_PROBE = "It's one of the  1 234 tests, isn't it! \n\n New York.   é ́ ΟΔΟΣ 中 文 ... ( a ) \t's\nso "
 
 
 class Encoder:
     """Turns texts into token ids, exactly as the tokenizer does without added special tokens.
 
-    Most tokenizers never merge across the space before a word. For those, each distinct word is encoded once and
-    remembered, which is several times faster. A probe text decides whether that holds; `by_words=False` rules it out.
+    Most tokenizers never merge a word with the mark after it or across the space before it. For those, words are
+    encoded once and remembered, which is several times faster. A probe text decides; `by_words=False` rules it out.
     """
 
     def __init__(self, definition: str, plain_specials: bool = False, by_words: bool = True) -> None:
@@ -43,10 +47,10 @@ class Encoder:
         self._definition = definition
         self._plain_specials = plain_specials
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
-        probe = pa.array([_PROBE])
-        self.by_words = by_words and self._encode_by_words(probe).equals(self._encode_whole(probe))
+        self._cache: _WordCache | None = None
         self.largest_id = max(self._loaded().get_vocab().values())
+        probe = pa.array([_PROBE])
+        self.by_words = by_words and _joined_words(probe, self._encode_words).equals(self._encode_whole(probe))
 
     @classmethod
     def load(cls, file_name: str, folder: str | None = None, **options: bool) -> Encoder:
@@ -61,13 +65,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; a null text has none."""
-        return self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
+        return _joined_words(texts, self._recall_words) if self.by_words else self._encode_whole(texts)
 
     def __getstate__(self) -> dict:
-        return {**vars(self), "_tokenizer": None, "_known": {}}
+        return {**vars(self), "_tokenizer": None, "_cache": None}
 
     def _loaded(self) -> Tokenizer:
         if self._tokenizer is None:
+            # A task has one core, so the library's own threads would only compete with other tasks.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
@@ -75,46 +81,60 @@ class Encoder:
         return self._tokenizer
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._encode_each(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()), pa.binary())
-
-    def _encode_by_words(self, texts: pa.Array) -> pa.Array:
-        text = bytes_of(texts)
-        spaces = np.flatnonzero(text.values[:-1] == 0x20)
-        is_cut = np.zeros(len(text.values) + 1, bool)
-        is_cut[spaces[~_MAY_BEGIN_SPACE[text.values[spaces + 1]]]] = True
-        is_cut[text.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _binary_array(text.values, cuts).dictionary_encode()
-        word_ids = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = bytes_of(pa.array(word_ids, pa.large_binary()).take(words.indices))
-        return _binary_array(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)]).cast(pa.binary())
-
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        missing = [word for word, found in zip(words, ids, strict=True) if found is None]
-        opening = [word for word in missing if word[0] != 0x20]
-        spaced = [word for word in missing if word[0] == 0x20]
-        new = dict(zip(opening, self._encode_each(opening), strict=True))
-        for first in range(0, len(spaced), _WORDS_PER_CALL):
-            group = spaced[first : first + _WORDS_PER_CALL]
-            new.update(zip(group, self._encode_together(group), strict=True))
-        if len(self._known) < _MAX_CACHED_WORDS:
-            self._known.update(entry for entry in new.items() if len(entry[0]) <= _MAX_CACHED_WORD_BYTES)
-        return [new[word] if found is None else found for word, found in zip(words, ids, strict=True)]
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words that begin with a space as one text with dividers, or singly if they hold the divider's id."""
-        joined, divider = self._encode_each([_DIVIDER.join(words), _DIVIDER])
-        parts = np.flatnonzero(np.frombuffer(joined, ID_TYPE) == np.frombuffer(divider, ID_TYPE)[0]) * ID_TYPE.itemsize
-        if len(parts) != len(words) - 1:
-            return self._encode_each(words)
-        bounds = [-len(divider), *parts.tolist(), len(joined)]
-        return [joined[before + len(divider) : after] for before, after in pairwise(bounds)]
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._loaded().encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        encodings = self._loaded().encode_batch_fast(strings_of(texts), add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that begin with a space are encoded together, and their ids are cut apart at those of the divider."""
+        is_spaced = np.array(pc.and_not(pc.starts_with(words, " "), pc.match_substring(words, _DIVIDER.strip())))
+        spaced, divider = words.filter(is_spaced), self._encode_whole(pa.array([_DIVIDER]))[0].as_py()
+        divided = bytes_of(pc.binary_join_element_wise(spaced, _DIVIDER, b""))
+        texts = Ragged(divided.values, np.append(divided.offsets[::_WORDS_PER_TEXT], divided.offsets[-1]))
+        ids = bytes_of(self._encode_whole(_binary_array(texts))).values.view(ID_TYPE)
+        is_divider = np.isin(ids, np.frombuffer(divider, ID_TYPE))
+        if len(divider) != ID_TYPE.itemsize or is_divider.sum() != len(spaced):
+            return self._encode_whole(words)
+        apart = Ragged(ids, np.append(0, np.flatnonzero(is_divider))).where(~is_divider)
+        return _interleaved(is_spaced, _binary_array(apart), self._encode_whole(words.filter(~is_spaced)))
+
+    def _recall_words(self, words: pa.Array) -> pa.Array:
+        self._cache = self._cache or _WordCache(self.largest_id)
+        return self._cache.ids_of(words, self._encode_words)
+
+
+class _WordCache:
+    """A fixed-size table of short words and their ids. Each word has one slot, which the latest word takes."""
+
+    N_SLOTS, KEY_BYTES, MAX_IDS = 1_500_000, 24, 11
+
+    def __init__(self, largest_id: int) -> None:
+        # A key is a word's bytes, zeros and its length. An entry is the number of its ids and then the ids.
+        self._keys = self._table(self.KEY_BYTES // 8, np.dtype(np.uint64))
+        self._entries = self._table(1 + self.MAX_IDS, np.min_scalar_type(largest_id))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of non-empty words, from the table or else from `encode`."""
+        spelled = bytes_of(words)
+        keys = _padded_rows(spelled, self.KEY_BYTES)
+        keys[:, -1] = np.minimum(spelled.sizes, self.KEY_BYTES)
+        keys = keys.view(np.uint64)
+        slots = (scramble(keys[:, 0] + scramble(keys[:, 1] + GOLDEN * keys[:, 2])) % self.N_SLOTS).view(np.int64)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        entries = self._entries.take(slots[is_known], axis=0)
+        known = Ragged.of_sizes(entries[:, 1:][np.arange(self.MAX_IDS) < entries[:, :1]].astype(ID_TYPE), entries[:, 0])
+
+        encoded = encode(words.filter(~is_known))
+        packed = bytes_of(encoded)
+        new = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
+        fitting = np.flatnonzero((spelled.sizes[~is_known] < self.KEY_BYTES) & (new.sizes <= self.MAX_IDS))
+        taken, winners = np.unique(slots[~is_known][fitting], return_index=True)
+        self._keys[taken] = keys[~is_known][fitting[winners]]
+        self._entries[taken] = np.column_stack([new.sizes, _padded_rows(new, self.MAX_IDS)])[fitting[winners]]
+        return _interleaved(is_known, _binary_array(known), encoded)
+
+    def _table(self, width: int, data_type: np.dtype) -> np.ndarray:
+        """Zeros in ordinary pages. NumPy would ask for huge ones, which some virtual machines are slow to provide."""
+        return np.frombuffer(bytearray(self.N_SLOTS * width * data_type.itemsize), data_type).reshape(-1, width)
 
 
 def token_ids(spark: SparkSession, encoder: Encoder, text: Column | str) -> Column:
@@ -128,5 +148,33 @@ def id_bytes(*ids: int) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
-def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+def _joined_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Cut texts into words, `encode` the distinct ones, and join their ids again."""
+    text = bytes_of(texts)
+    data = text.values
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    marks = np.flatnonzero(np.logical_or.reduce([data[1:] == mark for mark in _MARKS])) + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    is_cut[marks[in_range(data[marks - 1] | 0x20, "a", "z")]] = True
+    is_cut[text.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _binary_array(Ragged(data, cuts)).dictionary_encode()
+    ids = bytes_of(encode(words.dictionary).take(words.indices))
+    return _binary_array(Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)]))
+
+
+def _binary_array(rows: Ragged) -> pa.Array:
+    buffers = [None, pa.py_buffer(rows.offsets * rows.values.itemsize), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+
+
+def _padded_rows(rows: Ragged, width: int) -> np.ndarray:
+    """The first `width` values of each row, filled up with zeros."""
+    windows = sliding_window_view(np.pad(rows.values, (0, width)), width)
+    return windows[rows.offsets[:-1]] * np.tri(width + 1, width, -1, bool).take(np.minimum(rows.sizes, width), axis=0)
+
+
+def _interleaved(mask: np.ndarray, marked: pa.Array, others: pa.Array) -> pa.Array:
+    places = np.where(mask, np.cumsum(mask), len(marked) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([marked, others]).take(places)
