@@ -48,8 +48,7 @@ class ToxicityTraining:
     texts_per_shard: int = 20_000
     n_steps: int = 200
     step_size: float = 0.5
-    ridge: float = 0.05
-    tolerance: float = 0.5
+    ridge: float = 0.004
 
 
 @dataclass(frozen=True)
@@ -105,21 +104,17 @@ def fit_toxicity(
     return ToxicityModel(terms, averaged.to_numpy()[:-1], averaged[-1].as_py())
 
 
-def risk_slopes(
-    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The slope of the non-negative risk, under the logistic loss, by each confirmed and each unlabelled margin.
 
         risk = prior * loss(toxic as toxic) + max(0, loss(unlabelled as clean) - prior * loss(toxic as clean))
 
-    The second term estimates the loss on clean texts. Once it is further below zero than `tolerance` times the prior,
-    which is itself an estimate, the classifier is overfitting, and the step raises that term instead.
+    The second term estimates the loss on clean texts. Without its floor, memorising the confirmed texts would pay.
     """
     as_toxic = -prior * sigmoid(-toxic) / len(toxic)
-    correction, as_clean = -prior * sigmoid(toxic) / len(toxic), sigmoid(unlabelled) / len(unlabelled)
-    if np.logaddexp(0, unlabelled).mean() < prior * (np.logaddexp(0, toxic).mean() - tolerance):
-        return -correction, -as_clean
-    return as_toxic + correction, as_clean
+    if np.logaddexp(0, unlabelled).mean() < prior * np.logaddexp(0, toxic).mean():
+        return as_toxic, np.zeros(len(unlabelled))
+    return as_toxic - prior * sigmoid(toxic) / len(toxic), sigmoid(unlabelled) / len(unlabelled)
 
 
 class _Passages:
@@ -145,17 +140,20 @@ class _Passages:
 def _minimise_risk(
     toxic: Ragged, unlabelled: Ragged, prior: float, scales: np.ndarray, training: ToxicityTraining
 ) -> np.ndarray:
-    """The weights, none below zero, and then the bias. A term with a small scale is slow to gain weight."""
+    """The weights, none below zero, and then the bias. A term with a small scale is slow to gain weight.
+
+    The bias cannot overfit, so it always descends the uncorrected risk, which brings the mean score to the prior.
+    """
     sides = _Passages(toxic), _Passages(unlabelled)
     parameters = np.append(np.zeros(len(scales)), math.log(prior / (1 - prior)))
     descent = Adam(parameters, training.step_size, training.n_steps)
     for _ in range(training.n_steps):
         margins = [side.margins(parameters[:-1] * scales) for side in sides]
-        worst = (parameters[-1] + margin.reduce(np.maximum) for margin in margins)
-        slopes = risk_slopes(*worst, prior, training.tolerance)
+        worst = [parameters[-1] + margin.reduce(np.maximum) for margin in margins]
+        slopes = risk_slopes(*worst, prior)
         by_term = sum(side.gradient(*both, len(scales)) for side, *both in zip(sides, margins, slopes, strict=True))
         penalty = prior * training.ridge * parameters[:-1] / len(toxic)
-        descent.step(np.append(by_term * scales + penalty, sum(slope.sum() for slope in slopes)))
+        descent.step(np.append(by_term * scales + penalty, sigmoid(worst[1]).mean() - prior))
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters * np.append(scales, 1)
 
@@ -177,6 +175,7 @@ def _telling_terms(
     """The terms that significantly more of the confirmed texts hold, and a scale of up to 1 for each.
 
     The scale is the estimated share of toxic texts among those that hold the term, lowered where evidence is thin.
+    Terms with less than half of the best share are left out, since many weak ones would add up in a long text.
     """
     distinct_terms = text_function(lambda texts: _distinct_terms(texts).to_arrow(), "array<bigint>")
     in_sample = sample.select(distinct_terms("text").alias("terms")).select(F.explode("terms").alias("term"))
@@ -189,10 +188,11 @@ def _telling_terms(
 
     sample_size = sample.count()
     evidence = _evidence(n_toxic, sample_size, n_all, corpus_size)
-    best = np.argsort(-evidence, kind="stable")[: training.max_terms]
-    best = np.sort(best[evidence[best] > min(_MIN_EVIDENCE, evidence.max() / 8)])
-    toxic_share = np.minimum(prior * (n_toxic[best] / sample_size) / ((n_all[best] + 2) / corpus_size), 1)
-    scales = toxic_share * np.sqrt(evidence[best] / (evidence[best] + 2 * _MIN_EVIDENCE))
+    toxic_share = np.minimum(prior * (n_toxic / sample_size) / ((n_all + 2) / corpus_size), 1)
+    is_significant = evidence > min(_MIN_EVIDENCE, evidence.max() / 8)
+    telling = np.flatnonzero(is_significant & (toxic_share > toxic_share[is_significant].max(initial=0) / 2))
+    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: training.max_terms]])
+    scales = toxic_share[best] * (evidence[best] / (evidence[best] + 2 * _MIN_EVIDENCE)) ** 1.5
     return candidates[best], scales / scales.max(initial=1e-300)
 
 
