@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
@@ -19,7 +20,9 @@ from holdfast.runtime import concurrently, materialize
 
 UNDETERMINED = "und"
 
-_CALIBRATION_FOLDS = 8
+# Texts fall into folds by a hash, so that copies stay together. The even and the odd folds form two halves.
+_N_FOLDS = 8
+
 _BINS_PER_BIT = 16
 _BLIND_GUESS_BITS = float(np.log2(N_CODE_POINTS))
 
@@ -29,9 +32,13 @@ _POOLED_TEXTS = 5
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, and the intercept and slope that turn its cross-entropy into log-odds of being right."""
+    """For each of the `languages`: a model, and the intercept and slope that turn its cross-entropy into log-odds.
+
+    `models` holds one list of models for all texts, or one for the texts of each half.
+    """
 
-    models: dict[str, CharacterModel]
+    languages: list[str]
+    models: list[list[CharacterModel]]
     calibration: np.ndarray
     order: int
 
@@ -44,43 +51,56 @@ class LanguageIdentifier:
         """
         shared = broadcast_object(docs.sparkSession, self)
         fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
-        return with_fields(docs, text_function(lambda texts: shared.value._judge(texts, min_score), fields)("text"))
-
-    def _judge(self, texts: pa.Array, min_score: float) -> pa.Array:
-        letters = Letters(texts, self.order)
-        judged = letters.has_letter & bool(self.models)
+        judge = text_function(lambda texts, folds: shared.value._judge(texts, folds.to_numpy(), min_score), fields)
+        return with_fields(docs, judge("text", _fold()))
+
+    def _judge(self, texts: pa.Array, folds: np.ndarray, min_score: float) -> pa.Array:
+        has_letter, entropies = np.zeros(len(texts), bool), np.zeros((len(texts), len(self.languages)))
+        for no, models in enumerate(self.models):
+            if (own := folds % len(self.models) == no).any():
+                letters = Letters(texts.filter(own), self.order)
+                has_letter[own], entropies[own] = letters.has_letter, _cross_entropies(models, letters)
+        judged = has_letter & bool(self.languages)
         best, bits, scores = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
-        if self.models:
-            entropies = _cross_entropies(list(self.models.values()), letters)
+        if self.languages:
             best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
             scores = judged * sigmoid(self.calibration[best, 0] + self.calibration[best, 1] * bits)
         return struct_of(
-            lang_pred=pa.array([*self.models, UNDETERMINED]).take(np.where(judged, best, len(self.models))),
+            lang_pred=pa.array([*self.languages, UNDETERMINED]).take(np.where(judged, best, len(self.languages))),
             score=scores,
             cross_entropy=pa.array(bits, mask=~judged),
-            rejected=~letters.has_letter | judged & (scores < min_score),
+            rejected=~has_letter | judged & (scores < min_score),
         )
 
 
-def fit_language_identifier(labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageIdentifier:
+def fit_language_identifier(
+    labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000, cross_fit: bool = False
+) -> LanguageIdentifier:
     """Learn from every whole `text` with a non-null `lang`; repeated rows count each time.
 
     `max_grams` bounds the size of all models together, and so the broadcast. Rejection is calibrated on an eighth of
-    the texts, by models that have seen neither them nor their copies. The final models count these texts too.
+    the texts, by models that have seen neither them nor their copies.
+
+    A model finds even gibberish familiar once it has learned from it. To filter the training texts themselves, set
+    `cross_fit`: each half is then judged by the models of the other, except in a language that the other lacks.
     """
     if order < 2:
         raise SettingsError("a Kneser-Ney model needs an order of at least 2")
-    set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text", set_aside.alias("set_aside"))
-    counts = materialize(count_grams(texts, order, "lang", "set_aside"))
-    models, histogram = concurrently(
-        labelled.sparkSession,
-        lambda: estimate_models(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), order, max_grams),
-        lambda: _entropy_histogram(
-            texts.where("set_aside"), estimate_models(counts.where("NOT set_aside"), order, max_grams), order
-        ),
-    )
-    return LanguageIdentifier(models, np.array([_calibrate(histogram, lang) for lang in models]), order)
+    texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text", (_fold() % 2).alias("half"))
+    counts = materialize(count_grams(texts, order, "lang", "half"))
+    further = counts.where("half = 0") if cross_fit else counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    estimates = (partial(estimate_models, some, order, max_grams) for some in (counts.where("half = 1"), further))
+    of_odd, of_further = concurrently(labelled.sparkSession, *estimates)
+    histogram = _entropy_histogram(texts.where(_fold() == 0), of_odd, order)
+
+    judges = [of_further | of_odd, of_odd | of_further] if cross_fit else [of_further]
+    languages = sorted(judges[0])
+    calibration = np.array([_calibrate(histogram, lang) for lang in languages])
+    return LanguageIdentifier(languages, [[models[lang] for lang in languages] for models in judges], calibration, order)
+
+
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS))
 
 
 def _cross_entropies(models: list[CharacterModel], letters: Letters) -> np.ndarray:
