@@ -20,7 +20,7 @@ from holdfast.sources.workspace import Workspace
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that fit none or have no letter, null included."""
     docs = ready_for_text_work(docs)
-    identified = fit_language_identifier(docs).identify(_beside_row(docs, "text"))
+    identified = fit_language_identifier(docs, cross_fit=True).identify(_beside_row(docs, "text"))
     return identified.where("NOT rejected").select("row.*")
 
 
