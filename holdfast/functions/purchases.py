@@ -4,6 +4,9 @@ The published formula needs Gauss's hypergeometric function, which Spark lacks,
 frequent buyers and near a = 1. The same quantity is summed here from positive terms only: over n, the
 negative binomial chance of n purchase occasions in the horizon, times how many of n occasions the customer
 is expected to use before dropping out.
+
+Where that series would be long, the equal integral over the dropout chance is taken on a fixed grid instead.
+Both are exact to about twelve digits, so a forecast has a bounded cost whatever the parameters.
 """
 
 from __future__ import annotations
@@ -12,9 +15,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-_PAIRS_AT_ONCE = 256
-_FIRST_BLOCK, _LARGEST_BLOCK = 24, 1024
-_PRECISION = 1e-15
+# A cell sums the first of these numbers of terms that leaves a negligible tail, and is integrated if none does.
+_SERIES_LENGTHS = np.array([16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768])
+_NEGLIGIBLE_LOG = 32.0
+
+_N_NODES = 641
+_CELLS_PER_SERIES, _CELLS_PER_INTEGRAL = 8192, 128
 
 
 def distinct_pairs(frequency: np.ndarray, age: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -24,48 +30,58 @@ def distinct_pairs(frequency: np.ndarray, age: np.ndarray) -> tuple[np.ndarray,
 
 
 def purchases_if_active(
-    parameters: Sequence[float], frequency: np.ndarray, age: np.ndarray, horizons: Sequence[float]
+    parameters: Sequence[float | np.ndarray], frequency: np.ndarray, age: np.ndarray, horizons: Sequence[float]
 ) -> np.ndarray:
-    """Expected purchases under (r, alpha, a, b), with one row per customer and one column per horizon in days."""
-    r, alpha, a, b = parameters
-    result = np.empty((len(frequency), len(horizons)))
-    for start in range(0, len(frequency), _PAIRS_AT_ONCE):
-        rows = slice(start, start + _PAIRS_AT_ONCE)
-        reach = np.asarray(horizons, float) / (alpha + age[rows, None])
-        sums = _sum_series(r, a, b, np.repeat(frequency[rows], len(horizons)), reach.ravel())
-        result[rows] = sums.reshape(reach.shape)
-    return result
+    """Expected purchases under (r, alpha, a, b), with a last axis for the horizons in days.
 
+    The parameters, `frequency` and `age` broadcast against each other. A cell's result does not depend on the other
+    cells, so equal customers get equal scores in any batch.
+    """
+    r, alpha, a, b, x, age = (np.asarray(values, float)[..., None] for values in (*parameters, frequency, age))
+    cells = np.broadcast_arrays(r + x, a, b + x, np.asarray(horizons, float) / (alpha + age))
+    shape, _, _, reach = columns = [values.ravel() for values in cells]
 
-def _sum_series(r: float, a: float, b: float, frequency: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """Sum blocks of terms until each cell's tail is negligible; `reach` is horizon / (alpha + age).
+    # The occasions' mean, seven of their deviations, and the length of their geometric tail.
+    decay = np.log1p(1 / np.maximum(reach, 1e-300))
+    needed = shape * reach + 7 * np.sqrt(shape * reach * (1 + reach)) + _NEGLIGIBLE_LOG / decay + 4
+    methods = np.searchsorted(_SERIES_LENGTHS, needed)
+    result = np.empty(len(reach))
+    for method in np.flatnonzero(np.bincount(methods)):
+        own, is_series = np.flatnonzero(methods == method), method < len(_SERIES_LENGTHS)
+        step = _CELLS_PER_SERIES if is_series else _CELLS_PER_INTEGRAL
+        for some in np.split(own, range(step, len(own), step)):
+            inputs = [values[some] for values in columns]
+            result[some] = _sum_series(*inputs, _SERIES_LENGTHS[method]) if is_series else _integrate(*inputs)
+    return result.reshape(cells[0].shape)
 
-    A cell's result does not depend on the other cells, so equal customers get equal scores in any batch.
-    """
-    counts, count_of = np.unique(frequency, return_inverse=True)
-    shape, persistence = r + counts[:, None], b + counts[:, None]
-    z = reach / (1 + reach)
-    log_none = -(r + frequency) * np.log1p(reach)
-
-    total = np.zeros(len(reach))
-    cells = np.flatnonzero(reach > 0)
-    log_ways, survival, used = np.zeros_like(shape), np.ones_like(shape), np.zeros_like(shape)
-    done = 0
-    while cells.size:
-        earlier = done + np.arange(np.clip(done // 2, _FIRST_BLOCK, _LARGEST_BLOCK))
-        done += len(earlier)
-        log_ways = log_ways[:, -1:] + np.cumsum(np.log((shape + earlier) / (earlier + 1)), axis=1)
-        stays = (persistence + earlier) / (a + persistence + earlier)
-        survival = np.cumprod(np.hstack([survival[:, -1:], stays]), axis=1)
-        used = used[:, -1:] + np.cumsum(survival[:, :-1], axis=1)
-
-        terms = (log_ways + np.log(used))[count_of[cells]]
-        terms += np.outer(np.log(z[cells]), earlier + 1)
-        terms += log_none[cells, None]
-        np.exp(terms, out=terms)
-        total[cells] += terms.sum(axis=1)
-
-        # From here on no term exceeds the one before times `decay`, which bounds the tail once it is below 1.
-        decay = z[cells] * (np.maximum(r + frequency[cells], 1) + done) / done
-        cells = cells[(decay >= 1) | (terms[:, -1] * decay > _PRECISION * total[cells] * (1 - decay))]
+
+def _sum_series(shape: np.ndarray, a: np.ndarray, b: np.ndarray, reach: np.ndarray, n_terms: int) -> np.ndarray:
+    """`shape` and `b` include the customer's purchases, and `reach` is horizon / (alpha + age)."""
+    z, both = reach / (1 + reach), a + b
+    chance, survival = np.exp(-shape * np.log1p(reach)), np.ones(len(z))
+    used, total = np.zeros(len(z)), np.zeros(len(z))
+    for n in range(n_terms):
+        chance *= (shape + n) * z * (1 / (n + 1))
+        used += survival
+        survival *= (b + n) / (both + n)
+        total += chance * used
     return total
+
+
+def _integrate(*cells: np.ndarray) -> np.ndarray:
+    """The mean of (1 - (1 + p reach)^-shape) / p over p from Beta(a, b), by the trapezoid rule on logit(p).
+
+    Beyond the grid the density is either negligible, or geometric under a constant integrand and summed as such.
+    """
+    shape, a, b, reach = (values[:, None] for values in cells)
+    mode, spread = np.log(a / b), 10 * np.sqrt(1 / a + 1 / b)
+    low = np.maximum(mode - spread - 45 / np.maximum(a - 1, 1e-9), -_NEGLIGIBLE_LOG - np.log1p((1 + shape) * reach + b))
+    high = np.minimum(mode + spread + 45 / b, _NEGLIGIBLE_LOG + np.log1p(a))
+    step = (high - low) / (_N_NODES - 1)
+    logits = low + step * np.arange(_N_NODES)
+    log_density = -a * np.logaddexp(0, -logits) - b * np.logaddexp(0, logits)
+    weights = np.exp(log_density - log_density.max(axis=1, keepdims=True))
+    weights[:, :1] /= -np.expm1(-a * step)
+    weights[:, -1:] /= -np.expm1(-b * step)
+    p = 1 / (1 + np.exp(-logits))
+    return (weights * -np.expm1(-shape * np.log1p(p * reach)) / p).sum(axis=1) / weights.sum(axis=1)
