@@ -1,6 +1,6 @@
 """Maximum-likelihood fits of the value models, by Newton's method with one Spark aggregate per step.
 
-Each pass serves all segments that are still climbing. A fit typically takes five to ten, however large the data.
+Each pass serves all segments that are still climbing. A fit typically takes about ten, however large the data.
 """
 
 from __future__ import annotations
@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 
 MAX_PASSES = 80
 
-# The likelihood of a few customers can have several peaks, so up to this size every starting point is climbed from.
-_SMALL_SEGMENT = 50
-
 
 @dataclass(frozen=True)
 class Fit:
@@ -60,12 +57,23 @@ class Fit:
 
 def _climbs_for(surface: Surface, segment: str) -> list[Climb]:
     starts = surface.starting_points(segment)
-    n_climbs = len(starts) if surface.populations[segment].size <= _SMALL_SEGMENT else 1
-    return [Climb(surface.likelihood.lower_limits, starts[0], own) for own in np.split(starts, n_climbs)]
+    return [Climb(surface.likelihood.lower_limits, starts[0], start) for start in starts]
+
+
+def _without_followers(climbs: list[Climb]) -> list[Climb]:
+    """The climbs, highest first, except those that have met a higher one and would only retrace its steps."""
+    leaders: list[Climb] = []
+    for climb in sorted(climbs, key=lambda climb: -climb.height):
+        if not any(climb.has_met(leader) for leader in leaders):
+            leaders.append(climb)
+    return leaders
 
 
 def maximise(surface: Surface) -> dict[str, Fit]:
-    """Fit every segment of `surface` by itself. A fit that cannot be trusted is kept, with a warning."""
+    """Fit every segment of `surface` by itself. A fit that cannot be trusted is kept, with a warning.
+
+    A likelihood can have several peaks, so each segment is climbed from all its starting points.
+    """
     likelihood = surface.likelihood
     climbs = {segment: _climbs_for(surface, segment) for segment in surface.populations}
     for _ in range(MAX_PASSES):
@@ -77,10 +85,10 @@ def maximise(surface: Surface) -> dict[str, Fit]:
             remaining = iter(readings)
             for climb in active[segment]:
                 climb.advance(islice(remaining, len(climb.trials)))
+            climbs[segment] = _without_followers(climbs[segment])
 
     fits = {}
-    for segment, own in climbs.items():
-        highest = max(own, key=lambda climb: climb.best.value)
+    for segment, (highest, *_) in climbs.items():
         fits[segment] = Fit(likelihood, surface.populations[segment].size, highest.best, highest.converged)
         if not fits[segment].trusted:
             log.warning(

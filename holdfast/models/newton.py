@@ -29,18 +29,29 @@ _PEAK_GAIN, _SUMMING_ERROR = 1e-5, 1e-13
 _LONG_STEP = 0.5
 _RIDGE_GAIN, _RELATIVE_RIDGE_GAIN = 5e-3, 1e-5
 
+# Two searches have met when no parameter's logarithm differs by more than this.
+_MEETING_DISTANCE = 0.2
+
 
 class Climb:
-    """One search, which sets out from the best of its `starts`. Evaluate `trials` and `advance` until `finished`."""
+    """One search, which sets out from `start`. Evaluate `trials` and `advance` until `finished`."""
 
-    def __init__(self, lower_limits: Sequence[float], typical: np.ndarray, starts: np.ndarray) -> None:
+    def __init__(self, lower_limits: Sequence[float], typical: np.ndarray, start: np.ndarray) -> None:
         self._floor = np.array(lower_limits)
         self._centre = np.log(typical - self._floor)
         self._radius = _FIRST_RADIUS
-        self.trials = starts
+        self.trials = start[None]
         self.best: Reading | None = None
         self.finished = self.converged = False
 
+    @property
+    def height(self) -> float:
+        """The log-likelihood reached so far."""
+        return np.nan_to_num(self.best.value, nan=-np.inf)
+
+    def has_met(self, other: Climb) -> bool:
+        return bool(np.abs(self._position(self.best) - self._position(other.best)).max() < _MEETING_DISTANCE)
+
     def advance(self, readings: Iterable[Reading]) -> None:
         """Take in the readings at `trials`, decide whether to stop, and choose the next trials."""
         self._move_to_best_of(readings)
