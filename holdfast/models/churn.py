@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,14 +18,14 @@ from holdfast.errors import ValidationError
 from holdfast.models.calibration import apply_score_map, fit_score_map
 from holdfast.operators.rfm import RFM
 from holdfast.operators.sampling import TEST, TRAIN, stratified_split
-from holdfast.runtime import concurrently, materialize, partitions_for
+from holdfast.runtime import concurrently, materialize
 from holdfast.settings import Training, Trees
 from holdfast.sources.files import Folder
 
 VECTOR = "_inputs"
 
-# Below this many rows per task, a pass of the tree learner costs more to schedule than to compute.
-_MIN_ROWS_PER_TASK = 50_000
+# With far fewer rows per task, a pass of the tree learner would cost more to schedule than to compute.
+_ROWS_PER_TASK = 100_000
 
 # Without a least gain, MLlib goes on splitting nodes whose customers are all alike.
 _MIN_SPLIT_GAIN = 1e-12
@@ -97,18 +99,20 @@ class ChurnModel:
 class TrainingSet:
     """A feature table that is split once and stored, for all the fits that learn from it.
 
-    Rows are dealt to partitions and sorted by customer id, so a fit does not depend on the order of its input.
-    No fit ever reads a test customer.
+    MLlib samples rows per partition. The rows alone decide how they are dealt and sorted here, so a fit depends on
+    neither the order of its input nor the size of the cluster. No fit ever reads a test customer.
     """
 
-    def __init__(self, features: DataFrame, options: Training, seed: int) -> None:
+    def __init__(self, features: DataFrame, options: Training, seed: int, with_test_set: bool = True) -> None:
         self.spark = features.sparkSession
         self.inputs = input_names(features)
         self.options, self.seed = options, seed
-        split = stratified_split(features, options, seed)
+        split = stratified_split(features, options, seed, with_test_set)
         self.n_train, self.n_test = split.n_train, split.n_test
-        n_tasks = partitions_for(self.spark, split.n_train, _MIN_ROWS_PER_TASK)
+        n_tasks = max(2, math.ceil(split.n_train / _ROWS_PER_TASK))
         self.rows = materialize(split.rows.repartition(n_tasks, "customer_id").sortWithinPartitions("customer_id"))
+        self._examples: tuple[DataFrame, dict[int, float]] | None = None
+        self._examples_lock = Lock()
 
     @property
     def test(self) -> DataFrame:
@@ -121,39 +125,29 @@ class TrainingSet:
 
     def held_out(self, cv_fold: int) -> DataFrame:
         """The label and `VECTOR` of one cross-validation fold."""
-        return with_vector(self.rows.where(F.col("cv_fold") == cv_fold), self.inputs).select("churned", VECTOR)
+        return self._stored_examples()[0].where(F.col("cv_fold") == cv_fold).select("churned", VECTOR)
 
-    def examples(self, without: int | None = None) -> DataFrame:
-        """What `fit_trees` learns from: all training customers, or all but the fold `without`.
+    def fit_trees(self, setting: Trees, without: int | None = None) -> GBTClassificationModel:
+        """Class-weighted boosted trees with logistic loss, on all training customers or all but the fold `without`."""
+        learner, (examples, _) = self._learner(setting, without), self._stored_examples()
+        return _margins_only(learner.fit(examples if without is None else examples.where(F.col("cv_fold") != without)))
 
-        They are stored, since every fit reads them several times and ships their lineage with each pass.
-        """
-        self._require(1 if without is None else self.options.n_folds)
-        learns = F.col("fold") == TRAIN if without is None else F.col("cv_fold") != without
-        return materialize(with_vector(self.rows.where(learns), self.inputs).select("churned", "class_weight", VECTOR))
-
-    def fit_trees(self, setting: Trees, examples: DataFrame, n_trees: int | None = None) -> GBTClassificationModel:
-        """Class-weighted boosted trees with logistic loss."""
-        learner = GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol="churned",
-            weightCol="class_weight",
-            maxIter=n_trees or self.options.n_trees,
-            maxDepth=setting.max_depth,
-            stepSize=setting.learning_rate,
-            subsamplingRate=setting.row_share,
-            featureSubsetStrategy=str(float(setting.column_share)),
-            minWeightFractionPerNode=min(setting.min_leaf_weight / self.n_train, 0.25),
-            minInfoGain=_MIN_SPLIT_GAIN,
-            seed=self.seed,
+    def grow_trees(self, setting: Trees, validation_fold: int) -> GBTClassificationModel:
+        """`fit_trees` without one fold, but with as many trees as improve the loss on that fold."""
+        learner = self._learner(setting, validation_fold).setParams(
+            maxIter=self.options.max_trees, validationIndicatorCol="validates", validationTol=self.options.min_tree_gain
         )
-        return learner.fit(examples).setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
+        examples, _ = self._stored_examples()
+        return _margins_only(learner.fit(examples.withColumn("validates", F.col("cv_fold") == validation_fold)))
+
+    def fit_calibrated(self, setting: Trees, fold_trees: Sequence[GBTClassificationModel] = ()) -> ChurnModel:
+        """Per fold, fit trees on the other folds and learn their map on customers that they have not seen.
 
-    def fit_calibrated(self, setting: Trees) -> ChurnModel:
-        """Per fold, fit trees on the other folds and learn their map on customers that they have not seen."""
+        A search has fitted those trees already, and passes them as `fold_trees`.
+        """
 
         def fit_fold(cv_fold: int) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-            trees = self.fit_trees(setting, self.examples(without=cv_fold))
+            trees = fold_trees[cv_fold] if fold_trees else self.fit_trees(setting, without=cv_fold)
             return trees, fit_score_map(with_probability(self.held_out(cv_fold), trees, "score"), "score")
 
         folds = (partial(fit_fold, cv_fold) for cv_fold in range(self.options.n_folds))
@@ -180,10 +174,46 @@ class TrainingSet:
         terms = (F.col(name) * weight for name, weight in zip(inputs, weights, strict=True))
         return _logistic(sum(terms, F.lit(fitted.intercept)))
 
+    def _stored_examples(self) -> tuple[DataFrame, dict[int, float]]:
+        """The training customers as vectors, stored once for all fits, and the total weight of each fold."""
+        with self._examples_lock:
+            if self._examples is None:
+                vectors = with_vector(self.rows.where(F.col("fold") == TRAIN), self.inputs)
+                examples = materialize(vectors.select("churned", "class_weight", "cv_fold", VECTOR))
+                weights = dict.fromkeys(range(self.options.n_folds), 0.0)
+                for cv_fold, weight, count in sorted(examples.groupBy("cv_fold", "class_weight").count().collect()):
+                    weights[cv_fold] += weight * count
+                self._examples = examples, weights
+            return self._examples
+
+    def _learner(self, setting: Trees, without: int | None) -> GBTClassifier:
+        self._require(1 if without is None else self.options.n_folds)
+        # MLlib takes the least leaf weight as a share of what is being fitted. From a half on, no split has two leaves.
+        _, fold_weights = self._stored_examples()
+        leaf_share = setting.min_leaf_weight / sum(weight for fold, weight in fold_weights.items() if fold != without)
+        can_split = leaf_share < 0.5
+        return GBTClassifier(
+            featuresCol=VECTOR,
+            labelCol="churned",
+            weightCol="class_weight",
+            maxIter=setting.n_trees,
+            maxDepth=setting.max_depth if can_split else 0,
+            stepSize=setting.learning_rate,
+            subsamplingRate=setting.row_share,
+            featureSubsetStrategy=str(float(setting.column_share)),
+            minWeightFractionPerNode=leaf_share if can_split else 0.0,
+            minInfoGain=_MIN_SPLIT_GAIN,
+            seed=self.seed,
+        )
+
     def _require(self, n_customers: int) -> None:
         if self.n_train < n_customers:
             raise ValidationError(f"the fit needs {n_customers} or more training customers, but has {self.n_train}")
 
 
+def _margins_only(trees: GBTClassificationModel) -> GBTClassificationModel:
+    return trees.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
+
+
 def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.models.churn import VECTOR, ChurnModel, TrainingSet, with_probability, with_vector
@@ -33,11 +35,14 @@ LOGISTIC, RAW, CALIBRATED = "logistic", "boosted_raw", "boosted_calibrated"
 
 @dataclass(frozen=True)
 class Track:
-    """What was learned on one population. `scores` has every customer's fold and each model's probability."""
+    """What was learned on one population. `scores` has every customer's fold and each model's probability.
+
+    With too few training customers to fill the folds there is no search and no model, and their scores are null.
+    """
 
     training: TrainingSet
-    search: Search
-    model: ChurnModel
+    search: Search | None
+    model: ChurnModel | None
     scores: DataFrame
 
 
@@ -49,12 +54,14 @@ class Benchmark:
     metrics: DataFrame
 
 
-def fit_and_score(training: TrainingSet, setting: Trees) -> tuple[ChurnModel, DataFrame]:
+def fit_and_score(
+    training: TrainingSet, setting: Trees, fold_trees: Sequence[GBTClassificationModel] = ()
+) -> tuple[ChurnModel, DataFrame]:
     """The calibrated model for `setting`, and all customers with the columns `RAW` and `CALIBRATED`."""
     trees, model = concurrently(
         training.spark,
-        lambda: training.fit_trees(setting, training.examples()),
-        lambda: training.fit_calibrated(setting),
+        lambda: training.fit_trees(setting),
+        lambda: training.fit_calibrated(setting, fold_trees),
     )
     raw = with_probability(with_vector(training.rows, training.inputs), trees, RAW)
     return model, model.score_vectors(raw, CALIBRATED).drop(VECTOR)
@@ -77,26 +84,31 @@ def log_calibration(track: str, raw: tuple[float | None, float], calibrated: tup
 def benchmark(features: DataFrame, settings: Settings) -> Benchmark:
     """Split, tune and calibrate each track by itself, and set its models against the baselines.
 
-    Too few repeat buyers to fill the folds leave their track's metrics null.
+    A track of any size is split and has its baselines measured. Only models that it is too small to fit stay null.
     """
     runs = (partial(_run_track, name, features.where(member), settings) for name, member in track_members().items())
     tracks = dict(zip(track_members(), concurrently(features.sparkSession, *runs), strict=True))
     scores = reduce(
         DataFrame.unionByName,
-        (track.scores.withColumn("track", F.lit(name)) for name, track in tracks.items() if track),
+        (track.scores.withColumn("track", F.lit(name)) for name, track in tracks.items()),
     )
     metrics = materialize(_metrics(scores, settings.evaluation, settings.seed))
     _log_findings(metrics, settings.evaluation)
     return Benchmark(tracks[POOLED], metrics)
 
 
-def _run_track(name: str, features: DataFrame, settings: Settings) -> Track | None:
-    training = TrainingSet(features, settings.training, settings.seed)
-    if name != POOLED and not training.fills_folds:
-        log.warning("%s: skipped, as it has only %d training customers", name, training.n_train)
-        return None
-    search, logistic = concurrently(training.spark, partial(random_search, training), training.fit_logistic)
-    model, scored = fit_and_score(training, search.best.setting)
+def _run_track(name: str, features: DataFrame, settings: Settings) -> Track:
+    training, unknown = TrainingSet(features, settings.training, settings.seed), F.lit(None).cast("double")
+    search, logistic = concurrently(
+        training.spark,
+        lambda: random_search(training) if training.fills_folds else None,
+        lambda: training.fit_logistic() if training.n_train else unknown,
+    )
+    if search:
+        model, scored = fit_and_score(training, search.best.setting, search.best.fold_trees)
+    else:
+        log.warning("%s: no trees were fitted, as it has only %d training customers", name, training.n_train)
+        model, scored = None, training.rows.withColumns({RAW: unknown, CALIBRATED: unknown})
     kept = ("customer_id", "fold", "churned", "p_alive", "days_since_last_purchase", RAW, CALIBRATED)
     return Track(training, search, model, materialize(scored.select(*kept, logistic.alias(LOGISTIC))))
 
@@ -108,14 +120,16 @@ def _metrics(scores: DataFrame, options: Evaluation, seed: int) -> DataFrame:
         F.lit(CALIBRATED).alias("model"),
         *(F.col(name).alias(f"delta_vs_p_alive_{name}") for name in ("ci_low", "ci_high", "p_value")),
     )
-    return compare_models(scores, [LOGISTIC, RAW, CALIBRATED]).join(materialize(gain), ["track", "model"], "left")
+    compared = compare_models(scores, [LOGISTIC, RAW, CALIBRATED])
+    sized = compared.withColumn("n_test", F.max("n_test").over(Window.partitionBy("track")))
+    return sized.join(materialize(gain), ["track", "model"], "left")
 
 
 def _log_findings(metrics: DataFrame, options: Evaluation) -> None:
     rows = {(row.track, row.model): row for row in metrics.collect()}
     for track in track_members():
         raw, calibrated = rows[track, RAW], rows[track, CALIBRATED]
-        if raw.n_test:
+        if raw.brier is not None:
             log_calibration(track, (raw.auc, raw.brier), (calibrated.auc, calibrated.brier))
 
     p_value = rows[REPEAT_BUYERS, CALIBRATED].delta_vs_p_alive_p_value

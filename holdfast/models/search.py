@@ -6,7 +6,7 @@ import logging
 import math
 import random
 import statistics
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -29,6 +29,7 @@ class Trial:
     setting: Trees
     auc_mean: float | None
     auc_std: float | None
+    fold_trees: tuple[GBTClassificationModel, ...] = field(repr=False)
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class Search:
         )
         schema = (
             "candidate_no int, max_depth int, learning_rate double, row_share double, column_share double, "
-            "min_leaf_weight int, l1 double, l2 double, cv_auc_mean double, cv_auc_std double, is_best boolean"
+            "min_leaf_weight int, n_trees int, l1 double, l2 double, cv_auc_mean double, cv_auc_std double, "
+            "is_best boolean"
         )
         return literal_table(spark, rows, schema)
 
@@ -67,31 +69,34 @@ def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
 def random_search(training: TrainingSet) -> Search:
     """Fit every drawn setting on every fold, and measure it on the fold that it did not see.
 
+    The first fold sets each setting's number of trees, so the search judges exactly the models that would be used.
     Unlike MLlib's `CrossValidator`, this keeps fits of all folds running side by side and takes all the AUCs,
     exactly rather than from bins, in one plan.
     """
     options = training.options
-    settings = draw_settings(options.search_space, options.n_candidates, training.seed)
-    folds = range(options.n_folds)
-    examples = concurrently(training.spark, *(partial(training.examples, without=fold) for fold in folds))
-    fits = (partial(training.fit_trees, each, rows, options.search_trees) for rows in examples for each in settings)
-    models = concurrently(training.spark, *fits, at_most=options.concurrent_fits)
+    drawn = draw_settings(options.search_space, options.n_candidates, training.seed)
+    side_by_side = partial(concurrently, training.spark, at_most=options.concurrent_fits)
+    grown = side_by_side(*(partial(training.grow_trees, setting, 0) for setting in drawn))
+    settings = [replace(setting, n_trees=trees.getNumTrees) for setting, trees in zip(drawn, grown, strict=True)]
 
-    per_fold = (
-        partial(_held_out_scores, training, fold, models[fold * len(settings) : (fold + 1) * len(settings)])
-        for fold in folds
-    )
+    # The longest fits start first, so that none is left to run alone at the end.
+    longest_first = sorted(settings, key=lambda setting: -setting.n_trees * setting.max_depth)
+    remaining = [(setting, fold) for setting in longest_first for fold in range(1, options.n_folds)]
+    models = dict(zip(remaining, side_by_side(*(partial(training.fit_trees, *fit) for fit in remaining)), strict=True))
+    models |= {(setting, 0): trees for setting, trees in zip(settings, grown, strict=True)}
+
+    folds = range(options.n_folds)
+    per_fold = (partial(_held_out_scores, training, fold, [models[each, fold] for each in settings]) for fold in folds)
     scores = reduce(DataFrame.unionByName, concurrently(training.spark, *per_fold))
     aucs = [[] for _ in settings]
-    for row in roc_auc(scores, ["candidate", "cv_fold"]).where("auc IS NOT NULL").collect():
+    for row in sorted(roc_auc(scores, ["candidate", "cv_fold"]).where("auc IS NOT NULL").collect()):
         aucs[row.candidate].append(row.auc)
 
-    search = Search(
-        tuple(
-            Trial(setting, statistics.fmean(own), statistics.pstdev(own)) if own else Trial(setting, None, None)
-            for setting, own in zip(settings, aucs, strict=True)
-        )
-    )
+    trials = []
+    for setting, own in zip(settings, aucs, strict=True):
+        mean, deviation = (statistics.fmean(own), statistics.pstdev(own)) if own else (None, None)
+        trials.append(Trial(setting, mean, deviation, tuple(models[setting, fold] for fold in folds)))
+    search = Search(tuple(trials))
     log.info("best of %d settings: %s", len(settings), search.best)
     return search
 

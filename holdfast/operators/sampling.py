@@ -26,7 +26,7 @@ class Split:
     n_test: int
 
 
-def stratified_split(labelled: DataFrame, options: Training, seed: int) -> Split:
+def stratified_split(labelled: DataFrame, options: Training, seed: int, with_test_set: bool = True) -> Split:
     """Deal customers into the test set and the training folds, by a seeded shuffle within each label.
 
     The test size is rounded up and shared between the labels in proportion. Fold sizes differ by at most one,
@@ -41,7 +41,7 @@ def stratified_split(labelled: DataFrame, options: Training, seed: int) -> Split
 
     n_stayed, n_churned = shuffled.total("position", 0), shuffled.total("position", 1)
     n = n_stayed + n_churned
-    n_test = math.ceil(n * Fraction(str(options.test_share)))
+    n_test = math.ceil(n * Fraction(str(options.test_share))) if with_test_set else 0
     churned_test = round(Fraction(n_test * n_churned, n or 1))
     stayed_train, churned_train = n_stayed - (n_test - churned_test), n_churned - churned_test
 

@@ -79,13 +79,13 @@ class Valuation:
 class Sampler:
     """How the posterior of the value models is drawn.
 
-    With `scoring_draws` above 0 the value stage averages each score over that many posterior draws
-    instead of scoring at the best fit, which matters for small customer bases.
+    `draws` and `tuning_draws` are per chain. With `scoring_draws` above 0 the value stage averages each score over
+    that many posterior draws instead of scoring at the best fit, which matters for small customer bases.
     """
 
     chains: int = 4
     draws: int = 1000
-    tuning_draws: int = 500
+    tuning_draws: int = 1000
     max_r_hat: float = 1.01
     scoring_draws: int = 0
 
@@ -115,11 +115,12 @@ class Trees:
     row_share: float = 1.0
     column_share: float = 0.8
     min_leaf_weight: int = 10
+    n_trees: int = 12
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values that the random search may give each field of `Trees`."""
+    """The values that the random search may give the fields of `Trees`; validation sets `n_trees`."""
 
     max_depth: tuple[int, ...] = (3, 4, 5, 6, 7)
     learning_rate: tuple[float, ...] = (0.01, 0.02, 0.05, 0.1, 0.2)
@@ -132,15 +133,15 @@ class SearchSpace:
 class Training:
     """How the churn model is split, tuned and fitted.
 
-    Every tree level is a pass over the customers, so the search screens its settings with
-    `search_trees` trees and only the winner is grown to `n_trees`.
+    A searched setting gets trees, up to `max_trees`, for as long as each lowers the loss on a validation fold by
+    the share `min_tree_gain`. It keeps that number in the other folds, in the refit and in the calibration.
     """
 
     test_share: float = 0.20
     n_folds: int = 5
     n_candidates: int = 30
-    search_trees: int = 3
-    n_trees: int = 12
+    max_trees: int = 100
+    min_tree_gain: float = 0.002
     concurrent_fits: int = 12
     trees: Trees = Trees()
     search_space: SearchSpace = SearchSpace()
@@ -148,7 +149,8 @@ class Training:
     def __post_init__(self) -> None:
         _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         _require(self.n_folds >= 2, "n_folds must be at least 2")
-        for name in ("n_candidates", "search_trees", "n_trees", "concurrent_fits"):
+        _require(self.min_tree_gain >= 0, "min_tree_gain must not be negative")
+        for name in ("n_candidates", "max_trees", "concurrent_fits"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
 

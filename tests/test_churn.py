@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import astuple
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -18,11 +18,11 @@ from holdfast.models.search import draw_settings, random_search
 from holdfast.operators.sampling import stratified_split
 from holdfast.queries import churn
 from holdfast.runtime import literal_table
-from holdfast.settings import SearchSpace, Training, Trees
+from holdfast.settings import DEFAULTS, SearchSpace, Training, Trees
 from holdfast.sources.tables import table_path
 from tests.support import QUICK, pairwise_auc
 
-TREES = Trees(max_depth=4, column_share=1.0, min_leaf_weight=5)
+TREES = Trees(max_depth=4, column_share=1.0, min_leaf_weight=5, n_trees=4)
 
 
 @pytest.fixture(scope="module")
@@ -128,22 +128,62 @@ def test_settings_are_drawn_repeatably_without_repeats():
     assert len(set(drawn)) == 30
     assert drawn == draw_settings(SearchSpace(), 30, seed=42) != draw_settings(SearchSpace(), 30, seed=1)
     for setting in drawn:
-        assert all(value in values for value, values in zip(astuple(setting), astuple(SearchSpace()), strict=True))
+        assert all(getattr(setting, name) in values for name, values in vars(SearchSpace()).items())
     assert len(draw_settings(SearchSpace((3, 3, 4), (0.1,), (1.0,), (1.0,), (1,)), 30, seed=42)) == 2
 
 
+def out_of_fold_aucs(training, setting):
+    def auc_on(fold):
+        trees = training.fit_trees(setting, without=fold)
+        held = with_probability(training.held_out(fold), trees, "p").select("p", "churned").toPandas()
+        return pairwise_auc(held.p, held.churned)
+
+    return [auc_on(fold) for fold in range(training.options.n_folds)]
+
+
 def test_the_search_reports_each_settings_out_of_fold_auc(spark, training):
     search = random_search(training)
-    trial, aucs = search.trials[-1], []
-    for fold in range(training.options.n_folds):
-        trees = training.fit_trees(trial.setting, training.examples(without=fold), training.options.search_trees)
-        held = with_probability(training.held_out(fold), trees, "p").select("p", "churned").toPandas()
-        aucs.append(pairwise_auc(held.p, held.churned))
+    trial = search.trials[-1]
+    aucs = out_of_fold_aucs(training, trial.setting)
     assert (trial.auc_mean, trial.auc_std) == pytest.approx((np.mean(aucs), np.std(aucs)))
     table = search.table(spark).toPandas()
     assert table[table.is_best].candidate_no.tolist() == [table.cv_auc_mean.idxmax() + 1]
 
 
+def test_the_full_search_judges_the_very_trees_that_it_hands_on(spark, sample_dir, sample_features, monkeypatch):
+    searches = []
+
+    def recorded(training):
+        searches.append((training, random_search(training)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(churn, "random_search", recorded)
+    table = churn.random_search_cv(spark, sample_dir).toPandas()
+    ((training, search),) = searches
+    (best_auc,) = table[table.is_best].cv_auc_mean
+    assert training.options == DEFAULTS.training and table.candidate_no.tolist() == list(range(1, 31))
+    assert best_auc == pytest.approx(np.mean(out_of_fold_aucs(training, search.best.setting)))
+    assert best_auc > pairwise_auc(sample_features.days_since_last_purchase, sample_features.churned) - 0.02
+    assert len({trial.setting.n_trees for trial in search.trials}) > 2
+    assert all(trees.getNumTrees == trial.setting.n_trees for trial in search.trials for trees in trial.fold_trees)
+
+
+@pytest.mark.parametrize("churn_rate", [0.1, 0.9])
+def test_no_leaf_is_lighter_than_the_setting_says(spark, planted, tmp_path, churn_rate):
+    skewed = planted.assign(churned=(np.random.default_rng(0).random(len(planted)) < churn_rate).astype("int32"))
+    training = TrainingSet(spark.createDataFrame(skewed), Training(), seed=1)
+    for without in (0, None):
+        training.fit_trees(Trees(max_depth=7, min_leaf_weight=10, n_trees=2), without).save(f"{tmp_path}/{without}")
+        nodes = spark.read.parquet(f"{tmp_path}/{without}/data").select("nodeData.*")
+        (lightest,) = nodes.where("leftChild < 0").agg(F.min(F.col("impurityStats")[0])).first()
+        assert 10 - 1e-9 < lightest < 12
+
+
+def test_a_leaf_weight_that_no_split_can_meet_gives_no_split(spark, planted):
+    few = TrainingSet(spark.createDataFrame(planted.head(20)), Training(), seed=1)
+    assert few.fit_trees(replace(TREES, min_leaf_weight=17)).totalNumNodes == TREES.n_trees
+
+
 def test_attributions_are_the_shapley_values_by_definition(spark, training, model, tmp_path):
     trees, inputs = model.trees[0], model.inputs
     trees.save(str(tmp_path / "trees"))
@@ -271,7 +311,16 @@ def test_the_benchmark_goes_on_without_repeat_buyers(spark, sample_features, cap
     one_time = spark.createDataFrame(sample_features[sample_features.is_one_time_buyer == 1].reset_index())
     table = evaluation.benchmark(one_time, QUICK).metrics.toPandas()
     assert table.groupby("track").auc.count().to_dict() == {"pooled": 6, "repeat_buyers_only": 0}
-    assert "repeat_buyers_only: skipped" in caplog.text
+    assert "repeat_buyers_only: no trees were fitted" in caplog.text
+
+
+def test_a_track_too_small_for_the_folds_still_has_its_baselines_measured(spark, sample_features):
+    six = sample_features[sample_features.is_one_time_buyer == 0].groupby("churned").head(3)
+    table = evaluation.benchmark(spark.createDataFrame(six.reset_index()), DEFAULTS).metrics.toPandas()
+    repeat = table[table.track == "repeat_buyers_only"].sort_values("report_order")
+    assert repeat.n_test.tolist() == [2] * 6
+    assert repeat.auc.notna().tolist() == [True] * 4 + [False] * 2
+    assert (repeat.auc.iloc[0], repeat.brier.iloc[0]) == (0.5, 0.25)
 
 
 def test_calibration_that_does_not_help_is_warned_about(caplog):
