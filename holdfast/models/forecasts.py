@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.models.averaging import AveragedPurchases
 from holdfast.models.value import PurchaseModel, ValueModel, has_valid_history, has_valid_spend
 from holdfast.operators.rfm import HOLDOUT
 from holdfast.runtime import literal_table
@@ -54,11 +55,12 @@ def bucket_order() -> Column:
 
 
 def cumulative_tracking(
-    histories: DataFrame, days: DataFrame, model: PurchaseModel, windows: Windows, n_steps: int = 30
+    histories: DataFrame, days: DataFrame, model: PurchaseModel | AveragedPurchases, windows: Windows, n_steps: int = 30
 ) -> DataFrame:
     """Actual and predicted repeat purchases of the customers in `histories`, added up through the holdout.
 
     `days` holds rows of `purchase_days`. Customers first seen in the holdout were not forecast and do not count.
+    A total over all customers varies little between draws, so an averaged model uses every tenth of them.
     """
     offsets = list(range(0, windows.holdout_days + 1, max(1, windows.holdout_days // n_steps)))
     steps = literal_table(histories.sparkSession, enumerate(offsets), "step int, day_offset int")
@@ -76,7 +78,11 @@ def cumulative_tracking(
         .agg(F.sum("count").alias("cumulative_actual"))
     )
     horizons = [max(offset, _INSTANT) for offset in offsets]
-    predicted = _total_forecast(histories, model, horizons, cumulative_predicted=F.lit(1.0))
+    if isinstance(model, AveragedPurchases):
+        totals = AveragedPurchases(model.draws[::10]).total_forecast(histories, horizons)
+    else:
+        totals = _total_forecast(histories, model, horizons, purchases=F.lit(1.0))
+    predicted = totals.withColumnRenamed("purchases", "cumulative_predicted")
     return steps.join(actual, "day_offset", "left").join(predicted, "step", "left").drop("step").fillna(0)
 
 

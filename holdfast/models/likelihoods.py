@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.special import digamma, log_beta, log_rising, trigamma
 from holdfast.models.value import has_valid_history, has_valid_spend
 
+# The spend parameters have log-normal priors around their typical values, wide enough for a factor of 50 either way.
+PRIOR_LOG_DEVIATION = 2.0
+
+# r and alpha have Weibull priors of this shape, on a scale of this many times their typical values.
+_WEIBULL_SHAPE, _WEIBULL_SCALE = 1.25, 5.0
+
 
 class Likelihood(ABC):
     """What the fitter and the sampler need to know about a model.
@@ -46,6 +52,10 @@ class Likelihood(ABC):
     def starting_points(self, mean_count: float, mean_scale: float) -> np.ndarray:
         """Plausible parameters for customers with these means of `x` and of `scale`, the most typical first."""
 
+    @abstractmethod
+    def log_prior(self, logs: np.ndarray, typical_logs: np.ndarray) -> np.ndarray:
+        """The prior log-density, up to a constant, of each row of logarithms of the parameters above their limits."""
+
     @abstractmethod
     def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
         """`value` for a batch of rows. For thousands of points, vectorised logarithms beat SQL tenfold."""
@@ -58,6 +68,10 @@ class Likelihood(ABC):
     def count_derivatives(self, point: np.ndarray, x: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Gradient and Hessian of `count_value`, summed over `n` customers of each count."""
 
+    def within_prior(self, logs: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        """The logarithms nearest to `logs`, as `covariance` measures it, that the prior does not rule out."""
+        return logs
+
 
 class PurchaseLikelihood(Likelihood):
     """BG/NBD, for customers with `x` repeat purchases.
@@ -113,6 +127,20 @@ class PurchaseLikelihood(Likelihood):
         dropouts = ((1.0, 5.0), (0.1, 0.3), (0.1, 5.0), (5.0, 5.0), (5.0, 100.0))
         return np.array([(r, r * days_per_purchase / 1.5, a, b) for r, (a, b) in product((0.7, 4.0), dropouts)])
 
+    def log_prior(self, logs: np.ndarray, typical_logs: np.ndarray) -> np.ndarray:
+        """The mean dropout chance a / (a + b) is uniform, and a + b follows Pareto(1, 1)."""
+        rates = _WEIBULL_SHAPE * (logs[:, :2] - typical_logs[:2] - np.log(_WEIBULL_SCALE))
+        log_sum = np.logaddexp(logs[:, 2], logs[:, 3])
+        dropout = np.where(log_sum >= 0, logs[:, 2] + logs[:, 3] - 3 * log_sum, -np.inf)
+        return (rates - np.exp(rates)).sum(axis=1) + dropout
+
+    def within_prior(self, logs: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        for _ in range(20):
+            log_sum = np.logaddexp(*logs[2:])
+            slope = np.array([0, 0, *np.exp(logs[2:] - log_sum)])
+            logs = logs + covariance @ slope * max(-log_sum, 0) / (slope @ covariance @ slope)
+        return logs
+
     def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
         (r, alpha, a, b), x = point, rows["x"]
         to_end, to_last = ((r + x) * np.log1p(rows[days] / alpha) for days in ("t", "recency"))
@@ -157,6 +185,9 @@ class SpendLikelihood(Likelihood):
         shapes = product((2.0, 0.5, 10.0), (4.0, 1.5, 15.0))
         return np.array([(p, q, np.exp(mean_scale) * q / p) for p, q in shapes])
 
+    def log_prior(self, logs: np.ndarray, typical_logs: np.ndarray) -> np.ndarray:
+        return -np.square((logs - typical_logs) / PRIOR_LOG_DEVIATION).sum(axis=1) / 2
+
     def batch_value(self, point: np.ndarray, rows: Mapping[str, np.ndarray]) -> np.ndarray:
         (p, q, v), x = point, rows["x"]
         total = x * rows["m"]

@@ -8,26 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import ValidationError
 from holdfast.functions.arrow import as_lists
 from holdfast.functions.columns import is_finite
 from holdfast.functions.purchases import distinct_pairs, purchases_if_active
-from holdfast.runtime import literal_table, partitions_for
 from holdfast.settings import Valuation
 from holdfast.sources.files import Folder
-from holdfast.sources.schemas import TABLES, ddl
 
 SCORES = ("predicted_purchases_holdout", "p_alive", "expected_avg_value", "clv_12m")
 
-# Draws travel with every task, so their number is checked.
-MAX_DRAWS = 100_000
-
 
 def has_valid_history() -> Column:
     """The rows for which the purchase model is defined."""
@@ -67,7 +62,7 @@ class PurchaseModel:
         def forecast(frequency: pa.Array, age: pa.Array) -> pa.Array:
             *pairs, pair_of = distinct_pairs(np.asarray(frequency), np.asarray(age))
             table = purchases_if_active(parameters, *pairs, horizons)
-            return as_lists((table if weights is None else _weighted(table, weights))[pair_of])
+            return as_lists((table if weights is None else weighted_sums(table, weights))[pair_of])
 
         # Marked so that the optimizer does not copy the call into every filter that uses its result.
         once = forecast.asNondeterministic()
@@ -100,6 +95,8 @@ class ValueModel:
     purchases: PurchaseModel
     spend: SpendModel
 
+    score_names: ClassVar[tuple[str, ...]] = SCORES
+
     @classmethod
     def of(cls, r: float, alpha: float, a: float, b: float, p: float, q: float, v: float) -> ValueModel:
         return cls(PurchaseModel(r, alpha, a, b), SpendModel(p, q, v))
@@ -116,7 +113,7 @@ class ValueModel:
         valid = histories.where(has_valid_history()).withColumns(
             {"p_alive": self.purchases.probability_alive(), "expected_avg_value": self.spend.expected_value()}
         )
-        forecast = self.purchases.with_forecast(valid, *_forecast_weights(holdout_days, valuation))
+        forecast = self.purchases.with_forecast(valid, *forecast_weights(holdout_days, valuation))
         in_holdout, discounted = (F.col("p_alive") * F.col("if_active")[index] for index in (0, 1))
         value = valuation.margin * F.col("expected_avg_value") * discounted
         return forecast.withColumns({"predicted_purchases_holdout": in_holdout, "clv_12m": value}).drop("if_active")
@@ -130,65 +127,7 @@ class ValueModel:
         return cls.of(**Folder(spark, path).read_json("value_model.json"))
 
 
-def score_under_draws(histories: DataFrame, draws: DataFrame, holdout_days: int, valuation: Valuation) -> DataFrame:
-    """`customer_id` and each of the `SCORES` averaged over posterior `draws`, for the valid `histories`.
-
-    Draws with q <= 1 have no finite mean spend and are left out; without any other there are no rows.
-    Customers are not multiplied by draws. They are sorted so that a batch holds few distinct histories,
-    and each task averages over the draws as it goes.
-    """
-    spark = histories.sparkSession
-    usable = draws.where("q > 1").orderBy("draw_id").select("r", "alpha", "a", "b", "p", "q", "v")
-    parameters = np.array(usable.take(MAX_DRAWS + 1))
-    if len(parameters) > MAX_DRAWS:
-        raise ValidationError(f"more than {MAX_DRAWS} parameter draws were given; thin them first")
-    if not len(parameters):
-        return literal_table(spark, [], ddl(TABLES["customer_values"]))
-    horizons, weights = _forecast_weights(holdout_days, valuation)
-
-    @F.arrow_udf("array<double>")
-    def mean_scores(frequency: pa.Array, recency: pa.Array, age: pa.Array, spend: pa.Array) -> pa.Array:
-        columns = (np.asarray(column) for column in (frequency, recency, age, spend))
-        return as_lists(_mean_scores(*columns, parameters, horizons, weights))
-
-    valid = histories.where(has_valid_history()).select("customer_id", "frequency", "recency", "t", "monetary_value")
-    n_tasks = partitions_for(spark, valid.count(), min_rows=2_000)
-    grouped = valid.repartitionByRange(n_tasks, "t", "frequency", "customer_id").sortWithinPartitions("t", "frequency")
-    known_spend = F.when(has_valid_spend(), F.col("monetary_value")).otherwise(0.0)
-    means = F.col("means")
-    return grouped.withColumn(
-        "means", mean_scores.asNondeterministic()("frequency", "recency", "t", known_spend)
-    ).select(
-        "customer_id",
-        means[0].alias("predicted_purchases_holdout"),
-        means[1].alias("p_alive"),
-        F.when(has_valid_spend(), means[2]).alias("expected_avg_value"),
-        F.when(has_valid_spend(), means[3] * valuation.margin).alias("clv_12m"),
-    )
-
-
-def _mean_scores(
-    x: np.ndarray,
-    recency: np.ndarray,
-    age: np.ndarray,
-    own_spend: np.ndarray,
-    parameters: np.ndarray,
-    horizons: Sequence[float],
-    weights: np.ndarray,
-) -> np.ndarray:
-    """Holdout purchases, chance of being active, spend and discounted revenue, averaged over the draws."""
-    *pairs, pair_of = distinct_pairs(x, age)
-    totals = np.zeros((4, len(x)))
-    for r, alpha, a, b, p, q, v in parameters:
-        forecast = _weighted(purchases_if_active((r, alpha, a, b), *pairs, horizons), weights)[pair_of]
-        unseen = ((alpha + recency) / (alpha + age)) ** (r + x)
-        alive = np.where(x == 0, 1.0, unseen / (unseen + a / (b + np.maximum(x - 1, 0))))
-        spend = p * (v + x * own_spend) / (p * x + (q - 1))
-        totals += (alive * forecast[:, 0], alive, spend, spend * alive * forecast[:, 1])
-    return totals.T / len(parameters)
-
-
-def _forecast_weights(holdout_days: int, valuation: Valuation) -> tuple[list[int], np.ndarray]:
+def forecast_weights(holdout_days: int, valuation: Valuation) -> tuple[list[int], np.ndarray]:
     """Horizons, and two rows of weights on them that give holdout purchases and discounted purchases.
 
     Discounting each month's increment equals weighting the cumulative purchases by the drop in the discount
@@ -201,6 +140,6 @@ def _forecast_weights(holdout_days: int, valuation: Valuation) -> tuple[list[int
     return [holdout_days, *valuation.month_ends], weights
 
 
-def _weighted(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def weighted_sums(table: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A matrix product whose rounding, unlike that of BLAS, is the same for a row wherever it stands."""
-    return (table[:, None, :] * weights).sum(axis=2)
+    return (table[..., None, :] * weights).sum(axis=-1)

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from holdfast.models.averaging import AveragedValueModel, load_value_model
 from holdfast.models.churn import ChurnModel
 from holdfast.models.value import SCORES, ValueModel
 from holdfast.operators.dependence import HABITS
@@ -21,7 +22,7 @@ from holdfast.sources.workspace import Workspace
 class ScoringModels:
     """All that scoring needs from a training run, including the countries that its flags stood for."""
 
-    value: ValueModel
+    value: ValueModel | AveragedValueModel
     churn: ChurnModel
     markets: list[str]
     feature_options: Features
@@ -31,7 +32,7 @@ class ScoringModels:
         """The models that the value, feature and churn stages last saved."""
         vocabulary = workspace.model("markets").required_manifest()
         return cls(
-            ValueModel.load(workspace.spark, workspace.model("value").path()),
+            load_value_model(workspace.spark, workspace.model("value").path()),
             ChurnModel.load(workspace.spark, workspace.model("churn").path()),
             vocabulary["markets"],
             Features(**vocabulary["features"]),

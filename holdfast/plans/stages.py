@@ -13,10 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.errors import ValidationError
 from holdfast.models import fitting, forecasts, posterior
 from holdfast.models.attribution import Explainer
+from holdfast.models.averaging import AveragedValueModel
 from holdfast.models.evaluation import CALIBRATED, RAW, benchmark
-from holdfast.models.value import SCORES, PurchaseModel, ValueModel, score_under_draws
+from holdfast.models.value import PurchaseModel
 from holdfast.operators import allocation, cleaning, dependence, features, metrics, rfm, segments, strategies
 from holdfast.operators.sampling import TEST
 from holdfast.runtime import concurrently, materialize
@@ -58,14 +60,20 @@ def rfm_stage(workspace: Workspace, settings: Settings) -> None:
     )
 
 
-def value_stage(workspace: Workspace, settings: Settings) -> ValueModel:
-    """Fit and save the value models, store every customer's scores as `clv`, and check them on the holdout."""
+def value_stage(workspace: Workspace, settings: Settings) -> None:
+    """Fit and save the value models, store every customer's scores as `clv`, and check them on the holdout.
+
+    With `sampler.scoring_draws`, the saved model is those posterior draws, and all scores and checks average over them.
+    """
     spark, windows = workspace.spark, settings.windows
     histories = workspace.table("rfm_calibration").read()
     fits = fitting.fit_both(histories, settings.valuation)
     model = fitting.value_model(fits)
+    if settings.sampler.scoring_draws:
+        model = _sampled_model(histories, workspace, settings)
     workspace.model("value").publish(partial(model.save, spark))
-    clv = workspace.table("clv").replace(_value_scores(histories, model, workspace, settings))
+    scored = model.score(histories.select("customer_id", *rfm.RFM), windows.holdout_days, settings.valuation)
+    clv = workspace.table("clv").replace(scored.select("customer_id", *model.score_names))
 
     days = rfm.purchase_days(workspace.table("transactions").read(), windows)
     checked = materialize(
@@ -119,6 +127,8 @@ def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settin
     workspace.report("churn_base_rates").write(rfm.churn_base_rates(feature_table), "population")
     result = benchmark(feature_table, settings)
     pooled = result.pooled
+    if pooled.model is None:
+        raise ValidationError(f"{pooled.training.n_train} training customers are too few for a churn model")
 
     scores = pooled.scores.select("customer_id", F.col(CALIBRATED).alias("p_churn"), "fold")
     tested = metrics.long_scores(pooled.scores.where(F.col("fold") == TEST), metrics.named(RAW, CALIBRATED))
@@ -211,11 +221,10 @@ def labelled_summaries(workspace: Workspace) -> DataFrame:
     return workspace.table("rfm_calibration").read().join(labels, "customer_id")
 
 
-def _value_scores(histories: DataFrame, best_fit: ValueModel, workspace: Workspace, settings: Settings) -> DataFrame:
-    horizon, sampler = settings.windows.holdout_days, settings.sampler
-    if not sampler.scoring_draws:
-        return best_fit.score(histories, horizon, settings.valuation).select("customer_id", *SCORES)
+def _sampled_model(histories: DataFrame, workspace: Workspace, settings: Settings) -> AveragedValueModel:
+    spark, sampler = workspace.spark, settings.sampler
     sampled = posterior.sample_both(histories, sampler, settings.seed)
-    workspace.report("posterior_summary").write(posterior.posterior_summary(workspace.spark, sampled, sampler))
-    draws = posterior.draws_table(workspace.spark, sampled, sampler.scoring_draws)
-    return score_under_draws(histories, workspace.table("parameter_draws").replace(draws), horizon, settings.valuation)
+    workspace.report("posterior_summary").write(posterior.posterior_summary(spark, sampled, sampler))
+    draws = posterior.joint_draws(sampled, sampler.scoring_draws)
+    workspace.table("parameter_draws").replace(posterior.draws_table(spark, draws))
+    return AveragedValueModel(draws)

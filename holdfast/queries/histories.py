@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +70,7 @@ def churn_base_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_cutoff_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries and labels at the cut-off and at the same day of the twelve months before, for backtests."""
-    cutoffs = [(WINDOWS.cutoff - pd.DateOffset(months=back)).date() for back in range(BACKFILL_MONTHS + 1)]
-    return rfm.rolling_histories(inputs.transactions(spark, data_dir), cutoffs, WINDOWS)
+    return rfm.rolling_histories(inputs.transactions(spark, data_dir), inputs.monthly_cutoffs(BACKFILL_MONTHS), WINDOWS)
 
 
 def label_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.value import ValueModel
 from holdfast.operators import allocation, cleaning, rfm
 from holdfast.plans.run import Inputs, RetentionRun
 from holdfast.runtime import materialize
-from holdfast.settings import DEFAULTS
+from holdfast.settings import DEFAULTS, Settings
 from holdfast.sources.tables import read_order_lines, read_table, table_path
 from holdfast.sources.workspace import Workspace
 
@@ -48,6 +51,11 @@ def scored_customers(spark: SparkSession, data_dir: str, *more_columns: str) ->
     return materialize(scored.select("customer_id", "clv_12m", "p_churn", *more_columns))
 
 
-def new_run(spark: SparkSession, data_dir: str, **more_inputs: object) -> RetentionRun:
+def monthly_cutoffs(n_earlier: int) -> list[date]:
+    """The cut-off, and the same day of each of `n_earlier` months before it."""
+    return [(DEFAULTS.windows.cutoff - pd.DateOffset(months=back)).date() for back in range(n_earlier + 1)]
+
+
+def new_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, **more_inputs: object) -> RetentionRun:
     """A run from the folder's order lines into a new workspace."""
-    return RetentionRun(Inputs((table_path(data_dir, "order_lines"),), **more_inputs), Workspace(spark))
+    return RetentionRun(Inputs((table_path(data_dir, "order_lines"),), **more_inputs), Workspace(spark), settings)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models import fitting, forecasts, posterior
+from holdfast.models.averaging import score_under_draws
 from holdfast.models.likelihoods import PURCHASES, SPEND
 from holdfast.models.surface import Surface
-from holdfast.models.value import SCORES, SpendModel, ValueModel, has_valid_history, has_valid_spend, score_under_draws
+from holdfast.models.value import SCORES, SpendModel, ValueModel, has_valid_history, has_valid_spend
 from holdfast.operators import features, rfm
 from holdfast.queries import inputs
 from holdfast.queries.inputs import STORED_MODEL
@@ -33,6 +36,14 @@ def lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.join(scores, "customer_id").withColumns({name: F.lit(value) for name, value in fitted.items()})
 
 
+def posterior_lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stages up to value with every score averaged over all posterior draws, and say how uncertain it is."""
+    n_draws = DEFAULTS.sampler.chains * DEFAULTS.sampler.draws
+    run = inputs.new_run(spark, data_dir, replace(DEFAULTS, sampler=replace(DEFAULTS.sampler, scoring_draws=n_draws)))
+    scores = run.value()
+    return run.rfm().select("customer_id", *rfm.RFM).join(scores, "customer_id").withColumn("n_draws", F.lit(n_draws))
+
+
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase-rate and dropout parameters that fit all valid histories best."""
     fit = fitting.fit(PURCHASES, _histories(spark, data_dir))
@@ -78,7 +89,7 @@ def bgnbd_fit_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_model_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw and store the posterior of all seven parameters; return their intervals and chain diagnostics."""
     sampled = posterior.sample_both(_histories(spark, data_dir), DEFAULTS.sampler, DEFAULTS.seed)
-    Workspace(spark).table("parameter_draws").replace(posterior.draws_table(spark, sampled).coalesce(1))
+    Workspace(spark).table("parameter_draws").replace(posterior.draws_table(spark, posterior.joint_draws(sampled)))
     return posterior.posterior_summary(spark, sampled, DEFAULTS.sampler)
 
 

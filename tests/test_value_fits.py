@@ -105,7 +105,7 @@ def test_a_fit_recovers_known_parameters(spark, customers, likelihood):
 
 @each_model
 def test_tiny_segments_each_reach_their_own_supremum(spark, likelihood):
-    segments = {f"{size}-{seed}": simulate(size, seed) for size in (2, 4, 9, 30) for seed in range(3)}
+    segments = {f"{size}-{seed}": simulate(size, seed) for size in (2, 4, 9, 30, 51) for seed in range(3)}
     alike = simulate(5, 0).assign(frequency=3, recency=90.0, t=100.0)
     segments["all alike"] = alike.assign(monetary_value=[9.0, 10, 10, 10, 11])
     stacked = pd.concat(rows.assign(segment=name) for name, rows in segments.items())
@@ -116,6 +116,21 @@ def test_tiny_segments_each_reach_their_own_supremum(spark, likelihood):
             assert fit.best.value == pytest.approx(PLAIN[likelihood](fit.best.point, segments[name]), rel=1e-7)
 
 
+def test_segments_of_any_size_are_climbed_from_every_start_until_the_climbs_meet(spark, customers, monkeypatch):
+    stacked = pd.concat(customers.head(size).assign(segment=str(size)) for size in (50, 51, 4000))
+    surface, n_points = Surface(PURCHASES, spark.createDataFrame(stacked), "segment"), []
+    readings = surface.readings
+
+    def counted(points):
+        n_points.append({segment: len(own) for segment, own in points.items()})
+        return readings(points)
+
+    monkeypatch.setattr(surface, "readings", counted)
+    fitting.maximise(surface)
+    assert n_points[0] == dict.fromkeys(["50", "51", "4000"], len(surface.starting_points("50")))
+    assert [each["4000"] for each in n_points if "4000" in each][-1] <= 4
+
+
 def test_a_base_without_repeat_buyers_is_fitted_but_not_trusted(spark, caplog):
     idle = spark.createDataFrame(simulate(20, 0).assign(frequency=0, recency=0.0))
     fits = fitting.fit_both(idle, Valuation())
@@ -201,6 +216,22 @@ def test_the_posterior_of_many_customers_centres_on_the_best_fit(spark, sample_d
     assert summary.posterior_sd.tolist() == pytest.approx(fits.std_error.tolist(), rel=0.15)
 
 
+def test_the_dropout_prior_is_uniform_in_the_mean_and_pareto_in_the_sum():
+    log_a, log_b = (axis.ravel() for axis in np.meshgrid(*[np.linspace(-12, 12, 1500)] * 2))
+    density = np.exp(PURCHASES.log_prior(np.column_stack([0 * log_a, 0 * log_a, log_a, log_b]), np.zeros(4)))
+    a, b = np.exp(log_a), np.exp(log_b)
+    chances = [np.average(event, weights=density) for event in (a / (a + b) < 0.3, a + b > 4, a + b < 1)]
+    assert chances == pytest.approx([0.3, 1 / 4, 0], abs=0.005)
+
+
+def test_a_best_fit_that_the_prior_rules_out_gives_draws_at_its_edge(spark, monkeypatch):
+    monkeypatch.setitem(TRUTH, "a", 0.1)
+    monkeypatch.setitem(TRUTH, "b", 0.15)
+    sampled = posterior.sample_posterior(PURCHASES, spark.createDataFrame(simulate(3000, 0)), Sampler(), seed=0)
+    sums = sampled.chains[..., 2:].sum(axis=2)
+    assert 1 <= sums.min() and sums.mean() < 1.2 and sampled.acceptance_rate > 0.2
+
+
 def test_chains_that_disagree_or_stick_are_noticed(spark, caplog):
     independent = np.random.default_rng(0).normal(size=(4, 1000))
     assert posterior.r_hat(independent) < 1.01 < posterior.r_hat(independent + [[0], [0], [0], [1]])
