@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import constant, midnight
+from holdfast.functions.columns import midnight, ratio_or_zero, sum_or_zero
 from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
@@ -22,29 +22,34 @@ from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
 from holdfast.runtime import materialize
 from holdfast.settings import Cleaning, Settings, Windows
 from holdfast.sources.schemas import LINE
-from holdfast.sources.workspace import Table, Workspace
+from holdfast.sources.workspace import PartedTable, Workspace
 
 # Up to this many 8-byte key hashes are broadcast; more are joined by a shuffle, where Spark splits hot keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_MONTH = "invoice_month"
-_UNDATED = 0
+# Tables of invoices and of customers are kept in this many parts.
+N_KEY_PARTS = 16
+
+# The first and the last day of a period.
+Span = tuple[date, date]
 
 
 class ChangedKeys:
     """The keys of some changed rows, for finding their stored rows without shuffling a whole table.
 
     Keys are matched by hash, so a rare further key may come along, and then also with all of its rows.
-    For rows of a `LineLedger`, the same pass finds the `months` that they fall in.
+    The same pass finds the `days` of the changes and the `parts` that hold their keys, if those are given.
     """
 
-    def __init__(self, changes: DataFrame, *key: Column | str) -> None:
+    def __init__(
+        self, changes: DataFrame, key: Sequence[str], day: Column | None = None, part: Column | None = None
+    ) -> None:
         self._hash = F.xxhash64(*key)
-        month = F.col(_MONTH) if _MONTH in changes.columns else F.lit(_UNDATED)
-        hashes = materialize(changes.select(self._hash.alias("_key_hash"), month.alias("_key_month")).distinct())
-        counts = dict(hashes.groupBy("_key_month").count().collect())
-        self._hashes = F.broadcast(hashes) if sum(counts.values()) <= MAX_BROADCAST_KEYS else hashes
-        self.months = set(counts)
+        noted = F.lit(day).cast("date").alias("_key_day"), F.lit(part).cast("int").alias("_key_part")
+        hashes = materialize(changes.select(self._hash.alias("_key_hash"), *noted).distinct())
+        counts = hashes.groupBy("_key_day", "_key_part").count().collect()
+        self._hashes = F.broadcast(hashes) if sum(n for _, _, n in counts) <= MAX_BROADCAST_KEYS else hashes
+        self.days, self.parts = {row[0] for row in counts} - {None}, {row[1] for row in counts}
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows that have one of the keys."""
@@ -52,63 +57,64 @@ class ChangedKeys:
 
 
 class LineLedger:
-    """Distinct order lines, partitioned by month: a copy has its original's date however late it comes."""
+    """Distinct order lines, parted by month and sorted by time: a copy has its original's date however late it is."""
 
-    def __init__(self, table: Table) -> None:
-        self.table = table
+    def __init__(self, workspace: Workspace, name: str) -> None:
+        self.table = workspace.parted_table(name, _month("invoice_date"), order=["invoice_date"])
 
     def add(self, lines: DataFrame) -> None:
         """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared."""
-        month = F.coalesce(F.expr("year(invoice_date) * 100 + month(invoice_date)"), F.lit(_UNDATED))
-        offered = lines.withColumns({_MONTH: month, "_stored": F.lit(False)})
+        offered = lines.withColumn("_stored", F.lit(False))
         if self.table.version():
-            invoices = ChangedKeys(offered, *INVOICE_KEY)
-            stored = invoices.rows_of(self.in_months(invoices.months))
+            invoices = ChangedKeys(lines, INVOICE_KEY, day=F.col("invoice_date"))
+            stored = invoices.rows_of(self.during(_each(invoices.days)))
             offered = offered.unionByName(stored.withColumn("_stored", F.lit(True)))
         others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
-        new = offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored")
-        self.table.append(new.hint("rebalance", _MONTH), partition_by=[_MONTH])
+        self.table.append(offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(_MONTH)
+        return self.table.read()
 
-    def in_months(self, months: Iterable[int]) -> DataFrame:
-        """The stored lines of some months, written as yyyymm; the other months' files are not opened."""
-        return self.table.read().where(F.array_contains(constant(sorted(months), "array<int>"), F.col(_MONTH)))
+    def during(self, spans: Iterable[Span]) -> DataFrame:
+        """The stored lines of some periods, and the undated ones. The files of other months are not opened."""
+        joined = _joined(spans)
+        months = {month for first, last in joined for month in range(_month_of(first), _month_of(last) + 1)}
+        tests = (f"invoice_date BETWEEN TIMESTAMP_NTZ '{a}' AND TIMESTAMP_NTZ '{z} 23:59:59.999999'" for a, z in joined)
+        return self.table.read({0, *months}).where(" OR ".join(["invoice_date IS NULL", *tests]))
 
 
 class Transactions:
-    """One row per customer and invoice, equal to a full rebuild from all the lines merged so far."""
+    """One row per customer and invoice, equal to a full rebuild from all the lines merged so far.
+
+    Invoices are numbered in sequence, so those that differ only in their last three characters share a part.
+    """
 
     def __init__(self, workspace: Workspace, rules: Cleaning) -> None:
         self._rules = rules
-        self._ledger = LineLedger(workspace.table("delivered_lines"))
-        self.table = workspace.keyed_table("merged_transactions", *INVOICE_KEY)
+        self._ledger = LineLedger(workspace, "delivered_lines")
+        series = _key_part(F.expr("left(invoice, length(invoice) - 3)"))
+        self.table = workspace.parted_table("merged_transactions", series, INVOICE_KEY, order=["invoice_date"])
 
     def merge(self, delivery: DataFrame, delivery_no: int) -> None:
         """Insert new invoices and update those that gain lines, noting the first and last delivery to add one."""
         self._ledger.add(sale_lines(delivery, self._rules).withColumn("delivery_no", F.lit(delivery_no)))
-        _catch_up(self.table, self._ledger.table, self._invoices_of)
+        _catch_up(self.table, self._ledger.table, self._totals, lambda new: self._totals(self._whole_invoices(new)))
 
     def read(self) -> DataFrame:
-        """The current transactions, without the month span that only serves later merges."""
-        return self.table.read().drop("first_month", "last_month")
-
-    def _invoices_of(self, new_lines: DataFrame) -> DataFrame:
-        return invoice_totals(
-            self._whole_invoices(new_lines) if self.table.version() else new_lines,
-            F.min("delivery_no").alias("first_delivery"),
-            F.max("delivery_no").alias("last_delivery"),
-            F.min(F.nullif(_MONTH, F.lit(_UNDATED))).alias("first_month"),
-            F.max(_MONTH).alias("last_month"),
-        )
+        """The current transactions, without the last day that only serves later merges."""
+        return self.table.read().drop("last_day")
+
+    @staticmethod
+    def _totals(lines: DataFrame) -> DataFrame:
+        deliveries = F.min("delivery_no").alias("first_delivery"), F.max("delivery_no").alias("last_delivery")
+        return invoice_totals(lines, *deliveries, F.expr("date(max(invoice_date)) AS last_day"))
 
     def _whole_invoices(self, new_lines: DataFrame) -> DataFrame:
-        """All lines of the invoices that gained one, read from just the months that these invoices span."""
-        invoices = ChangedKeys(new_lines, *INVOICE_KEY)
-        spans = invoices.rows_of(self.table.written_after(0)).select("first_month", "last_month").dropna().distinct()
-        months = invoices.months.union([_UNDATED], *(range(first, last + 1) for first, last in spans.collect()))
-        return invoices.rows_of(self._ledger.in_months(months))
+        """All lines of the invoices that gained one, read from just the days that these invoices span."""
+        invoices = ChangedKeys(new_lines, INVOICE_KEY, day=F.col("invoice_date"), part=self.table.part)
+        known = invoices.rows_of(self.table.written_after(0, invoices.parts)).where("invoice_date IS NOT NULL")
+        spans = known.groupBy(F.expr("date(invoice_date)")).agg(F.max("last_day")).collect()
+        return invoices.rows_of(self._ledger.during([*_each(invoices.days), *spans]))
 
 
 class CustomerSummaries:
@@ -138,7 +144,7 @@ class CustomerSummaries:
         changed = self.transactions.table.written_after(source_version).unionByName(
             included.where(F.col("window_name") == rfm.HOLDOUT).drop("window_name")
         )
-        recomputed = self._summarise(ChangedKeys(changed, "customer_id").rows_of(transactions), cutoff)
+        recomputed = self._summarise(ChangedKeys(changed, ["customer_id"]).rows_of(transactions), cutoff)
 
         age = F.col("t") + (cutoff - previous).days
         older = self.table.read().withColumns({"t": age, "is_new_cohort": age <= self._windows.new_cohort_days})
@@ -157,51 +163,81 @@ class DailyTotals:
 
     def __init__(self, workspace: Workspace, rules: Cleaning) -> None:
         self._rules = rules
-        self._ledger = LineLedger(workspace.table("daily_totals_lines"))
-        self.table = workspace.keyed_table("daily_totals", "purchase_day")
+        self._ledger = LineLedger(workspace, "daily_totals_lines")
+        self.table = workspace.parted_table("daily_totals", F.year("purchase_day"), key=["purchase_day"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the days on which raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
-        _catch_up(self.table, self._ledger.table, self._days_of)
+        _catch_up(self.table, self._ledger.table, daily_totals, self._days_of)
 
     def _days_of(self, new_lines: DataFrame) -> DataFrame:
-        if not self.table.version():
-            return daily_totals(new_lines)
-        days = ChangedKeys(new_lines, F.expr("date(invoice_date)"))
-        return daily_totals(days.rows_of(self._ledger.in_months(days.months)))
+        days = new_lines.selectExpr("date(invoice_date)").dropna().distinct().collect()
+        return daily_totals(self._ledger.during(_each(day for (day,) in days)))
 
 
 class CustomerActivity:
     """Each customer's purchase summary and chance of being active at `cutoff`, from all clean lines so far.
 
-    Every line counts on its own day. Summaries are recomputed from stored revenue per customer and day, not from
-    the lines, so a very large customer costs no more than their number of days. Under another cut-off or model,
-    the next merge rebuilds them all.
+    Every line counts on its own day. A delivery is added to the stored summaries, and the stored revenue per customer
+    and day is read only for the delivery's days, to tell which of them are new. Under another cut-off or model, the
+    next merge rebuilds all summaries.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings, model: PurchaseModel, cutoff: date) -> None:
         self._rules, self._windows, self._model = settings.cleaning, settings.windows.unlabelled_at(cutoff), model
-        self._ledger = LineLedger(workspace.table("customer_activity_lines"))
-        self._days = workspace.table("customer_activity_days")
-        self.table = workspace.keyed_table("customer_activity", "customer_id")
+        self._ledger = LineLedger(workspace, "customer_activity_lines")
+        self._days = workspace.parted_table("customer_activity_days", _month("purchase_day"), order=["purchase_day"])
+        self.table = workspace.parted_table("customer_activity", _key_part(F.col("customer_id")), key=["customer_id"])
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the customers for whom raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
-        _catch_up(self._days, self._ledger.table, self._day_revenue_of, basis=self._windows)
-        _catch_up(self.table, self._days, self._customers_of, basis=(self._windows, self._model))
+        _catch_up(self._days, self._ledger.table, self._day_revenue_of, self._day_revenue_of, basis=self._windows)
+        _catch_up(self.table, self._days, self._built, self._updated, basis=(self._windows, self._model))
+
+    def read(self) -> DataFrame:
+        """The current summaries, without the two revenues that only serve later merges."""
+        return self.table.read().drop("first_revenue", "repeat_revenue")
 
     def _day_revenue_of(self, new_lines: DataFrame) -> DataFrame:
         purchases = new_lines.withColumnRenamed("line_revenue", "revenue")
-        return rfm.purchase_days(purchases, self._windows).drop("n_invoices")
-
-    def _customers_of(self, new_days: DataFrame) -> DataFrame:
-        parts = ChangedKeys(new_days, "customer_id").rows_of(self._days.read()) if self.table.version() else new_days
-        days = parts.groupBy("customer_id", "window_name", "purchase_day").agg(F.sum("revenue").alias("revenue"))
-        return rfm.summarise_days(days, self._windows).select(
-            "customer_id", "first_day", "last_day", *rfm.RFM, self._model.probability_alive().alias("p_alive")
+        return rfm.purchase_days(purchases, self._windows).select("customer_id", "purchase_day", "revenue")
+
+    def _built(self, entries: DataFrame) -> DataFrame:
+        days = entries.groupBy("customer_id", "purchase_day").agg(F.sum("revenue").alias("revenue"))
+        return self._summarise(days.withColumn("n_days", F.lit(1)))
+
+    def _updated(self, new_entries: DataFrame) -> DataFrame:
+        """A day is new if all its stored entries are. A stored summary stands for its first day and for the rest."""
+        customers = ChangedKeys(new_entries, ["customer_id"], day=F.col("purchase_day"), part=self.table.part)
+        same_days = self._days.read(map(_month_of, customers.days)).where(F.col("purchase_day").isin(customers.days))
+        stored_entries = customers.rows_of(same_days).select("customer_id", "purchase_day", F.lit(1).alias("n_earlier"))
+        entries = new_entries.withColumn("n_earlier", F.lit(-1)).unionByName(stored_entries, allowMissingColumns=True)
+        added = entries.groupBy("customer_id", "purchase_day").agg(
+            F.expr("sum(revenue) AS revenue"), F.expr("bigint(sum(n_earlier) = 0) AS n_days")
+        )
+        so_far = customers.rows_of(self.table.read(customers.parts)).selectExpr(
+            "customer_id", "stack(2, first_day, first_revenue, 1L, last_day, repeat_revenue, frequency)"
         )
+        return self._summarise(added.union(so_far))
+
+    def _summarise(self, days: DataFrame) -> DataFrame:
+        day, first_day = F.col("purchase_day"), F.col("first_day")
+        totals = (
+            days.withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
+            .groupBy("customer_id", "first_day")
+            .agg(
+                F.max(day).alias("last_day"),
+                (F.sum("n_days") - 1).alias("frequency"),
+                F.datediff(F.max(day), first_day).cast("bigint").alias("recency"),
+                F.datediff(F.lit(self._windows.cutoff), first_day).cast("bigint").alias("t"),
+                F.sum(F.when(day == first_day, F.col("revenue"))).alias("first_revenue"),
+                sum_or_zero(F.when(day > first_day, F.col("revenue"))).alias("repeat_revenue"),
+            )
+        )
+        monetary_value = ratio_or_zero("repeat_revenue", "frequency")
+        return totals.withColumns({"monetary_value": monetary_value, "p_alive": self._model.probability_alive()})
 
 
 def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame]:
@@ -210,13 +246,49 @@ def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame
     return [lines.where(~earlier & by_now) for earlier, by_now in pairwise(arrived_before)]
 
 
-def _catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFrame], basis: object = None) -> None:
-    """Write to `target` what `derive` makes of the source rows that it does not reflect yet.
+def _catch_up(
+    target: PartedTable,
+    source: PartedTable,
+    build: Callable[[DataFrame], DataFrame],
+    update: Callable[[DataFrame], DataFrame],
+    basis: object = None,
+) -> None:
+    """Write to `target` what `update` makes of the source rows that it does not reflect yet.
 
-    A target that is new, or was derived on another `basis`, is built from the whole source.
+    A target that is new, was derived on another `basis`, or whose source has been rebuilt since, gets what `build`
+    makes of the whole source.
     """
-    stored, details = target.manifest(), {"basis": repr(basis), "source_version": source.version()}
+    stored, source_build = target.manifest(), source.manifest().get("build_no", 0)
+    details = {"basis": repr((basis, source_build)), "source_version": source.version()}
     if stored.get("basis") != details["basis"]:
-        target.replace(derive(source.read()), **details)
-    elif not (pending := source.written_after(stored["source_version"])).isEmpty():
-        target.append(derive(pending), **details)
+        target.replace(build(source.read()), build_no=stored.get("build_no", 0) + 1, **details)
+    elif source.changed_after(stored["source_version"]):
+        target.append(update(source.written_after(stored["source_version"])), build_no=stored["build_no"], **details)
+
+
+def _key_part(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(N_KEY_PARTS))
+
+
+def _month(column: str) -> Column:
+    """`_month_of` a column's day; 0 where it is null."""
+    return F.expr(f"coalesce(year({column}) * 100 + month({column}), 0)")
+
+
+def _month_of(day: date) -> int:
+    return day.year * 100 + day.month
+
+
+def _each(days: Iterable[date]) -> list[Span]:
+    return [(day, day) for day in days]
+
+
+def _joined(spans: Iterable[Span]) -> list[Span]:
+    """The same days as the fewest periods."""
+    joined: list[Span] = []
+    for first, last in sorted(spans):
+        if joined and (first - joined[-1][1]).days <= 1:
+            joined[-1] = joined[-1][0], max(joined[-1][1], last)
+        else:
+            joined.append((first, last))
+    return joined

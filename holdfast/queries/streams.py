@@ -41,7 +41,7 @@ def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     customers = CustomerActivity(workspace, DEFAULTS, STORED_MODEL.purchases, DEFAULTS.windows.holdout_end)
     jobs.run_until_caught_up(jobs.track_customers(stream_table(spark, data_dir, "order_lines"), workspace, customers))
-    return customers.table.read()
+    return customers.read()
 
 
 def stream_budget_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ deleted or overwritten in place. One job at a time may write to a workspace.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 from typing import Any
 
 import pandas as pd
@@ -23,7 +24,7 @@ from holdfast.sources.files import Folder
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
-_VERSION = "version"
+_VERSION, _PART, _WRITTEN = "version", "part", "written_in"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -31,6 +32,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# For each part of a `PartedTable`, from oldest to newest: a version that holds rows of it, and its number of merges.
+_Parts = dict[str, list[list[int]]]
+
 
 class Output:
     """One named output and its versions."""
@@ -67,11 +71,11 @@ class Output:
         """The folder of the newest finished version."""
         return self._path_of(self.required_manifest()[_VERSION])
 
-    def publish(self, write: Callable[[str], None] | None = None, **details: Any) -> None:
-        """Let `write` fill a new version's folder, then mark it finished with `details` in its manifest."""
+    def publish(self, write: Callable[[str], dict[str, Any] | None] | None = None, **details: Any) -> None:
+        """Let `write` fill a new version's folder, then mark it finished with `details` and any that `write` returns."""
         version = self._newest_started() + 1
         if write:
-            write(self._path_of(version))
+            details |= write(self._path_of(version)) or {}
             log.info("wrote %s", self._path_of(version))
         self._folder.write_json(f"{_VERSION}={version}/{_MANIFEST}", {_VERSION: version, **details})
 
@@ -155,30 +159,86 @@ class Table(Output):
         return [*manifest["extends"], manifest[_VERSION]] if manifest else []
 
 
-class KeyedTable(Table):
-    """A table with one row per key, where a write costs only as much as the rows that changed."""
-
-    MAX_LIVE_VERSIONS = 32
+class PartedTable(Output):
+    """A Parquet table for frequent small writes, in numbered parts of which a read opens only those it asks for.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]) -> None:
-        super().__init__(spark, root)
-        self.key = list(key)
+    The manifest lists, for each part, the versions that hold its rows. Whenever `MERGE_AT` of them have been merged
+    equally often, they are merged into one. So the live versions, and the times that a row is rewritten, grow only
+    with the logarithm of the writes. With a `key`, a row supersedes the earlier one of that key, in the same part.
+    """
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details: Any) -> None:
-        """Insert or update `rows`; now and then all versions are folded into one to keep reads cheap."""
-        if len(self._live_versions(self.manifest())) < self.MAX_LIVE_VERSIONS:
-            super().append(rows, partition_by, **details)
-        else:
-            changes = rows.withColumn(_VERSION, F.lit(self.version() + 1))
-            self._write(self._newest(self._scan().unionByName(changes)), [], partition_by, **details)
+    MERGE_AT = 8
 
-    def read(self) -> DataFrame:
-        """The newest row of each key."""
-        return self._newest(self._scan()) if self.manifest().get("extends") else super().read()
+    def __init__(
+        self, spark: SparkSession, root: str, part: Column, key: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> None:
+        """`part` gives each row's whole, non-null part number. Files are sorted by `order`, for filters to skip by."""
+        super().__init__(spark, root)
+        self.part, self._key, self._order = part.cast("int"), list(key), order
+
+    def replace(self, rows: DataFrame, **details: Any) -> None:
+        """Make `rows` the whole table."""
+        self._write(self._stamped(rows), {}, 0, details)
+
+    def append(self, rows: DataFrame, **details: Any) -> None:
+        """Add `rows`, all or none. A write without rows leaves nothing for later reads to open."""
+        self._write(self._stamped(rows), self.manifest().get("parts", {}), 0, details)
+        for tier in count():
+            live = self.manifest()["parts"]
+            equals = {part: [entry for entry in entries if entry[1] == tier] for part, entries in live.items()}
+            full = {part: entries for part, entries in equals.items() if len(entries) >= self.MERGE_AT}
+            if not full:
+                break
+            rest = {part: [entry for entry in live[part] if entry not in full.get(part, ())] for part in live}
+            self._write(self._newest(self._scan(full)), rest, tier + 1, details)
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some parts or all. Only the later, smaller versions are sorted by key."""
+        live = self._live(parts)
+        later = {part: entries[1:] for part, entries in live.items() if entries[1:]}
+        if not (self._key and later):
+            return self._scan(live).drop(_WRITTEN)
+        oldest, changes = self._scan({part: entries[:1] for part, entries in live.items()}), self._scan(later)
+        unchanged = oldest.join(changes, self._key, "left_anti").select(*oldest.columns)
+        return unchanged.unionByName(self._newest(changes)).drop(_WRITTEN)
+
+    def written_after(self, version: int, parts: Iterable[int] | None = None) -> DataFrame:
+        """The rows that were appended after `version`, superseded or not."""
+        later = {part: [entry for entry in entries if entry[0] > version] for part, entries in self._live(parts).items()}
+        return self._scan(later).where(F.col(_WRITTEN) > version).drop(_WRITTEN)
+
+    def changed_after(self, version: int) -> bool:
+        """Whether a later version holds any row."""
+        return any(holder > version for entries in self._live().values() for holder, _ in entries)
+
+    def _live(self, parts: Iterable[int] | None = None) -> _Parts:
+        live = self.required_manifest()["parts"]
+        return live if parts is None else {part: live[part] for part in live.keys() & set(map(str, parts))}
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_WRITTEN, F.lit(self._newest_started() + 1))
+
+    def _write(self, rows: DataFrame, kept: _Parts, tier: int, details: dict[str, Any]) -> None:
+        entry = [self._newest_started() + 1, tier]
+
+        def write(path: str) -> dict[str, _Parts]:
+            dealt = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
+            dealt.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(path)
+            written = Folder(self.spark, path).names_after(f"{_PART}=")
+            return {"parts": kept | {part: [*kept.get(part, ()), entry] for part in written}}
+
+        self.publish(write, schema=rows.schema.jsonValue(), **details)
+
+    def _scan(self, parts: _Parts) -> DataFrame:
+        schema = StructType.fromJson(self.required_manifest()["schema"])
+        paths = [f"{self._path_of(holder)}/{_PART}={part}" for part, entries in parts.items() for holder, _ in entries]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", _VERSION)
+        if not self._key:
+            return rows
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_WRITTEN))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 class Workspace:
@@ -192,8 +252,8 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}")
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key)
+    def parted_table(self, name: str, part: Column, key: Sequence[str] = (), order: Sequence[str] = ()) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/tables/{name}", part, key, order)
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.root}/reports/{name}")

@@ -48,7 +48,7 @@ def route_lines(lines: DataFrame, workspace: Workspace, rules: Cleaning) -> Data
 
 def routed_ledgers(workspace: Workspace) -> tuple[LineLedger, LineLedger]:
     """The clean lines and the cancellations that `route_lines` writes."""
-    return LineLedger(workspace.table("streamed_clean_lines")), LineLedger(workspace.table("streamed_cancellations"))
+    return LineLedger(workspace, "streamed_clean_lines"), LineLedger(workspace, "streamed_cancellations")
 
 
 def track_daily_totals(lines: DataFrame, workspace: Workspace, totals: DailyTotals) -> DataStreamWriter:
