@@ -10,12 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from holdfast.errors import HoldfastError
-from holdfast.plans.ingest import ingest_extracts
+from holdfast.plans.ingest import ingest_folder
 from holdfast.plans.rescoring import rescore
 from holdfast.plans.run import Inputs, RetentionRun
 from holdfast.runtime import session_builder
 from holdfast.settings import DEFAULTS, Settings
-from holdfast.sources.tables import read_extract_folder
 from holdfast.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -70,7 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(run=lambda arguments, workspace, settings: rescore(workspace, arguments.as_of, settings))
 
     command = commands.add_parser("ingest", parents=[shared], help="load a folder's new CSV extracts")
-    command.add_argument("--extracts", required=True, metavar="PATH", help="folder of .csv files")
+    command.add_argument("--extracts", required=True, metavar="PATH", help="folder of CSV files")
     command.set_defaults(run=_ingest)
     return parser
 
@@ -87,4 +86,4 @@ def _run_stage(arguments: argparse.Namespace, workspace: Workspace, settings: Se
 
 
 def _ingest(arguments: argparse.Namespace, workspace: Workspace, _settings: Settings) -> DataFrame:
-    return ingest_extracts(read_extract_folder(workspace.spark, arguments.extracts), workspace)
+    return ingest_folder(arguments.extracts, workspace)

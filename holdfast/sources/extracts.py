@@ -54,9 +54,9 @@ def check_headers(files: DataFrame) -> DataFrame:
 def parse_lines(checked_files: DataFrame) -> DataFrame:
     """One row per non-empty data line of the accepted files of `check_headers`.
 
-    Beside `file_name`, `line_no` and the typed business columns, a line that cannot be loaded has a
-    `reason` and its `raw_line`; both are null for a good line. Files are dealt out in pieces, so that one huge
-    file is parsed by many tasks.
+    Beside `file_name`, `line_no` and the typed business columns, a line that cannot be loaded has the `status`
+    "quarantined", a `reason` and its `raw_line`; the last two are null for a "loaded" line. Files are dealt out in
+    pieces, so that one huge file is parsed by many tasks.
     """
     lines = (
         checked_files.where("accepted")
@@ -79,17 +79,18 @@ def parse_lines(checked_files: DataFrame) -> DataFrame:
         *LINE,
         "reason",
         F.when(F.col("reason").isNotNull(), line).alias("raw_line"),
+        F.expr("if(reason IS NULL, 'loaded', 'quarantined') AS status"),
     )
 
 
 def loaded_lines(parsed: DataFrame) -> DataFrame:
     """The good lines of `parse_lines`, with their file."""
-    return parsed.where("reason IS NULL").select("file_name", *LINE)
+    return parsed.where("status = 'loaded'").select("file_name", *LINE)
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The other lines of `parse_lines`, as they were sent."""
-    return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "raw_line")
+    return parsed.where("status = 'quarantined'").select("file_name", "line_no", "reason", "raw_line")
 
 
 def file_ledger(checked_files: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,18 @@ class Folder:
 
     def names_after(self, prefix: str) -> list[str]:
         """What follows `prefix` in the names of the direct children that start with it."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def arrow_uri(self) -> str:
+        """The folder as `pyarrow.fs` finds it inside a task, with the scheme under which Spark sees it."""
+        return re.sub("^s3[an]:", "s3:", self._files.makeQualified(self._root).toUri().toASCIIString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

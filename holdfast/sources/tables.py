@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import InputError
-from holdfast.runtime import literal_table
 from holdfast.sources.schemas import LINE, RAW_HEADERS, REQUIRED_FEATURES, TABLES, ddl
 
 
@@ -59,22 +58,6 @@ def read_order_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, (_read_sheet(spark, path) for path in paths))
 
 
-def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv` files directly in a folder, as an `extract_files` table.
-
-    Spark lists empty files but never scans them, so they are added back by name, without `received_at`.
-    """
-    files = _open(spark.read.format("binaryFile"), f"{folder}/*.csv")
-    name = F.substring_index("path", "/", -1).alias("file_name")
-    scanned = files.select(
-        name,
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
-    listed = literal_table(spark, zip(files.inputFiles()), "path string").select(name, F.lit("").alias("csv_text"))
-    return scanned.unionByName(listed.join(scanned, "file_name", "left_anti"), allowMissingColumns=True)
-
-
 def normalize_columns(sheet: DataFrame, source: str = "the sheet") -> DataFrame:
     """The business columns under their standard names and types; all other columns are dropped."""
     stored_types = dict(sheet.dtypes)

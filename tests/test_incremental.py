@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from holdfast.plans import incremental
+from holdfast.plans import incremental, ingest
 from holdfast.queries import histories_sql, inputs_sql, loading_sql, streams_sql
 from holdfast.queries.inputs import STORED_MODEL
 from holdfast.settings import DEFAULTS
@@ -55,7 +55,7 @@ def test_a_merge_writes_only_the_invoices_that_gained_a_line(spark, workspace):
     transactions.merge(lines_table(spark, line("1"), line("2"), line("3")), 1)
     late = lines_table(spark, line("1"), line("2", "2009-12-31", stock_code="B2", country="Away"), line("4"))
     transactions.merge(late, 2)
-    assert sorted(row.invoice for row in transactions.table.last_written().collect()) == ["2", "4"]
+    assert sorted(row.invoice for row in transactions.table.written_after(1).collect()) == ["2", "4"]
 
     version = transactions.table.version()
     transactions.merge(late, 3)
@@ -65,13 +65,33 @@ def test_a_merge_writes_only_the_invoices_that_gained_a_line(spark, workspace):
 
 
 def test_looking_for_copies_reads_only_the_months_of_the_delivery(spark, workspace, tmp_path):
-    ledger = incremental.LineLedger(workspace.table("lines"))
+    ledger = incremental.LineLedger(workspace, "lines")
     ledger.add(lines_table(spark, line(when="2010-01-05"), line(when="2010-02-05"), line(when=None)))
     # Made-up damage to January, which would fail any merge that opened the file.
-    (january,) = tmp_path.rglob("invoice_month=201001/*.parquet")
+    (january,) = tmp_path.rglob("part=201001/*.parquet")
     january.write_bytes(b"x" * 100)
     ledger.add(lines_table(spark, line(when="2010-02-05"), line(when="2010-02-06"), line(when=None)))
-    assert [row.invoice_date.day for row in ledger.table.last_written().collect()] == [6]
+    assert [row.invoice_date.day for row in ledger.table.written_after(1).collect()] == [6]
+
+
+def test_a_merge_opens_no_file_of_other_months_invoices_or_customers(spark, workspace, tmp_path):
+    transactions = incremental.Transactions(workspace, DEFAULTS.cleaning)
+    customers = incremental.CustomerActivity(workspace, DEFAULTS, STORED_MODEL.purchases, date(2011, 12, 9))
+
+    def merge(*lines):
+        transactions.merge(lines_table(spark, *lines), 1)
+        customers.merge(lines_table(spark, *lines))
+
+    merge(line("100001", "2010-01-05", customer_id=1))
+    # Made-up damage to all that the first delivery wrote, which would fail any merge that opened one of the files.
+    damaged = list(tmp_path.rglob("*.parquet"))
+    assert {"merged_transactions", "customer_activity_days"} < {file.parents[2].name for file in damaged}
+    for file in damaged:
+        file.write_bytes(b"x" * 100)
+    merge(line("200001", "2010-02-05", customer_id=2))
+    merge(line("200001", "2010-02-05", customer_id=2, price=5.0), line("200001", "2010-03-01", customer_id=2))
+    assert transactions.table.written_after(2).select("invoice", "revenue").collect() == [("200001", 25.0)]
+    assert customers.table.written_after(2).select("frequency", "recency", "monetary_value").collect() == [(1, 24, 10.0)]
 
 
 @pytest.mark.parametrize(("stop_at", "max_broadcast"), [("delivered_lines", 10**6), ("merged_transactions", 0)])
@@ -105,7 +125,7 @@ def test_customer_activity_is_rebuilt_under_a_new_cutoff(spark, workspace, awkwa
     for cutoff, delivery in {date(2010, 6, 1): lines, date(2011, 12, 9): lines_table(spark)}.items():
         customers = incremental.CustomerActivity(workspace, DEFAULTS, STORED_MODEL.purchases, cutoff)
         customers.merge(delivery)
-    assert_matches_sql(customers.table.read(), streams_sql.STREAM_CUSTOMER_RFM, awkward_dir)
+    assert_matches_sql(customers.read(), streams_sql.STREAM_CUSTOMER_RFM, awkward_dir)
 
 
 def test_streamed_lines_are_routed_once(spark, workspace, tmp_path):
@@ -136,10 +156,10 @@ def test_streamed_summaries_let_late_lines_move_the_first_day(spark, workspace,
         return jobs.track_customers(lines, workspace, customers)
 
     stream_in_parts(spark, tmp_path, "order_lines", awkward_data.order_lines(), start, stop_at)
-    assert_matches_sql(customers.table.read(), streams_sql.STREAM_CUSTOMER_RFM, tmp_path)
+    assert_matches_sql(customers.read(), streams_sql.STREAM_CUSTOMER_RFM, tmp_path)
 
 
-@pytest.mark.parametrize("stop_at", ["quarantine", "file_ledger"])
+@pytest.mark.parametrize("stop_at", ["extract_lines", "file_ledger"])
 def test_streamed_extracts_are_loaded_once(spark, workspace, tmp_path, stop_at):
     def start(files):
         return jobs.load_extracts(files, workspace)
@@ -148,8 +168,8 @@ def test_streamed_extracts_are_loaded_once(spark, workspace, tmp_path, stop_at):
     stream_in_parts(spark, tmp_path, "extract_files", files, start, stop_at)
     ledger = workspace.table("file_ledger").read().drop("missing_columns")
     assert_matches_sql(ledger, streams_sql.STREAM_EXTRACT_INGEST, tmp_path)
-    assert_matches_sql(workspace.table("order_lines").read(), loading_sql.INGEST_EXTRACT_FILES, tmp_path)
-    assert workspace.table("quarantine").read().count() == ledger.groupBy().sum("n_quarantined").first()[0]
+    assert_matches_sql(ingest.ingested_lines(workspace), loading_sql.INGEST_EXTRACT_FILES, tmp_path)
+    assert ingest.quarantine(workspace).count() == ledger.groupBy().sum("n_quarantined").first()[0]
 
 
 def test_better_newcomers_displace_members_of_the_streamed_shortlist(spark, workspace, tmp_path):

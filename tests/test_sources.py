@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import NumberFormatException
 
 from holdfast.errors import InputError
-from holdfast.sources import extracts, tables
+from holdfast.plans import ingest
+from holdfast.sources import extracts, inbox, tables
 from holdfast.sources.schemas import LINE, RAW_HEADERS
 from tests.awkward_data import HEADER
 from tests.support import line, lines_table
@@ -53,7 +54,24 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="input not found: .*extract_files.parquet"):
         tables.read_table(spark, str(tmp_path), "extract_files")
     with pytest.raises(InputError, match="input not found"):
-        tables.read_extract_folder(spark, str(tmp_path / "nowhere"))
+        inbox.read_extract_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_every_file_in_a_folder_gets_exactly_one_ledger_row(workspace, tmp_path):
+    folder = tmp_path / "in böx"
+    valid = ["branch 1.csv", "_east.csv", "WEST.CSV", "zürich 50%+.csv", ".north", "a[1].csv"]
+    (folder / "archive").mkdir(parents=True)
+    assert ingest.ingest_folder(str(folder), workspace).collect() == []
+    for name in valid:
+        (folder / name).write_text(f"{HEADER}\n0017,007,LAMP,2,2011-01-02 03:04:05,1.5,12,Home\n")
+    (folder / "empty.csv").touch()
+    (folder / "photo.jpg").write_bytes(b"\xff\xd8")
+
+    ledger = ingest.ingest_folder(str(folder), workspace).select("file_name", "accepted", "n_loaded").collect()
+    rejected = [("empty.csv", False, 0), ("photo.jpg", False, 0)]
+    assert sorted(ledger) == sorted([*rejected, *((name, True, 1) for name in valid)])
+    assert ingest.ingest_folder(str(folder), workspace).collect() == []
+    assert sorted(ingest.ingested_lines(workspace).collect()) == sorted((name, *TYPED) for name in valid)
 
 
 def test_headers_must_match_exactly_but_in_any_order(checked_files):
