@@ -64,24 +64,28 @@ def habit_correlations(customers: DataFrame) -> DataFrame:
 
 def contingency(banded: DataFrame, bands: Sequence[str]) -> DataFrame:
     """`observed` and, under independence, `expected` customers for every pair of bands that are not empty."""
-    members = banded.select(*SEGMENT, F.lit(1).alias("member"))
-    counts = group_by_every(members, clv_tercile=bands, risk_tercile=bands).agg(F.count("member").alias("observed"))
-    cells = counts.coalesce(1)
-    value_total, risk_total = (F.sum("observed").over(Window.partitionBy(band)).cast("double") for band in SEGMENT)
-    expected = F.try_divide(value_total * risk_total, F.sum("observed").over(Window.partitionBy()))
+    return cross_table(banded, clv_tercile=bands, risk_tercile=bands)
+
+
+def cross_table(rows: DataFrame, **categories: Sequence) -> DataFrame:
+    """`contingency` for any two columns, given with the few values that each can take."""
+    members = rows.select(*categories, F.lit(1).alias("member"))
+    cells = group_by_every(members, **categories).agg(F.count("member").alias("observed")).coalesce(1)
+    row_total, column_total = (F.sum("observed").over(Window.partitionBy(name)).cast("double") for name in categories)
+    expected = F.try_divide(row_total * column_total, F.sum("observed").over(Window.partitionBy()))
     return cells.withColumn("expected", expected).where("expected > 0")
 
 
-def chi_square(cells: DataFrame) -> DataFrame:
-    """One row: Pearson's test of independence on `contingency`, with Yates' correction for two-by-two tables."""
+def chi_square(cells: DataFrame, columns: Sequence[str] = SEGMENT) -> DataFrame:
+    """One row: Pearson's test of independence on a `cross_table`, with Yates' correction for two-by-two tables."""
     gap = F.abs(F.col("observed") - F.col("expected"))
-    n, n_value_bands, n_risk_bands, plain, corrected = cells.agg(
+    n, n_rows, n_columns, plain, corrected = cells.agg(
         sum_or_zero("observed"),
-        *(F.size(F.collect_set(band)) for band in SEGMENT),
+        *(F.size(F.collect_set(name)) for name in columns),
         sum_or_zero(gap**2 / F.col("expected")),
         sum_or_zero(F.greatest(gap - 0.5, F.lit(0.0)) ** 2 / F.col("expected")),
     ).first()
-    dof = max(n_value_bands - 1, 0) * max(n_risk_bands - 1, 0)
+    dof = max(n_rows - 1, 0) * max(n_columns - 1, 0)
     statistic = {0: 0.0, 1: corrected}.get(dof, plain)
     row = (n, statistic, dof, _reportable(chi_square_p_value(statistic, dof)))
     result = literal_table(cells.sparkSession, [row], "n_customers bigint, chi2 double, dof int, p_value double")

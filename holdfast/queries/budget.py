@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import allocation, strategies
-from holdfast.plans import stages
+from holdfast.plans import experiment, stages
 from holdfast.plans.run import Inputs, RetentionRun
 from holdfast.queries import inputs
+from holdfast.runtime import materialize
 from holdfast.settings import DEFAULTS
 from holdfast.sources.tables import read_table, table_path
 from holdfast.sources.workspace import Workspace
@@ -91,7 +92,19 @@ def budget_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_classifier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw order lines to the funded customers in one plan, with 1 - p_alive of the stored model as the risk."""
-    histories = inputs.histories(spark, data_dir)
+    return _shortlist_by_dropout(inputs.histories(spark, data_dir))
+
+
+def offer_uplift_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withhold the offer from a random half of `no_classifier_shortlist`, and compare the churn of the two arms."""
+    histories, workspace = materialize(inputs.histories(spark, data_dir)), Workspace(spark)
+    experiment.assign_arms(_shortlist_by_dropout(histories), workspace, DEFAULTS.seed)
+    outcomes, report = experiment.measure_uplift(histories, workspace, CAMPAIGN)
+    measured = report.select("offer_churn_rate", "control_churn_rate", "measured_uplift", "p_value").first()
+    return outcomes.withColumns({name: F.lit(value).cast("double") for name, value in measured.asDict().items()})
+
+
+def _shortlist_by_dropout(histories: DataFrame) -> DataFrame:
     valued = inputs.STORED_MODEL.score(histories, DEFAULTS.windows.holdout_days, DEFAULTS.valuation)
     saves = allocation.with_saves(valued.withColumn("p_churn", 1 - F.col("p_alive")), CAMPAIGN)
     funded = allocation.fund_uniform(saves.select("customer_id", "p_alive", "clv_12m", "expected_save"), CAMPAIGN)
