@@ -46,12 +46,17 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +67,9 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture(scope="session")
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_data.write_empty(tmp_path_factory.mktemp("empty"))
+
+
+def _sample_tables(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 to sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
