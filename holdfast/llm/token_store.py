@@ -28,6 +28,7 @@ from holdfast.llm.text import text_slices
 from holdfast.llm.tokenizing import ID_TYPE, Encoder, id_bytes
 from holdfast.operators.ordering import running_totals
 from holdfast.runtime import materialize
+from holdfast.sources.files import Folder
 
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -46,7 +47,7 @@ def write_token_store(
     with the same id are all written, in the order of a hash of their text. An empty table gives an empty store.
     """
     spark = docs.sparkSession
-    shared, root = broadcast_object(spark, encoder), _uri(spark, folder)
+    shared, root = broadcast_object(spark, encoder), Folder(spark, folder).arrow_uri()
     bytes_per_id = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -84,7 +85,7 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
     With `doc_ids`, only the files whose range holds one are opened, and only those documents are decompressed. Ids
     that the store lacks give no row. A damaged frame fails the read.
     """
-    root = _uri(spark, folder)
+    root = Folder(spark, folder).arrow_uri()
     wanted = broadcast_object(spark, None if doc_ids is None else np.unique(np.fromiter(doc_ids, np.int64)))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,10 +110,3 @@ def _read_documents(file: TokenFile, start: int, wanted: np.ndarray | None) -> I
 
 def _overlaps(sorted_ids: np.ndarray, lowest: int | None, highest: int | None) -> bool:
     return lowest is not None and np.searchsorted(sorted_ids, lowest) < np.searchsorted(sorted_ids, highest, "right")
-
-
-def _uri(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme under which Spark sees it, so that Arrow finds the same place."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.makeQualified(path).toUri().toASCIIString()
