@@ -94,11 +94,13 @@ def fit_toxicity(
     corpus = materialize(unlabelled.select(encode("text").alias("found")))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        fitted = _minimise_risk(shared.value, Ragged.from_arrow(shard["found"]), prior, scales, training)
+        texts = Ragged.from_arrow(shard.sort_by("ticket")["found"])
+        fitted = _minimise_risk(shared.value, texts, prior, scales, training)
         return pa.table({"place": np.arange(len(fitted)), "weight": fitted})
 
     n_shards = math.ceil(corpus.count() / training.texts_per_shard)
-    dealt = corpus.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_shards)))
+    ticketed = corpus.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id()))
+    dealt = ticketed.withColumn("shard", F.pmod("ticket", F.lit(n_shards)))
     fits = dealt.groupBy("shard").applyInArrow(fit_shard, "place bigint, weight double")
     averaged = fits.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")["weight"]
     return ToxicityModel(terms, averaged.to_numpy()[:-1], averaged[-1].as_py())
