@@ -99,25 +99,37 @@ def clean_lines(lines: DataFrame, rules: Cleaning) -> DataFrame:
     return distinct_lines(lines.where(is_sale(rules))).select(*LINE, _line_revenue())
 
 
+def dated_invoices(clean: DataFrame, *totals: Column) -> DataFrame:
+    """One row per customer and invoice, dated by its earliest line. Lines without an invoice number belong to none."""
+    numbered = clean.where("invoice IS NOT NULL")
+    return numbered.groupBy(*INVOICE_KEY).agg(F.expr("min(invoice_date) AS invoice_date"), *totals)
+
+
 def invoice_totals(clean: DataFrame, *more_totals: Column) -> DataFrame:
-    """One transaction per customer and invoice, dated by its earliest line.
+    """The `dated_invoices` as transactions, with their revenue, units, products and country.
 
-    The country is that of the earliest line that has one: undated lines come last, and ties go to the
-    lowest name. Lines without an invoice number belong to no transaction.
+    The country is that of the earliest line that has one: undated lines come last, and ties go to the lowest name.
+    Choosing among texts takes a sort, so it is done apart, on one row per invoice and country rather than on lines.
     """
-    dated_country = "struct(invoice_date IS NULL AS undated, invoice_date, country)"
-    return (
+    totals = dated_invoices(
+        clean,
+        F.expr("sum(line_revenue) AS revenue"),
+        F.expr("sum(quantity) AS quantity"),
+        F.expr("count(DISTINCT stock_code) AS n_distinct_products"),
+        *more_totals,
+    )
+    dated_country = "CASE WHEN country IS NOT NULL THEN struct(since IS NULL AS undated, since, country) END"
+    countries = (
         clean.where("invoice IS NOT NULL")
+        .groupBy(*INVOICE_KEY, "country")
+        .agg(F.expr("min(invoice_date) AS since"))
         .groupBy(*INVOICE_KEY)
-        .agg(
-            F.expr("min(invoice_date) AS invoice_date"),
-            F.expr("sum(line_revenue) AS revenue"),
-            F.expr("sum(quantity) AS quantity"),
-            F.expr("count(DISTINCT stock_code) AS n_distinct_products"),
-            F.expr(f"min(CASE WHEN country IS NOT NULL THEN {dated_country} END).country AS country"),
-            *more_totals,
-        )
+        .agg(F.expr(f"min({dated_country}).country AS country"))
     )
+    n_standard = len(totals.columns) - len(more_totals)
+    # Every invoice has a match. The join is an outer one so that Spark drops it where the country is not used.
+    joined = totals.join(countries, list(INVOICE_KEY), "left")
+    return joined.select(*totals.columns[:n_standard], "country", *totals.columns[n_standard:])
 
 
 def cleaning_audit(lines: DataFrame, rules: Cleaning, clean: DataFrame | None = None) -> DataFrame:

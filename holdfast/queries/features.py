@@ -20,9 +20,11 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restrict and check the three feature inputs, and report the later and undated rows that were kept out."""
-    lines = inputs.order_lines(spark, data_dir)
-    clean = cleaning.clean_lines(lines, DEFAULTS.cleaning)
-    activity = features.Activity(clean, cleaning.cancellation_lines(lines), cleaning.invoice_totals(clean))
+    used = inputs.order_lines(spark, data_dir).where(cleaning.is_sale(DEFAULTS.cleaning) | cleaning.is_cancellation())
+    # Only the dates matter here, so one narrow copy of the distinct lines serves all three inputs.
+    dated = materialize(cleaning.distinct_lines(used).select(*cleaning.INVOICE_KEY, "invoice_date"))
+    clean = dated.where(~cleaning.is_cancellation())
+    activity = features.Activity(clean, dated.where(cleaning.is_cancellation()), cleaning.dated_invoices(clean))
     activity.as_of(CUTOFF)
     return activity.leakage_report(CUTOFF)
 

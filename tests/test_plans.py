@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, features, metrics, ordering, rfm
-from holdfast.queries import budget, churn, histories, value
+from holdfast.queries import budget, churn, histories, inputs, value
 from holdfast.queries import features as feature_queries
 from holdfast.settings import DEFAULTS
 from holdfast.sources.schemas import LINE
@@ -85,6 +86,14 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "monetary_value" not in plan_of(value.expected_purchases(spark, small_dir))
 
 
+def test_the_invoice_roll_up_sorts_no_lines(spark, small_dir):
+    steps = inputs.transactions(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sorted_inputs = [below for step, below in pairwise(steps) if "Sort [" in step and "Exchange" not in below]
+    of_invoices = r"Aggregate\(keys?=\[customer_id#\w+, invoice#\w+(, country#\w+)?\]"
+    assert sorted_inputs and all(re.search(of_invoices, step) for step in sorted_inputs)
+    assert "Join" not in plan_of(histories.rfm_summary(spark, small_dir))
+
+
 def test_scoring_needs_no_shuffle_and_calls_python_once(spark, small_dir):
     assert "Exchange" not in plan_of(value.customer_lifetime_value(spark, small_dir))
     assert len(re.findall(r"\) ArrowEvalPython", plan_of(budget.no_classifier_shortlist(spark, small_dir)))) == 1
