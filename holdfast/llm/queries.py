@@ -29,7 +29,7 @@ def ready_for_text_work(docs: DataFrame) -> DataFrame:
     """Give every core a share of a stored table, and have the session hand texts to Python in small batches."""
     settings = docs.sparkSession.conf
     if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, "8m")
+        settings.set(_ARROW_BATCH_BYTES, "2m")
     return spread(docs)
 
 

@@ -105,7 +105,7 @@ class Encoder:
 class _WordCache:
     """A fixed-size table of short words and their ids. Each word has one slot, which the latest word takes."""
 
-    N_SLOTS, KEY_BYTES, MAX_IDS = 1_500_000, 24, 11
+    N_SLOTS, KEY_BYTES, MAX_IDS = 750_000, 24, 11
 
     def __init__(self, largest_id: int) -> None:
         # A key is a word's bytes, zeros and its length. An entry is the number of its ids and then the ids.
