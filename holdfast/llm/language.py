@@ -26,6 +26,9 @@ _N_FOLDS = 8
 _BINS_PER_BIT = 16
 _BLIND_GUESS_BITS = float(np.log2(N_CODE_POINTS))
 
+# About what one name or typing error costs. No text is rejected for these bits, which would swamp a short one.
+_FORGIVEN_BITS = 48
+
 # How many texts' worth of evidence the other languages lend to a language's calibration.
 _POOLED_TEXTS = 5
 
@@ -45,9 +48,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
         """Add `lang_pred`, `score`, `cross_entropy` (bits per character) and `rejected` to every row.
 
-        `score` is the calibrated chance that the whole text is in `lang_pred` rather than in a foreign language, and a
-        text is rejected below `min_score`. Ties go to the first language by name. A text that is null or has no letter
-        is `und`, scores 0 and is rejected. If no language was learned, the others are `und` too, but are not rejected.
+        `score` is the calibrated chance that the whole text is in `lang_pred` rather than in a foreign language. A text
+        is rejected if that stays below `min_score` even with one odd word forgiven. Ties go to the first language by
+        name. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was learned, the
+        others are `und` too, but are not rejected.
         """
         shared = broadcast_object(docs.sparkSession, self)
         fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
@@ -55,21 +59,25 @@ class LanguageIdentifier:
         return with_fields(docs, judge("text", _fold()))
 
     def _judge(self, texts: pa.Array, folds: np.ndarray, min_score: float) -> pa.Array:
-        has_letter, entropies = np.zeros(len(texts), bool), np.zeros((len(texts), len(self.languages)))
+        has_letter, lengths = np.zeros(len(texts), bool), np.ones(len(texts))
+        entropies = np.zeros((len(texts), len(self.languages)))
         for no, models in enumerate(self.models):
             if (own := folds % len(self.models) == no).any():
                 letters = Letters(texts.filter(own), self.order)
-                has_letter[own], entropies[own] = letters.has_letter, _cross_entropies(models, letters)
+                has_letter[own], lengths[own] = letters.has_letter, np.maximum(letters.characters.sizes, 1)
+                entropies[own] = _cross_entropies(models, letters)
+
         judged = has_letter & bool(self.languages)
-        best, bits, scores = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts))
+        best, bits, (intercept, slope) = 0, np.zeros(len(texts)), (0.0, 0.0)
         if self.languages:
             best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
-            scores = judged * sigmoid(self.calibration[best, 0] + self.calibration[best, 1] * bits)
+            intercept, slope = self.calibration[best].T
+        is_foreign = sigmoid(intercept + slope * (bits - _FORGIVEN_BITS / lengths)) < min_score
         return struct_of(
             lang_pred=pa.array([*self.languages, UNDETERMINED]).take(np.where(judged, best, len(self.languages))),
-            score=scores,
+            score=judged * sigmoid(intercept + slope * bits),
             cross_entropy=pa.array(bits, mask=~judged),
-            rejected=~has_letter | judged & (scores < min_score),
+            rejected=~has_letter | judged & is_foreign,
         )
 
 
@@ -96,7 +104,7 @@ def fit_language_identifier(
     judges = [of_further | of_odd, of_odd | of_further] if cross_fit else [of_further]
     languages = sorted(judges[0])
     calibration = np.array([_calibrate(histogram, lang) for lang in languages])
-    return LanguageIdentifier(languages, [[models[lang] for lang in languages] for models in judges], calibration, order)
+    return LanguageIdentifier(languages, [[judge[lang] for lang in languages] for judge in judges], calibration, order)
 
 
 def _fold() -> Column:
@@ -113,8 +121,12 @@ def _cross_entropies(models: list[CharacterModel], letters: Letters) -> np.ndarr
 def _entropy_histogram(texts: DataFrame, models: dict[str, CharacterModel], order: int) -> dict[str, np.ndarray]:
     """How many texts, `n`, of its own and of other languages each `model` encodes in about how many `bits`."""
     shared = broadcast_object(texts.sparkSession, list(models.values()))
-    measure = text_function(lambda text: as_lists(_cross_entropies(shared.value, Letters(text, order))), "array<double>")
-    measured = texts.select("lang", measure("text").alias("bits")).select("lang", F.posexplode("bits"))
+
+    def measure(some: pa.Array) -> pa.Array:
+        return as_lists(_cross_entropies(shared.value, Letters(some, order)))
+
+    bits = text_function(measure, "array<double>")("text").alias("bits")
+    measured = texts.select("lang", bits).select("lang", F.posexplode("bits"))
     model = F.lit(list(models)).cast("array<string>")[F.col("pos")]
     bins = measured.where("col > 0").groupBy(
         model.alias("model"),

@@ -74,6 +74,11 @@ def test_new_texts_are_identified_and_foreign_ones_rejected(spark, identifier):
     assert foreign.rejected.all() and set(foreign.lang_pred) <= set(SYLLABLES)
 
 
+def test_one_odd_word_does_not_get_a_short_text_rejected(spark, identifier):
+    found = identified(identifier, spark, ["ta xqj"])
+    assert found.score.item() < 0.5 and not found.rejected.item()
+
+
 def test_cross_fitting_rejects_gibberish_among_the_training_texts_but_not_a_rare_language(spark):
     docs = documents(spark, [*TRAINING, (-1, "xqzv jjwp fgd " * 9, "aa"), (-2, "αλφα βητα γαμμα " * 9, "rare")])
     found = fit_language_identifier(docs, cross_fit=True).identify(docs)
