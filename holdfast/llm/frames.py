@@ -31,10 +31,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def fits_broadcast(table: DataFrame, key: str) -> bool:
-    """Whether a table, whose columns other than `key` have a fixed width, is small enough to broadcast."""
-    row_bytes = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + 8 * (len(table.columns) + 1)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in the one-column table `keys`. They are not shuffled if that is small enough."""
+    (key,) = keys.columns
+    return rows.join(F.broadcast(keys) if _fits_broadcast(keys, key) else keys, key, "left_semi")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
@@ -47,7 +47,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str])
     rows = rows.drop(*(name for name in table.columns if name != key))
     table = table.withColumnRenamed(key, own_key)
     same_key = F.col(key).eqNullSafe(F.col(own_key))
-    if fits_broadcast(table, own_key):
+    if _fits_broadcast(table, own_key):
         return rows.join(F.broadcast(table), same_key, "left").drop(own_key)
     salted = rows.withColumn(salt, _salt(rows, salt_by))
     repeated = salted.select(key, F.col(salt).alias(own_salt)).distinct().join(table, same_key).drop(key)
@@ -81,5 +81,11 @@ class _PickledByValue:
         return pickle.loads, (self._payload,)
 
 
+def _fits_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether a table, whose columns other than `key` have a fixed width, is small enough to broadcast."""
+    row_bytes = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + 8 * (len(table.columns) + 1)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def _salt(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows.sparkSession)))

@@ -64,7 +64,7 @@ def apply_host_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -> D
 
 
 def host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per non-null `host`: its documents, those with `any_failed`, its shrunk failure rate and whether it is blocked."""
+    """Per non-null `host`: its documents, those with `any_failed`, its shrunk failure rate and its verdict."""
     tallies = F.count("*").alias("n_docs"), F.count_if("any_failed").alias("n_failed")
     hosts = materialize(checked.where(F.col("host").isNotNull()).groupBy("host").agg(*tallies))
     alpha, beta = beta_prior(hosts)

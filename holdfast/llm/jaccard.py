@@ -24,7 +24,7 @@ from holdfast.errors import SettingsError
 from holdfast.functions.columns import sum_or_zero
 from holdfast.llm.arrays import Ragged, scramble, struct_of
 from holdfast.llm.components import connected_components, local_roots
-from holdfast.llm.frames import fits_broadcast, look_up, spare_name, with_fields, with_group_totals
+from holdfast.llm.frames import look_up, rows_with_keys, spare_name, with_fields, with_group_totals
 from holdfast.llm.rtree import candidate_pairs, overlaps, reaches
 from holdfast.llm.shared_shingles import Buckets, shared_shingles
 from holdfast.llm.text import shingle_sets, text_function
@@ -73,7 +73,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, stays = spare_name("key"), spare_name("stays")
     verdicts = joined.join(keepers.withColumn(stays, F.lit(True)), "row_key", "left").fillna({stays: False})
     # Rows that stay as they are need no verdict, which leaves those that go and those that must be thinned to one.
-    verdicts = materialize(verdicts.where(~F.col(stays) | (F.col("n_rows") > 1)).select(F.col("row_key").alias(key), stays))
+    needed = verdicts.where(~F.col(stays) | (F.col("n_rows") > 1))
+    verdicts = materialize(needed.select(F.col("row_key").alias(key), stays))
     judged = look_up(docs.withColumn(key, _row_key()), verdicts, key, salt_by=[key])
     kept = judged.where(F.isnull(stays))
     if not verdicts.where(stays).isEmpty():
@@ -146,10 +147,8 @@ def _routes(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> Data
 
 def _link_pages(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of pages and linked `node`: the smallest node it reaches there as `root`, and its `n_links` there."""
-    texts, wanted = texts.withColumnRenamed("holder", "node"), routes.select("node")
-    if fits_broadcast(wanted, "node"):
-        texts = texts.join(F.broadcast(wanted), "node", "left_semi")
-    routed = texts.distinct().join(routes, "node").select("*", F.inline("blocks"))
+    wanted = rows_with_keys(texts.withColumnRenamed("holder", "node"), routes.select("node"))
+    routed = wanted.distinct().join(routes, "node").select("*", F.inline("blocks"))
     paged = routed.select(
         "node",
         "n_docs",
@@ -188,5 +187,6 @@ def _outcomes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     joined = nodes.join(degrees, "node", "left").join(connected_components(linked), "node", "left")
     n_links = F.col("n_docs") - 1 + F.coalesce("n_links", F.lit(0))
     rooted = joined.select("digest", "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
-    named = with_group_totals(materialize(rooted.where("n_links > 0")), "root", ["digest"], component_id=(F.min, "first_id"))
+    members = materialize(rooted.where("n_links > 0"))
+    named = with_group_totals(members, "root", ["digest"], component_id=(F.min, "first_id"))
     return named.select("digest", F.hex("root").alias("component"), "component_id", "n_links")

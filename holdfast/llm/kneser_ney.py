@@ -147,7 +147,8 @@ def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str,
     grams = materialize(grams.withColumn("context_total", F.sum("n").over(same_context)))
 
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
-    levels = grams.groupBy("lang", "order").agg((once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("total"))
+    discount = (once / (once + 2 * twice)).alias("discount")
+    levels = grams.groupBy("lang", "order").agg(discount, F.sum("n").alias("total"))
     shares = grams.join(levels, ["lang", "order"]).select(
         "lang",
         "gram",

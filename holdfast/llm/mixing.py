@@ -34,7 +34,8 @@ def with_size_and_quality(docs: DataFrame) -> DataFrame:
         words = Words(texts)
         data = words.bytes.values
         n_plain = words.count_bytes((data >= 0x80) | in_range(data | 0x20, "a", "z") | in_range(data, "0", "9"))
-        return struct_of(size=words.counts, quality=np.square(n_plain / np.maximum(words.count_bytes(words.in_word), 1)))
+        n_bytes = np.maximum(words.count_bytes(words.in_word), 1)
+        return struct_of(size=words.counts, quality=np.square(n_plain / n_bytes))
 
     return with_fields(docs, text_function(measure, "struct<size: bigint, quality: double>")("text"))
 

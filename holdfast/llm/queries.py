@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import mixing, packing, pii
-from holdfast.llm.frames import fits_broadcast
+from holdfast.llm.frames import rows_with_keys
 from holdfast.llm.host_rules import apply_host_rules
 from holdfast.llm.jaccard import jaccard_join
 from holdfast.llm.language import fit_language_identifier
@@ -40,8 +40,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
     labels = _training_labels(spark, data_dir, held_out)
-    toxic_ids = labels.where("toxic = 1").select("doc_id")
-    confirmed = docs.join(F.broadcast(toxic_ids) if fits_broadcast(toxic_ids, "doc_id") else toxic_ids, "doc_id", "semi")
+    confirmed = rows_with_keys(docs, labels.where("toxic = 1").select("doc_id"))
     model = fit_toxicity(confirmed, docs.where(~held_out), prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
     return _predictions(model.score(docs), held_out, threshold=0.5)
 

@@ -39,8 +39,9 @@ class CountTree:
         my_child, their_child = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
         for my_level, their_level in zip(reversed(self.levels), reversed(other.levels), strict=True):
             mine, theirs = (FANOUT * mine[:, None] + my_child).ravel(), (FANOUT * theirs[:, None] + their_child).ravel()
-            exists = (mine < len(my_level[0])) & (theirs < len(their_level[0])) & ((mine <= theirs) | (other is not self))
-            mine, theirs = _promising(my_level, their_level, mine[exists], theirs[exists], percent)
+            exists = (mine < len(my_level[0])) & (theirs < len(their_level[0]))
+            wanted = exists & (mine <= theirs) if other is self else exists
+            mine, theirs = _promising(my_level, their_level, mine[wanted], theirs[wanted], percent)
         different = (mine != theirs) | (other is not self)
         return self.order[mine[different]], other.order[theirs[different]]
 

@@ -68,8 +68,9 @@ def _common_shingles(docs: DataFrame, width: int, buckets: Buckets) -> tuple[np.
 
     sets = text_function(signed_sets, "array<bigint>")("text").alias("shingles")
     sample = docs.sample(buckets.sample_share, seed=0).select("holder", sets)
-    counts = sample.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    frequent = counts.agg(F.count("*").alias("n"), F.min("holder").alias("pivot")).where(F.col("n") >= buckets.min_sampled)
+    held = sample.select("holder", F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("holder").alias("pivot"))
+    frequent = counts.where(F.col("n") >= buckets.min_sampled)
     found = frequent.orderBy(F.desc("n"), "shingle").limit(buckets.max_common).toArrow().sort_by("shingle")
     frequencies = (found["n"].to_numpy() / buckets.sample_share).astype(np.int64)
     return found["shingle"].to_numpy(), frequencies, found["pivot"].to_numpy()
