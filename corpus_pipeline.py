@@ -68,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """An operator's inputs, with the whole `row` set aside so that its outputs cannot replace a column of the same name."""
+    """An operator's inputs, with the whole `row` set aside where no output of the same name can replace a column."""
     return docs.select(*columns, F.struct("*").alias("row"))
