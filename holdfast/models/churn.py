@@ -129,16 +129,26 @@ class TrainingSet:
 
     def fit_trees(self, setting: Trees, without: int | None = None) -> GBTClassificationModel:
         """Class-weighted boosted trees with logistic loss, on all training customers or all but the fold `without`."""
-        learner, (examples, _) = self._learner(setting, without), self._stored_examples()
-        return _margins_only(learner.fit(examples if without is None else examples.where(F.col("cv_fold") != without)))
-
-    def grow_trees(self, setting: Trees, validation_fold: int) -> GBTClassificationModel:
-        """`fit_trees` without one fold, but with as many trees as improve the loss on that fold."""
-        learner = self._learner(setting, validation_fold).setParams(
-            maxIter=self.options.max_trees, validationIndicatorCol="validates", validationTol=self.options.min_tree_gain
+        self._require(1 if without is None else self.options.n_folds)
+        examples, fold_weights = self._stored_examples()
+        # MLlib takes the least leaf weight as a share of what is being fitted. From a half on, no split has two leaves.
+        leaf_share = setting.min_leaf_weight / sum(weight for fold, weight in fold_weights.items() if fold != without)
+        can_split = leaf_share < 0.5
+        learner = GBTClassifier(
+            featuresCol=VECTOR,
+            labelCol="churned",
+            weightCol="class_weight",
+            maxIter=setting.n_trees,
+            maxDepth=setting.max_depth if can_split else 0,
+            stepSize=setting.learning_rate,
+            subsamplingRate=setting.row_share,
+            featureSubsetStrategy=str(float(setting.column_share)),
+            minWeightFractionPerNode=leaf_share if can_split else 0.0,
+            minInfoGain=_MIN_SPLIT_GAIN,
+            seed=self.seed,
         )
-        examples, _ = self._stored_examples()
-        return _margins_only(learner.fit(examples.withColumn("validates", F.col("cv_fold") == validation_fold)))
+        fitted = learner.fit(examples if without is None else examples.where(F.col("cv_fold") != without))
+        return fitted.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
 
     def fit_calibrated(self, setting: Trees, fold_trees: Sequence[GBTClassificationModel] = ()) -> ChurnModel:
         """Per fold, fit trees on the other folds and learn their map on customers that they have not seen.
@@ -186,34 +196,10 @@ class TrainingSet:
                 self._examples = examples, weights
             return self._examples
 
-    def _learner(self, setting: Trees, without: int | None) -> GBTClassifier:
-        self._require(1 if without is None else self.options.n_folds)
-        # MLlib takes the least leaf weight as a share of what is being fitted. From a half on, no split has two leaves.
-        _, fold_weights = self._stored_examples()
-        leaf_share = setting.min_leaf_weight / sum(weight for fold, weight in fold_weights.items() if fold != without)
-        can_split = leaf_share < 0.5
-        return GBTClassifier(
-            featuresCol=VECTOR,
-            labelCol="churned",
-            weightCol="class_weight",
-            maxIter=setting.n_trees,
-            maxDepth=setting.max_depth if can_split else 0,
-            stepSize=setting.learning_rate,
-            subsamplingRate=setting.row_share,
-            featureSubsetStrategy=str(float(setting.column_share)),
-            minWeightFractionPerNode=leaf_share if can_split else 0.0,
-            minInfoGain=_MIN_SPLIT_GAIN,
-            seed=self.seed,
-        )
-
     def _require(self, n_customers: int) -> None:
         if self.n_train < n_customers:
             raise ValidationError(f"the fit needs {n_customers} or more training customers, but has {self.n_train}")
 
 
-def _margins_only(trees: GBTClassificationModel) -> GBTClassificationModel:
-    return trees.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
-
-
 def _logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))

@@ -6,8 +6,9 @@ import logging
 import math
 import random
 import statistics
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass, field, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -67,38 +68,48 @@ def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
 
 
 def random_search(training: TrainingSet) -> Search:
-    """Fit every drawn setting on every fold, and measure it on the fold that it did not see.
+    """Cross-validate every drawn setting with `enough_trees`, so that it is judged exactly as it would be used."""
+    options, n_trees = training.options, enough_trees(training)
+    drawn = draw_settings(options.search_space, options.n_candidates, training.seed)
+    search = Search(cross_validate(training, [replace(setting, n_trees=n_trees) for setting in drawn]))
+    log.info("best of %d settings: %s", len(drawn), search.best)
+    return search
+
+
+def enough_trees(training: TrainingSet) -> int:
+    """The number of trees from which on doubling no longer pays, for the default setting on the training folds."""
+    options = training.options
+
+    @cache
+    def auc_with(n_trees: int) -> float:
+        (trial,) = cross_validate(training, [replace(options.trees, n_trees=n_trees)])
+        return trial.auc_mean or 0.0
+
+    n_trees = options.min_trees
+    while 2 * n_trees <= options.max_trees and auc_with(2 * n_trees) - auc_with(n_trees) >= options.min_auc_gain:
+        n_trees *= 2
+    return n_trees
+
+
+def cross_validate(training: TrainingSet, settings: Sequence[Trees]) -> tuple[Trial, ...]:
+    """Fit every setting without each fold, and measure it on the fold that it did not see.
 
-    The first fold sets each setting's number of trees, so the search judges exactly the models that would be used.
     Unlike MLlib's `CrossValidator`, this keeps fits of all folds running side by side and takes all the AUCs,
     exactly rather than from bins, in one plan.
     """
-    options = training.options
-    drawn = draw_settings(options.search_space, options.n_candidates, training.seed)
-    side_by_side = partial(concurrently, training.spark, at_most=options.concurrent_fits)
-    grown = side_by_side(*(partial(training.grow_trees, setting, 0) for setting in drawn))
-    settings = [replace(setting, n_trees=trees.getNumTrees) for setting, trees in zip(drawn, grown, strict=True)]
-
-    # The longest fits start first, so that none is left to run alone at the end.
-    longest_first = sorted(settings, key=lambda setting: -setting.n_trees * setting.max_depth)
-    remaining = [(setting, fold) for setting in longest_first for fold in range(1, options.n_folds)]
-    models = dict(zip(remaining, side_by_side(*(partial(training.fit_trees, *fit) for fit in remaining)), strict=True))
-    models |= {(setting, 0): trees for setting, trees in zip(settings, grown, strict=True)}
-
-    folds = range(options.n_folds)
-    per_fold = (partial(_held_out_scores, training, fold, [models[each, fold] for each in settings]) for fold in folds)
-    scores = reduce(DataFrame.unionByName, concurrently(training.spark, *per_fold))
-    aucs = [[] for _ in settings]
-    for row in sorted(roc_auc(scores, ["candidate", "cv_fold"]).where("auc IS NOT NULL").collect()):
-        aucs[row.candidate].append(row.auc)
+    folds, n = range(training.options.n_folds), len(settings)
+    fits = (partial(training.fit_trees, setting, fold) for fold in folds for setting in settings)
+    models = concurrently(training.spark, *fits, at_most=training.options.concurrent_fits)
 
+    per_fold = (partial(_held_out_scores, training, fold, models[fold * n : (fold + 1) * n]) for fold in folds)
+    scores = reduce(DataFrame.unionByName, concurrently(training.spark, *per_fold))
+    measured = sorted(roc_auc(scores, ["candidate", "cv_fold"]).where("auc IS NOT NULL").collect())
     trials = []
-    for setting, own in zip(settings, aucs, strict=True):
-        mean, deviation = (statistics.fmean(own), statistics.pstdev(own)) if own else (None, None)
-        trials.append(Trial(setting, mean, deviation, tuple(models[setting, fold] for fold in folds)))
-    search = Search(tuple(trials))
-    log.info("best of %d settings: %s", len(settings), search.best)
-    return search
+    for no, setting in enumerate(settings):
+        aucs = [row.auc for row in measured if row.candidate == no]
+        mean, deviation = (statistics.fmean(aucs), statistics.pstdev(aucs)) if aucs else (None, None)
+        trials.append(Trial(setting, mean, deviation, tuple(models[no::n])))
+    return tuple(trials)
 
 
 def _held_out_scores(training: TrainingSet, cv_fold: int, models: list[GBTClassificationModel]) -> DataFrame:

@@ -35,6 +35,8 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # Every stage broadcasts its task and allocates a whole block for it; tree fits run thousands of stages.
+            "spark.broadcast.blockSize": "256k",
             "spark.checkpoint.compress": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }

@@ -133,15 +133,16 @@ class SearchSpace:
 class Training:
     """How the churn model is split, tuned and fitted.
 
-    A searched setting gets trees, up to `max_trees`, for as long as each lowers the loss on a validation fold by
-    the share `min_tree_gain`. It keeps that number in the other folds, in the refit and in the calibration.
+    A search doubles the number of trees, from `min_trees` up to `max_trees`, for as long as that raises the
+    cross-validated AUC of `trees` by `min_auc_gain`. All its settings, the refit and the calibration use that number.
     """
 
     test_share: float = 0.20
     n_folds: int = 5
     n_candidates: int = 30
-    max_trees: int = 100
-    min_tree_gain: float = 0.002
+    min_trees: int = 8
+    max_trees: int = 128
+    min_auc_gain: float = 0.005
     concurrent_fits: int = 12
     trees: Trees = Trees()
     search_space: SearchSpace = SearchSpace()
@@ -149,8 +150,8 @@ class Training:
     def __post_init__(self) -> None:
         _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         _require(self.n_folds >= 2, "n_folds must be at least 2")
-        _require(self.min_tree_gain >= 0, "min_tree_gain must not be negative")
-        for name in ("n_candidates", "max_trees", "concurrent_fits"):
+        _require(self.min_trees <= self.max_trees, "min_trees must not exceed max_trees")
+        for name in ("n_candidates", "min_trees", "concurrent_fits"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
 

@@ -22,7 +22,7 @@ from holdfast.sources.tables import table_path
 
 # A small search, for tests of what the stages do around it.
 QUICK = Settings(
-    training=Training(n_folds=3, n_candidates=2, max_trees=4, search_space=SearchSpace(max_depth=(2, 3))),
+    training=Training(n_folds=3, n_candidates=2, min_trees=4, max_trees=4, search_space=SearchSpace(max_depth=(2, 3))),
     evaluation=Evaluation(n_resamples=200),
 )
 

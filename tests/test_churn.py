@@ -14,7 +14,7 @@ from holdfast.models import evaluation
 from holdfast.models.attribution import Explainer
 from holdfast.models.churn import ChurnModel, TrainingSet, input_names, with_probability
 from holdfast.models.importance import permutation_importance
-from holdfast.models.search import draw_settings, random_search
+from holdfast.models.search import draw_settings, enough_trees, random_search
 from holdfast.operators.sampling import stratified_split
 from holdfast.queries import churn
 from holdfast.runtime import literal_table
@@ -150,6 +150,12 @@ def test_the_search_reports_each_settings_out_of_fold_auc(spark, training):
     assert table[table.is_best].candidate_no.tolist() == [table.cv_auc_mean.idxmax() + 1]
 
 
+@pytest.mark.parametrize(("min_auc_gain", "n_trees"), [(-1.0, 4), (1.0, 1)])
+def test_trees_are_doubled_only_while_that_gains_enough(spark, planted, min_auc_gain, n_trees):
+    options = Training(n_folds=2, min_trees=1, max_trees=5, min_auc_gain=min_auc_gain)
+    assert enough_trees(TrainingSet(spark.createDataFrame(planted), options, seed=1)) == n_trees
+
+
 def test_the_full_search_judges_the_very_trees_that_it_hands_on(spark, sample_dir, sample_features, monkeypatch):
     searches = []
 
@@ -164,7 +170,7 @@ def test_the_full_search_judges_the_very_trees_that_it_hands_on(spark, sample_di
     assert training.options == DEFAULTS.training and table.candidate_no.tolist() == list(range(1, 31))
     assert best_auc == pytest.approx(np.mean(out_of_fold_aucs(training, search.best.setting)))
     assert best_auc > pairwise_auc(sample_features.days_since_last_purchase, sample_features.churned) - 0.02
-    assert len({trial.setting.n_trees for trial in search.trials}) > 2
+    assert search.best.setting.n_trees > DEFAULTS.training.min_trees
     assert all(trees.getNumTrees == trial.setting.n_trees for trial in search.trials for trees in trial.fold_trees)
 
 
