@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans.incremental import CustomerActivity, DailyTotals
+from holdfast.plans.ingest import file_ledger
 from holdfast.queries.inputs import STORED_MODEL
 from holdfast.settings import DEFAULTS
 from holdfast.sources.tables import read_table, stream_table
@@ -16,7 +17,7 @@ def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what was loaded and set aside from each extract file."""
     workspace = Workspace(spark)
     jobs.run_until_caught_up(jobs.load_extracts(stream_table(spark, data_dir, "extract_files"), workspace))
-    return workspace.table("file_ledger").read().drop("missing_columns")
+    return file_ledger(workspace).read().drop("missing_columns")
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

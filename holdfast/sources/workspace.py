@@ -72,7 +72,7 @@ class Output:
         return self._path_of(self.required_manifest()[_VERSION])
 
     def publish(self, write: Callable[[str], dict[str, Any] | None] | None = None, **details: Any) -> None:
-        """Let `write` fill a new version's folder, then mark it finished with `details` and any that `write` returns."""
+        """Let `write` fill a new version's folder, then mark it finished with `details` and any that it returns."""
         version = self._newest_started() + 1
         if write:
             details |= write(self._path_of(version)) or {}
@@ -121,42 +121,18 @@ class Report(Output):
 
 
 class Table(Output):
-    """A Parquet table whose versions either replace or extend the earlier ones."""
+    """A Parquet table that each version replaces."""
 
     def replace(self, rows: DataFrame, **details: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self._write(rows, extends=[], **details)
+        self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), **details)
         return self.read()
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **details: Any) -> None:
-        """Add `rows` to the table, all or none."""
-        self._write(rows, self._live_versions(self.manifest()), partition_by, **details)
-
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self.written_after(0)
-
-    def written_after(self, version: int) -> DataFrame:
-        """The rows that versions later than `version` brought."""
-        return self._scan().where(F.col(_VERSION) > version).drop(_VERSION)
-
-    def last_written(self) -> DataFrame:
-        """The rows that the newest version brought."""
-        return self.written_after(self.version() - 1)
-
-    def _write(self, rows: DataFrame, extends: list[int], partition_by: Sequence[str] = (), **details: Any) -> None:
-        writer = rows.write.partitionBy(*partition_by)
-        self.publish(writer.parquet, extends=extends, schema=rows.schema.jsonValue(), **details)
-
-    def _scan(self) -> DataFrame:
         manifest = self.required_manifest()
-        schema = StructType.fromJson(manifest["schema"]).add(_VERSION, "integer")
-        paths = map(self._path_of, self._live_versions(manifest))
-        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-
-    @staticmethod
-    def _live_versions(manifest: dict[str, Any]) -> list[int]:
-        return [*manifest["extends"], manifest[_VERSION]] if manifest else []
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(self._path_of(manifest[_VERSION]))
 
 
 class PartedTable(Output):
@@ -204,7 +180,8 @@ class PartedTable(Output):
 
     def written_after(self, version: int, parts: Iterable[int] | None = None) -> DataFrame:
         """The rows that were appended after `version`, superseded or not."""
-        later = {part: [entry for entry in entries if entry[0] > version] for part, entries in self._live(parts).items()}
+        live = self._live(parts)
+        later = {part: [entry for entry in entries if entry[0] > version] for part, entries in live.items()}
         return self._scan(later).where(F.col(_WRITTEN) > version).drop(_WRITTEN)
 
     def changed_after(self, version: int) -> bool:

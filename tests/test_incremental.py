@@ -91,7 +91,8 @@ def test_a_merge_opens_no_file_of_other_months_invoices_or_customers(spark, work
     merge(line("200001", "2010-02-05", customer_id=2))
     merge(line("200001", "2010-02-05", customer_id=2, price=5.0), line("200001", "2010-03-01", customer_id=2))
     assert transactions.table.written_after(2).select("invoice", "revenue").collect() == [("200001", 25.0)]
-    assert customers.table.written_after(2).select("frequency", "recency", "monetary_value").collect() == [(1, 24, 10.0)]
+    summary = customers.table.written_after(2).select("frequency", "recency", "monetary_value")
+    assert summary.collect() == [(1, 24, 10.0)]
 
 
 @pytest.mark.parametrize(("stop_at", "max_broadcast"), [("delivered_lines", 10**6), ("merged_transactions", 0)])
@@ -166,7 +167,7 @@ def test_streamed_extracts_are_loaded_once(spark, workspace, tmp_path, stop_at):
 
     files = [(f"{copy}_{name}", *rest) for name, *rest in awkward_data.extract_files() for copy in range(3)]
     stream_in_parts(spark, tmp_path, "extract_files", files, start, stop_at)
-    ledger = workspace.table("file_ledger").read().drop("missing_columns")
+    ledger = ingest.file_ledger(workspace).read().drop("missing_columns")
     assert_matches_sql(ledger, streams_sql.STREAM_EXTRACT_INGEST, tmp_path)
     assert_matches_sql(ingest.ingested_lines(workspace), loading_sql.INGEST_EXTRACT_FILES, tmp_path)
     assert ingest.quarantine(workspace).count() == ledger.groupBy().sum("n_quarantined").first()[0]

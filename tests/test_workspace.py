@@ -29,11 +29,12 @@ def test_a_table_comes_back_with_its_rows_and_types(spark, workspace):
 
 
 def test_replacing_supersedes_and_appending_extends(spark, workspace):
-    table = workspace.table("pairs")
-    first = table.replace(pairs(spark, (1, "a")))
+    table = workspace.parted_table("pairs", F.lit(0))
+    table.replace(pairs(spark, (1, "a")))
+    first = table.read()
     table.append(pairs(spark, (2, "b")))
     assert content(table) == [(1, "a"), (2, "b")]
-    assert table.written_after(1).collect() == table.last_written().collect() == [(2, "b")]
+    assert table.written_after(1).collect() == [(2, "b")]
     table.replace(pairs(spark, (3, "c")))
     assert content(table) == [(3, "c")]
     assert first.collect() == [(1, "a")]
@@ -41,10 +42,10 @@ def test_replacing_supersedes_and_appending_extends(spark, workspace):
 
 def test_an_interrupted_write_is_never_read(spark, workspace):
     def write_and_fail(path):
-        pairs(spark, (0, "partial")).write.parquet(path)
+        pairs(spark, (0, "partial")).write.parquet(f"{path}/part=0")
         raise KeyboardInterrupt
 
-    table = workspace.table("pairs")
+    table = workspace.parted_table("pairs", F.lit(0))
     with pytest.raises(KeyboardInterrupt):
         table.publish(write_and_fail)
     with pytest.raises(InputError, match="nothing finished"):
