@@ -1,4 +1,7 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing, packing and output.
 
 Operators take a DataFrame of documents with a `doc_id` and a `text`. Nothing else in the library depends on them.
+
+All of them work on whole texts of any length, and give an empty result for an empty table. Further columns are never
+mistaken for working ones: they are passed through or left out, and one that is named like a result is replaced by it.
 """

@@ -23,7 +23,7 @@ _TERMS_AT_ONCE, _SAMPLES_AT_ONCE = 512, 32
 
 
 def add_fingerprints(docs: DataFrame, n_samples: int = 64, seed: int = 42) -> DataFrame:
-    """Add the `signature` of `text` to every row."""
+    """Add the `signature` of `text` to every row, in place of any such column. An empty table stays empty."""
     return docs.withColumn("signature", signature("text", n_samples, seed))
 
 

@@ -51,7 +51,8 @@ def apply_host_rules(docs: DataFrame, host: Column, rules: Rules = Rules()) -> D
 
     A document is `kept` unless it is `base_failed` or its host is blocked. A null text has no words, and so fails. A
     null host is no host: it has no `host_failure_rate` and is never blocked. Repeated rows count each time, and a host
-    exactly at the limit stays. Texts are read once, and only their counts are stored or shuffled.
+    exactly at the limit stays. Texts are read once, and only their counts are stored or shuffled. Further columns
+    are ignored, and an empty table gives no rows.
     """
     fields = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
     count = text_function(lambda texts: struct_of(**structure_counts(Words(texts))), fields)

@@ -58,6 +58,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     Rows with the same id and text are one document and give one row. Rows with the same id and different texts are
     different documents. A null id links like any other, and names a component only if it has no other id.
+    Texts of any length count whole, further columns are ignored, and an empty table gives no rows.
     """
     return _joined(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -65,7 +66,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs`, that with the smallest `doc_id`, from each component of `jaccard_join`.
 
-    Documents without words link with nothing, so each stays. Of repeated rows, one stays.
+    Documents without words link with nothing, so each stays. Of repeated rows, one stays. No column changes.
     """
     joined = materialize(_joined(docs, similarity).where("n_links > 0 OR n_rows > 1"))
     first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key"))

@@ -51,7 +51,7 @@ class LanguageIdentifier:
         `score` is the calibrated chance that the whole text is in `lang_pred` rather than in a foreign language. A text
         is rejected if that stays below `min_score` even with one odd word forgiven. Ties go to the first language by
         name. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was learned, the
-        others are `und` too, but are not rejected.
+        others are `und` too, but are not rejected. Columns of those names are replaced; an empty table stays empty.
         """
         shared = broadcast_object(docs.sparkSession, self)
         fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"

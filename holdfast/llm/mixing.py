@@ -59,7 +59,8 @@ def mix_sources(
 
     A null source is a source like any other. A row without a positive size is never taken, and one without a positive
     quality is drawn last. The result depends only on the rows and `seed`. `docs` is read twice but only sizes and keys
-    are sorted, since one cut-off key per source decides every row.
+    are sorted, since one cut-off key per source decides every row. Columns named like the results are replaced, and an
+    empty table stays empty.
     """
     size, key = F.greatest(F.col("size").cast("bigint"), F.lit(0)), _sampling_key(seed)
     entries = materialize(docs.groupBy("source", key.alias("key")).agg(F.sum(size).alias("size")))

@@ -85,7 +85,8 @@ def place_pieces(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` and `n_loss`. Offsets run gaplessly from 0.
 
     Pieces are dealt to shards by their place in the input, so repeated rows are all packed and are spread like any
-    others. Sequence ids are unique but not consecutive. A piece that fits no sequence is an error.
+    others. Sequence ids are unique but not consecutive. A piece that fits no sequence is an error. Columns of the
+    two names are replaced, and an empty table stays empty.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     n_shards = max(1, math.ceil(stored.count() / limits.pieces_per_shard))

@@ -219,7 +219,8 @@ def find_personal_data(
     """Add `spans` to every row: kind, start, end (in code points, exclusive) and score, by recogniser and then start.
 
     Null and empty texts have none. Spans of the `BASE` kinds may overlap. Any other is left out if it lies within a
-    span found before it.
+    span found before it. Each row is searched whole and by itself. A column `spans` is replaced, and an empty table
+    stays empty.
     """
     find_all = text_function(
         lambda texts: pa.array(_spans(texts, min_score, recognisers), pa.list_(_SPAN_TYPE)), SPANS

@@ -55,7 +55,10 @@ class QualityModel:
     metadata: tuple[str, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, the chance of good quality, to every row. A null text is empty; null metadata is a value."""
+        """Add `score`, the chance of good quality, to every row. A null text is empty; null metadata is a value.
+
+        Equal rows score the same, however long. A column `score` is replaced, and an empty table stays empty.
+        """
         shared = broadcast_object(docs.sparkSession, self)
 
         def score_texts(texts: pa.Array, metadata: pa.Array) -> pa.Array:

@@ -44,7 +44,8 @@ def write_token_store(
     """Encode every `text`, append `end_id`, and write the documents to a new store in ascending `doc_id` order.
 
     `folder` is a path or URI that both Spark and Arrow can reach. A null text is empty, and null ids come last. Rows
-    with the same id are all written, in the order of a hash of their text. An empty table gives an empty store.
+    with the same id are all written, in the order of a hash of their text. An empty table gives an empty store, and
+    further columns are ignored.
     """
     spark = docs.sparkSession
     shared, root = broadcast_object(spark, encoder), Folder(spark, folder).arrow_uri()

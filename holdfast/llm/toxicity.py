@@ -60,7 +60,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add `score`, from 0 to 1, to every row. Null and empty texts get the lowest score there is."""
+        """Add `score`, from 0 to 1, to every row. Null and empty texts get the lowest score there is.
+
+        Equal texts score the same, however long. A column `score` is replaced, and an empty table stays empty.
+        """
         shared = broadcast_object(docs.sparkSession, self)
 
         def score_texts(texts: pa.Array) -> pa.Array:
