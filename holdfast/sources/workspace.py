@@ -32,7 +32,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# For each part of a `PartedTable`, from oldest to newest: a version that holds rows of it, and its number of merges.
+# For each part of a `PartedTable`, oldest rows first: a version that holds rows of it, and their number of merges.
 _Parts = dict[str, list[list[int]]]
 
 
@@ -202,7 +202,8 @@ class PartedTable(Output):
             dealt = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
             dealt.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(path)
             written = Folder(self.spark, path).names_after(f"{_PART}=")
-            return {"parts": kept | {part: [*kept.get(part, ()), entry] for part in written}}
+            grown = {part: sorted([*kept.get(part, ()), entry], key=lambda each: -each[1]) for part in written}
+            return {"parts": kept | grown}
 
         self.publish(write, schema=rows.schema.jsonValue(), **details)
 
