@@ -80,8 +80,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back from it."""
-    folder = scratch_folder(spark)
-    write_token_store(read_documents(spark, data_dir), folder, Encoder.load("word_bpe_49k.json"), end_id=2)
+    folder, encoder = scratch_folder(spark), Encoder.load("word_bpe_49k.json", cached_words=2_000_000)
+    write_token_store(read_documents(spark, data_dir), folder, encoder, end_id=2)
     return read_token_store(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -30,7 +30,7 @@ _WORDS_PER_TEXT, _DIVIDER = 256, b" ^"
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # The marks that begin a new word when they follow a letter.
-_MARKS = b".,!\n"
+_MARKS = b".,!?:;)#$%&*"
 
 _PROBE = "It's one of the  1 234 tests, isn't it! \n\n New York.   é ́ ΟΔΟΣ 中 文 ... ( a ) \t's\nso "
 
@@ -42,18 +42,27 @@ class Encoder:
     encoded once and remembered, which is several times faster. A probe text decides; `by_words=False` rules it out.
     """
 
-    def __init__(self, definition: str, plain_specials: bool = False, by_words: bool = True) -> None:
-        """With `plain_specials`, the spelling of a special token inside a text is encoded as ordinary text."""
-        self._definition = definition
-        self._plain_specials = plain_specials
+    def __init__(
+        self, definition: str, plain_specials: bool = False, by_words: bool = True, cached_words: int = 750_000
+    ) -> None:
+        """With `plain_specials`, the spelling of a special token inside a text is encoded as ordinary text.
+
+        Each of the `cached_words` takes about 50 bytes in every Python worker.
+        """
+        self._definition, self._plain_specials, self._cached_words = definition, plain_specials, cached_words
         self._tokenizer: Tokenizer | None = None
         self._cache: _WordCache | None = None
         self.largest_id = max(self._loaded().get_vocab().values())
-        probe = pa.array([_PROBE])
-        self.by_words = by_words and _joined_words(probe, self._encode_words).equals(self._encode_whole(probe))
+
+        specials = [token.content for token in self._loaded().get_added_tokens_decoder().values()]
+        probe = pa.array([" ".join([_PROBE, *specials, _PROBE])])
+        expected = self._encode_whole(probe)
+        self.by_words = by_words and _joined_words(probe, self._encode_words).equals(expected)
+        self._ignores_case = self._encode_whole(pc.ascii_lower(probe)).equals(expected)
+        self._special_starts = {special.encode().lower()[0] for special in specials}
 
     @classmethod
-    def load(cls, file_name: str, folder: str | None = None, **options: bool) -> Encoder:
+    def load(cls, file_name: str, folder: str | None = None, **options: bool | int) -> Encoder:
         """Read a tokenizer's JSON file from `folder`, by default the one that TOKENIZER_DIR names."""
         folder = folder or os.environ.get("TOKENIZER_DIR")
         if not folder:
@@ -65,7 +74,14 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; a null text has none."""
-        return _joined_words(texts, self._recall_words) if self.by_words else self._encode_whole(texts)
+        if not self.by_words:
+            return self._encode_whole(texts)
+        if self._ignores_case:
+            # Lower case leaves fewer distinct words, but special tokens are matched as they are spelled.
+            lowered = pc.ascii_lower(texts)
+            if not any(start in bytes_of(lowered).values for start in self._special_starts):
+                texts = lowered
+        return _joined_words(texts, self._recall_words)
 
     def __getstate__(self) -> dict:
         return {**vars(self), "_tokenizer": None, "_cache": None}
@@ -85,8 +101,9 @@ class Encoder:
         return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words that begin with a space are encoded together, and their ids are cut apart at those of the divider."""
-        is_spaced = np.array(pc.and_not(pc.starts_with(words, " "), pc.match_substring(words, _DIVIDER.strip())))
+        """Words that begin with white space are encoded together, and their ids are cut apart at the divider's."""
+        begins_apart = pc.or_(pc.starts_with(words, " "), pc.starts_with(words, "\n"))
+        is_spaced = np.array(pc.and_not(begins_apart, pc.match_substring(words, _DIVIDER.strip())))
         spaced, divider = words.filter(is_spaced), self._encode_whole(pa.array([_DIVIDER]))[0].as_py()
         divided = bytes_of(pc.binary_join_element_wise(spaced, _DIVIDER, b""))
         texts = Ragged(divided.values, np.append(divided.offsets[::_WORDS_PER_TEXT], divided.offsets[-1]))
@@ -98,16 +115,17 @@ class Encoder:
         return _interleaved(is_spaced, _binary_array(apart), self._encode_whole(words.filter(~is_spaced)))
 
     def _recall_words(self, words: pa.Array) -> pa.Array:
-        self._cache = self._cache or _WordCache(self.largest_id)
+        self._cache = self._cache or _WordCache(self._cached_words, self.largest_id)
         return self._cache.ids_of(words, self._encode_words)
 
 
 class _WordCache:
     """A fixed-size table of short words and their ids. Each word has one slot, which the latest word takes."""
 
-    N_SLOTS, KEY_BYTES, MAX_IDS = 750_000, 24, 11
+    KEY_BYTES, MAX_IDS = 24, 11
 
-    def __init__(self, largest_id: int) -> None:
+    def __init__(self, n_slots: int, largest_id: int) -> None:
+        self._n_slots = n_slots
         # A key is a word's bytes, zeros and its length. An entry is the number of its ids and then the ids.
         self._keys = self._table(self.KEY_BYTES // 8, np.dtype(np.uint64))
         self._entries = self._table(1 + self.MAX_IDS, np.min_scalar_type(largest_id))
@@ -118,7 +136,7 @@ class _WordCache:
         keys = _padded_rows(spelled, self.KEY_BYTES)
         keys[:, -1] = np.minimum(spelled.sizes, self.KEY_BYTES)
         keys = keys.view(np.uint64)
-        slots = (scramble(keys[:, 0] + scramble(keys[:, 1] + GOLDEN * keys[:, 2])) % self.N_SLOTS).view(np.int64)
+        slots = (scramble(keys[:, 0] + scramble(keys[:, 1] + GOLDEN * keys[:, 2])) % self._n_slots).view(np.int64)
         is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
         entries = self._entries.take(slots[is_known], axis=0)
         known = Ragged.of_sizes(entries[:, 1:][np.arange(self.MAX_IDS) < entries[:, :1]].astype(ID_TYPE), entries[:, 0])
@@ -134,7 +152,7 @@ class _WordCache:
 
     def _table(self, width: int, data_type: np.dtype) -> np.ndarray:
         """Zeros in ordinary pages. NumPy would ask for huge ones, which some virtual machines are slow to provide."""
-        return np.frombuffer(bytearray(self.N_SLOTS * width * data_type.itemsize), data_type).reshape(-1, width)
+        return np.frombuffer(bytearray(self._n_slots * width * data_type.itemsize), data_type).reshape(-1, width)
 
 
 def token_ids(spark: SparkSession, encoder: Encoder, text: Column | str) -> Column:
@@ -157,6 +175,7 @@ def _joined_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
     is_cut[marks[in_range(data[marks - 1] | 0x20, "a", "z")]] = True
+    is_cut[1:-1] |= (data[1:] == 0x0A) & in_range(data[:-1], "!", "~")
     is_cut[text.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = _binary_array(Ragged(data, cuts)).dictionary_encode()

@@ -30,7 +30,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
-PIECES = [" ", " ", "\n", " ", "　", "́", "\x1c", "a", "É", "Σ", "7", "'", "s", "^", "中", "<|endoftext|>"]
+PIECES = [*"  \n\n\u00a0\u3000\u0301\x1caAÉΣ7'sS^.!*中", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 encoder = cache(Encoder.load)
 
