@@ -141,13 +141,18 @@ def _entropy_histogram(texts: DataFrame, models: dict[str, CharacterModel], orde
 def _calibrate(histogram: dict[str, np.ndarray], lang: str) -> np.ndarray:
     """Platt scaling of one model's cross-entropy, with its own and foreign texts weighing the same.
 
-    An own text at no bits and a foreign one at a blind guess anchor the curve where texts are lacking.
+    An own text at no bits and a foreign one at a blind guess anchor the curve where texts are lacking. An own text
+    that takes twice the usual bits, and as many as foreign texts do, is taken to be mislabelled and left out.
     """
     is_this_model = histogram["model"] == lang
     lent = _POOLED_TEXTS / max(histogram["n"][histogram["is_own"] & ~is_this_model].sum(), _POOLED_TEXTS)
     counts = np.append(histogram["n"] * np.where(is_this_model, 1, lent), [1, 1])
     is_own = np.append(histogram["is_own"], [True, False])
-    inputs = np.column_stack([np.ones(len(counts)), np.append(histogram["bits"], [0, _BLIND_GUESS_BITS])])
+    bits = np.append(histogram["bits"], [0, _BLIND_GUESS_BITS])
+    usual = np.quantile(bits, 0.5, weights=counts * is_own, method="inverted_cdf")
+    foreign = np.quantile(bits, 0.25, weights=counts * ~is_own, method="inverted_cdf")
+    counts[is_own & (bits > max(2 * usual, foreign))] = 0
+    inputs = np.column_stack([np.ones(len(counts)), bits])
     weights = counts / np.where(is_own, counts[is_own].sum(), counts[~is_own].sum())
     doubt = 1 / (counts.sum() + 20)
     targets = np.where(is_own, 1 - doubt, doubt)
