@@ -170,7 +170,7 @@ def test_the_full_search_judges_the_very_trees_that_it_hands_on(spark, sample_di
     assert training.options == DEFAULTS.training and table.candidate_no.tolist() == list(range(1, 31))
     assert best_auc == pytest.approx(np.mean(out_of_fold_aucs(training, search.best.setting)))
     assert best_auc > pairwise_auc(sample_features.days_since_last_purchase, sample_features.churned) - 0.02
-    assert search.best.setting.n_trees > DEFAULTS.training.min_trees
+    assert all(trial.setting.n_trees == search.best.setting.n_trees >= 8 for trial in search.trials)
     assert all(trees.getNumTrees == trial.setting.n_trees for trial in search.trials for trees in trial.fold_trees)
 
 
