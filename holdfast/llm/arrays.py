@@ -62,11 +62,16 @@ class Ragged:
         result[filled] = folded
         return result
 
-    def distinct(self) -> tuple[Ragged, np.ndarray]:
-        """Each row's distinct values in ascending order, and how often each occurs in its row."""
+    def sorted(self) -> Ragged:
+        """Each row's values in ascending order."""
         values = self.values.copy()
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
+        return self.holding(values)
+
+    def distinct(self) -> tuple[Ragged, np.ndarray]:
+        """Each row's distinct values in ascending order, and how often each occurs in its row."""
+        values = self.sorted().values
         is_first = run_starts(values)
         is_first[self.offsets[:-1][self.sizes > 0]] = True
         return self.holding(values).where(is_first), np.diff(np.flatnonzero(is_first), append=len(values))

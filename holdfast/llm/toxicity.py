@@ -3,8 +3,9 @@
 Moderators confirm toxic texts, but rarely clean ones. Given the share of toxic texts in the corpus, the loss on clean
 texts can still be estimated: it is the loss on all texts, less the part that the toxic ones contribute.
 
-A passage's margin is the sum of the weights of its distinct words and stems. A text is as toxic as its worst passage,
-so an insult is not diluted by a long text around it.
+A passage's margin is the sum of the weights of its terms: its distinct words and stems, and a second term for each one
+that it repeats, since a word can be harmless once and abusive when insisted on. A text is as toxic as its worst
+passage, so an insult is not diluted by a long text around it.
 """
 
 from __future__ import annotations
@@ -228,7 +229,7 @@ def _texts_holding(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
     return counts[:-1], int(counts[-1])
 
 
-def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+def _occurrences(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """Hashes of the lower-cased words and of their stems, and the passage of each. Punctuation separates words."""
     lowered = (_OTHER_PUNCTUATION.sub(" ", text.lower()).encode() for text in strings_of(texts))
     words = Words(pa.array([text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary()))
@@ -239,12 +240,21 @@ def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return terms, passages[np.flatnonzero(exists) // hashes.shape[1]]
 
 
+def _marking_repeats(hashes: Ragged, passages: np.ndarray) -> Ragged:
+    """Sort each passage's hashes, and turn every repeat into a term of its own: the next hash up."""
+    begins = run_starts(passages) | run_starts(hashes.owners())
+    values = Ragged(hashes.values, np.append(np.flatnonzero(begins), len(begins))).sorted().values
+    return hashes.holding(values + ~(begins | run_starts(values)))
+
+
 def _distinct_terms(texts: pa.Array) -> Ragged:
-    return _terms(texts)[0].distinct()[0]
+    return _marking_repeats(*_occurrences(texts)).distinct()[0]
 
 
 def _passage_terms(texts: pa.Array, known: np.ndarray) -> Ragged:
     """Per text, its distinct pairs of a passage's number (high 32 bits) and a place in `known` (low 32 bits)."""
-    terms, passages = _terms(texts)
+    hashes, passages = _occurrences(texts)
+    matters = find(np.union1d(known, known - 1), hashes.values) >= 0
+    terms = _marking_repeats(hashes.where(matters), passages[matters])
     places = find(known, terms.values)
-    return terms.holding(passages << 32 | places).where(places >= 0).distinct()[0]
+    return terms.holding(passages[matters] << 32 | places).where(places >= 0).distinct()[0]

@@ -12,7 +12,7 @@ from holdfast.errors import SettingsError
 from holdfast.llm import queries
 from holdfast.llm.arrays import Ragged
 from holdfast.llm.quality import N_SLOTS, QualityModel, QualityTraining, fit_quality
-from holdfast.llm.toxicity import ToxicityTraining, fit_toxicity, risk_slopes
+from holdfast.llm.toxicity import PASSAGE_WORDS, ToxicityTraining, fit_toxicity, risk_slopes
 from holdfast.runtime import literal_table
 from holdfast.sources.tables import table_path
 from tests.llm.corpus import documents, odd_rows, prose
@@ -47,6 +47,24 @@ def test_toxicity_is_learned_over_shards_without_any_clean_label(spark):
     assert (found >= 0.5).tolist() == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_a_word_that_is_harmless_once_counts_when_a_passage_repeats_it(spark):
+    def text(no):
+        n_uses = 3 if no % 10 == 0 else no % 2
+        return " ".join([prose(no, 40), *[INSULTS[0]] * n_uses])
+
+    corpus = documents(spark, ((no, text(no)) for no in range(900)))
+    model = fit_toxicity(corpus.where("doc_id % 20 = 0"), corpus, prior=0.1)
+    close, far_apart = (f"{INSULTS[0]} {prose(1, n_words)} {INSULTS[0]}" for n_words in (20, PASSAGE_WORDS))
+    found = scores(model, documents(spark, enumerate([close, far_apart, INSULTS[0], INSULTS[0]])))
+    assert (found >= 0.5).tolist() == [True, False, False, False]
+
+
+def test_toxicity_is_learned_from_a_few_dozen_confirmed_texts(spark, sample_dir):
+    found = queries.toxicity_scores(spark, sample_dir).where("held_out").toPandas()
+    held_out = found.merge(pd.read_parquet(table_path(sample_dir, "labels")))
+    assert pairwise_auc(held_out.score, held_out.toxic) > 0.8
+
+
 @pytest.mark.parametrize(("toxic", "overfitted"), [([0.5, -1.0], False), ([9.0, 12.0], True)])
 def test_the_risk_counts_its_clean_part_only_while_that_is_not_negative(toxic, overfitted):
     def clean_part(margins):
