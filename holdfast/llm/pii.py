@@ -33,7 +33,8 @@ class Recogniser:
     """One kind of personal data.
 
     `hint` is an RE2 pattern that every text with a match contains; it lets most texts be skipped at native speed.
-    `pattern` proposes leftmost, non-overlapping matches, and those that `confirm` refuses are dropped without a retry.
+    `pattern` proposes leftmost, non-overlapping matches, and those that `confirm` refuses are dropped. Only if
+    the pattern `may_overrun` into the words that follow is a refused match tried again without its last words.
     """
 
     kind: str
@@ -43,15 +44,25 @@ class Recogniser:
     supporting: str = ""
     opposing: str = ""
     confirm: Callable[[str], bool] = bool
+    may_overrun: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        for match in regex.finditer(self.pattern, text):
-            if self.confirm(match[0]):
-                start, end = match.span()
-                around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
-                nearby = set(regex.findall(r"\p{L}+", around.lower()))
-                support = nearby.isdisjoint(self.opposing.split()) - nearby.isdisjoint(self.supporting.split())
-                yield self.kind, start, end, min(1.0, self.score + CONTEXT_SHIFT * support)
+        for start, end in self._confirmed(text):
+            around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
+            nearby = set(regex.findall(r"\p{L}+", around.lower()))
+            support = nearby.isdisjoint(self.opposing.split()) - nearby.isdisjoint(self.supporting.split())
+            yield self.kind, start, end, min(1.0, self.score + CONTEXT_SHIFT * support)
+
+    def _confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        pattern, done = regex.compile(self.pattern), 0
+        while done < len(text) and (match := pattern.search(text, done)):
+            start, end = match.span()
+            done = max(end, done + 1)
+            while end > start and not self.confirm(text[start:end]):
+                end = text.rfind(" ", start, end) if self.may_overrun else start
+            if end > start:
+                done = end
+                yield start, end
 
 
 def passes_luhn(digits: str) -> bool:
@@ -148,6 +159,7 @@ FURTHER = (
         score=0.8,
         supporting="iban account bank konto compte cuenta",
         confirm=passes_mod_97,
+        may_overrun=True,
     ),
     Recogniser(
         "grouped_card",

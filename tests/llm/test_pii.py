@@ -25,6 +25,8 @@ REDACTIONS = {
     "+1 (202) 555-0143": "[PHONE]",
     "+1 (202) 555-0143 4111111111111111": "[GROUPED_PHONE] [GROUPED_CARD]",
     "GB82 WEST 1234 5698 7654 32 or GB83WEST12345698765432": "[IBAN] or GB83WEST12345698765432",
+    "ES91 2100 0418 4502 0005 1332 BIC TESTESBB": "[IBAN] BIC TESTESBB",
+    "BE68 5390 0754 7034 ES91 2100 0418 4502 0005 1332 2024": "[IBAN] [IBAN] 2024",
     "Amex 378282246310005": "Amex [SHORT_CARD]",
     "parcel 378282246310005": "parcel 378282246310005",
     "SSN: 123-45-6789": "SSN: [SSN]",
