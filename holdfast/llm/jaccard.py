@@ -8,11 +8,15 @@
    and verifies the pairs that survive. It returns a count of links and a root per node, never the pairs.
 4. The roots are merged into components.
 
+Counting every link takes all pairs of a block's pages. Dropping duplicates needs only the components, so it spares the
+pairs that are connected already, and its work on a closely linked group grows in proportion to the group.
+
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +34,9 @@ from holdfast.llm.shared_shingles import Buckets, shared_shingles
 from holdfast.llm.text import shingle_sets, text_function
 from holdfast.runtime import materialize
 
+# The pages of a block are first connected along a tree in which each has this many children.
+_CHILD_PAGES = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,7 +67,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     different documents. A null id links like any other, and names a component only if it has no other id.
     Texts of any length count whole, further columns are ignored, and an empty table gives no rows.
     """
-    return _joined(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    return _joined(docs, similarity, _all_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -68,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Documents without words link with nothing, so each stays. Of repeated rows, one stays. No column changes.
     """
-    joined = materialize(_joined(docs, similarity).where("n_links > 0 OR n_rows > 1"))
+    joined = materialize(_joined(docs, similarity, _spanning_links).where("n_links > 0 OR n_rows > 1"))
     first = F.min_by("row_key", F.struct(F.isnull("doc_id"), "doc_id", "row_key"))
     keepers = joined.groupBy(F.coalesce("component", "row_key")).agg(first.alias("row_key")).select("row_key")
     key, stays = spare_name("key"), spare_name("stays")
@@ -83,7 +90,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.drop(key, stays)
 
 
-def _joined(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _joined(
+    docs: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, DataFrame, Similarity], DataFrame]
+) -> DataFrame:
     rows = docs.select("doc_id", "text", _row_key().alias("row_key"))
     documents = _documents(rows, similarity.shingle_words)
     n_documents, n_ids, n_shingles = documents.agg(
@@ -103,7 +112,7 @@ def _joined(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     shared = shared_shingles(texts, similarity.shingle_words, n_shingles, similarity.buckets)
-    linked = materialize(_link_pages(texts, _routes(nodes, shared, similarity), similarity))
+    linked = find_links(texts, _paged_blocks(nodes, shared, similarity), similarity)
 
     outcomes = materialize(_outcomes(nodes, linked))
     joined = look_up(documents, outcomes, "digest", salt_by=["row_key"]).fillna({"n_links": 0})
@@ -127,8 +136,8 @@ def _documents(rows: DataFrame, width: int) -> DataFrame:
     return materialize(distinct.agg(F.count("*").alias("n_rows")))
 
 
-def _routes(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node that may have a link: the `blocks` it goes to, each with its number of pages.
+def _paged_blocks(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node that may have a link and `block` that it goes to: its `page` among the block's `n_pages`.
 
     A similar pair's rarest common shingle is followed, in both sets, by all others that they share. So it lies in a
     class from which at least `percent` of the set remains, and both nodes go to the block of that class's pivot.
@@ -140,29 +149,84 @@ def _routes(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> Data
     )
     members = materialize(at_front.select("node", "n_shingles", "n_docs", F.col("pivot").alias("block")).distinct())
 
-    sized = with_group_totals(members, "block", ["node"], n_sets=(F.sum, F.lit(1)), load=(F.sum, "n_shingles"))
+    sized = _with_page_count(members, F.lit(True), "n_pages", similarity).where("n_sets > 1").drop("n_sets")
+    return materialize(sized.withColumn("page", _page_among("n_pages")))
+
+
+def _with_page_count(members: DataFrame, counted: Column, name: str, similarity: Similarity) -> DataFrame:
+    """Add the `n_sets` of each block that are `counted`, and as `name` the number of pages that those fill."""
+    one = counted.cast("int")
+    sized = with_group_totals(members, "block", ["node"], n_sets=(F.sum, one), load=(F.sum, one * F.col("n_shingles")))
     fill = F.greatest(F.col("n_sets") / similarity.sets_per_page, F.col("load") / similarity.shingles_per_page)
-    blocks = F.collect_list(F.struct("block", F.least(F.ceil(fill), "n_sets").alias("n_pages"))).alias("blocks")
-    return materialize(sized.where("n_sets > 1").groupBy("node", "n_docs").agg(blocks))
+    return sized.withColumn(name, F.least(F.ceil(fill), "n_sets")).drop("load")
+
+
+def _page_among(n_pages: str) -> Column:
+    return F.pmod(F.xxhash64("node"), n_pages)
+
+
+def _all_links(texts: DataFrame, paged: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare every node with all of the first `n_pages` pages of its blocks."""
+    return _link_pages(texts, paged, F.sequence(F.lit(0), F.col("n_pages") - 1), similarity)
+
 
+def _spanning_links(texts: DataFrame, paged: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to give the components of `_all_links`. Their `n_links` only tells linked nodes from the others.
 
-def _link_pages(texts: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of pages and linked `node`: the smallest node it reaches there as `root`, and its `n_links` there."""
+    Each page first meets itself, its parent and its children, which connects most of a group of near copies. A link
+    that could still merge two components has an end outside its block's largest one. Those outsiders then move to new
+    pages at the front of the block, which meet all pages.
+    """
+    page, n_pages = F.col("page"), F.col("n_pages")
+    children = F.sequence(_CHILD_PAGES * page + 1, _CHILD_PAGES * (page + 1))
+    family = F.concat(F.array(F.floor((page - 1) / _CHILD_PAGES), page), children)
+    linked = _link_pages(texts, paged, F.filter(family, lambda other: other.between(0, n_pages - 1)), similarity)
+    unfinished = paged.where(n_pages > 2)
+    if unfinished.isEmpty():
+        return linked
+
+    roots = connected_components(linked)
+    members = materialize(_with_roots(unfinished, roots))
+    sizes = members.groupBy("block", "root").count()
+    largest = materialize(sizes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
+    is_outside, n_front = F.col("root") != F.col("largest"), F.col("n_front")
+    sized = _with_page_count(look_up(members, largest, "block", salt_by=["node"]), is_outside, "n_front", similarity)
+    repaged = sized.where(n_front > 0).withColumns(
+        {
+            "page": F.when(is_outside, _page_among("n_front")).otherwise(n_front + page),
+            "n_pages": F.when(is_outside, n_front + n_pages).otherwise(n_front),
+        }
+    )
+    return _with_roots(linked.drop("root"), roots).unionByName(_all_links(texts, repaged, similarity))
+
+
+def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _link_pages(texts: DataFrame, paged: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
+    """Per pair of pages and linked `node`: the smallest node it reaches there as `root`, and its `n_links` there.
+
+    `partners` lists the pages that a node meets, given its `page` and `n_pages`.
+    """
+    blocks = F.collect_list(F.struct("block", "page", "n_pages")).alias("blocks")
+    routes = materialize(paged.groupBy("node", "n_docs").agg(blocks))
     wanted = rows_with_keys(texts.withColumnRenamed("holder", "node"), routes.select("node"))
     routed = wanted.distinct().join(routes, "node").select("*", F.inline("blocks"))
-    paged = routed.select(
+    dealt = routed.select(
         "node",
         "n_docs",
         "text",
         "block",
+        "page",
         F.filter("blocks.block", lambda block: block < F.col("block")).alias("earlier_blocks"),
-        F.pmod(F.xxhash64("node"), "n_pages").alias("page"),
-        F.explode(F.sequence(F.lit(0), F.col("n_pages") - 1)).alias("partner"),
+        F.explode(partners).alias("partner"),
     )
-    tiles = paged.withColumns({"low": F.least("page", "partner"), "high": F.greatest("page", "partner")})
-    return tiles.groupBy("block", "low", "high").applyInArrow(
+    tiles = dealt.withColumns({"low": F.least("page", "partner"), "high": F.greatest("page", "partner")})
+    linked = tiles.groupBy("block", "low", "high").applyInArrow(
         lambda tile: _link_tile(tile, similarity), "node bigint, root bigint, n_links bigint"
     )
+    return materialize(linked)
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
