@@ -11,6 +11,8 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.runtime import materialize
+
 # A lookup table is broadcast up to this size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -37,6 +39,16 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if _fits_broadcast(keys, key) else keys, key, "left_semi")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One of each group of equal rows. Those without a copy are not shuffled if the list of groups is small enough."""
+    key, digest = spare_name("key"), F.xxhash64(*rows.columns)
+    repeated = materialize(rows.groupBy(digest.alias(key)).count().where("count > 1").select(key))
+    if not _fits_broadcast(repeated, key):
+        return rows.distinct()
+    single, copies = (rows.join(F.broadcast(repeated), digest == F.col(key), how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
     """Add the columns of a stored `table` with one row per `key`, in place of any of the same names.
 

@@ -36,12 +36,12 @@ def ready_for_text_work(docs: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the confirmed toxic documents outside a held-out fifth.
 
-    Labels of 0 serve only to estimate how common toxic documents are.
+    Labels of 0 serve only to estimate how common toxic texts are. Equal texts count once, there as in the fit.
     """
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
     labels = _training_labels(spark, data_dir, held_out)
     confirmed = rows_with_keys(docs, labels.where("toxic = 1").select("doc_id"))
-    model = fit_toxicity(confirmed, docs.where(~held_out), prior=labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    model = fit_toxicity(confirmed, docs.where(~held_out), prior=_toxic_share(docs, labels))
     return _predictions(model.score(docs), held_out, threshold=0.5)
 
 
@@ -130,6 +130,12 @@ def _training_labels(spark: SparkSession, data_dir: str, held_out: Column) -> Da
     return spark.read.parquet(table_path(data_dir, "labels")).where(F.col("doc_id").isNotNull() & ~held_out)
 
 
+def _toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The toxic share of the distinct labelled texts. Copies whose labels differ count as their mean."""
+    labelled = docs.select("doc_id", F.xxhash64("text").alias("digest")).join(labels, "doc_id")
+    return labelled.groupBy("digest").agg(F.avg("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import SettingsError
 from holdfast.llm.arrays import Ragged, find, run_starts, sigmoid
 from holdfast.llm.descent import Adam
-from holdfast.llm.frames import broadcast_object
+from holdfast.llm.frames import broadcast_object, distinct_rows
 from holdfast.llm.text import Words, strings_of, text_function, text_slices
 from holdfast.runtime import materialize
 
@@ -41,11 +41,9 @@ _MIN_EVIDENCE = 10.83
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """`max_confirmed` bounds the sample of confirmed texts. Unlabelled texts are never sampled."""
+    """`max_confirmed` bounds the sample of distinct confirmed texts. Unlabelled texts are never sampled."""
 
     max_confirmed: int = 10_000
-    max_candidates: int = 1 << 18
-    max_terms: int = 4096
     texts_per_shard: int = 20_000
     n_steps: int = 200
     step_size: float = 0.5
@@ -78,24 +76,27 @@ class ToxicityModel:
 def fit_toxicity(
     confirmed: DataFrame, unlabelled: DataFrame, prior: float, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
-    """Learn from the `text` of confirmed toxic rows and of unlabelled rows, of which the share `prior` is toxic.
+    """Learn from the `text` of confirmed toxic rows and of unlabelled rows.
 
-    The unlabelled rows stand for the whole corpus and may include the confirmed ones. They are dealt into shards, a
-    task fits one classifier on each, and the weights are averaged. Null texts are empty, and repeated rows count each
-    time. If either table is empty, or no word sets the two apart, every text scores `prior`.
+    Equal texts count once, as a copy is no new evidence, so `prior` is the toxic share of the distinct unlabelled
+    texts. These stand for the whole corpus and may include the confirmed ones. They are dealt into shards, a task fits
+    one classifier on each, and the weights are averaged. Null texts are empty. If either table is empty, or no word
+    sets the two apart, every text scores `prior`.
     """
     if not 0 <= prior <= 1:
         raise SettingsError("the share of toxic texts must lie between 0 and 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
-    sample = materialize(_bounded_sample(confirmed.select("doc_id", "text"), training.max_confirmed))
-    terms, scales = _telling_terms(sample, unlabelled.select("text"), prior, training)
+    text = F.coalesce("text", F.lit("")).alias("text")
+    sample = materialize(_bounded_sample(confirmed.select(text), training.max_confirmed))
+    unlabelled = distinct_rows(unlabelled.select(text))
+    terms, scales = _telling_terms(sample, unlabelled, prior)
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), math.log(prior / (1 - prior)))
 
     encode = text_function(lambda texts: _passage_terms(texts, terms).to_arrow(), "array<bigint>")
     toxic = Ragged.from_arrow(sample.select(encode("text").alias("found")).toArrow()["found"])
     shared = broadcast_object(confirmed.sparkSession, toxic)
-    corpus = materialize(unlabelled.select(encode("text").alias("found")))
+    corpus = materialize(unlabelled.select(_ticket(), encode("text").alias("found")))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         texts = Ragged.from_arrow(shard.sort_by("ticket")["found"])
@@ -103,8 +104,7 @@ def fit_toxicity(
         return pa.table({"place": np.arange(len(fitted)), "weight": fitted})
 
     n_shards = math.ceil(corpus.count() / training.texts_per_shard)
-    ticketed = corpus.withColumn("ticket", F.xxhash64(F.monotonically_increasing_id()))
-    dealt = ticketed.withColumn("shard", F.pmod("ticket", F.lit(n_shards)))
+    dealt = corpus.withColumn("shard", F.pmod("ticket", F.lit(n_shards)))
     fits = dealt.groupBy("shard").applyInArrow(fit_shard, "place bigint, weight double")
     averaged = fits.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow().sort_by("place")["weight"]
     return ToxicityModel(terms, averaged.to_numpy()[:-1], averaged[-1].as_py())
@@ -165,19 +165,17 @@ def _minimise_risk(
 
 
 def _bounded_sample(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The texts of at most `n_rows` distinct rows, chosen by hash so that only tickets are sorted."""
+    """At most `n_rows` distinct texts, chosen by hash so that only tickets are sorted."""
     ticketed = rows.select(_ticket(), "text")
     chosen = ticketed.select("ticket").distinct().orderBy("ticket").limit(n_rows)
     return ticketed.join(F.broadcast(chosen), "ticket", "left_semi").distinct().select("text")
 
 
 def _ticket() -> Column:
-    return F.xxhash64("doc_id", "text").alias("ticket")
+    return F.xxhash64("text").alias("ticket")
 
 
-def _telling_terms(
-    sample: DataFrame, corpus: DataFrame, prior: float, training: ToxicityTraining
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_terms(sample: DataFrame, corpus: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The terms that significantly more of the confirmed texts hold, and a scale of up to 1 for each.
 
     The scale is the estimated share of toxic texts among those that hold the term, lowered where evidence is thin.
@@ -185,8 +183,7 @@ def _telling_terms(
     """
     distinct_terms = text_function(lambda texts: _distinct_terms(texts).to_arrow(), "array<bigint>")
     in_sample = sample.select(distinct_terms("text").alias("terms")).select(F.explode("terms").alias("term"))
-    frequent = in_sample.groupBy("term").count().where("count > 1").orderBy(F.desc("count"), "term")
-    counted = frequent.limit(training.max_candidates).toArrow().sort_by("term")
+    counted = in_sample.groupBy("term").count().where("count > 1").toArrow().sort_by("term")
     candidates, n_toxic = counted["term"].to_numpy(), counted["count"].to_numpy()
     n_all, corpus_size = _texts_holding(corpus, candidates)
     if not corpus_size or not len(candidates):
@@ -197,9 +194,8 @@ def _telling_terms(
     toxic_share = np.minimum(prior * (n_toxic / sample_size) / ((n_all + 2) / corpus_size), 1)
     is_significant = evidence > min(_MIN_EVIDENCE, evidence.max() / 8)
     telling = np.flatnonzero(is_significant & (toxic_share > toxic_share[is_significant].max(initial=0) / 2))
-    best = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[: training.max_terms]])
-    scales = toxic_share[best] * (evidence[best] / (evidence[best] + 2 * _MIN_EVIDENCE)) ** 1.5
-    return candidates[best], scales / scales.max(initial=1e-300)
+    scales = toxic_share[telling] * (evidence[telling] / (evidence[telling] + 2 * _MIN_EVIDENCE)) ** 1.5
+    return candidates[telling], scales / scales.max(initial=1e-300)
 
 
 def _evidence(n_toxic: np.ndarray, sample_size: int, n_all: np.ndarray, corpus_size: int) -> np.ndarray:

@@ -59,6 +59,32 @@ def test_a_word_that_is_harmless_once_counts_when_a_passage_repeats_it(spark):
     assert (found >= 0.5).tolist() == [True, False, False, False]
 
 
+def test_every_telling_term_can_raise_a_score_however_many_there_are(spark):
+    # Six-digit numbers, made up to stand for a very large abusive vocabulary.
+    words = [str(no) for no in range(100_000, 250_000)]
+    rows = ((no, " ".join([*words, prose(no, 5)]) if no < 4 else prose(no, 50)) for no in range(200))
+    corpus = documents(spark, rows)
+    model = fit_toxicity(corpus.where("doc_id < 4"), corpus, prior=0.02, training=ToxicityTraining(n_steps=1))
+    assert np.count_nonzero(model.weights) > 2 * len(words)
+    blank, *found = scores(model, documents(spark, enumerate(["", *words[::500]])))
+    assert min(found) > blank
+
+
+def test_a_long_toxic_text_copied_to_a_third_of_the_rows_changes_no_score(spark, tmp_path):
+    long = " ".join([*(f"w{no}" for no in range(5000)), *INSULTS])
+    rows = [(no, insulting(no) if no % 10 == 0 else prose(no, 50)) for no in range(900)]
+    found = []
+    for n_copies in (5, 450):
+        folder, docs = str(tmp_path / str(n_copies)), rows + [(900 + no, long) for no in range(n_copies)]
+        labels = [(no, int(no % 10 == 0 or no >= 900)) for no, _ in docs]
+        documents(spark, docs).write.parquet(table_path(folder, "documents"))
+        literal_table(spark, labels, "doc_id bigint, toxic int").write.parquet(table_path(folder, "labels"))
+        found.append(queries.toxicity_scores(spark, folder).where("doc_id < 900").orderBy("doc_id").toPandas())
+    few, many = found
+    assert many.doc_id[many.predicted == 1].tolist() == list(range(0, 900, 10))
+    assert many.score.tolist() == pytest.approx(few.score.tolist())
+
+
 def test_toxicity_is_learned_from_a_few_dozen_confirmed_texts(spark, sample_dir):
     found = queries.toxicity_scores(spark, sample_dir).where("held_out").toPandas()
     held_out = found.merge(pd.read_parquet(table_path(sample_dir, "labels")))
