@@ -4,24 +4,26 @@
 
 `share` is an n-gram's discounted count over its context's total. Below the highest order, the count is the number of
 different characters that precede it. `leftover` is what the shares of a context leave of 1, so every distribution sums
-to 1 even where rare n-grams have been pruned.
+to 1. Every n-gram that was seen stays in its model.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.llm import frames
 from holdfast.llm.arrays import GOLDEN, Ragged, factorize, find, scramble
-from holdfast.llm.text import strings_of, text_slices
+from holdfast.llm.text import strings_of, text_function, text_slices
 from holdfast.runtime import materialize
 
 N_CODE_POINTS = 0x110000
@@ -29,6 +31,9 @@ N_CODE_POINTS = 0x110000
 _SPACE = 0x20
 _MAX_PENDING_GRAMS = 1 << 20
 
+# A model's key, share and leftover for one string.
+_ENTRY_BYTES = 16
+
 
 class Letters:
     """The letters and accents of some texts in lower case, with one space for anything else between and after them."""
@@ -72,13 +77,71 @@ class CharacterModel:
     leftovers: np.ndarray
 
     @classmethod
-    def from_shares(cls, grams: Sequence[str], shares: np.ndarray, order: int) -> CharacterModel:
-        codes = np.frombuffer("".join(gram.rjust(order, "\0") for gram in grams).encode("utf-32-le"), "<u4")
-        codes = codes.reshape(-1, order)
-        keys, places = np.unique(np.concatenate([gram_keys(codes), gram_keys(codes[:, :-1])]), return_inverse=True)
+    def from_entries(cls, entries: pa.Table) -> CharacterModel:
+        """The model with one language's rows from `estimate_models`, which may be repeated."""
+        keys, places = np.unique(entries["key"].to_numpy().view(np.uint64), return_index=True)
+        shares, leftovers = (entries[name].to_numpy()[places] for name in ("share", "leftover"))
         # One more entry, at place -1, answers for strings that were never seen.
-        own, used = (np.bincount(part, shares, len(keys) + 1) for part in np.split(places, 2))
-        return cls(keys, own.astype(np.float32), np.maximum(1 - used, 1e-15).astype(np.float32))
+        return cls(keys, np.append(shares, np.float32(0)), np.append(leftovers, np.float32(1)))
+
+
+class ModelSets:
+    """Some results of `estimate_models`, of any size, and the sorted `languages` of each.
+
+    Models that fit a broadcast reach the texts that way. Larger ones stay a table, from which a join brings each batch
+    of texts the entries that it needs. The results are the same.
+    """
+
+    def __init__(self, estimates: Sequence[DataFrame], order: int) -> None:
+        numbered = (entries.withColumn("set", F.lit(no)) for no, entries in enumerate(estimates))
+        self.order, self._entries = order, reduce(DataFrame.unionByName, numbered)
+        sizes = self._entries.groupBy("set", "lang").count().collect()
+        self.languages = [sorted(lang for own, lang, _ in sizes if own == no) for no in range(len(estimates))]
+        self._shared = None
+        if _ENTRY_BYTES * sum(row["count"] for row in sizes) <= frames.MAX_BROADCAST_BYTES:
+            models = _models_of(self._entries.toArrow(), self.languages)
+            self._shared = frames.broadcast_object(self._entries.sparkSession, models)
+
+    def apply(
+        self, docs: DataFrame, name: str, kernel: Callable[..., pa.Array], return_type: str, beside: Column
+    ) -> DataFrame:
+        """Add the new column `name`: `kernel(models, texts, beside)`, given each set's models by language."""
+        shared = self._shared
+        if shared is None:
+            return self._apply_by_join(docs, name, kernel, return_type, beside)
+        function = text_function(lambda *columns: kernel(shared.value, *columns), return_type)
+        return docs.withColumn(name, function("text", beside))
+
+    def _apply_by_join(
+        self, docs: DataFrame, name: str, kernel: Callable[..., pa.Array], return_type: str, beside: Column
+    ) -> DataFrame:
+        order, languages, batch = self.order, self.languages, frames.spare_name("batch")
+        first_of_slice = text_function(lambda texts, numbers: pa.repeat(numbers[0], len(texts)), "bigint")
+        numbered = docs.withColumn(batch, F.monotonically_increasing_id())
+        stored = materialize(numbered.withColumn(batch, first_of_slice("text", batch)))
+
+        def list_keys(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                for no in part[batch].unique():
+                    grams, _ = Letters(part["text"].filter(pc.equal(part[batch], no)), order).grams()
+                    keys = pc.unique(_needed_keys(grams).ravel().view(np.int64))
+                    yield pa.record_batch({"batch": pa.repeat(no, len(keys)), "key": keys})
+
+        def apply_to_batch(rows: pa.Table, entries: pa.Table) -> pa.Table:
+            result = kernel(_models_of(entries, languages), rows["text"].combine_chunks(), rows[name].combine_chunks())
+            return rows.drop_columns([batch, name]).append_column(name, result)
+
+        needed = stored.select(batch, "text").mapInArrow(list_keys, "batch bigint, key bigint")
+        found = needed.join(self._entries.hint("merge"), "key")
+        batches = stored.withColumn(name, beside).groupBy(batch).cogroup(found.groupBy("batch"))
+        return batches.applyInArrow(apply_to_batch, docs.withColumn(name, F.lit(None).cast(return_type)).schema)
+
+
+def _models_of(entries: pa.Table, languages: list[list[str]]) -> list[dict[str, CharacterModel]]:
+    def model(no: int, lang: str) -> CharacterModel:
+        return CharacterModel.from_entries(entries.filter((pc.field("set") == no) & (pc.field("lang") == lang)))
+
+    return [{lang: model(no, lang) for lang in names} for no, names in enumerate(languages)]
 
 
 def gram_keys(codes: np.ndarray) -> np.ndarray:
@@ -90,10 +153,15 @@ def gram_keys(codes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _needed_keys(grams: np.ndarray) -> np.ndarray:
+    """From the lowest order up, the keys of the n-grams' endings and of the contexts of those."""
+    suffixes = [grams[:, start:] for start in reversed(range(grams.shape[1]))]
+    return np.array([[gram_keys(suffix), gram_keys(suffix[:, :-1])] for suffix in suffixes])
+
+
 def surprisals(models: Sequence[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the bits that it needs for the last character of each n-gram after the ones before it."""
-    suffixes = [grams[:, start:] for start in reversed(range(grams.shape[1]))]
-    wanted = np.array([[gram_keys(suffix), gram_keys(suffix[:, :-1])] for suffix in suffixes])
+    wanted = _needed_keys(grams)
     examples, numbers = factorize(wanted.ravel())
     for model in models:
         places = find(model.keys, wanted.ravel()[examples])
@@ -132,34 +200,35 @@ def count_grams(docs: DataFrame, order: int, *by: str) -> DataFrame:
     return rows.mapInArrow(count_partition, schema).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
+def estimate_models(counts: DataFrame, order: int) -> DataFrame:
     """One model per `lang`, from one count `n` per language and highest-order `gram`.
 
-    All counts enter the estimates. If there are more than `max_grams` n-grams of all orders, those that make up the
-    least of their language's count at their order leave their share to the lower orders.
+    The models are a stored table, with the `key`, `share` and `leftover` of every n-gram and context of each `lang`.
     """
     suffixes = F.transform(F.sequence(F.lit(1), F.lit(order - 1)), lambda start: F.substr("gram", start))
     extended = counts.select("lang", F.explode(suffixes).alias("gram")).distinct()
     continuations = extended.groupBy("lang", F.substr("gram", F.lit(2)).alias("gram")).agg(F.count("*").alias("n"))
     grams = counts.select("lang", "gram", "n").unionByName(continuations).withColumn("order", F.length("gram"))
+    context = F.left("gram", F.col("order") - 1)
     # A context has at most one row for each character.
-    same_context = Window.partitionBy("lang", F.left("gram", F.col("order") - 1))
+    same_context = Window.partitionBy("lang", context)
     grams = materialize(grams.withColumn("context_total", F.sum("n").over(same_context)))
 
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     discount = (once / (once + 2 * twice)).alias("discount")
-    levels = grams.groupBy("lang", "order").agg(discount, F.sum("n").alias("total"))
-    shares = grams.join(levels, ["lang", "order"]).select(
+    discounted = grams.join(grams.groupBy("lang", "order").agg(discount), ["lang", "order"])
+    shares = discounted.select("lang", "gram", F.expr("(n - discount) / context_total").alias("share"))
+    leftover = F.expr("count(*) * max(discount / context_total)").alias("leftover")
+    leftovers = discounted.groupBy("lang", context.alias("gram")).agg(leftover)
+
+    def keys_of(strings: pa.Array) -> pa.Array:
+        padded = "".join(gram.rjust(order, "\0") for gram in strings.to_pylist()).encode("utf-32-le")
+        return pa.array(gram_keys(np.frombuffer(padded, "<u4").reshape(-1, order)).view(np.int64))
+
+    entries = shares.join(leftovers, ["lang", "gram"], "full").select(
         "lang",
-        "gram",
-        ((F.col("n") - F.col("discount")) / F.col("context_total")).alias("share"),
-        (F.col("n") / F.col("total")).alias("weight"),
+        text_function(keys_of, "bigint")("gram").alias("key"),
+        F.coalesce("share", F.lit(0)).cast("float").alias("share"),
+        F.coalesce("leftover", F.lit(1)).cast("float").alias("leftover"),
     )
-    if grams.count() > max_grams:
-        shares = shares.orderBy(F.desc("weight"), "lang", "gram").limit(max_grams)
-    kept = shares.drop("weight").toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
-    parts = {lang: kept.filter(pc.field("lang") == lang) for lang in kept["lang"].unique().to_pylist()}
-    return {
-        lang: CharacterModel.from_shares(part["gram"].to_numpy(), part["share"].to_numpy(), order)
-        for lang, part in parts.items()
-    }
+    return materialize(entries)

@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 from holdfast.errors import SettingsError
 from holdfast.functions.arrow import as_lists
 from holdfast.llm.arrays import sigmoid, struct_of
-from holdfast.llm.frames import broadcast_object, with_fields
-from holdfast.llm.kneser_ney import N_CODE_POINTS, CharacterModel, Letters, count_grams, estimate_models, surprisals
+from holdfast.llm.frames import spare_name, with_fields
+from holdfast.llm.kneser_ney import (
+    N_CODE_POINTS,
+    CharacterModel,
+    Letters,
+    ModelSets,
+    count_grams,
+    estimate_models,
+    surprisals,
+)
 from holdfast.llm.text import text_function
 from holdfast.runtime import concurrently, materialize
 
@@ -32,18 +40,19 @@ _FORGIVEN_BITS = 48
 # How many texts' worth of evidence the other languages lend to a language's calibration.
 _POOLED_TEXTS = 5
 
+_Models = list[dict[str, CharacterModel]]
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """For each of the `languages`: a model, and the intercept and slope that turn its cross-entropy into log-odds.
 
-    `models` holds one list of models for all texts, or one for the texts of each half.
+    `models` holds one set of models for all texts, or one for the texts of each half.
     """
 
     languages: list[str]
-    models: list[list[CharacterModel]]
+    models: ModelSets
     calibration: np.ndarray
-    order: int
 
     def identify(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
         """Add `lang_pred`, `score`, `cross_entropy` (bits per character) and `rejected` to every row.
@@ -53,26 +62,35 @@ class LanguageIdentifier:
         name. A text that is null or has no letter is `und`, scores 0 and is rejected. If no language was learned, the
         others are `und` too, but are not rejected. Columns of those names are replaced; an empty table stays empty.
         """
-        shared = broadcast_object(docs.sparkSession, self)
         fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
-        judge = text_function(lambda texts, folds: shared.value._judge(texts, folds.to_numpy(), min_score), fields)
-        return with_fields(docs, judge("text", _fold()))
+        name, judge = spare_name("verdict"), _Judge(self.languages, self.calibration, self.models.order, min_score)
+        return with_fields(self.models.apply(docs, name, judge, fields, _fold()), F.col(name)).drop(name)
+
+
+@dataclass(frozen=True)
+class _Judge:
+    """What a task needs of a `LanguageIdentifier` besides the models. A set that lacks a language borrows its model."""
+
+    languages: list[str]
+    calibration: np.ndarray
+    order: int
+    min_score: float
 
-    def _judge(self, texts: pa.Array, folds: np.ndarray, min_score: float) -> pa.Array:
+    def __call__(self, sets: _Models, texts: pa.Array, folds: pa.Array) -> pa.Array:
         has_letter, lengths = np.zeros(len(texts), bool), np.ones(len(texts))
         entropies = np.zeros((len(texts), len(self.languages)))
-        for no, models in enumerate(self.models):
-            if (own := folds % len(self.models) == no).any():
-                letters = Letters(texts.filter(own), self.order)
+        for no in range(len(sets)):
+            if (own := folds.to_numpy() % len(sets) == no).any():
+                models, letters = sets[no - 1] | sets[no], Letters(texts.filter(own), self.order)
                 has_letter[own], lengths[own] = letters.has_letter, np.maximum(letters.characters.sizes, 1)
-                entropies[own] = _cross_entropies(models, letters)
+                entropies[own] = _cross_entropies([models[lang] for lang in self.languages], letters)
 
         judged = has_letter & bool(self.languages)
         best, bits, (intercept, slope) = 0, np.zeros(len(texts)), (0.0, 0.0)
         if self.languages:
             best, bits = entropies.argmin(axis=1), entropies.min(axis=1)
             intercept, slope = self.calibration[best].T
-        is_foreign = sigmoid(intercept + slope * (bits - _FORGIVEN_BITS / lengths)) < min_score
+        is_foreign = sigmoid(intercept + slope * (bits - _FORGIVEN_BITS / lengths)) < self.min_score
         return struct_of(
             lang_pred=pa.array([*self.languages, UNDETERMINED]).take(np.where(judged, best, len(self.languages))),
             score=judged * sigmoid(intercept + slope * bits),
@@ -81,12 +99,10 @@ class LanguageIdentifier:
         )
 
 
-def fit_language_identifier(
-    labelled: DataFrame, order: int = 4, max_grams: int = 2_000_000, cross_fit: bool = False
-) -> LanguageIdentifier:
+def fit_language_identifier(labelled: DataFrame, order: int = 4, cross_fit: bool = False) -> LanguageIdentifier:
     """Learn from every whole `text` with a non-null `lang`; repeated rows count each time.
 
-    `max_grams` bounds the size of all models together, and so the broadcast. Rejection is calibrated on an eighth of
+    The models keep every n-gram, so they grow with the variety of the texts. Rejection is calibrated on an eighth of
     the texts, by models that have seen neither them nor their copies.
 
     A model finds even gibberish familiar once it has learned from it. To filter the training texts themselves, set
@@ -97,14 +113,13 @@ def fit_language_identifier(
     texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text", (_fold() % 2).alias("half"))
     counts = materialize(count_grams(texts, order, "lang", "half"))
     further = counts.where("half = 0") if cross_fit else counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    estimates = (partial(estimate_models, some, order, max_grams) for some in (counts.where("half = 1"), further))
+    estimates = (partial(estimate_models, some, order) for some in (counts.where("half = 1"), further))
     of_odd, of_further = concurrently(labelled.sparkSession, *estimates)
-    histogram = _entropy_histogram(texts.where(_fold() == 0), of_odd, order)
+    histogram = _entropy_histogram(texts.where(_fold() == 0), ModelSets([of_odd], order))
 
-    judges = [of_further | of_odd, of_odd | of_further] if cross_fit else [of_further]
-    languages = sorted(judges[0])
-    calibration = np.array([_calibrate(histogram, lang) for lang in languages])
-    return LanguageIdentifier(languages, [[judge[lang] for lang in languages] for judge in judges], calibration, order)
+    judges = ModelSets([of_odd, of_further] if cross_fit else [of_further], order)
+    languages = sorted(set().union(*judges.languages))
+    return LanguageIdentifier(languages, judges, np.array([_calibrate(histogram, lang) for lang in languages]))
 
 
 def _fold() -> Column:
@@ -118,16 +133,15 @@ def _cross_entropies(models: list[CharacterModel], letters: Letters) -> np.ndarr
     return (np.reshape(totals, (len(models), len(ending))) / np.maximum(ending.sizes, 1)).T
 
 
-def _entropy_histogram(texts: DataFrame, models: dict[str, CharacterModel], order: int) -> dict[str, np.ndarray]:
+def _entropy_histogram(texts: DataFrame, models: ModelSets) -> dict[str, np.ndarray]:
     """How many texts, `n`, of its own and of other languages each `model` encodes in about how many `bits`."""
-    shared = broadcast_object(texts.sparkSession, list(models.values()))
+    order, (languages,) = models.order, models.languages
 
-    def measure(some: pa.Array) -> pa.Array:
-        return as_lists(_cross_entropies(shared.value, Letters(some, order)))
+    def measure(sets: _Models, some: pa.Array, folds: pa.Array) -> pa.Array:
+        return as_lists(_cross_entropies(list(sets[0].values()), Letters(some, order)))
 
-    bits = text_function(measure, "array<double>")("text").alias("bits")
-    measured = texts.select("lang", bits).select("lang", F.posexplode("bits"))
-    model = F.lit(list(models)).cast("array<string>")[F.col("pos")]
+    measured = models.apply(texts, "bits", measure, "array<double>", _fold()).select("lang", F.posexplode("bits"))
+    model = F.lit(languages).cast("array<string>")[F.col("pos")]
     bins = measured.where("col > 0").groupBy(
         model.alias("model"),
         (model == F.col("lang")).alias("is_own"),

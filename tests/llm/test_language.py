@@ -7,8 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.llm import queries
-from holdfast.llm.kneser_ney import N_CODE_POINTS, count_grams, estimate_models, surprisals
+from holdfast.llm import frames, queries
+from holdfast.llm.kneser_ney import N_CODE_POINTS, CharacterModel, count_grams, estimate_models, surprisals
 from holdfast.llm.language import fit_language_identifier
 from holdfast.sources.tables import table_path
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
@@ -56,16 +56,25 @@ def test_the_cross_entropy_is_that_of_interpolated_kneser_ney(spark, identifier)
     assert found.cross_entropy.tolist() == pytest.approx([expected], rel=1e-5)
 
 
-def test_a_pruned_model_is_still_a_distribution(spark):
+def test_a_model_holds_every_gram_and_is_a_distribution(spark):
     counts = count_grams(documents(spark, TRAINING[:20]), 3, "lang")
-    (model,) = estimate_models(counts, 3, max_grams=40).values()
-    assert np.count_nonzero(model.shares) == 40
+    model = CharacterModel.from_entries(estimate_models(counts, 3).toArrow())
+    seen = {gram[start:] for _, text, _ in TRAINING[:20] for gram in grams_of(text) for start in (1, 2, 3)}
+    assert np.count_nonzero(model.shares) == len(seen)
     for context in ("ta", " s", "qq"):
         grams = np.array([[*map(ord, context), code] for code in range(1, 200)], np.uint32)
         chances = 2 ** -next(surprisals([model], grams))
         assert chances.sum() + chances[-1] * (N_CODE_POINTS - len(grams)) == pytest.approx(1, abs=1e-5)
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark, identifier, no_docs, no_broadcasts, monkeypatch):
+    monkeypatch.delattr(frames, "broadcast_object")
+    joined = fit_language_identifier(documents(spark, TRAINING))
+    docs = documents(spark, [*TRAINING[::9], *odd_rows()]).selectExpr("text", "struct(doc_id, lang) AS row")
+    assert Counter(joined.identify(docs).collect()) == Counter(identifier.identify(docs).collect())
+    assert joined.identify(no_docs).collect() == []
+
+
 def test_new_texts_are_identified_and_foreign_ones_rejected(spark, identifier):
     known = identified(identifier, spark, [prose(900 + no, 12, lang) for lang in SYLLABLES for no in range(20)])
     assert known.lang_pred.tolist() == [lang for lang in SYLLABLES for _ in range(20)]
