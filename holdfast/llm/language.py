@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from holdfast.errors import SettingsError
 from holdfast.functions.arrow import as_lists
 from holdfast.llm.arrays import sigmoid, struct_of
-from holdfast.llm.frames import spare_name, with_fields
+from holdfast.llm.frames import distinct_rows, spare_name, with_fields
 from holdfast.llm.kneser_ney import (
     N_CODE_POINTS,
     CharacterModel,
@@ -28,9 +28,6 @@ from holdfast.runtime import concurrently, materialize
 
 UNDETERMINED = "und"
 
-# Texts fall into folds by a hash, so that copies stay together. The even and the odd folds form two halves.
-_N_FOLDS = 8
-
 _BINS_PER_BIT = 16
 _BLIND_GUESS_BITS = float(np.log2(N_CODE_POINTS))
 
@@ -64,7 +61,7 @@ class LanguageIdentifier:
         """
         fields = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
         name, judge = spare_name("verdict"), _Judge(self.languages, self.calibration, self.models.order, min_score)
-        return with_fields(self.models.apply(docs, name, judge, fields, _fold()), F.col(name)).drop(name)
+        return with_fields(self.models.apply(docs, name, judge, fields, _half()), F.col(name)).drop(name)
 
 
 @dataclass(frozen=True)
@@ -76,11 +73,11 @@ class _Judge:
     order: int
     min_score: float
 
-    def __call__(self, sets: _Models, texts: pa.Array, folds: pa.Array) -> pa.Array:
+    def __call__(self, sets: _Models, texts: pa.Array, halves: pa.Array) -> pa.Array:
         has_letter, lengths = np.zeros(len(texts), bool), np.ones(len(texts))
         entropies = np.zeros((len(texts), len(self.languages)))
         for no in range(len(sets)):
-            if (own := folds.to_numpy() % len(sets) == no).any():
+            if (own := halves.to_numpy() % len(sets) == no).any():
                 models, letters = sets[no - 1] | sets[no], Letters(texts.filter(own), self.order)
                 has_letter[own], lengths[own] = letters.has_letter, np.maximum(letters.characters.sizes, 1)
                 entropies[own] = _cross_entropies([models[lang] for lang in self.languages], letters)
@@ -100,30 +97,34 @@ class _Judge:
 
 
 def fit_language_identifier(labelled: DataFrame, order: int = 4, cross_fit: bool = False) -> LanguageIdentifier:
-    """Learn from every whole `text` with a non-null `lang`; repeated rows count each time.
+    """Learn from every whole `text` with a non-null `lang`; in the models, repeated rows count each time.
 
-    The models keep every n-gram, so they grow with the variety of the texts. Rejection is calibrated on an eighth of
-    the texts, by models that have seen neither them nor their copies.
+    The models keep every n-gram, so they grow with the variety of the texts. Rejection is calibrated on all distinct
+    texts of each language. Each half is scored by the models of the other, which have seen neither it nor its copies.
 
     A model finds even gibberish familiar once it has learned from it. To filter the training texts themselves, set
     `cross_fit`: each half is then judged by the models of the other, except in a language that the other lacks.
     """
     if order < 2:
         raise SettingsError("a Kneser-Ney model needs an order of at least 2")
-    texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text", (_fold() % 2).alias("half"))
-    counts = materialize(count_grams(texts, order, "lang", "half"))
-    further = counts.where("half = 0") if cross_fit else counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    estimates = (partial(estimate_models, some, order) for some in (counts.where("half = 1"), further))
-    of_odd, of_further = concurrently(labelled.sparkSession, *estimates)
-    histogram = _entropy_histogram(texts.where(_fold() == 0), ModelSets([of_odd], order))
+    texts = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
+    counts = materialize(count_grams(texts.withColumn("half", _half()), order, "lang", "half"))
+    sources = [counts.where("half = 1"), counts.where("half = 0")]
+    if not cross_fit:
+        sources.append(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    estimates = (partial(estimate_models, some, order) for some in sources)
+    distinct, of_odd, of_even, *of_all = concurrently(labelled.sparkSession, partial(distinct_rows, texts), *estimates)
+    crossed = ModelSets([of_odd, of_even], order)
 
-    judges = ModelSets([of_odd, of_further] if cross_fit else [of_further], order)
-    languages = sorted(set().union(*judges.languages))
-    return LanguageIdentifier(languages, judges, np.array([_calibrate(histogram, lang) for lang in languages]))
+    languages = sorted(set().union(*crossed.languages))
+    histogram = _entropy_histogram(distinct, crossed, languages)
+    calibration = np.array([_calibrate(histogram, lang) for lang in languages])
+    return LanguageIdentifier(languages, crossed if cross_fit else ModelSets(of_all, order), calibration)
 
 
-def _fold() -> Column:
-    return F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS))
+def _half() -> Column:
+    """Texts fall into two halves by a hash, so that copies stay together."""
+    return F.pmod(F.xxhash64("text"), F.lit(2))
 
 
 def _cross_entropies(models: list[CharacterModel], letters: Letters) -> np.ndarray:
@@ -133,14 +134,19 @@ def _cross_entropies(models: list[CharacterModel], letters: Letters) -> np.ndarr
     return (np.reshape(totals, (len(models), len(ending))) / np.maximum(ending.sizes, 1)).T
 
 
-def _entropy_histogram(texts: DataFrame, models: ModelSets) -> dict[str, np.ndarray]:
+def _entropy_histogram(texts: DataFrame, models: ModelSets, languages: list[str]) -> dict[str, np.ndarray]:
     """How many texts, `n`, of its own and of other languages each `model` encodes in about how many `bits`."""
-    order, (languages,) = models.order, models.languages
+    order = models.order
 
-    def measure(sets: _Models, some: pa.Array, folds: pa.Array) -> pa.Array:
-        return as_lists(_cross_entropies(list(sets[0].values()), Letters(some, order)))
+    def measure(sets: _Models, some: pa.Array, halves: pa.Array) -> pa.Array:
+        bits = np.zeros((len(some), len(languages)))
+        for no, known in enumerate(sets):
+            if (own := halves.to_numpy() == no).any():
+                cells = np.ix_(own, [lang in known for lang in languages])
+                bits[cells] = _cross_entropies(list(known.values()), Letters(some.filter(own), order))
+        return as_lists(bits)
 
-    measured = models.apply(texts, "bits", measure, "array<double>", _fold()).select("lang", F.posexplode("bits"))
+    measured = models.apply(texts, "bits", measure, "array<double>", _half()).select("lang", F.posexplode("bits"))
     model = F.lit(languages).cast("array<string>")[F.col("pos")]
     bins = measured.where("col > 0").groupBy(
         model.alias("model"),

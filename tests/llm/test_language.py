@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.llm import frames, queries
+from holdfast.llm import frames, language, queries
 from holdfast.llm.kneser_ney import N_CODE_POINTS, CharacterModel, count_grams, estimate_models, surprisals
 from holdfast.llm.language import fit_language_identifier
 from holdfast.sources.tables import table_path
@@ -75,6 +76,17 @@ def test_models_too_large_to_broadcast_give_the_same_results(spark, identifier,
     assert joined.identify(no_docs).collect() == []
 
 
+def test_rejection_is_calibrated_on_every_distinct_text_once_by_models_that_have_not_seen_it(spark):
+    # The gibberish is made up for the test. A model that had learned from it would need hardly a bit per character.
+    copies = [(1000 + no, "xqzv jjwp fgd " * 9, "aa") for no in range(90)]
+    with mock.patch.object(language, "_calibrate", wraps=language._calibrate) as calibrate:
+        fit_language_identifier(documents(spark, TRAINING + copies))
+    histogram = pd.DataFrame(calibrate.call_args.args[0])
+    own = histogram[histogram.is_own]
+    assert own.groupby("model").n.sum().to_dict() == {"aa": 61, "bb": 60, "cc": 60}
+    assert histogram.n.sum() == 3 * 181 and own.n[own.bits > 10].sum() == 1
+
+
 def test_new_texts_are_identified_and_foreign_ones_rejected(spark, identifier):
     known = identified(identifier, spark, [prose(900 + no, 12, lang) for lang in SYLLABLES for no in range(20)])
     assert known.lang_pred.tolist() == [lang for lang in SYLLABLES for _ in range(20)]
