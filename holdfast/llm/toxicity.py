@@ -5,7 +5,8 @@ texts can still be estimated: it is the loss on all texts, less the part that th
 
 A passage's margin is the sum of the weights of its terms: its distinct words and stems, and a second term for each one
 that it repeats, since a word can be harmless once and abusive when insisted on. A text is as toxic as its worst
-passage, so an insult is not diluted by a long text around it.
+passage, so an insult is not diluted by a long text around it. Passages overlap by half, so any run of words up to half
+a passage long lies whole in one of them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from holdfast.llm.text import Words, strings_of, text_function, text_slices
 from holdfast.runtime import materialize
 
 PASSAGE_WORDS = 400
+_PASSAGE_STRIDE = PASSAGE_WORDS // 2
 
 # The beginnings of a word count as terms too, so that what is learned of one inflection holds for the others.
 STEM_BYTES = (4, 5, 6, 7)
@@ -225,15 +227,24 @@ def _texts_holding(corpus: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, in
     return counts[:-1], int(counts[-1])
 
 
-def _occurrences(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Hashes of the lower-cased words and of their stems, and the passage of each. Punctuation separates words."""
+def _occurrences(texts: pa.Array, among: np.ndarray | None = None) -> tuple[Ragged, np.ndarray]:
+    """Passage by passage, hashes of the lower-cased words and of their stems, and the passage of each.
+
+    Punctuation separates words. With the sorted hashes `among`, all others are left out.
+    """
     lowered = (_OTHER_PUNCTUATION.sub(" ", text.lower()).encode() for text in strings_of(texts))
     words = Words(pa.array([text.translate(_ASCII_PUNCTUATION_TO_SPACE) for text in lowered], pa.binary()))
     hashes = np.column_stack([words.hashes().values, *map(words.stem_hashes, STEM_BYTES)]).view(np.int64)
-    passages = Ragged.of_ranges(0, words.counts).values // PASSAGE_WORDS
-    exists = hashes.ravel() != 0
-    terms = Ragged(hashes.ravel(), words.offsets * hashes.shape[1]).where(exists)
-    return terms, passages[np.flatnonzero(exists) // hashes.shape[1]]
+    kept = np.flatnonzero(hashes)
+    if among is not None:
+        kept = kept[find(among, hashes.ravel()[kept]) >= 0]
+    passages = Ragged.of_ranges(0, np.maximum((words.counts - 1) // _PASSAGE_STRIDE, 1))
+    first_words = words.offsets[passages.owners()] + passages.values * _PASSAGE_STRIDE
+    end_words = np.minimum(first_words + PASSAGE_WORDS, words.offsets[passages.owners() + 1])
+    starts, ends = np.searchsorted(kept, np.array([first_words, end_words]) * hashes.shape[1])
+    spans = Ragged.of_ranges(starts, ends - starts)
+    terms = Ragged(hashes.ravel()[kept][spans.values], spans.offsets[passages.offsets])
+    return terms, np.repeat(passages.values, spans.sizes)
 
 
 def _marking_repeats(hashes: Ragged, passages: np.ndarray) -> Ragged:
@@ -249,8 +260,7 @@ def _distinct_terms(texts: pa.Array) -> Ragged:
 
 def _passage_terms(texts: pa.Array, known: np.ndarray) -> Ragged:
     """Per text, its distinct pairs of a passage's number (high 32 bits) and a place in `known` (low 32 bits)."""
-    hashes, passages = _occurrences(texts)
-    matters = find(np.union1d(known, known - 1), hashes.values) >= 0
-    terms = _marking_repeats(hashes.where(matters), passages[matters])
+    hashes, passages = _occurrences(texts, among=np.union1d(known, known - 1))
+    terms = _marking_repeats(hashes, passages)
     places = find(known, terms.values)
-    return terms.holding(passages[matters] << 32 | places).where(places >= 0).distinct()[0]
+    return terms.holding(passages << 32 | places).where(places >= 0).distinct()[0]

@@ -59,6 +59,16 @@ def test_a_word_that_is_harmless_once_counts_when_a_passage_repeats_it(spark):
     assert (found >= 0.5).tolist() == [True, False, False, False]
 
 
+def test_a_short_toxic_passage_scores_the_same_wherever_it_lies(spark):
+    corpus = documents(spark, ((no, insulting(no) if no % 10 == 0 else prose(no, 50)) for no in range(900)))
+    model = fit_toxicity(corpus.where("doc_id % 20 = 0"), corpus, prior=0.1)
+    passage = [INSULTS[0], INSULTS[1], *["x"] * (PASSAGE_WORDS // 2 - 3), INSULTS[0]]
+    places = [(before, after) for before in (0, 199, 200, 201, 399, 400, 401, 799) for after in (0, 500)]
+    texts = [" ".join(["x"] * before + passage + ["x"] * after) for before, after in places]
+    part, *found = scores(model, documents(spark, enumerate([INSULTS[0], *texts])))
+    assert found == pytest.approx([found[0]] * len(places), rel=1e-12) and found[0] > part
+
+
 def test_every_telling_term_can_raise_a_score_however_many_there_are(spark):
     # Six-digit numbers, made up to stand for a very large abusive vocabulary.
     words = [str(no) for no in range(100_000, 250_000)]
