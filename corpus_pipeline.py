@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan for training, in five stages.
+"""From raw documents to packed tokens for training, in five stages.
 
 Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given.
 """
@@ -45,8 +45,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, placed in a sequence of 1,024 tokens. Each repeat is packed anew; a null text is empty."""
-    return pack_documents(ready_for_text_work(docs))
+    """One row per piece, with its `ids` and `loss_mask`, placed in a sequence of 1,024 tokens.
+
+    Each repeat is packed anew; a null text is empty.
+    """
+    return pack_documents(ready_for_text_work(docs), with_tokens=True)
 
 
 STAGES = [

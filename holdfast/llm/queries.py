@@ -70,11 +70,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packing plan of `packed_pieces` for any documents, with a checksum in place of each piece's ids."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_tokens: bool = False) -> DataFrame:
+    """The packing plan of `packed_pieces` for any documents, with a checksum of each piece's ids.
+
+    `with_tokens` keeps the `ids` and `loss_mask` as well, which `packing.assemble_sequences` joins and pads.
+    """
     examples = packing.document_examples(docs, Encoder.load("byte_bpe_50k.json", tokenizer_dir), end_id=0)
     digest = F.crc32("ids").alias("ids_crc32")
-    pieces = packing.cut_examples(examples).select("doc_id", "start", "length", digest, "doc_tokens", "n_loss")
+    tokens = ["ids", "loss_mask"] if with_tokens else []
+    pieces = packing.cut_examples(examples).select("doc_id", "start", "length", digest, "doc_tokens", "n_loss", *tokens)
     return packing.place_pieces(pieces).drop("n_loss")
 
 

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
+from holdfast.llm.packing import assemble_sequences
+from holdfast.llm.tokenizing import ID_TYPE
 from holdfast.runtime import materialize
 from tests.llm.corpus import SYLLABLES, documents, edited, prose, with_clashing_columns
 
-PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "loss_mask", "sequence_id", "offset"]
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark):
@@ -29,6 +33,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert packed[packed.start == 0].doc_id.tolist() == mixed.doc_id.tolist()
 
 
+def test_training_sequences_can_be_assembled_from_the_last_stage_alone(spark):
+    docs = documents(spark, ((no, prose(no, 150 * no)) for no in range(6)))
+    placed = materialize(corpus_pipeline.pack_sequences(spark, docs, ""))
+    pieces, sequences = placed.collect(), {row.sequence_id: row for row in assemble_sequences(placed, 0).collect()}
+    for piece in pieces:
+        ids = sequences[piece.sequence_id].ids[piece.offset * ID_TYPE.itemsize :]
+        assert zlib.crc32(ids[: piece.length * ID_TYPE.itemsize]) == piece.ids_crc32
+    n_tokens = sum(piece.doc_tokens for piece in pieces if piece.start == 0)
+    assert sum(sum(row.loss_mask) for row in sequences.values()) == n_tokens > 1024
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs, name, stage):
     result = stage(spark, odd_docs, "")
