@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.runtime import materialize
+from holdfast.runtime import materialize, scratch_folder
 
 # A lookup table is broadcast up to this size, and joined by a salted shuffle beyond it.
 MAX_BROADCAST_BYTES = 64 << 20
@@ -80,6 +80,19 @@ def with_group_totals(
     return salted.join(partial.withColumns(whole), [key, salt]).drop(salt)
 
 
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet buckets, so that joins and groupings by `key` do not shuffle them.
+
+    Nor does the write shuffle, so each task should hold few keys. The catalog lists the table only for a moment.
+    """
+    spark, name = rows.sparkSession, f"holdfast{spare_name('buckets')}"
+    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def broadcast_object(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object together with its class, so that executors need not install this package."""
     return spark.sparkContext.broadcast(_PickledByValue(value))

@@ -94,6 +94,12 @@ def bytes_of(values: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def binary_of(rows: Ragged) -> pa.Array:
+    """Each row's values as one binary value; the reverse of `bytes_of`."""
+    buffers = [None, pa.py_buffer(rows.offsets * rows.values.itemsize), pa.py_buffer(rows.values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+
+
 def strings_of(texts: pa.Array) -> list[str]:
     """Python strings, with null as empty and U+FFFD for bytes that are not UTF-8."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
@@ -106,6 +112,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
             yield batch[start:end]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in blocks, each of which ends with the batch that brings it to `n_bytes`."""
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.nbytes
+        if size >= n_bytes:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that hands `kernel` bounded slices of a text column, and of any columns after it."""
 

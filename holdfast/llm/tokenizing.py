@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from holdfast.errors import InputError, SettingsError
 from holdfast.llm.arrays import GOLDEN, Ragged, scramble
 from holdfast.llm.frames import broadcast_object
-from holdfast.llm.text import bytes_of, in_range, strings_of, text_function
+from holdfast.llm.text import binary_of, bytes_of, in_range, strings_of, text_function
 
 ID_TYPE = np.dtype("<u4")
 
@@ -64,13 +64,7 @@ class Encoder:
     @classmethod
     def load(cls, file_name: str, folder: str | None = None, **options: bool | int) -> Encoder:
         """Read a tokenizer's JSON file from `folder`, by default the one that TOKENIZER_DIR names."""
-        folder = folder or os.environ.get("TOKENIZER_DIR")
-        if not folder:
-            raise SettingsError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
-        path = Path(folder, file_name)
-        if not path.is_file():
-            raise InputError(f"input not found: {path}")
-        return cls(path.read_text(encoding="utf-8"), **options)
+        return cls(read_definition(file_name, folder), **options)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text; a null text has none."""
@@ -107,12 +101,12 @@ class Encoder:
         spaced, divider = words.filter(is_spaced), self._encode_whole(pa.array([_DIVIDER]))[0].as_py()
         divided = bytes_of(pc.binary_join_element_wise(spaced, _DIVIDER, b""))
         texts = Ragged(divided.values, np.append(divided.offsets[::_WORDS_PER_TEXT], divided.offsets[-1]))
-        ids = bytes_of(self._encode_whole(_binary_array(texts))).values.view(ID_TYPE)
+        ids = bytes_of(self._encode_whole(binary_of(texts))).values.view(ID_TYPE)
         is_divider = np.isin(ids, np.frombuffer(divider, ID_TYPE))
         if len(divider) != ID_TYPE.itemsize or is_divider.sum() != len(spaced):
             return self._encode_whole(words)
         apart = Ragged(ids, np.append(0, np.flatnonzero(is_divider))).where(~is_divider)
-        return _interleaved(is_spaced, _binary_array(apart), self._encode_whole(words.filter(~is_spaced)))
+        return _interleaved(is_spaced, binary_of(apart), self._encode_whole(words.filter(~is_spaced)))
 
     def _recall_words(self, words: pa.Array) -> pa.Array:
         self._cache = self._cache or _WordCache(self._cached_words, self.largest_id)
@@ -148,13 +142,24 @@ class _WordCache:
         taken, winners = np.unique(slots[~is_known][fitting], return_index=True)
         self._keys[taken] = keys[~is_known][fitting[winners]]
         self._entries[taken] = np.column_stack([new.sizes, _padded_rows(new, self.MAX_IDS)])[fitting[winners]]
-        return _interleaved(is_known, _binary_array(known), encoded)
+        return _interleaved(is_known, binary_of(known), encoded)
 
     def _table(self, width: int, data_type: np.dtype) -> np.ndarray:
         """Zeros in ordinary pages. NumPy would ask for huge ones, which some virtual machines are slow to provide."""
         return np.frombuffer(bytearray(self._n_slots * width * data_type.itemsize), data_type).reshape(-1, width)
 
 
+def read_definition(file_name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer's JSON file in `folder`, by default the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise SettingsError("name the folder of the tokenizer files, or set TOKENIZER_DIR")
+    path = Path(folder, file_name)
+    if not path.is_file():
+        raise InputError(f"input not found: {path}")
+    return path.read_text(encoding="utf-8")
+
+
 def token_ids(spark: SparkSession, encoder: Encoder, text: Column | str) -> Column:
     """The ids of a text column. The vocabulary is broadcast, so executors need not have its file."""
     shared = broadcast_object(spark, encoder)
@@ -178,14 +183,9 @@ def _joined_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa
     is_cut[1:-1] |= (data[1:] == 0x0A) & in_range(data[:-1], "!", "~")
     is_cut[text.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = _binary_array(Ragged(data, cuts)).dictionary_encode()
+    words = binary_of(Ragged(data, cuts)).dictionary_encode()
     ids = bytes_of(encode(words.dictionary).take(words.indices))
-    return _binary_array(Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)]))
-
-
-def _binary_array(rows: Ragged) -> pa.Array:
-    buffers = [None, pa.py_buffer(rows.offsets * rows.values.itemsize), pa.py_buffer(rows.values)]
-    return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
+    return binary_of(Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)]))
 
 
 def _padded_rows(rows: Ragged, width: int) -> np.ndarray:

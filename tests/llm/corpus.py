@@ -80,6 +80,7 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Extra columns named like the operators' working and result columns."""
     names = (
         "score size key salt row row_key node holder count spans ids start offset host target weight quality rejected "
-        "epoch n_copies taken source_size ticket signature set_aside n gram origin _slice"
+        "epoch n_copies taken source_size ticket signature set_aside n gram origin _slice "
+        "words block slots place piece id part mask is_copy rows trie good leaf root proof tree position copy"
     )
     return docs.withColumns({name: F.lit("extra") for name in names.split()})
