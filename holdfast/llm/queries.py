@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import mixing, packing, pii
+from holdfast.llm.filter_audit import audit_filters, standard_filters
 from holdfast.llm.frames import rows_with_keys
 from holdfast.llm.host_rules import apply_host_rules
 from holdfast.llm.jaccard import jaccard_join
@@ -14,6 +15,8 @@ from holdfast.llm.quality import fit_quality
 from holdfast.llm.token_store import read_token_store, write_token_store
 from holdfast.llm.tokenizing import Encoder
 from holdfast.llm.toxicity import fit_toxicity
+from holdfast.llm.vocabulary import Vocabulary
+from holdfast.llm.word_table import decode_documents, encode_documents
 from holdfast.runtime import materialize, scratch_folder, spread
 from holdfast.sources.tables import table_path
 
@@ -125,6 +128,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(model.score(docs), held_out, threshold=0.3)
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document and decode it again; return its number of tokens and digests of the ids and the text."""
+    vocabulary = Vocabulary.load("word_bpe_49k.json")
+    encoded = encode_documents(read_documents(spark, data_dir), vocabulary).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("bigint"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
+        }
+    )
+    return decode_documents(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what four text filters and one for exact copies remove at each step of all their 120 orders."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return audit_filters(read_documents(spark, data_dir), labels, standard_filters())
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """A split by `doc_id` that any other system can repeat. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
