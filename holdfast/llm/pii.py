@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from ipaddress import AddressValueError, IPv6Address
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,11 @@ CONTEXT_CHARS, CONTEXT_SHIFT = 40, 0.25
 _IMPERSONAL = "version build order invoice serial isbn imei sku tracking"
 _CARD_WORDS = "card credit debit visa mastercard amex karte kreditkarte carte tarjeta"
 _PHONE_WORDS = "phone telephone tel call mobile cell fax telefon handy téléphone portable teléfono móvil"
+_SECRET_WORDS = "secret token api apikey access auth authorization bearer credential credentials private"
+_NO_SECRET_WORDS = "checksum commit digest hash cache public"
+
+# A key changes between letters and digits this often, and has this much entropy per character.
+_MIN_KEY_CHANGES, _MIN_KEY_BITS = 3, 2.8
 
 
 @dataclass(frozen=True)
@@ -105,6 +111,13 @@ def _is_ipv6(match: str) -> bool:
     return True
 
 
+def _looks_random(match: str) -> bool:
+    """Generated keys mix letters with digits throughout, and use their characters about evenly."""
+    shares = np.unique(list(match), return_counts=True)[1] / len(match)
+    n_changes = sum(first.isdigit() != second.isdigit() for first, second in pairwise(match))
+    return n_changes >= _MIN_KEY_CHANGES and -(shares @ np.log2(shares)) >= _MIN_KEY_BITS
+
+
 def _is_ssn(match: str) -> bool:
     area, group, serial = map(int, match.split("-"))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
@@ -220,6 +233,34 @@ FURTHER = (
         pattern=r"""(?i)\bpassw(?:or[dt]|d) ?[=:] ?["']?\K(?=[^\s"']{0,64}[0-9])[^\s"']{6,}""",
         score=0.7,
     ),
+    Recogniser(
+        "private_key",
+        hint="PRIVATE KEY-----",
+        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        score=0.9,
+    ),
+    Recogniser(
+        "access_key",
+        hint="AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk[-_]|AIza|eyJ",
+        pattern=(
+            r"(?<![\w-])(?:A[KS]IA(?=[A-Z]{0,15}[0-9])[A-Z0-9]{16}\b|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"
+            r"|(?:gh[pousr]_|xox[abprs]-|sk[-_]|AIza)(?=[\w-]*?[0-9])[\w-]{20,}+)"
+        ),
+        score=0.8,
+        supporting=_SECRET_WORDS,
+    ),
+    Recogniser(
+        "secret",
+        hint="(?i)[=:] {0,3}[\"']?[a-z0-9_+/-]{16}|bearer ",
+        pattern=(
+            r"""(?i)(?:(?:token|secret|key|credentials?)["']? {0,3}[=:] {0,3}["']?|\bbearer )"""
+            r"\K[a-z0-9_+/-]{16,}+={0,2}"
+        ),
+        score=0.6,
+        supporting=_SECRET_WORDS,
+        opposing=_NO_SECRET_WORDS,
+        confirm=_looks_random,
+    ),
 )
 
 RECOGNISERS = BASE + FURTHER

@@ -1,4 +1,4 @@
-"""Every address, account, card and password here is made up for the test."""
+"""Every address, account, card, password and key here is made up for the test."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows
 
 CARD = "4111 1111 1111 1111"
+KEY = "m4d3up0k3y9f0r7t3st5x2z8"
 
 REDACTIONS = {
     "😀 mail a.b@example.com.": "😀 mail [EMAIL].",
@@ -36,6 +37,15 @@ REDACTIONS = {
     "at 2001:db8::1 since 2024:12:31": "at [IPV6] since 2024:12:31",
     "password=s3cr3tw0rd and Password: forgotten": "password=[PASSWORD] and Password: forgotten",
     "root@192.0.2.1": "[EMAIL]",
+    f'token = "{KEY}".': 'token = "[SECRET]".',
+    f'{{"clientSecret":"{KEY}=="}} API_KEY={KEY}': '{"clientSecret":"[SECRET]"} API_KEY=[SECRET]',
+    f"Authorization: Bearer {KEY}": "Authorization: Bearer [SECRET]",
+    f"cache key: {KEY}, or just {KEY}": f"cache key: {KEY}, or just {KEY}",
+    "token = read_from_the_environment_2": "token = read_from_the_environment_2",
+    "key: a1a1a1a1a1a1a1a1a1a1": "key: a1a1a1a1a1a1a1a1a1a1",
+    f"ghp_{KEY} AKIA{KEY[:16].upper()} eyJ{KEY}.{KEY}.{KEY}": "[ACCESS_KEY] [ACCESS_KEY] [ACCESS_KEY]",
+    "a task-that-nobody-finished-in-2020": "a task-that-nobody-finished-in-2020",
+    f"-----BEGIN TEST PRIVATE KEY-----\n{KEY}\n-----END TEST PRIVATE KEY-----": "[PRIVATE_KEY]",
 }
 
 
@@ -77,6 +87,11 @@ def test_spans_are_confirmed_weighed_and_masked(spark):
     assert [text for _, text in sorted(found)] == list(REDACTIONS.values())
 
 
+def test_no_assigned_token_is_left_in_the_sample_documents(spark, large_dir):
+    docs, holds_token = queries.read_documents(spark, large_dir), "text RLIKE '[0-9a-f]{40}'"
+    assert docs.where(holds_token).count() > 100 and redact_personal_data(docs).where(holds_token).count() == 0
+
+
 def test_nearby_words_move_the_score_and_distant_ones_do_not(spark):
     texts = [f"visa {CARD}", CARD, f"{CARD} invoice", f"visa{' ' * 50}{CARD}"]
     found = sorted(find_personal_data(documents(spark, enumerate(texts))).select("doc_id", "spans").collect())
