@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -54,15 +53,16 @@ class Benchmark:
     metrics: DataFrame
 
 
-def fit_and_score(
-    training: TrainingSet, setting: Trees, fold_trees: Sequence[GBTClassificationModel] = ()
-) -> tuple[ChurnModel, DataFrame]:
+def refit(training: TrainingSet, setting: Trees) -> tuple[GBTClassificationModel, ChurnModel]:
+    """The trees of `setting` on all training customers, and its calibrated model, which has as many trees per fold."""
+    fits = partial(training.fit_trees, setting), partial(training.fit_calibrated, setting)
+    trees, model = concurrently(training.spark, *fits)
+    return trees, model
+
+
+def fit_and_score(training: TrainingSet, setting: Trees) -> tuple[ChurnModel, DataFrame]:
     """The calibrated model for `setting`, and all customers with the columns `RAW` and `CALIBRATED`."""
-    trees, model = concurrently(
-        training.spark,
-        lambda: training.fit_trees(setting),
-        lambda: training.fit_calibrated(setting, fold_trees),
-    )
+    trees, model = refit(training, setting)
     raw = with_probability(with_vector(training.rows, training.inputs), trees, RAW)
     return model, model.score_vectors(raw, CALIBRATED).drop(VECTOR)
 
@@ -105,7 +105,7 @@ def _run_track(name: str, features: DataFrame, settings: Settings) -> Track:
         lambda: training.fit_logistic() if training.n_train else unknown,
     )
     if search:
-        model, scored = fit_and_score(training, search.best.setting, search.best.fold_trees)
+        model, scored = fit_and_score(training, search.best.setting)
     else:
         log.warning("%s: no trees were fitted, as it has only %d training customers", name, training.n_train)
         model, scored = None, training.rows.withColumns({RAW: unknown, CALIBRATED: unknown})

@@ -1,4 +1,8 @@
-"""Random search for the best setting of the boosted trees, judged by cross-validated AUC."""
+"""Random search for the best setting of the boosted trees, in which validation gives each its own number of trees.
+
+A low learning rate needs many trees and a high one few, so no single number is fair to all. A setting is grown once per
+fold, and every prefix of those ensembles is scored on the held folds in one pass. Only the resulting curve is kept.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +10,70 @@ import logging
 import math
 import random
 import statistics
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, field, replace
-from functools import cache, partial, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass, replace
+from enum import StrEnum
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.churn import TrainingSet, with_log_odds
+from holdfast.models.churn import TrainingSet
+from holdfast.models.staging import with_staged_log_odds
 from holdfast.operators.metrics import roc_auc
 from holdfast.runtime import concurrently, literal_table
-from holdfast.settings import SearchSpace, Trees
+from holdfast.settings import SearchSpace, Training, Trees
 
 log = logging.getLogger(__name__)
 
+# The AUC of a fold that lacks a label, in which no ranking is better than another.
+_CHANCE = 0.5
+
+# A curve typically peaks before this many trees, divided by the root of the learning rate.
+_TYPICAL_PEAK = 12
+
+
+class Ending(StrEnum):
+    """Why a setting got no further tree."""
+
+    PLATEAU = "plateau"
+    CEILING = "ceiling"
+    HEAT = "heat"
+
 
 @dataclass(frozen=True)
 class Trial:
-    """One setting with the mean and population deviation of its fold AUCs; None if no fold has both labels."""
+    """A setting with its best number of trees, and the mean and population deviation of its fold AUCs after each."""
 
     setting: Trees
-    auc_mean: float | None
-    auc_std: float | None
-    fold_trees: tuple[GBTClassificationModel, ...] = field(repr=False)
+    means: tuple[float, ...]
+    deviations: tuple[float, ...]
+    ending: Ending
+
+    @classmethod
+    def of(cls, setting: Trees, fold_aucs: Sequence[Sequence[float]], options: Training) -> Trial:
+        """Follow the AUCs tree by tree until `patience` trees bring no new highest mean. Ties go to fewer trees."""
+        means, n_best = [], 1
+        for n_trees, aucs in enumerate(fold_aucs, 1):
+            means.append(statistics.fmean(aucs))
+            if means[-1] > means[n_best - 1]:
+                n_best = n_trees
+            if n_trees - n_best >= options.patience:
+                ending = Ending.PLATEAU
+                break
+        else:
+            ending = Ending.CEILING if len(means) >= options.max_trees else Ending.HEAT
+        deviations = tuple(map(statistics.pstdev, fold_aucs[: len(means)]))
+        return cls(replace(setting, n_trees=n_best), tuple(means), deviations, ending)
+
+    @property
+    def auc_mean(self) -> float:
+        return self.means[self.setting.n_trees - 1]
+
+    @property
+    def auc_std(self) -> float:
+        return self.deviations[self.setting.n_trees - 1]
 
 
 @dataclass(frozen=True)
@@ -42,18 +85,31 @@ class Search:
     @property
     def best(self) -> Trial:
         """The highest mean AUC; ties go to the earliest trial."""
-        return max(self.trials, key=lambda trial: trial.auc_mean or 0.0)
+        return max(self.trials, key=lambda trial: trial.auc_mean)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row per trial. MLlib's trees have no leaf penalties, so `l1` and `l2` are null."""
+        """One row per trial, at its best number of trees. MLlib has no leaf penalties, so `l1` and `l2` are null."""
         rows = (
-            (no, *astuple(trial.setting), None, None, trial.auc_mean, trial.auc_std, trial is self.best)
+            (no, *astuple(trial.setting), None, None, trial.auc_mean, trial.auc_std, trial is self.best, trial.ending)
             for no, trial in enumerate(self.trials, 1)
         )
         schema = (
             "candidate_no int, max_depth int, learning_rate double, row_share double, column_share double, "
             "min_leaf_weight int, n_trees int, l1 double, l2 double, cv_auc_mean double, cv_auc_std double, "
-            "is_best boolean"
+            "is_best boolean, ending string"
+        )
+        return literal_table(spark, rows, schema)
+
+    def curves(self, spark: SparkSession) -> DataFrame:
+        """One row per trial and number of trees that it was validated with."""
+        rows, best = [], self.best
+        for no, trial in enumerate(self.trials, 1):
+            for n_trees, aucs in enumerate(zip(trial.means, trial.deviations, strict=True), 1):
+                is_chosen = n_trees == trial.setting.n_trees
+                rows.append((no, n_trees, trial.setting.learning_rate, *aucs, is_chosen, is_chosen and trial is best))
+        schema = (
+            "candidate_no int, n_trees int, learning_rate double, cv_auc_mean double, cv_auc_std double, "
+            "is_chosen boolean, is_best boolean"
         )
         return literal_table(spark, rows, schema)
 
@@ -68,55 +124,65 @@ def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
 
 
 def random_search(training: TrainingSet) -> Search:
-    """Cross-validate every drawn setting with `enough_trees`, so that it is judged exactly as it would be used."""
-    options, n_trees = training.options, enough_trees(training)
+    """Cross-validate the drawn settings after each added tree, and warn of any that ends while still improving.
+
+    With `heat_trees`, settings first meet those of their own learning rate, among which an equal number of trees is
+    fair. Each rate's leader is then grown to its end. Without, all are, and no setting influences another.
+    """
+    options = training.options
     drawn = draw_settings(options.search_space, options.n_candidates, training.seed)
-    search = Search(cross_validate(training, [replace(setting, n_trees=n_trees) for setting in drawn]))
-    log.info("best of %d settings: %s", len(drawn), search.best)
-    return search
 
+    def each_of(settings: Sequence[Trees], judge: Callable[[Trees], Trial]) -> dict[Trees, Trial]:
+        at_most = math.ceil(options.concurrent_fits / options.n_folds)
+        judged = concurrently(training.spark, *(partial(judge, setting) for setting in settings), at_most=at_most)
+        return dict(zip(settings, judged, strict=True))
+
+    trials, finalists = {}, drawn
+    if 0 < options.heat_trees < options.max_trees:
+        trials = each_of(drawn, lambda setting: validate(training, setting, options.heat_trees))
+        improving = [setting for setting in reversed(drawn) if trials[setting].ending is Ending.HEAT]
+        best_last = sorted(improving, key=lambda setting: trials[setting].auc_mean)
+        finalists = {setting.learning_rate: setting for setting in best_last}.values()
+    trials |= each_of(sorted(finalists, key=lambda setting: setting.learning_rate), partial(grow_to_end, training))
+
+    search = Search(tuple(trials[setting] for setting in drawn))
+    for no, trial in enumerate(search.trials, 1):
+        if trial.ending is Ending.CEILING:
+            log.warning("setting %d was still improving at max_trees = %d: %s", no, options.max_trees, trial.setting)
+    if n_dropped := sum(trial.ending is Ending.HEAT for trial in search.trials):
+        log.warning("%d settings lost their heat while still improving; heat_trees = 0 grows them all", n_dropped)
+    log.info("best of %d settings, with AUC %.4f: %s", len(drawn), search.best.auc_mean, search.best.setting)
+    return search
 
-def enough_trees(training: TrainingSet) -> int:
-    """The number of trees from which on doubling no longer pays, for the default setting on the training folds."""
-    options = training.options
 
-    @cache
-    def auc_with(n_trees: int) -> float:
-        (trial,) = cross_validate(training, [replace(options.trees, n_trees=n_trees)])
-        return trial.auc_mean or 0.0
+def grow_to_end(training: TrainingSet, setting: Trees) -> Trial:
+    """Validate a setting up to its plateau or `max_trees`.
 
-    n_trees = options.min_trees
-    while 2 * n_trees <= options.max_trees and auc_with(2 * n_trees) - auc_with(n_trees) >= options.min_auc_gain:
+    MLlib cannot add trees to a fitted ensemble, so the first fit is generous, and one that falls short is repeated with
+    twice the trees. A longer ensemble begins with the shorter one's trees, so the result does not depend on that guess.
+    """
+    options = training.options
+    n_trees = options.patience + math.ceil(_TYPICAL_PEAK / math.sqrt(setting.learning_rate))
+    while True:
+        is_near_ceiling = 3 * n_trees > 2 * options.max_trees
+        trial = validate(training, setting, options.max_trees if is_near_ceiling else n_trees)
+        if trial.ending is not Ending.HEAT:
+            return trial
         n_trees *= 2
-    return n_trees
 
 
-def cross_validate(training: TrainingSet, settings: Sequence[Trees]) -> tuple[Trial, ...]:
-    """Fit every setting without each fold, and measure it on the fold that it did not see.
+def validate(training: TrainingSet, setting: Trees, n_trees: int) -> Trial:
+    """Grow `n_trees` without each fold, and take the exact AUC of every prefix on the fold that it did not see."""
+    folds = range(training.options.n_folds)
 
-    Unlike MLlib's `CrossValidator`, this keeps fits of all folds running side by side and takes all the AUCs,
-    exactly rather than from bins, in one plan.
-    """
-    folds, n = range(training.options.n_folds), len(settings)
-    fits = (partial(training.fit_trees, setting, fold) for fold in folds for setting in settings)
-    models = concurrently(training.spark, *fits, at_most=training.options.concurrent_fits)
-
-    per_fold = (partial(_held_out_scores, training, fold, models[fold * n : (fold + 1) * n]) for fold in folds)
-    scores = reduce(DataFrame.unionByName, concurrently(training.spark, *per_fold))
-    measured = sorted(roc_auc(scores, ["candidate", "cv_fold"]).where("auc IS NOT NULL").collect())
-    trials = []
-    for no, setting in enumerate(settings):
-        aucs = [row.auc for row in measured if row.candidate == no]
-        mean, deviation = (statistics.fmean(aucs), statistics.pstdev(aucs)) if aucs else (None, None)
-        trials.append(Trial(setting, mean, deviation, tuple(models[no::n])))
-    return tuple(trials)
-
-
-def _held_out_scores(training: TrainingSet, cv_fold: int, models: list[GBTClassificationModel]) -> DataFrame:
-    names = [f"score_{no}" for no in range(len(models))]
-    rows = training.held_out(cv_fold)
-    for name, trees in zip(names, models, strict=True):
-        rows = with_log_odds(rows, trees, name)
-    return rows.select(
-        "churned", F.lit(cv_fold).alias("cv_fold"), F.posexplode(F.array(*names)).alias("candidate", "score")
-    )
+    def staged_scores(cv_fold: int) -> DataFrame:
+        trees = training.fit_trees(replace(setting, n_trees=n_trees), without=cv_fold)
+        staged = with_staged_log_odds(training.held_out(cv_fold), trees, "staged")
+        return staged.select("churned", F.lit(cv_fold).alias("cv_fold"), F.posexplode("staged").alias("tree", "score"))
+
+    per_fold = (partial(staged_scores, cv_fold) for cv_fold in folds)
+    scores = reduce(DataFrame.union, concurrently(training.spark, *per_fold, at_most=training.options.concurrent_fits))
+    measured = roc_auc(scores, ["tree", "cv_fold"]).dropna().collect()
+    aucs = {(row.tree, row.cv_fold): row.auc for row in measured}
+    fold_aucs = [[aucs.get((tree, cv_fold), _CHANCE) for cv_fold in folds] for tree in range(n_trees)]
+    return Trial.of(setting, fold_aucs, training.options)

@@ -133,25 +133,25 @@ class SearchSpace:
 class Training:
     """How the churn model is split, tuned and fitted.
 
-    A search doubles the number of trees, from `min_trees` up to `max_trees`, for as long as that raises the
-    cross-validated AUC of `trees` by `min_auc_gain`. All its settings, the refit and the calibration use that number.
+    A search grows a setting until `patience` trees bring no better cross-validated AUC, or up to `max_trees`. With
+    `heat_trees` above 0 it first grows all settings that far, and goes on only with the best of each learning rate.
     """
 
     test_share: float = 0.20
     n_folds: int = 5
     n_candidates: int = 30
-    min_trees: int = 8
-    max_trees: int = 128
-    min_auc_gain: float = 0.005
-    concurrent_fits: int = 12
+    max_trees: int = 100
+    patience: int = 10
+    heat_trees: int = 8
+    concurrent_fits: int = 15
     trees: Trees = Trees()
     search_space: SearchSpace = SearchSpace()
 
     def __post_init__(self) -> None:
         _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
         _require(self.n_folds >= 2, "n_folds must be at least 2")
-        _require(self.min_trees <= self.max_trees, "min_trees must not exceed max_trees")
-        for name in ("n_candidates", "min_trees", "concurrent_fits"):
+        _require(self.heat_trees >= 0, "heat_trees must not be negative")
+        for name in ("n_candidates", "max_trees", "patience", "concurrent_fits"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
 

@@ -4,6 +4,8 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,16 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return awkward_data.write_empty(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def planted() -> pd.DataFrame:
+    """Churn follows `strong` a lot and `weak` a little; `noise` and `constant` say nothing."""
+    random = np.random.default_rng(5)
+    strong, weak, noise = random.normal(size=(3, 1500))
+    churned = (random.random(1500) < 1 / (1 + np.exp(1 - 2.5 * strong - 1.5 * (weak > 0)))).astype("int32")
+    columns = {"strong": strong, "weak": weak > 0, "noise": noise, "constant": 7, "churned": churned}
+    return pd.DataFrame({"customer_id": np.arange(1500), **columns})
+
+
 def _sample_tables(size: str) -> str:
     if not os.environ.get("TEST_DATA_DIR"):
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 to sf0.1", pytrace=False)
