@@ -1,4 +1,4 @@
-"""The command line: run a stage with what it needs, rescore with saved models, or load branch extracts."""
+"""The command line: run a stage with what it needs, rescore or monitor saved models, or load branch extracts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.errors import HoldfastError
 from holdfast.plans.ingest import ingest_folder
+from holdfast.plans.monitoring import monitor
 from holdfast.plans.rescoring import rescore
 from holdfast.plans.run import Inputs, RetentionRun
 from holdfast.runtime import session_builder
@@ -68,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--as-of", required=True, type=date.fromisoformat, metavar="DATE", help="the new cut-off")
     command.set_defaults(run=lambda arguments, workspace, settings: rescore(workspace, arguments.as_of, settings))
 
+    command = commands.add_parser("drift", parents=[shared], help="report how far inputs and churn scores have moved")
+    command.add_argument("--as-of", required=True, nargs="+", type=date.fromisoformat, metavar="DATE", help="cut-offs")
+    command.set_defaults(run=lambda arguments, workspace, settings: monitor(workspace, arguments.as_of, settings))
+
     command = commands.add_parser("ingest", parents=[shared], help="load a folder's new CSV extracts")
     command.add_argument("--extracts", required=True, metavar="PATH", help="folder of CSV files")
     command.set_defaults(run=_ingest)

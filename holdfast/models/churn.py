@@ -11,7 +11,7 @@ from threading import Lock
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
@@ -20,7 +20,6 @@ from holdfast.operators.rfm import RFM
 from holdfast.operators.sampling import TEST, TRAIN, stratified_split
 from holdfast.runtime import concurrently, materialize
 from holdfast.settings import Training, Trees
-from holdfast.sources.files import Folder
 
 VECTOR = "_inputs"
 
@@ -30,6 +29,9 @@ _ROWS_PER_TASK = 100_000
 # Without a least gain, MLlib goes on splitting nodes whose customers are all alike.
 _MIN_SPLIT_GAIN = 1e-12
 
+# Every task of a fit carries the trees that were grown since its last checkpoint.
+_TREES_PER_CHECKPOINT = 4
+
 
 def input_names(features: DataFrame) -> tuple[str, ...]:
     """Every column of a feature table is a model input, except the id and the label."""
@@ -78,23 +80,6 @@ class ChurnModel:
             vectors = apply_score_map(with_probability(vectors, trees, name), score_map, name, name)
         return vectors.withColumn(output, sum(map(F.col, names)) / len(names)).drop(*names)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model into the new folder `path`."""
-        parts = {"trees": self.trees, "score_maps": self.score_maps}
-        saves = (partial(part.save, f"{path}/{kind}/{no}") for kind in parts for no, part in enumerate(parts[kind]))
-        concurrently(spark, *saves)
-        Folder(spark, path).write_json("churn_model.json", {"inputs": self.inputs, "n_folds": len(self.trees)})
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
-        """The model that `save` wrote to `path`."""
-        described = Folder(spark, path).read_json("churn_model.json")
-        n_folds = described["n_folds"]
-        kinds = {"trees": GBTClassificationModel, "score_maps": IsotonicRegressionModel}
-        loads = (partial(kinds[kind].load, f"{path}/{kind}/{no}") for kind in kinds for no in range(n_folds))
-        parts = tuple(concurrently(spark, *loads))
-        return cls(tuple(described["inputs"]), parts[:n_folds], parts[n_folds:])
-
 
 class TrainingSet:
     """A feature table that is split once and stored, for all the fits that learn from it.
@@ -145,19 +130,17 @@ class TrainingSet:
             featureSubsetStrategy=str(float(setting.column_share)),
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
             minInfoGain=_MIN_SPLIT_GAIN,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
         fitted = learner.fit(examples if without is None else examples.where(F.col("cv_fold") != without))
         return fitted.setRawPredictionCol("_margins").setProbabilityCol("").setPredictionCol("")
 
-    def fit_calibrated(self, setting: Trees, fold_trees: Sequence[GBTClassificationModel] = ()) -> ChurnModel:
-        """Per fold, fit trees on the other folds and learn their map on customers that they have not seen.
-
-        A search has fitted those trees already, and passes them as `fold_trees`.
-        """
+    def fit_calibrated(self, setting: Trees) -> ChurnModel:
+        """Per fold, fit trees on the other folds and learn their map on customers that they have not seen."""
 
         def fit_fold(cv_fold: int) -> tuple[GBTClassificationModel, IsotonicRegressionModel]:
-            trees = fold_trees[cv_fold] if fold_trees else self.fit_trees(setting, without=cv_fold)
+            trees = self.fit_trees(setting, without=cv_fold)
             return trees, fit_score_map(with_probability(self.held_out(cv_fold), trees, "score"), "score")
 
         folds = (partial(fit_fold, cv_fold) for cv_fold in range(self.options.n_folds))

@@ -13,11 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.errors import ValidationError
 from holdfast.models.likelihoods import PURCHASES, SPEND, Likelihood
 from holdfast.models.newton import Climb
 from holdfast.models.surface import EVERYONE, Reading, Surface
-from holdfast.models.value import ValueModel
 from holdfast.runtime import concurrently, literal_table
 from holdfast.settings import Valuation
 
@@ -116,13 +114,6 @@ def fit_both(histories: DataFrame, valuation: Valuation) -> dict[Likelihood, Fit
     return {PURCHASES: purchases, SPEND: spend}
 
 
-def value_model(fits: dict[Likelihood, Fit | None]) -> ValueModel:
-    """The result of `fit_both` as a model that scores customers."""
-    if not all(fits.values()):
-        raise ValidationError("lifetime value cannot be estimated without a repeat buyer who has a positive spend")
-    return ValueModel.of(**fits[PURCHASES].estimates, **fits[SPEND].estimates)
-
-
 def diagnostics(spark: SparkSession, fits: dict[Likelihood, Fit | None]) -> DataFrame:
     """One row per model and parameter, with its standard error and whether the fit can be trusted."""
     rows = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import statistics
 
 from pyspark.ml.functions import array_to_vector
@@ -9,11 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import constant, seeded_hash
+from holdfast.models.attribution import Explainer
 from holdfast.models.churn import VECTOR, ChurnModel, input_array
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ordering import shuffled_positions
 from holdfast.runtime import literal_table, materialize, partitions_for
 
+log = logging.getLogger(__name__)
+
+N_IMPORTANT_INPUTS = 20
+
+
+def rank_inputs(model: ChurnModel, labelled: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
+    """The inputs by the Shapley values of the first fold's trees or, if those fail, the `most_important` by shuffling.
+
+    An explanation only comments on a finished model, so its failure must not cost the run that has fitted it.
+    """
+    try:
+        return Explainer(labelled.sparkSession, model.trees[0], model.inputs).importance(labelled)
+    except Exception as error:
+        log.warning("the Shapley values could not be computed, so inputs are ranked by shuffling them: %s", error)
+        return most_important(model, labelled, n_shuffles, seed)
+
+
+def most_important(model: ChurnModel, labelled: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
+    """The first `N_IMPORTANT_INPUTS` of `permutation_importance`."""
+    ranking = permutation_importance(model, labelled, n_shuffles, seed)
+    return ranking.where(F.col("importance_rank") <= N_IMPORTANT_INPUTS)
+
 
 def permutation_importance(model: ChurnModel, labelled: DataFrame, n_shuffles: int, seed: int) -> DataFrame:
     """The model's inputs ranked from 1 by their `mean_auc_drop` on `labelled`; ties go by name.

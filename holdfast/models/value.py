@@ -8,30 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass
-from typing import ClassVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arrow import as_lists
 from holdfast.functions.columns import is_finite
 from holdfast.functions.purchases import distinct_pairs, purchases_if_active
 from holdfast.settings import Valuation
-from holdfast.sources.files import Folder
 
 SCORES = ("predicted_purchases_holdout", "p_alive", "expected_avg_value", "clv_12m")
 
 
-def has_valid_history() -> Column:
+class Columns(NamedTuple):
+    """The names under which a table holds a customer's summary."""
+
+    frequency: str = "frequency"
+    recency: str = "recency"
+    age: str = "t"
+    spend: str = "monetary_value"
+
+
+def has_valid_history(columns: Columns = Columns()) -> Column:
     """The rows for which the purchase model is defined."""
-    return (F.col("frequency") >= 0) & F.col("recency").between(0, F.col("t"))
+    return (F.col(columns.frequency) >= 0) & F.col(columns.recency).between(0, F.col(columns.age))
 
 
-def has_valid_spend() -> Column:
+def has_valid_spend(columns: Columns = Columns()) -> Column:
     """The rows that the spend model can score."""
-    return (F.col("frequency") >= 0) & (F.col("monetary_value") >= 0) & is_finite("monetary_value")
+    return (F.col(columns.frequency) >= 0) & (F.col(columns.spend) >= 0) & is_finite(columns.spend)
 
 
 @dataclass(frozen=True)
@@ -43,30 +51,37 @@ class PurchaseModel:
     a: float
     b: float
 
-    def probability_alive(self) -> Column:
+    def probability_alive(self, columns: Columns = Columns()) -> Column:
         """The chance of being active at the cut-off; 1 without a repeat purchase to drop out after."""
-        x = F.col("frequency")
-        silence = (self.alpha + F.col("t")) / (self.alpha + F.col("recency"))
+        x = F.col(columns.frequency)
+        silence = (self.alpha + F.col(columns.age)) / (self.alpha + F.col(columns.recency))
         odds_gone = self.a / (self.b + (x - 1)) * F.pow(silence, self.r + x)
         return F.when(x == 0, 1.0).otherwise(1 / (1 + odds_gone))
 
-    def with_forecast(self, rows: DataFrame, horizons: Sequence[float], weights: np.ndarray | None = None) -> DataFrame:
+    def with_forecast(
+        self,
+        rows: DataFrame,
+        horizons: Sequence[float],
+        weights: np.ndarray | None = None,
+        frequency: Column | str = "frequency",
+        age: Column | str = "t",
+    ) -> DataFrame:
         """Add `if_active`, the purchases that an active customer is expected to make within each horizon.
 
-        With `weights`, the array holds their sum under each row of weights instead. Only `frequency` and `t` matter,
+        With `weights`, the array holds their sum under each row of weights instead. Only frequency and age matter,
         so each task sorts by them and works out every distinct pair once.
         """
         parameters = astuple(self)
 
         @F.arrow_udf("array<double>")
-        def forecast(frequency: pa.Array, age: pa.Array) -> pa.Array:
-            *pairs, pair_of = distinct_pairs(np.asarray(frequency), np.asarray(age))
+        def forecast(counts: pa.Array, ages: pa.Array) -> pa.Array:
+            *pairs, pair_of = distinct_pairs(np.asarray(counts), np.asarray(ages))
             table = purchases_if_active(parameters, *pairs, horizons)
             return as_lists((table if weights is None else weighted_sums(table, weights))[pair_of])
 
         # Marked so that the optimizer does not copy the call into every filter that uses its result.
         once = forecast.asNondeterministic()
-        return rows.sortWithinPartitions("frequency", "t").withColumn("if_active", once("frequency", "t"))
+        return rows.sortWithinPartitions(frequency, age).withColumn("if_active", once(frequency, age))
 
 
 @dataclass(frozen=True)
@@ -82,10 +97,10 @@ class SpendModel:
         """The spend per purchase expected of a customer about whom nothing is known."""
         return self.p * self.v / (self.q - 1)
 
-    def expected_value(self) -> Column:
+    def expected_value(self, columns: Columns = Columns()) -> Column:
         """A customer's own mean spend, shrunk toward the population's; null if their spend is unusable."""
-        x, p = F.col("frequency"), float(self.p)
-        return F.when(has_valid_spend(), p * (self.v + x * F.col("monetary_value")) / (p * x + (self.q - 1)))
+        x, p = F.col(columns.frequency), float(self.p)
+        return F.when(has_valid_spend(columns), p * (self.v + x * F.col(columns.spend)) / (p * x + (self.q - 1)))
 
 
 @dataclass(frozen=True)
@@ -95,8 +110,6 @@ class ValueModel:
     purchases: PurchaseModel
     spend: SpendModel
 
-    score_names: ClassVar[tuple[str, ...]] = SCORES
-
     @classmethod
     def of(cls, r: float, alpha: float, a: float, b: float, p: float, q: float, v: float) -> ValueModel:
         return cls(PurchaseModel(r, alpha, a, b), SpendModel(p, q, v))
@@ -118,14 +131,6 @@ class ValueModel:
         value = valuation.margin * F.col("expected_avg_value") * discounted
         return forecast.withColumns({"predicted_purchases_holdout": in_holdout, "clv_12m": value}).drop("if_active")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the seven parameters into the new folder `path`."""
-        Folder(spark, path).write_json("value_model.json", self.parameters)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ValueModel:
-        return cls.of(**Folder(spark, path).read_json("value_model.json"))
-
 
 def forecast_weights(holdout_days: int, valuation: Valuation) -> tuple[list[int], np.ndarray]:
     """Horizons, and two rows of weights on them that give holdout purchases and discounted purchases.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
@@ -30,6 +30,8 @@ BASKET = (
 )
 BREADTH = ("n_distinct_stock_codes", "n_distinct_months_active")
 RETURNS = ("n_cancelled_orders", "cancelled_value", "cancelled_value_share")
+BEHAVIOUR = (*RFM, *RATIOS, *GAPS, *BASKET, *BREADTH, "herfindahl_index", "revenue_trend_90d", *RETURNS)
+INVOICES_BY_COUNTRY = "invoices_by_country"
 
 # Marks a gap statistic that too few purchases leave undefined; 0 would read as buying all the time.
 UNDEFINED_GAP = -1.0
@@ -168,7 +170,11 @@ def with_returns(baskets: DataFrame, cancellations: DataFrame) -> DataFrame:
 
 def top_markets(transactions: DataFrame, n_markets: int) -> list[str]:
     """The countries with the most transactions, biggest first; ties go to the lowest name."""
-    counts = transactions.where("country IS NOT NULL").groupBy("country").count()
+    return biggest_markets(transactions.where("country IS NOT NULL").groupBy("country").count(), n_markets)
+
+
+def biggest_markets(counts: DataFrame, n_markets: int) -> list[str]:
+    """`top_markets` from each `country` with its `count` of transactions."""
     return [row.country for row in counts.orderBy(F.desc("count"), "country").take(n_markets)]
 
 
@@ -177,19 +183,27 @@ def country_flags(n_markets: int) -> list[str]:
     return [*(f"country_{rank}" for rank in range(1, n_markets + 1)), "country_other"]
 
 
+def market_flags(country: Column, markets: Sequence[str], n_markets: int) -> dict[str, Column]:
+    """The `country_flags` of a country, which is among the others if it is null."""
+    rank = F.coalesce(F.array_position(constant(markets, "array<string>"), country), F.lit(0))
+    flagged_ranks = zip(country_flags(n_markets), [*range(1, n_markets + 1), 0], strict=True)
+    return {name: (rank == flagged).cast("int") for name, flagged in flagged_ranks}
+
+
+def model_inputs(n_markets: int) -> tuple[str, ...]:
+    """The churn model's inputs, in the order of `join_features`."""
+    return (*BEHAVIOUR, *country_flags(n_markets), "p_alive", "is_new_cohort")
+
+
 def country_features(transactions: DataFrame, markets: Sequence[str], n_markets: int) -> DataFrame:
     """Each customer's most frequent country, its group among `markets`, and the `country_flags`."""
     counts = transactions.groupBy("customer_id", "country").count()
     most_frequent_first = F.when(F.col("country").isNotNull(), F.struct(-F.col("count"), "country"))
     primary = counts.groupBy("customer_id").agg(F.min(most_frequent_first)["country"].alias("primary_country"))
 
-    rank = F.coalesce(F.array_position(constant(markets, "array<string>"), F.col("primary_country")), F.lit(0))
-    flagged_ranks = zip(country_flags(n_markets), [*range(1, n_markets + 1), 0], strict=True)
-    return primary.select(
-        "*",
-        F.when(rank > 0, F.col("primary_country")).otherwise(OTHER_MARKET).alias("country_group"),
-        *((rank == flagged).cast("int").alias(name) for name, flagged in flagged_ranks),
-    )
+    flags = market_flags(F.col("primary_country"), markets, n_markets)
+    group = F.when(flags["country_other"] == 0, F.col("primary_country")).otherwise(OTHER_MARKET)
+    return primary.withColumns({"country_group": group, **flags})
 
 
 def join_features(
@@ -199,28 +213,23 @@ def join_features(
 
     `known` is the activity as of the cut-off. A customer whom it lacks has nulls; see `fill_missing`.
     """
-    blocks = (
-        timing_features(known.clean_lines, cutoff, options.trend_days),
-        product_features(known.clean_lines),
-        with_returns(basket_features(known.transactions), known.cancellations),
-        country_features(known.transactions, markets, options.n_markets),
-    )
-    joined = reduce(lambda left, block: left.join(block, "customer_id", "left"), blocks, with_ratios(customers))
-    return joined.select(
-        "customer_id",
-        *RFM,
-        *RATIOS,
-        *GAPS,
-        *BASKET,
-        *BREADTH,
-        "herfindahl_index",
-        "revenue_trend_90d",
-        *RETURNS,
-        *country_flags(options.n_markets),
-        "p_alive",
-        *(["churned"] if "churned" in customers.columns else []),
-        "is_new_cohort",
-    )
+    countries = country_features(known.transactions, markets, options.n_markets)
+    joined = _with_behaviour(customers, known, cutoff, options).join(countries, "customer_id", "left")
+    label = ["churned"] if "churned" in customers.columns else []
+    flags = country_flags(options.n_markets)
+    return joined.select("customer_id", *BEHAVIOUR, *flags, "p_alive", *label, "is_new_cohort")
+
+
+def customer_profiles(customers: DataFrame, known: Activity, cutoff: date, options: Features) -> DataFrame:
+    """`customers` with those churn inputs that need no model: their `BEHAVIOUR`, filled, and `INVOICES_BY_COUNTRY`.
+
+    The stages of `holdfast.ml` add the country flags and `p_alive`.
+    """
+    counts = known.transactions.where("country IS NOT NULL").groupBy("customer_id", "country").count()
+    by_country = F.map_from_entries(F.collect_list(F.struct("country", "count"))).alias(INVOICES_BY_COUNTRY)
+    countries = counts.groupBy("customer_id").agg(by_country)
+    joined = _with_behaviour(customers, known, cutoff, options).join(countries, "customer_id", "left")
+    return fill_missing(joined.select(*dict.fromkeys([*customers.columns, *BEHAVIOUR, INVOICES_BY_COUNTRY])))
 
 
 def count_missing(features: DataFrame) -> int:
@@ -233,3 +242,12 @@ def count_missing(features: DataFrame) -> int:
 def fill_missing(features: DataFrame) -> DataFrame:
     """Turn every missing number into 0, since the learners take neither null nor NaN."""
     return features.fillna(0)
+
+
+def _with_behaviour(customers: DataFrame, known: Activity, cutoff: date, options: Features) -> DataFrame:
+    blocks = (
+        timing_features(known.clean_lines, cutoff, options.trend_days),
+        product_features(known.clean_lines),
+        with_returns(basket_features(known.transactions), known.cancellations),
+    )
+    return reduce(lambda left, block: left.join(block, "customer_id", "left"), blocks, with_ratios(customers))

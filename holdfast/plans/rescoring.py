@@ -1,58 +1,72 @@
-"""Scoring customers at a later date with saved models, without labels or retraining."""
+"""Scoring customers at a later date with a saved chain of models, without labels or retraining."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
-from holdfast.models.averaging import AveragedValueModel, load_value_model
-from holdfast.models.churn import ChurnModel
-from holdfast.models.value import SCORES, ValueModel
+from holdfast.ml import CalibratedTreesModel, MarketEncoder, MarketEncoderModel, chains
+from holdfast.models.value import SCORES
 from holdfast.operators.dependence import HABITS
-from holdfast.operators.features import Activity, fill_missing, join_features
+from holdfast.operators.features import Activity, customer_profiles, model_inputs
 from holdfast.operators.rfm import RFM, SUMMARY, customer_histories
 from holdfast.plans.stages import stored_activity
-from holdfast.settings import Features, Settings
+from holdfast.runtime import concurrently
+from holdfast.settings import Features, Settings, Windows
 from holdfast.sources.workspace import Workspace
 
 
-@dataclass(frozen=True)
-class ScoringModels:
-    """All that scoring needs from a training run, including the countries that its flags stood for."""
+def profiles_at(activity: Activity, windows: Windows, options: Features) -> DataFrame:
+    """What a chain needs of everyone who has bought by the cut-off, with `churned` if the windows have a holdout.
 
-    value: ValueModel | AveragedValueModel
-    churn: ChurnModel
-    markets: list[str]
-    feature_options: Features
+    The inputs come only from rows that have passed the guard against anything after the cut-off.
+    """
+    known = activity.as_of(windows.cutoff)
+    if windows.holdout_days:
+        customers = customer_histories(activity.transactions, windows).select(*SUMMARY, "churned")
+    else:
+        customers = customer_histories(known.transactions, windows).select(*SUMMARY)
+    return customer_profiles(customers, known, windows.cutoff, options)
 
-    @classmethod
-    def load(cls, workspace: Workspace) -> ScoringModels:
-        """The models that the value, feature and churn stages last saved."""
-        vocabulary = workspace.model("markets").required_manifest()
-        return cls(
-            load_value_model(workspace.spark, workspace.model("value").path()),
-            ChurnModel.load(workspace.spark, workspace.model("churn").path()),
-            vocabulary["markets"],
-            Features(**vocabulary["features"]),
-        )
 
-    def features_at(self, activity: Activity, cutoff: date, settings: Settings) -> DataFrame:
-        """The churn inputs, by the training run's rules, of everyone who has bought by `cutoff`."""
-        known = activity.as_of(cutoff)
-        summaries = customer_histories(known.transactions, settings.windows.unlabelled_at(cutoff))
-        customers = summaries.select(*SUMMARY, self.value.purchases.probability_alive().alias("p_alive"))
-        return fill_missing(join_features(customers, known, cutoff, self.markets, self.feature_options))
+def retention_chain(settings: Settings) -> Pipeline:
+    """From labelled `profiles_at` to value and churn risk: country flags, both value models and calibrated trees."""
+    n_markets = settings.features.n_markets
+    trees = chains.churn_estimator(model_inputs(n_markets), settings).setTestShare(settings.training.test_share)
+    return Pipeline(stages=[MarketEncoder(numMarkets=n_markets), *chains.value_stages(settings), trees])
 
-    def score(self, features: DataFrame, settings: Settings) -> DataFrame:
-        """The summary, purchase habits, value scores and `p_churn` for rows of `features_at`."""
-        valued = self.value.score(self.churn.score(features), settings.windows.holdout_days, settings.valuation)
-        return valued.select("customer_id", *RFM, *HABITS, *SCORES, "p_churn")
+
+def saved_chain(workspace: Workspace) -> PipelineModel:
+    """The models that the feature, value and churn stages last saved, as one chain."""
+    markets, value, churn = (workspace.model(name).path() for name in ("markets", "value", "churn"))
+    flags, valuation, trees = concurrently(
+        workspace.spark,
+        lambda: MarketEncoderModel.load(markets),
+        lambda: PipelineModel.load(value),
+        lambda: CalibratedTreesModel.load(churn),
+    )
+    return PipelineModel([flags, *valuation.stages, trees])
+
+
+def as_trained(workspace: Workspace, settings: Settings) -> Settings:
+    """`settings` with the cut-off and the feature rules under which the saved models were trained."""
+    saved = workspace.model("markets").required_manifest()
+    cutoff = date.fromisoformat(saved["cutoff"])
+    windows = Windows(cutoff, cutoff, saved["new_cohort_days"])
+    return replace(settings, windows=windows, features=Features(**saved["rules"]))
+
+
+def store_scores(chain: PipelineModel, profiles: DataFrame, workspace: Workspace) -> DataFrame:
+    """Write and return `rescored_customers`: each one's summary, purchase habits, value scores and `p_churn`."""
+    scores = chain.transform(profiles).select("customer_id", *RFM, *HABITS, *SCORES, "p_churn")
+    return workspace.table("rescored_customers").replace(scores)
 
 
 def rescore(workspace: Workspace, cutoff: date, settings: Settings) -> DataFrame:
-    """Score the workspace's loaded customers at `cutoff` with its saved models, into `rescored_customers`."""
-    models = ScoringModels.load(workspace)
-    features = models.features_at(stored_activity(workspace), cutoff, settings)
-    return workspace.table("rescored_customers").replace(models.score(features, settings))
+    """`store_scores` for the workspace's loaded customers at `cutoff`, under its saved models."""
+    trained = as_trained(workspace, settings)
+    profiles = profiles_at(stored_activity(workspace), trained.windows.unlabelled_at(cutoff), trained.features)
+    return store_scores(saved_chain(workspace), profiles, workspace)

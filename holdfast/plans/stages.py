@@ -10,15 +10,19 @@ from __future__ import annotations
 import logging
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
+from holdfast.ml import CalibratedTreesModel, MarketEncoderModel, chains
 from holdfast.models import fitting, forecasts, posterior
-from holdfast.models.attribution import Explainer
 from holdfast.models.averaging import AveragedValueModel
+from holdfast.models.churn import ChurnModel
 from holdfast.models.evaluation import CALIBRATED, RAW, benchmark
-from holdfast.models.value import PurchaseModel
+from holdfast.models.importance import rank_inputs
+from holdfast.models.search import Search
+from holdfast.models.value import SCORES, PurchaseModel
 from holdfast.operators import allocation, cleaning, dependence, features, metrics, rfm, segments, strategies
 from holdfast.operators.sampling import TEST
 from holdfast.runtime import concurrently, materialize
@@ -67,13 +71,22 @@ def value_stage(workspace: Workspace, settings: Settings) -> None:
     """
     spark, windows = workspace.spark, settings.windows
     histories = workspace.table("rfm_calibration").read()
-    fits = fitting.fit_both(histories, settings.valuation)
-    model = fitting.value_model(fits)
+    *estimators, valuation = chains.value_stages(settings)
+    fitted = concurrently(spark, *(partial(estimator.fit, histories) for estimator in estimators))
+    fits = {model.summary.likelihood: model.summary for model in fitted}
     if settings.sampler.scoring_draws:
-        model = _sampled_model(histories, workspace, settings)
-    workspace.model("value").publish(partial(model.save, spark))
-    scored = model.score(histories.select("customer_id", *rfm.RFM), windows.holdout_days, settings.valuation)
-    clv = workspace.table("clv").replace(scored.select("customer_id", *model.score_names))
+        sampled = _sampled_model(histories, workspace, settings)
+        chain = PipelineModel([chains.posterior_stage(sampled.draws, settings)])
+        purchases, score_names = sampled.purchases, sampled.score_names
+    else:
+        chain = PipelineModel([*fitted, valuation])
+        purchases, score_names = PurchaseModel(**fitted[0].estimates), SCORES
+    scored = chain.transform(histories.select("customer_id", *rfm.RFM))
+    clv, _ = concurrently(
+        spark,
+        lambda: workspace.table("clv").replace(scored.select("customer_id", *score_names)),
+        lambda: workspace.model("value").publish(chain.save),
+    )
 
     days = rfm.purchase_days(workspace.table("transactions").read(), windows)
     checked = materialize(
@@ -81,7 +94,7 @@ def value_stage(workspace: Workspace, settings: Settings) -> None:
         .join(rfm.holdout_counts(days), "customer_id", "left")
         .select("frequency", "predicted_purchases_holdout", "actual_holdout_purchases")
     )
-    tracking = forecasts.cumulative_tracking(histories, days, model.purchases, windows)
+    tracking = forecasts.cumulative_tracking(histories, days, purchases, windows)
     by_frequency = forecasts.holdout_calibration(checked)
     concurrently(
         spark,
@@ -90,11 +103,10 @@ def value_stage(workspace: Workspace, settings: Settings) -> None:
         lambda: workspace.report("holdout_calibration").write(by_frequency, forecasts.bucket_order()),
         lambda: workspace.report("cumulative_purchases").write(tracking, "day_offset"),
     )
-    return model
 
 
-def feature_stage(workspace: Workspace, settings: Settings, purchase_model: PurchaseModel | None = None) -> list[str]:
-    """Store the churn inputs and label as `features`; save and return the countries that got a flag.
+def feature_stage(workspace: Workspace, settings: Settings, purchase_model: PurchaseModel | None = None) -> None:
+    """Store the churn inputs and label as `features`, and save the countries that got a flag.
 
     `p_alive` comes from `purchase_model` if one is given, and otherwise from the value stage.
     """
@@ -108,14 +120,15 @@ def feature_stage(workspace: Workspace, settings: Settings, purchase_model: Purc
         customers = customers.join(workspace.table("clv").read().select("customer_id", "p_alive"), "customer_id")
 
     joined = materialize(features.join_features(customers, known, cutoff, markets, settings.features))
-    n_filled, _ = concurrently(
+    encoder = MarketEncoderModel(markets=markets, numMarkets=settings.features.n_markets)
+    trained = {"cutoff": cutoff.isoformat(), "new_cohort_days": settings.windows.new_cohort_days}
+    n_filled, *_ = concurrently(
         workspace.spark,
         lambda: features.count_missing(joined),
         lambda: workspace.table("features").replace(features.fill_missing(joined)),
+        lambda: workspace.model("markets").publish(encoder.save, rules=vars(settings.features), **trained),
     )
     log.info("filled %d missing feature values with 0", n_filled)
-    workspace.model("markets").publish(markets=markets, features=vars(settings.features))
-    return markets
 
 
 def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settings) -> None:
@@ -138,16 +151,15 @@ def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settin
         workspace.report("reliability_curves").write(curves, "score_name", "bin_no")
 
     def report_importance() -> None:
-        explainer = Explainer(spark, pooled.model.trees[0], pooled.model.inputs)
-        workspace.report("feature_importance").write(explainer.importance(pooled.training.test))
+        ranking = rank_inputs(pooled.model, pooled.training.test, settings.evaluation.n_shuffles, settings.seed)
+        workspace.report("feature_importance").write(ranking)
 
     concurrently(
         spark,
         report_reliability,
         report_importance,
         lambda: write_churn_metrics(result.metrics, workspace),
-        lambda: workspace.report("search_trials").write(pooled.search.table(spark)),
-        lambda: workspace.model("churn").publish(partial(pooled.model.save, spark)),
+        lambda: save_tuned_model(pooled.search, pooled.model, workspace),
         lambda: workspace.table("churn_scores").replace(scores),
     )
 
@@ -190,6 +202,17 @@ def allocation_stage(
     return plan
 
 
+def save_tuned_model(search: Search, model: ChurnModel, workspace: Workspace) -> None:
+    """Save the calibrated winner of a search, and report every setting with its number of trees and its curve."""
+    spark = workspace.spark
+    concurrently(
+        spark,
+        lambda: workspace.model("churn").publish(CalibratedTreesModel(model).setSetting(search.best.setting).save),
+        lambda: workspace.report("search_trials").write(search.table(spark)),
+        lambda: workspace.report("search_curves").write(search.curves(spark)),
+    )
+
+
 def write_churn_metrics(comparison: DataFrame, workspace: Workspace) -> DataFrame:
     """Write and return the benchmark, pooled track first and baselines before models."""
     return workspace.report("churn_metrics").write(comparison, "report_order", hide=["report_order"])

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.ml.chains import value_estimates
 from holdfast.models import fitting, forecasts, posterior
 from holdfast.models.averaging import score_under_draws
 from holdfast.models.likelihoods import PURCHASES, SPEND
 from holdfast.models.surface import Surface
-from holdfast.models.value import SCORES, SpendModel, ValueModel, has_valid_history, has_valid_spend
+from holdfast.models.value import SCORES, SpendModel, has_valid_history, has_valid_spend
 from holdfast.operators import features, rfm
 from holdfast.queries import inputs
 from holdfast.queries.inputs import STORED_MODEL
@@ -31,7 +33,7 @@ def lifetime_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stages up to value; return each customer's summary and scores beside the fitted parameters."""
     run = inputs.new_run(spark, data_dir)
     scores = run.value()
-    fitted = ValueModel.load(spark, run.workspace.model("value").path()).parameters
+    fitted = value_estimates(PipelineModel.load(run.workspace.model("value").path()))
     summaries = run.workspace.table("rfm_calibration").read().select("customer_id", *rfm.RFM)
     return summaries.join(scores, "customer_id").withColumns({name: F.lit(value) for name, value in fitted.items()})
 

@@ -12,29 +12,19 @@ from pyspark.sql import functions as F
 from holdfast.errors import ValidationError
 from holdfast.models import evaluation
 from holdfast.models.attribution import Explainer
-from holdfast.models.churn import ChurnModel, TrainingSet, input_names, with_probability
-from holdfast.models.importance import permutation_importance
-from holdfast.models.search import draw_settings, enough_trees, random_search
+from holdfast.models.churn import TrainingSet, input_names
+from holdfast.models.importance import permutation_importance, rank_inputs
+from holdfast.models.search import random_search
 from holdfast.operators.sampling import stratified_split
 from holdfast.queries import churn
 from holdfast.runtime import literal_table
-from holdfast.settings import DEFAULTS, SearchSpace, Training, Trees
+from holdfast.settings import DEFAULTS, Training, Trees
 from holdfast.sources.tables import table_path
 from tests.support import QUICK, pairwise_auc
 
 TREES = Trees(max_depth=4, column_share=1.0, min_leaf_weight=5, n_trees=4)
 
 
-@pytest.fixture(scope="module")
-def planted():
-    """Churn follows `strong` a lot and `weak` a little; `noise` and `constant` say nothing."""
-    random = np.random.default_rng(5)
-    strong, weak, noise = random.normal(size=(3, 1500))
-    churned = (random.random(1500) < 1 / (1 + np.exp(1 - 2.5 * strong - 1.5 * (weak > 0)))).astype("int32")
-    columns = {"strong": strong, "weak": weak > 0, "noise": noise, "constant": 7, "churned": churned}
-    return pd.DataFrame({"customer_id": np.arange(1500), **columns})
-
-
 @pytest.fixture(scope="module")
 def training(spark, planted):
     return TrainingSet(spark.createDataFrame(planted), QUICK.training, seed=1)
@@ -116,64 +106,6 @@ def test_test_labels_never_reach_a_fit(spark, planted, training, model):
     assert found == pytest.approx(expected)
 
 
-def test_a_saved_model_scores_the_same(spark, training, model, tmp_path):
-    model.save(spark, str(tmp_path))
-    reordered = training.test.select(*reversed(training.test.columns))
-    loaded = ChurnModel.load(spark, str(tmp_path))
-    assert by_customer(loaded.score(reordered)).p_churn.equals(by_customer(model.score(training.test)).p_churn)
-
-
-def test_settings_are_drawn_repeatably_without_repeats():
-    drawn = draw_settings(SearchSpace(), 30, seed=42)
-    assert len(set(drawn)) == 30
-    assert drawn == draw_settings(SearchSpace(), 30, seed=42) != draw_settings(SearchSpace(), 30, seed=1)
-    for setting in drawn:
-        assert all(getattr(setting, name) in values for name, values in vars(SearchSpace()).items())
-    assert len(draw_settings(SearchSpace((3, 3, 4), (0.1,), (1.0,), (1.0,), (1,)), 30, seed=42)) == 2
-
-
-def out_of_fold_aucs(training, setting):
-    def auc_on(fold):
-        trees = training.fit_trees(setting, without=fold)
-        held = with_probability(training.held_out(fold), trees, "p").select("p", "churned").toPandas()
-        return pairwise_auc(held.p, held.churned)
-
-    return [auc_on(fold) for fold in range(training.options.n_folds)]
-
-
-def test_the_search_reports_each_settings_out_of_fold_auc(spark, training):
-    search = random_search(training)
-    trial = search.trials[-1]
-    aucs = out_of_fold_aucs(training, trial.setting)
-    assert (trial.auc_mean, trial.auc_std) == pytest.approx((np.mean(aucs), np.std(aucs)))
-    table = search.table(spark).toPandas()
-    assert table[table.is_best].candidate_no.tolist() == [table.cv_auc_mean.idxmax() + 1]
-
-
-@pytest.mark.parametrize(("min_auc_gain", "n_trees"), [(-1.0, 4), (1.0, 1)])
-def test_trees_are_doubled_only_while_that_gains_enough(spark, planted, min_auc_gain, n_trees):
-    options = Training(n_folds=2, min_trees=1, max_trees=5, min_auc_gain=min_auc_gain)
-    assert enough_trees(TrainingSet(spark.createDataFrame(planted), options, seed=1)) == n_trees
-
-
-def test_the_full_search_judges_the_very_trees_that_it_hands_on(spark, sample_dir, sample_features, monkeypatch):
-    searches = []
-
-    def recorded(training):
-        searches.append((training, random_search(training)))
-        return searches[-1][1]
-
-    monkeypatch.setattr(churn, "random_search", recorded)
-    table = churn.random_search_cv(spark, sample_dir).toPandas()
-    ((training, search),) = searches
-    (best_auc,) = table[table.is_best].cv_auc_mean
-    assert training.options == DEFAULTS.training and table.candidate_no.tolist() == list(range(1, 31))
-    assert best_auc == pytest.approx(np.mean(out_of_fold_aucs(training, search.best.setting)))
-    assert best_auc > pairwise_auc(sample_features.days_since_last_purchase, sample_features.churned) - 0.02
-    assert all(trial.setting.n_trees == search.best.setting.n_trees >= 8 for trial in search.trials)
-    assert all(trees.getNumTrees == trial.setting.n_trees for trial in search.trials for trees in trial.fold_trees)
-
-
 @pytest.mark.parametrize("churn_rate", [0.1, 0.9])
 def test_no_leaf_is_lighter_than_the_setting_says(spark, planted, tmp_path, churn_rate):
     skewed = planted.assign(churned=(np.random.default_rng(0).random(len(planted)) < churn_rate).astype("int32"))
@@ -241,6 +173,16 @@ def test_permutation_importance_matches_shuffling_in_memory(spark, training, mod
     assert (found.baseline_auc["noise"], found.n_test["noise"]) == pytest.approx((baseline, 300))
 
 
+def test_inputs_are_ranked_by_shuffling_only_if_their_explanation_fails(training, model, monkeypatch, caplog):
+    def fail(*_):
+        raise RuntimeError("failed on purpose")
+
+    assert "mean_abs_attribution" in rank_inputs(model, training.test, 2, seed=0).columns
+    monkeypatch.setattr(Explainer, "attributions", fail)
+    leader = rank_inputs(model, training.test, 2, seed=0).first()
+    assert leader.feature == "strong" and leader.mean_auc_drop > 0.2 and "failed on purpose" in caplog.text
+
+
 def test_a_single_label_gives_a_constant_model_with_nothing_to_explain(spark, planted):
     training = TrainingSet(spark.createDataFrame(planted.head(40).assign(churned=0)), QUICK.training, seed=1)
     model = training.fit_calibrated(random_search(training).best.setting)

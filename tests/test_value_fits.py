@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from holdfast.errors import ValidationError
+from holdfast.ml import GammaGamma
 from holdfast.models import fitting, posterior
 from holdfast.models.likelihoods import PURCHASES, SPEND
 from holdfast.models.surface import EVERYONE, Surface
@@ -139,7 +140,7 @@ def test_a_base_without_repeat_buyers_is_fitted_but_not_trusted(spark, caplog):
     assert "has not converged" in caplog.text
     assert not any(row.trusted for row in fitting.diagnostics(spark, fits).collect())
     with pytest.raises(ValidationError, match="repeat buyer"):
-        fitting.value_model(fits)
+        GammaGamma().fit(idle)
 
 
 def test_spend_that_follows_frequency_is_warned_about(spark, customers, caplog):
