@@ -1,15 +1,16 @@
 """Tables that are kept current from deliveries of order lines, which may be late or repeated.
 
-A ledger keeps every distinct line once. Each table derived from it notes the last source version that it
-reflects, and recomputes only the keys that later versions touch. A merge is thus idempotent by content:
-after a stop at any point, or for a delivery sent twice, the remedy is simply to merge again.
+A ledger keeps every distinct line once. Each table derived from it notes the last batch that it reflects, recomputes
+only the keys that later batches touch, and rewrites only the partitions that hold them. A merge is thus idempotent by
+content: after a stop at any point, or for a delivery sent twice, the remedy is simply to merge again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,55 +20,60 @@ from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
 from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
+from holdfast.operators.features import up_to
 from holdfast.runtime import materialize
-from holdfast.settings import Cleaning, Settings, Windows
+from holdfast.settings import Cleaning, Settings
 from holdfast.sources.schemas import LINE
-from holdfast.sources.workspace import PartedTable, Workspace
+from holdfast.sources.workspace import BatchTable, Output, PartitionBy, Workspace
 
 # Up to this many 8-byte key hashes are broadcast; more are joined by a shuffle, where Spark splits hot keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Tables of invoices and of customers are kept in this many parts.
-N_KEY_PARTS = 16
+# Customers are partitioned in ranges of this many ids, which start over after this many partitions.
+IDS_PER_RANGE, N_RANGES = 100_000, 1024
+
+# The month of the rows that have no date.
+UNDATED = 0
 
 # The first and the last day of a period.
 Span = tuple[date, date]
 
 
 class ChangedKeys:
-    """The keys of some changed rows, for finding their stored rows without shuffling a whole table.
+    """The keys of some changed rows, for finding their stored rows without shuffling those.
 
-    Keys are matched by hash, so a rare further key may come along, and then also with all of its rows.
-    The same pass finds the `days` of the changes and the `parts` that hold their keys, if those are given.
+    Keys are matched by hash, so a rare further key may come along. The same pass finds the `days` of the changes.
     """
 
-    def __init__(
-        self, changes: DataFrame, key: Sequence[str], day: Column | None = None, part: Column | None = None
-    ) -> None:
+    def __init__(self, changes: DataFrame, key: Sequence[str], day: str | None = None) -> None:
         self._hash = F.xxhash64(*key)
-        noted = F.lit(day).cast("date").alias("_key_day"), F.lit(part).cast("int").alias("_key_part")
-        hashes = materialize(changes.select(self._hash.alias("_key_hash"), *noted).distinct())
-        counts = hashes.groupBy("_key_day", "_key_part").count().collect()
-        self._hashes = F.broadcast(hashes) if sum(n for _, _, n in counts) <= MAX_BROADCAST_KEYS else hashes
-        self.days, self.parts = {row[0] for row in counts} - {None}, {row[1] for row in counts}
+        noted = (F.col(day) if day else F.lit(None)).cast("date").alias("_key_day")
+        hashes = materialize(changes.select(self._hash.alias("_key_hash"), noted).distinct())
+        counts = dict(hashes.groupBy("_key_day").count().collect())
+        self._hashes = F.broadcast(hashes) if sum(counts.values()) <= MAX_BROADCAST_KEYS else hashes
+        self.days = counts.keys() - {None}
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The `stored` rows that have one of the keys."""
         return stored.join(self._hashes, self._hash == F.col("_key_hash"), "left_semi")
 
+    def other_rows(self, stored: DataFrame) -> DataFrame:
+        """The `stored` rows that `rows_of` leaves."""
+        return stored.join(self._hashes, self._hash == F.col("_key_hash"), "left_anti")
+
 
 class LineLedger:
-    """Distinct order lines, parted by month and sorted by time: a copy has its original's date however late it is."""
+    """Distinct order lines by month, sorted by time: a copy has its original's date however late it is."""
 
     def __init__(self, workspace: Workspace, name: str) -> None:
-        self.table = workspace.parted_table(name, _month("invoice_date"), order=["invoice_date"])
+        self.table = workspace.batch_table(name, _by_month("invoice_date"))
 
     def add(self, lines: DataFrame) -> None:
         """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared."""
         offered = lines.withColumn("_stored", F.lit(False))
         if self.table.version():
-            invoices = ChangedKeys(lines, INVOICE_KEY, day=F.col("invoice_date"))
-            stored = invoices.rows_of(self.during(_each(invoices.days)))
+            invoices = ChangedKeys(lines, INVOICE_KEY, day="invoice_date")
+            stored = invoices.rows_of(self.on_days(invoices.days))
             offered = offered.unionByName(stored.withColumn("_stored", F.lit(True)))
         others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
         self.table.append(offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored"))
@@ -75,105 +81,121 @@ class LineLedger:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def during(self, spans: Iterable[Span]) -> DataFrame:
-        """The stored lines of some periods, and the undated ones. The files of other months are not opened."""
-        joined = _joined(spans)
-        months = {month for first, last in joined for month in range(_month_of(first), _month_of(last) + 1)}
-        tests = (f"invoice_date BETWEEN TIMESTAMP_NTZ '{a}' AND TIMESTAMP_NTZ '{z} 23:59:59.999999'" for a, z in joined)
-        return self.table.read({0, *months}).where(" OR ".join(["invoice_date IS NULL", *tests]))
+    def on_days(self, days: set[date]) -> DataFrame:
+        """The stored lines of some days, and the undated ones. The files of other months are not opened."""
+        spans = _spans(days)
+        tests = (f"invoice_date BETWEEN TIMESTAMP_NTZ '{a}' AND TIMESTAMP_NTZ '{z} 23:59:59.999999'" for a, z in spans)
+        return self.table.read({UNDATED, *map(_month_of, days)}).where(" OR ".join(["invoice_date IS NULL", *tests]))
 
 
 class Transactions:
-    """One row per customer and invoice, equal to a full rebuild from all the lines merged so far.
+    """One row per customer and invoice, by month, equal to a full rebuild from all the lines merged so far.
 
-    Invoices are numbered in sequence, so those that differ only in their last three characters share a part.
+    A late line may belong to an invoice of any month. Invoices are numbered in sequence, so a small side table lists
+    the months in which each series of a thousand numbers has lines, and a merge opens only those.
     """
 
     def __init__(self, workspace: Workspace, rules: Cleaning) -> None:
         self._rules = rules
         self._ledger = LineLedger(workspace, "delivered_lines")
-        series = _key_part(F.expr("left(invoice, length(invoice) - 3)"))
-        self.table = workspace.parted_table("merged_transactions", series, INVOICE_KEY, order=["invoice_date"])
+        self._series_months = workspace.batch_table("invoice_series_months")
+        self.table = workspace.partitioned_table("merged_transactions", _by_month("invoice_date"))
 
     def merge(self, delivery: DataFrame, delivery_no: int) -> None:
         """Insert new invoices and update those that gain lines, noting the first and last delivery to add one."""
         self._ledger.add(sale_lines(delivery, self._rules).withColumn("delivery_no", F.lit(delivery_no)))
-        _catch_up(self.table, self._ledger.table, self._totals, lambda new: self._totals(self._whole_invoices(new)))
+        lines = self._ledger.table
+        if (new := _pending(lines, self._series_months)) is not None:
+            listed = new.select(_invoice_series(), _month("invoice_date").alias("month")).dropna().distinct()
+            self._series_months.append(listed, reflects=lines.version())
+        if not self.table.version():
+            self.table.replace(self._totals(lines.read()), reflects=lines.version())
+        elif (new := _pending(lines, self.table)) is not None:
+            self._update(new)
 
     def read(self) -> DataFrame:
-        """The current transactions, without the last day that only serves later merges."""
-        return self.table.read().drop("last_day")
+        return self.table.read()
+
+    def _update(self, new: DataFrame) -> None:
+        """Total the invoices that gained a line anew. An earlier line can move one out of its month."""
+        lines = self._ledger.table
+        listed = self._series_months.read().join(new.select(_invoice_series()).distinct(), "series", "left_semi")
+        earlier = lines.read(_distinct(listed, "month"), up_to=self.table.manifest()["reflects"])
+        known = ChangedKeys(new, INVOICE_KEY).rows_of(earlier).withColumn("is_new", F.lit(False))
+        totals = self._totals(
+            known.unionByName(new.withColumn("is_new", F.lit(True))),
+            F.expr("bool_or(is_new) AS has_gained"),
+            F.when(~F.bool_and("is_new"), _month("min(invoice_date) FILTER (WHERE NOT is_new)")).alias("old_month"),
+        )
+        changed = materialize(totals.where("has_gained"))
+        months = _distinct(changed, F.explode(F.array(_month("invoice_date"), "old_month")))
+        updated = changed.drop("has_gained", "old_month")
+        unchanged = self.table.read(months).join(updated, list(INVOICE_KEY), "left_anti")
+        self.table.replace(updated.unionByName(unchanged), months, reflects=lines.version())
 
     @staticmethod
-    def _totals(lines: DataFrame) -> DataFrame:
+    def _totals(lines: DataFrame, *more: Column) -> DataFrame:
         deliveries = F.min("delivery_no").alias("first_delivery"), F.max("delivery_no").alias("last_delivery")
-        return invoice_totals(lines, *deliveries, F.expr("date(max(invoice_date)) AS last_day"))
-
-    def _whole_invoices(self, new_lines: DataFrame) -> DataFrame:
-        """All lines of the invoices that gained one, read from just the days that these invoices span."""
-        invoices = ChangedKeys(new_lines, INVOICE_KEY, day=F.col("invoice_date"), part=self.table.part)
-        known = invoices.rows_of(self.table.written_after(0, invoices.parts)).where("invoice_date IS NOT NULL")
-        spans = known.groupBy(F.expr("date(invoice_date)")).agg(F.max("last_day")).collect()
-        return invoices.rows_of(self._ledger.during([*_each(invoices.days), *spans]))
+        return invoice_totals(lines, *deliveries, *more)
 
 
 class CustomerSummaries:
-    """RFM summaries of `Transactions` at a cut-off that moves forward."""
+    """RFM summaries of `Transactions` at a cut-off that moves forward.
+
+    Each customer's purchases are also kept totalled by month. So only the transactions of the months that have changed,
+    or that the cut-off has passed through, are read again.
+    """
 
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
         self._windows = settings.windows
         self.transactions = Transactions(workspace, settings.cleaning)
+        self._months = workspace.partitioned_table("customer_months", _by_month("first_day"))
         self.table = workspace.table("customer_summaries")
 
     def roll_forward(self, cutoff: date) -> DataFrame:
         """Store and return the summaries at `cutoff` of all that `transactions` has merged."""
         stored, source = self.table.manifest(), self.transactions.table
-        wanted = {"cutoff": cutoff.isoformat(), "source_version": source.version()}
+        wanted = {"cutoff": cutoff.isoformat(), "reflects": source.partition_versions()}
         if wanted.items() <= stored.items():
             return self.table.read()
-        if stored and date.fromisoformat(stored["cutoff"]) <= cutoff:
-            summaries = self._advanced(date.fromisoformat(stored["cutoff"]), cutoff, stored["source_version"])
+        stale = _stale_months(self._months.manifest(), wanted)
+        days = _purchase_days(source.read(stale), cutoff).withColumn("month", _month("purchase_day"))
+        self._months.replace(_fold_days(days, "customer_id", "month").drop("month"), stale, **wanted)
+
+        if stored and stored["cutoff"] <= wanted["cutoff"]:
+            # The customers of the stale months are recomputed; all others just grow older.
+            changed = ChangedKeys(self._months.read(_stale_months(stored, wanted)), ["customer_id"])
+            age = F.col("t") + (cutoff - date.fromisoformat(stored["cutoff"])).days
+            older = changed.other_rows(self.table.read()).withColumn("t", age).drop("is_new_cohort")
+            summaries = self._summarise(changed.rows_of(self._months.read()), cutoff).unionByName(older)
         else:
-            summaries = self._summarise(source.read(), cutoff)
-        return self.table.replace(summaries, **wanted)
-
-    def _advanced(self, previous: date, cutoff: date, source_version: int) -> DataFrame:
-        """Recompute the customers with changed or newly included transactions; all others just grow older."""
-        transactions = self.transactions.table.read()
-        included = rfm.split_windows(self.transactions.table.written_after(0), Windows(previous, cutoff))
-        changed = self.transactions.table.written_after(source_version).unionByName(
-            included.where(F.col("window_name") == rfm.HOLDOUT).drop("window_name")
-        )
-        recomputed = self._summarise(ChangedKeys(changed, ["customer_id"]).rows_of(transactions), cutoff)
-
-        age = F.col("t") + (cutoff - previous).days
-        older = self.table.read().withColumns({"t": age, "is_new_cohort": age <= self._windows.new_cohort_days})
-        return (
-            recomputed.alias("new")
-            .join(older.alias("old"), "customer_id", "full")
-            .select("customer_id", *(F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in rfm.SUMMARY[1:]))
-        )
+            summaries = self._summarise(self._months.read(), cutoff)
+        is_new = F.col("t") <= self._windows.new_cohort_days
+        return self.table.replace(summaries.withColumn("is_new_cohort", is_new), **wanted)
 
-    def _summarise(self, transactions: DataFrame, cutoff: date) -> DataFrame:
-        return rfm.customer_histories(transactions, self._windows.unlabelled_at(cutoff)).select(*rfm.SUMMARY)
+    @staticmethod
+    def _summarise(months: DataFrame, cutoff: date) -> DataFrame:
+        return _with_rfm(_fold_days(_as_days(months), "customer_id"), cutoff).select("customer_id", *rfm.RFM)
 
 
 class DailyTotals:
-    """`daily_totals` of all clean lines so far; a late line corrects its own day."""
+    """`daily_totals` of all clean lines so far; a late line corrects its own day. The calendar bounds the table."""
 
     def __init__(self, workspace: Workspace, rules: Cleaning) -> None:
         self._rules = rules
         self._ledger = LineLedger(workspace, "daily_totals_lines")
-        self.table = workspace.parted_table("daily_totals", F.year("purchase_day"), key=["purchase_day"])
+        self.table = workspace.table("daily_totals")
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the days on which raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
-        _catch_up(self.table, self._ledger.table, daily_totals, self._days_of)
-
-    def _days_of(self, new_lines: DataFrame) -> DataFrame:
-        days = new_lines.selectExpr("date(invoice_date)").dropna().distinct().collect()
-        return daily_totals(self._ledger.during(_each(day for (day,) in days)))
+        lines = self._ledger.table
+        if not self.table.version():
+            self.table.replace(daily_totals(lines.read()), reflects=lines.version())
+        elif (new := _pending(lines, self.table)) is not None:
+            days = _distinct(new, F.expr("date(invoice_date)"))
+            unchanged = self.table.read().where(~F.col("purchase_day").isin(days))
+            self.table.replace(daily_totals(self._ledger.on_days(days)).union(unchanged), reflects=lines.version())
 
 
 class CustomerActivity:
@@ -185,59 +207,53 @@ class CustomerActivity:
     """
 
     def __init__(self, workspace: Workspace, settings: Settings, model: PurchaseModel, cutoff: date) -> None:
-        self._rules, self._windows, self._model = settings.cleaning, settings.windows.unlabelled_at(cutoff), model
+        self._rules, self._cutoff, self._model = settings.cleaning, cutoff, model
         self._ledger = LineLedger(workspace, "customer_activity_lines")
-        self._days = workspace.parted_table("customer_activity_days", _month("purchase_day"), order=["purchase_day"])
-        self.table = workspace.parted_table("customer_activity", _key_part(F.col("customer_id")), key=["customer_id"])
+        self._days = workspace.batch_table("customer_activity_days", _by_month("invoice_date"))
+        self._range = F.expr(f"pmod(customer_id DIV {IDS_PER_RANGE}, {N_RANGES})")
+        by_range = PartitionBy("id_range", self._range, order="customer_id")
+        self.table = workspace.partitioned_table("customer_activity", by_range)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the customers for whom raw order lines bring something new."""
         self._ledger.add(sale_lines(delivery, self._rules))
-        _catch_up(self._days, self._ledger.table, self._day_revenue_of, self._day_revenue_of, basis=self._windows)
-        _catch_up(self.table, self._days, self._built, self._updated, basis=(self._windows, self._model))
+        if (new := _pending(self._ledger.table, self._days)) is not None:
+            self._days.append(self._day_entries(new), reflects=self._ledger.table.version())
+
+        details = {"basis": repr((self._cutoff, self._model)), "reflects": self._days.version()}
+        if self.table.manifest().get("basis") != details["basis"]:
+            self.table.replace(self._summarise(_purchase_days(self._days.read(), self._cutoff)), **details)
+        elif (new := _pending(self._days, self.table)) is not None:
+            self._update(up_to(new, self._cutoff), details)
 
     def read(self) -> DataFrame:
         """The current summaries, without the two revenues that only serve later merges."""
         return self.table.read().drop("first_revenue", "repeat_revenue")
 
-    def _day_revenue_of(self, new_lines: DataFrame) -> DataFrame:
-        purchases = new_lines.withColumnRenamed("line_revenue", "revenue")
-        return rfm.purchase_days(purchases, self._windows).select("customer_id", "purchase_day", "revenue")
-
-    def _built(self, entries: DataFrame) -> DataFrame:
-        days = entries.groupBy("customer_id", "purchase_day").agg(F.sum("revenue").alias("revenue"))
-        return self._summarise(days.withColumn("n_days", F.lit(1)))
-
-    def _updated(self, new_entries: DataFrame) -> DataFrame:
-        """A day is new if all its stored entries are. A stored summary stands for its first day and for the rest."""
-        customers = ChangedKeys(new_entries, ["customer_id"], day=F.col("purchase_day"), part=self.table.part)
-        same_days = self._days.read(map(_month_of, customers.days)).where(F.col("purchase_day").isin(customers.days))
-        stored_entries = customers.rows_of(same_days).select("customer_id", "purchase_day", F.lit(1).alias("n_earlier"))
-        entries = new_entries.withColumn("n_earlier", F.lit(-1)).unionByName(stored_entries, allowMissingColumns=True)
-        added = entries.groupBy("customer_id", "purchase_day").agg(
-            F.expr("sum(revenue) AS revenue"), F.expr("bigint(sum(n_earlier) = 0) AS n_days")
-        )
-        so_far = customers.rows_of(self.table.read(customers.parts)).selectExpr(
-            "customer_id", "stack(2, first_day, first_revenue, 1L, last_day, repeat_revenue, frequency)"
+    @staticmethod
+    def _day_entries(lines: DataFrame) -> DataFrame:
+        """Revenue per customer and day. Midnight has an entry of its own, as a cut-off can end there."""
+        day, after_midnight = F.expr("date(invoice_date) AS day"), F.expr("invoice_date > date(invoice_date)")
+        entries = lines.where("invoice_date IS NOT NULL").groupBy("customer_id", day, after_midnight)
+        totals = entries.agg(F.min("invoice_date").alias("invoice_date"), F.sum("line_revenue").alias("revenue"))
+        return totals.select("customer_id", "invoice_date", "revenue")
+
+    def _update(self, new: DataFrame, details: dict[str, Any]) -> None:
+        customers, ranges = ChangedKeys(new, ["customer_id"], day="invoice_date"), _distinct(new, self._range)
+        earlier = self._days.read(map(_month_of, customers.days), up_to=self.table.manifest()["reflects"])
+        known_days = _purchase_days(customers.rows_of(earlier), self._cutoff).selectExpr(
+            "customer_id", "purchase_day", "true AS is_known"
         )
-        return self._summarise(added.union(so_far))
+        added = _purchase_days(new, self._cutoff).join(known_days, ["customer_id", "purchase_day"], "left")
+        added = added.withColumn("n_days", F.expr("bigint(is_known IS NULL)")).drop("is_known")
+
+        stored = self.table.read(ranges)
+        updated = self._summarise(added.unionByName(_as_days(customers.rows_of(stored))))
+        self.table.replace(updated.unionByName(customers.other_rows(stored)), ranges, **details)
 
     def _summarise(self, days: DataFrame) -> DataFrame:
-        day, first_day = F.col("purchase_day"), F.col("first_day")
-        totals = (
-            days.withColumn("first_day", F.min(day).over(Window.partitionBy("customer_id")))
-            .groupBy("customer_id", "first_day")
-            .agg(
-                F.max(day).alias("last_day"),
-                (F.sum("n_days") - 1).alias("frequency"),
-                F.datediff(F.max(day), first_day).cast("bigint").alias("recency"),
-                F.datediff(F.lit(self._windows.cutoff), first_day).cast("bigint").alias("t"),
-                F.sum(F.when(day == first_day, F.col("revenue"))).alias("first_revenue"),
-                sum_or_zero(F.when(day > first_day, F.col("revenue"))).alias("repeat_revenue"),
-            )
-        )
-        monetary_value = ratio_or_zero("repeat_revenue", "frequency")
-        return totals.withColumns({"monetary_value": monetary_value, "p_alive": self._model.probability_alive()})
+        summaries = _with_rfm(_fold_days(days, "customer_id"), self._cutoff)
+        return summaries.withColumn("p_alive", self._model.probability_alive())
 
 
 def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame]:
@@ -246,49 +262,85 @@ def split_deliveries(lines: DataFrame, starts: Sequence[date]) -> list[DataFrame
     return [lines.where(~earlier & by_now) for earlier, by_now in pairwise(arrived_before)]
 
 
-def _catch_up(
-    target: PartedTable,
-    source: PartedTable,
-    build: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame], DataFrame],
-    basis: object = None,
-) -> None:
-    """Write to `target` what `update` makes of the source rows that it does not reflect yet.
+def _pending(source: BatchTable, target: Output) -> DataFrame | None:
+    """The rows of `source` that `target` does not reflect yet; None if it exists and is up to date."""
+    done = target.manifest().get("reflects", 0)
+    return source.read(after=done) if not done or source.folders(after=done) else None
 
-    A target that is new, was derived on another `basis`, or whose source has been rebuilt since, gets what `build`
-    makes of the whole source.
-    """
-    stored, source_build = target.manifest(), source.manifest().get("build_no", 0)
-    details = {"basis": repr((basis, source_build)), "source_version": source.version()}
-    if stored.get("basis") != details["basis"]:
-        target.replace(build(source.read()), build_no=stored.get("build_no", 0) + 1, **details)
-    elif source.changed_after(stored["source_version"]):
-        target.append(update(source.written_after(stored["source_version"])), build_no=stored["build_no"], **details)
 
+def _stale_months(stored: dict[str, Any], wanted: dict[str, Any]) -> set[int]:
+    """The months whose transactions differ between two states, or that lie between the states' cut-offs."""
+    before, now = stored.get("reflects", {}), wanted["reflects"]
+    rewritten = {int(month) for month in before | now if before.get(month) != now.get(month)}
+    first, last = sorted(date.fromisoformat(state["cutoff"]) for state in (stored or wanted, wanted))
+    passed = range(_month_of(first), _month_of(last) + 1) if first < last else ()
+    return rewritten | {int(month) for month in now if int(month) in passed}
 
-def _key_part(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(N_KEY_PARTS))
 
+def _purchase_days(purchases: DataFrame, cutoff: date) -> DataFrame:
+    days = up_to(purchases, cutoff).groupBy("customer_id", F.expr("date(invoice_date) AS purchase_day"))
+    return days.agg(F.sum("revenue").alias("revenue"), F.expr("1L AS n_days"))
 
-def _month(column: str) -> Column:
-    """`_month_of` a column's day; 0 where it is null."""
-    return F.expr(f"coalesce(year({column}) * 100 + month({column}), 0)")
 
+def _fold_days(days: DataFrame, *keys: str) -> DataFrame:
+    """Per group of `_purchase_days`: its first and last day, `frequency`, and the revenue of the first and the rest."""
+    day, first_day = F.col("purchase_day"), F.col("first_day")
+    return (
+        days.withColumn("first_day", F.min(day).over(Window.partitionBy(*keys)))
+        .groupBy(*keys, "first_day")
+        .agg(
+            F.max(day).alias("last_day"),
+            (F.sum("n_days") - 1).alias("frequency"),
+            F.sum(F.when(day == first_day, F.col("revenue"))).alias("first_revenue"),
+            sum_or_zero(F.when(day > first_day, F.col("revenue"))).alias("repeat_revenue"),
+        )
+    )
 
-def _month_of(day: date) -> int:
-    return day.year * 100 + day.month
+
+def _as_days(folded: DataFrame) -> DataFrame:
+    """Each result of `_fold_days` as two rows, for its first day and for the rest, so that it can be folded again."""
+    both = "stack(2, first_day, first_revenue, 1L, last_day, repeat_revenue, frequency)"
+    return folded.selectExpr("customer_id", f"{both} AS (purchase_day, revenue, n_days)")
+
+
+def _with_rfm(folded: DataFrame, cutoff: date) -> DataFrame:
+    return folded.withColumns(
+        {
+            "recency": F.datediff("last_day", "first_day").cast("bigint"),
+            "t": F.datediff(F.lit(cutoff), "first_day").cast("bigint"),
+            "monetary_value": ratio_or_zero("repeat_revenue", "frequency"),
+        }
+    )
+
+
+def _distinct(rows: DataFrame, column: Column | str) -> set:
+    """The values other than null of a column of days, months or id ranges, whose number is bounded."""
+    return {value for (value,) in rows.select(column).distinct().collect()} - {None}
 
 
-def _each(days: Iterable[date]) -> list[Span]:
-    return [(day, day) for day in days]
+def _invoice_series() -> Column:
+    return F.expr("left(invoice, length(invoice) - 3) AS series")
+
+
+def _by_month(time: str) -> PartitionBy:
+    return PartitionBy("month", _month(time), order=time)
+
+
+def _month(time: str) -> Column:
+    """`_month_of` a time that is given in SQL."""
+    return F.expr(f"coalesce(year({time}) * 100 + month({time}), {UNDATED})")
+
+
+def _month_of(day: date) -> int:
+    return day.year * 100 + day.month
 
 
-def _joined(spans: Iterable[Span]) -> list[Span]:
-    """The same days as the fewest periods."""
-    joined: list[Span] = []
-    for first, last in sorted(spans):
-        if joined and (first - joined[-1][1]).days <= 1:
-            joined[-1] = joined[-1][0], max(joined[-1][1], last)
+def _spans(days: Iterable[date]) -> list[Span]:
+    """Distinct days as the fewest periods."""
+    spans: list[Span] = []
+    for day in sorted(days):
+        if spans and (day - spans[-1][1]).days == 1:
+            spans[-1] = spans[-1][0], day
         else:
-            joined.append((first, last))
-    return joined
+            spans.append((day, day))
+    return spans

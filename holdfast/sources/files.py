@@ -24,6 +24,12 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a pattern, relative to the folder."""
+        depth = pattern.count("/") + 1
+        matches = (status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or ())
+        return ["/".join(path.split("/")[-depth:]) for path in matches]
+
     def arrow_uri(self) -> str:
         """The folder as `pyarrow.fs` finds it inside a task, with the scheme under which Spark sees it."""
         return re.sub("^s3[an]:", "s3:", self._files.makeQualified(self._root).toUri().toASCIIString())

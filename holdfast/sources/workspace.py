@@ -8,13 +8,13 @@ deleted or overwritten in place. One job at a time may write to a workspace.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterable, Sequence
-from itertools import count
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.errors import InputError
@@ -24,7 +24,7 @@ from holdfast.sources.files import Folder
 log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
-_VERSION, _PART, _WRITTEN = "version", "part", "written_in"
+_VERSION = "version"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -32,9 +32,6 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# For each part of a `PartedTable`, oldest rows first: a version that holds rows of it, and their number of merges.
-_Parts = dict[str, list[list[int]]]
-
 
 class Output:
     """One named output and its versions."""
@@ -48,8 +45,8 @@ class Output:
     def manifest(self) -> dict[str, Any]:
         """What was recorded with the newest finished version; empty if there is none."""
         for version in range(self._newest_started(), 0, -1):
-            if self._folder.holds(name := f"{_VERSION}={version}/{_MANIFEST}"):
-                return self._folder.read_json(name)
+            if self._is_done(version):
+                return self._folder.read_json(f"{_VERSION}={version}/{_MANIFEST}")
         return {}
 
     def required_manifest(self) -> dict[str, Any]:
@@ -91,6 +88,13 @@ class Output:
     def _path_of(self, version: int) -> str:
         return f"{self.root}/{_VERSION}={version}"
 
+    def _is_done(self, version: int) -> bool:
+        return self._folder.holds(f"{_VERSION}={version}/{_MANIFEST}")
+
+    def _read_parquet(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self.required_manifest()["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
+
 
 class Report(Output):
     """A CSV report with a header; nulls are empty fields."""
@@ -130,93 +134,80 @@ class Table(Output):
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        manifest = self.required_manifest()
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(self._path_of(manifest[_VERSION]))
+        return self._read_parquet([self.path()])
 
 
-class PartedTable(Output):
-    """A Parquet table for frequent small writes, in numbered parts of which a read opens only those it asks for.
+class PartitionBy(NamedTuple):
+    """Folders `name=value`, for a whole, non-null `value`. Files are sorted by `order`, for filters to skip by."""
 
-    The manifest lists, for each part, the versions that hold its rows. Whenever `MERGE_AT` of them have been merged
-    equally often, they are merged into one. So the live versions, and the times that a row is rewritten, grow only
-    with the logarithm of the writes. With a `key`, a row supersedes the earlier one of that key, in the same part.
-    """
+    name: str
+    value: Column
+    order: str
 
-    MERGE_AT = 8
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Rebalancing gives a small partition one file, and divides a large one among tasks."""
+        dealt = rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+        dealt.sortWithinPartitions(self.name, self.order).write.partitionBy(self.name).parquet(path)
 
-    def __init__(
-        self, spark: SparkSession, root: str, part: Column, key: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> None:
-        """`part` gives each row's whole, non-null part number. Files are sorted by `order`, for filters to skip by."""
-        super().__init__(spark, root)
-        self.part, self._key, self._order = part.cast("int"), list(key), order
 
-    def replace(self, rows: DataFrame, **details: Any) -> None:
-        """Make `rows` the whole table."""
-        self._write(self._stamped(rows), {}, 0, details)
+class BatchTable(Output):
+    """A Parquet table that only grows: each batch is a version, and the table is all the finished ones."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: PartitionBy | None = None) -> None:
+        super().__init__(spark, root)
+        self._partition_by = partition_by
 
     def append(self, rows: DataFrame, **details: Any) -> None:
-        """Add `rows`, all or none. A write without rows leaves nothing for later reads to open."""
-        self._write(self._stamped(rows), self.manifest().get("parts", {}), 0, details)
-        for tier in count():
-            live = self.manifest()["parts"]
-            equals = {part: [entry for entry in entries if entry[1] == tier] for part, entries in live.items()}
-            full = {part: entries for part, entries in equals.items() if len(entries) >= self.MERGE_AT}
-            if not full:
-                break
-            rest = {part: [entry for entry in live[part] if entry not in full.get(part, ())] for part in live}
-            self._write(self._newest(self._scan(full)), rest, tier + 1, details)
-
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of some parts or all. Only the later, smaller versions are sorted by key."""
-        live = self._live(parts)
-        later = {part: entries[1:] for part, entries in live.items() if entries[1:]}
-        if not (self._key and later):
-            return self._scan(live).drop(_WRITTEN)
-        oldest, changes = self._scan({part: entries[:1] for part, entries in live.items()}), self._scan(later)
-        unchanged = oldest.join(changes, self._key, "left_anti").select(*oldest.columns)
-        return unchanged.unionByName(self._newest(changes)).drop(_WRITTEN)
-
-    def written_after(self, version: int, parts: Iterable[int] | None = None) -> DataFrame:
-        """The rows that were appended after `version`, superseded or not."""
-        live = self._live(parts)
-        later = {part: [entry for entry in entries if entry[0] > version] for part, entries in live.items()}
-        return self._scan(later).where(F.col(_WRITTEN) > version).drop(_WRITTEN)
-
-    def changed_after(self, version: int) -> bool:
-        """Whether a later version holds any row."""
-        return any(holder > version for entries in self._live().values() for holder, _ in entries)
-
-    def _live(self, parts: Iterable[int] | None = None) -> _Parts:
-        live = self.required_manifest()["parts"]
-        return live if parts is None else {part: live[part] for part in live.keys() & set(map(str, parts))}
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_WRITTEN, F.lit(self._newest_started() + 1))
-
-    def _write(self, rows: DataFrame, kept: _Parts, tier: int, details: dict[str, Any]) -> None:
-        entry = [self._newest_started() + 1, tier]
-
-        def write(path: str) -> dict[str, _Parts]:
-            dealt = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
-            dealt.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(path)
-            written = Folder(self.spark, path).names_after(f"{_PART}=")
-            grown = {part: sorted([*kept.get(part, ()), entry], key=lambda each: -each[1]) for part in written}
-            return {"parts": kept | grown}
+        """Add `rows`, all or none."""
+        write = partial(self._partition_by.write, rows) if self._partition_by else rows.write.parquet
+        self.publish(write, schema=rows.schema.jsonValue(), **details)
+
+    def read(self, partitions: Iterable[int] | None = None, after: int = 0, up_to: float = math.inf) -> DataFrame:
+        """The rows in `folders`."""
+        return self._read_parquet(self.folders(partitions, after, up_to))
+
+    def folders(self, partitions: Iterable[int] | None = None, after: int = 0, up_to: float = math.inf) -> list[str]:
+        """The folders of some partitions or all, in the finished batches after one version and up to another."""
+        pattern = f"{_VERSION}=*"
+        if self._partition_by:
+            values = "*" if partitions is None else f"{{{','.join(map(str, set(partitions)))}}}"
+            pattern += f"/{self._partition_by.name}={values}"
+        batches = {name: int(name.split("/")[0].removeprefix(f"{_VERSION}=")) for name in self._folder.glob(pattern)}
+        wanted = {version for version in set(batches.values()) if after < version <= up_to and self._is_done(version)}
+        return [f"{self.root}/{name}" for name, version in batches.items() if version in wanted]
+
+
+class PartitionedTable(Output):
+    """A Parquet table of which a version replaces some partitions, each as a whole. The others stay where they are."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: PartitionBy) -> None:
+        super().__init__(spark, root)
+        self._partition_by = partition_by
+
+    def replace(self, rows: DataFrame, partitions: set[int] | None = None, **details: Any) -> None:
+        """Make `rows` the whole table, or all that some `partitions` hold."""
+        current = {} if partitions is None else self.partition_versions()
+        kept = {value: version for value, version in current.items() if int(value) not in partitions}
+        version = self._newest_started() + 1
+
+        def write(path: str) -> dict[str, Any]:
+            self._partition_by.write(rows, path)
+            written = dict.fromkeys(Folder(self.spark, path).names_after(f"{self._partition_by.name}="), version)
+            if strays := sorted(written.keys() & kept.keys()):
+                raise ValueError(f"rows fell into the partitions {strays} of {self.root}, which were to be kept")
+            return {"partitions": kept | written}
 
         self.publish(write, schema=rows.schema.jsonValue(), **details)
 
-    def _scan(self, parts: _Parts) -> DataFrame:
-        schema = StructType.fromJson(self.required_manifest()["schema"])
-        paths = [f"{self._path_of(holder)}/{_PART}={part}" for part, entries in parts.items() for holder, _ in entries]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+    def read(self, partitions: set[int] | None = None) -> DataFrame:
+        """The rows of some partitions or all, from one folder each."""
+        name, current = self._partition_by.name, self.partition_versions()
+        wanted = (value for value in current if partitions is None or int(value) in partitions)
+        return self._read_parquet([f"{self._path_of(current[value])}/{name}={value}" for value in wanted])
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if not self._key:
-            return rows
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc(_WRITTEN))
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    def partition_versions(self) -> dict[str, int]:
+        """For each partition that has rows, the version that last wrote it."""
+        return self.manifest().get("partitions", {})
 
 
 class Workspace:
@@ -230,8 +221,11 @@ class Workspace:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/tables/{name}")
 
-    def parted_table(self, name: str, part: Column, key: Sequence[str] = (), order: Sequence[str] = ()) -> PartedTable:
-        return PartedTable(self.spark, f"{self.root}/tables/{name}", part, key, order)
+    def batch_table(self, name: str, partition_by: PartitionBy | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.root}/tables/{name}", partition_by)
+
+    def partitioned_table(self, name: str, partition_by: PartitionBy) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.root}/tables/{name}", partition_by)
 
     def report(self, name: str) -> Report:
         return Report(self.spark, f"{self.root}/reports/{name}")

@@ -50,49 +50,72 @@ def stream_in_parts(spark, folder, name, rows, start, stop_at):
     run()
 
 
-def test_a_merge_writes_only_the_invoices_that_gained_a_line(spark, workspace):
+@contextmanager
+def damaged(files):
+    """Made-up damage, which would fail any job that opened one of the files."""
+    contents = {file: file.read_bytes() for file in files}
+    for file in contents:
+        file.write_bytes(b"x" * 100)
+    yield {file.parents[2].name for file in contents}
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_merge_rewrites_only_the_months_that_gain_or_lose_an_invoice(spark, workspace):
     transactions = incremental.Transactions(workspace, DEFAULTS.cleaning)
-    transactions.merge(lines_table(spark, line("1"), line("2"), line("3")), 1)
-    late = lines_table(spark, line("1"), line("2", "2009-12-31", stock_code="B2", country="Away"), line("4"))
+    transactions.merge(lines_table(spark, line("1"), line("2", "2011-02-01"), line("3", None), line("4", None)), 1)
+    earlier = line("2", "2009-12-31", stock_code="B2", country="Away")
+    late = lines_table(spark, line("1"), earlier, line("3", "2011-03-01"))
     transactions.merge(late, 2)
-    assert sorted(row.invoice for row in transactions.table.written_after(1).collect()) == ["2", "4"]
-
-    version = transactions.table.version()
     transactions.merge(late, 3)
-    assert transactions.table.version() == version
-    updated = transactions.read().where("invoice = '2'").first()
+    assert transactions.table.partition_versions() == {"201101": 1, "200912": 2, "201103": 2, "0": 2}
+    _, updated, *others = transactions.read().orderBy("invoice").collect()
     assert (updated.invoice_date.year, *updated[3:]) == (2009, 20.0, 2, 2, "Away", 1, 2)
+    assert [(row.invoice, row.revenue) for row in others] == [("3", 20.0), ("4", 10.0)]
 
 
 def test_looking_for_copies_reads_only_the_months_of_the_delivery(spark, workspace, tmp_path):
     ledger = incremental.LineLedger(workspace, "lines")
     ledger.add(lines_table(spark, line(when="2010-01-05"), line(when="2010-02-05"), line(when=None)))
-    # Made-up damage to January, which would fail any merge that opened the file.
-    (january,) = tmp_path.rglob("part=201001/*.parquet")
-    january.write_bytes(b"x" * 100)
-    ledger.add(lines_table(spark, line(when="2010-02-05"), line(when="2010-02-06"), line(when=None)))
-    assert [row.invoice_date.day for row in ledger.table.written_after(1).collect()] == [6]
+    with damaged(tmp_path.rglob("month=201001/*.parquet")) as tables:
+        ledger.add(lines_table(spark, line(when="2010-02-05"), line(when="2010-02-06"), line(when=None)))
+    assert tables == {"lines"} and [row.invoice_date.day for row in ledger.table.read(after=1).collect()] == [6]
 
 
-def test_a_merge_opens_no_file_of_other_months_invoices_or_customers(spark, workspace, tmp_path):
-    transactions = incremental.Transactions(workspace, DEFAULTS.cleaning)
+def test_a_days_delivery_of_many_invoices_opens_no_other_month(spark, workspace, tmp_path):
+    summaries = incremental.CustomerSummaries(workspace, DEFAULTS)
     customers = incremental.CustomerActivity(workspace, DEFAULTS, STORED_MODEL.purchases, date(2011, 12, 9))
 
+    def invoices(first, day, **changes):
+        return [line(str(no), day, customer_id=no % 500, **changes) for no in range(first, first + 2000)]
+
     def merge(*lines):
-        transactions.merge(lines_table(spark, *lines), 1)
+        summaries.transactions.merge(lines_table(spark, *lines), 1)
         customers.merge(lines_table(spark, *lines))
 
-    merge(line("100001", "2010-01-05", customer_id=1))
-    # Made-up damage to all that the first delivery wrote, which would fail any merge that opened one of the files.
-    damaged = list(tmp_path.rglob("*.parquet"))
-    assert {"merged_transactions", "customer_activity_days"} < {file.parents[2].name for file in damaged}
-    for file in damaged:
-        file.write_bytes(b"x" * 100)
-    merge(line("200001", "2010-02-05", customer_id=2))
-    merge(line("200001", "2010-02-05", customer_id=2, price=5.0), line("200001", "2010-03-01", customer_id=2))
-    assert transactions.table.written_after(2).select("invoice", "revenue").collect() == [("200001", 25.0)]
-    summary = customers.table.written_after(2).select("frequency", "recency", "monetary_value")
-    assert summary.collect() == [(1, 24, 10.0)]
+    lapsed = line("9000", "2010-01-04", customer_id=incremental.IDS_PER_RANGE)
+    merge(lapsed, *invoices(10_000, "2010-01-05"), *invoices(12_000, "2010-02-05"))
+    summaries.roll_forward(date(2010, 2, 6))
+    with damaged([*tmp_path.rglob("month=201001/*.parquet"), *tmp_path.rglob("id_range=1/*.parquet")]) as tables:
+        merge(*invoices(13_000, "2010-02-06", price=5.0))
+    assert tables > {"delivered_lines", "merged_transactions", "customer_activity_days", "customer_activity"}
+    with damaged(tmp_path.rglob("merged_transactions/*/month=201001/*.parquet")):
+        rolled = summaries.roll_forward(date(2010, 2, 7))
+
+    assert dict(summaries.transactions.read().groupBy("revenue").count().collect()) == {10: 3001, 15: 1000, 5: 1000}
+    for table in (rolled, customers.read()):
+        kinds = table.groupBy("frequency", "recency", "monetary_value").count()
+        assert sorted(kinds.collect()) == [(0, 0, 0, 1), (2, 32, 30, 500)]
+
+
+def test_a_late_line_can_take_away_a_customers_last_purchase_day(spark, workspace):
+    summaries = incremental.CustomerSummaries(workspace, DEFAULTS)
+    summaries.transactions.merge(lines_table(spark, line("1", "2011-02-01"), line("2", "2011-03-01")), 1)
+    assert summaries.roll_forward(date(2011, 5, 1)).first()[1:5] == (1, 28, 89, 10.0)
+    summaries.transactions.merge(lines_table(spark, line("2", "2011-01-31")), 2)
+    with stopped_while_writing("customer_summaries"):
+        summaries.roll_forward(date(2011, 5, 1))
+    assert summaries.roll_forward(date(2011, 5, 2)).first()[1:5] == (1, 1, 91, 10.0)
 
 
 @pytest.mark.parametrize(("stop_at", "max_broadcast"), [("delivered_lines", 10**6), ("merged_transactions", 0)])

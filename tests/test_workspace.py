@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast import runtime
 from holdfast.errors import InputError, SettingsError
 from holdfast.runtime import literal_table
-from holdfast.sources.workspace import PartedTable
+from holdfast.sources.workspace import PartitionBy
 from tests.support import line, lines_table
 
 
@@ -28,24 +28,26 @@ def test_a_table_comes_back_with_its_rows_and_types(spark, workspace):
         assert stored.dtypes == rows.dtypes and set(stored.collect()) == set(rows.collect())
 
 
-def test_replacing_supersedes_and_appending_extends(spark, workspace):
-    table = workspace.parted_table("pairs", F.lit(0))
-    table.replace(pairs(spark, (1, "a")))
-    first = table.read()
-    table.append(pairs(spark, (2, "b")))
-    assert content(table) == [(1, "a"), (2, "b")]
-    assert table.written_after(1).collect() == [(2, "b")]
-    table.replace(pairs(spark, (3, "c")))
-    assert content(table) == [(3, "c")]
-    assert first.collect() == [(1, "a")]
+def by_tens():
+    return PartitionBy("tens", F.expr("key DIV 10"), order="key")
+
+
+def test_batches_add_up_to_a_table_that_any_parquet_reader_can_open(spark, workspace):
+    table = workspace.batch_table("pairs", by_tens())
+    for batch in ([(1, "a"), (11, "b")], [], [(12, "c"), (21, "d")]):
+        table.append(pairs(spark, *batch))
+    assert content(table) == sorted(spark.read.parquet(table.root).select("key", "text").collect())
+    assert sorted(table.read([1, 7]).collect()) == [(11, "b"), (12, "c")]
+    assert (table.read([1], after=1).collect(), table.read([1], up_to=2).collect()) == ([(12, "c")], [(11, "b")])
+    assert table.read([]).collect() == table.folders(after=1, up_to=2) == []
 
 
 def test_an_interrupted_write_is_never_read(spark, workspace):
     def write_and_fail(path):
-        pairs(spark, (0, "partial")).write.parquet(f"{path}/part=0")
+        pairs(spark, (0, "partial")).write.parquet(path)
         raise KeyboardInterrupt
 
-    table = workspace.parted_table("pairs", F.lit(0))
+    table = workspace.batch_table("pairs")
     with pytest.raises(KeyboardInterrupt):
         table.publish(write_and_fail)
     with pytest.raises(InputError, match="nothing finished"):
@@ -57,30 +59,17 @@ def test_an_interrupted_write_is_never_read(spark, workspace):
     assert content(table) == [(1, "a"), (2, "b")]
 
 
-def test_a_keyed_table_keeps_the_newest_row_and_folds_its_versions(spark, workspace, monkeypatch):
-    monkeypatch.setattr(PartedTable, "MERGE_AT", 3)
-    table, expected = workspace.parted_table("pairs", F.lit(0), key=["key"]), {}
-    for changes in ({1: "a", 2: "a"}, {2: "b"}, {1: None, 3: "c"}, {3: "d"}):
-        table.append(pairs(spark, *changes.items()))
-        expected |= changes
-        assert content(table) == sorted(expected.items())
-    assert {Path(file).parent.parent.name for file in table.read().inputFiles()} == {"version=4", "version=5"}
-
-
-def test_many_writes_leave_few_live_versions_and_remember_when_each_row_came(spark, workspace, monkeypatch):
-    monkeypatch.setattr(PartedTable, "MERGE_AT", 2)
-    table = workspace.parted_table("pairs", F.col("key") % 2)
-    table.append(pairs(spark, (1, "odd")))
-    for n_writes in range(1, 9):
-        before = table.version()
-        table.append(pairs(spark, (2 * n_writes, "even")), batch_no=n_writes)
-        assert table.written_after(before).collect() == [(2 * n_writes, "even")] and table.has_batch(n_writes)
-        assert len(table.read([0]).inputFiles()) == n_writes.bit_count()
-
-    before = table.version()
-    table.append(pairs(spark))
-    assert not table.changed_after(before) and len(table.read().inputFiles()) == 2
-    assert [key for key, _ in content(table)] == [1, *range(2, 17, 2)]
+def test_a_write_replaces_whole_partitions_and_leaves_the_others_where_they_are(spark, workspace):
+    table = workspace.partitioned_table("pairs", by_tens())
+    table.replace(pairs(spark, (1, "a"), (11, "a"), (12, "a"), (21, "a")))
+    first = table.read()
+    table.replace(pairs(spark, (13, "b"), (31, "b")), {1, 2, 3})
+    with pytest.raises(ValueError, match="were to be kept"):
+        table.replace(pairs(spark, (2, "stray")), {1})
+    assert content(table) == [(1, "a"), (13, "b"), (31, "b")] and first.count() == 4
+    assert table.partition_versions() == {"0": 1, "1": 2, "3": 2} and len(table.read({1, 2}).inputFiles()) == 1
+    table.replace(pairs(spark))
+    assert content(table) == []
 
 
 def test_a_report_is_one_ordered_standard_csv_file(spark, workspace):
