@@ -83,10 +83,11 @@ def with_group_totals(
 def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Write `rows` to the shared folder as Parquet buckets, so that joins and groupings by `key` do not shuffle them.
 
-    Nor does the write shuffle, so each task should hold few keys. The catalog lists the table only for a moment.
+    Nor does the write shuffle, so each task should hold few keys. There are several buckets per shuffle partition, so
+    that few large keys seldom share one. The catalog lists the table only for a moment.
     """
     spark, name = rows.sparkSession, f"holdfast{spare_name('buckets')}"
-    n_buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    n_buckets = min(4 * shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -28,12 +28,16 @@ from holdfast.llm.arrays import Ragged, run_starts
 from holdfast.llm.frames import broadcast_object, shuffle_partitions, store_bucketed
 from holdfast.llm.text import binary_of, bytes_of, gathered, strings_of
 from holdfast.llm.vocabulary import WORD, Vocabulary
+from holdfast.runtime import materialize
 
 # No UTF-8 text holds this byte, so it can end each word of a parcel.
 _WORD_END = b"\xff"
 
 _WORDS_PER_BATCH = 250_000
 
+# Ids meet their pieces in runs of this many, with one join for each place. A row per id would cost several times more.
+_IDS_PER_RUN = 16
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -89,10 +93,16 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     others = encoded.drop("ids", "text")
     row = F.struct(*(others[name] for name in others.columns), F.lit(True).alias("ids"))
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("place", "id")).fillna(0, "place")
-    pieces = tokens.join(F.broadcast(vocabulary.pieces(encoded.sparkSession)), "id", "left").select(
-        "place", "piece", F.when(F.col("place") == 0, F.col("row")).alias("row")
-    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_RUN))
+    cut = F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_RUN))
+    runs = encoded.select(row.alias("row"), F.posexplode(cut).alias("place", "run"))
+
+    table, names = materialize(vocabulary.pieces(encoded.sparkSession)), [f"piece_{no}" for no in range(_IDS_PER_RUN)]
+    for no, name in enumerate(names):
+        runs = runs.join(F.broadcast(table.toDF("id", name)), F.get("run", no) == F.col("id"), "left").drop("id")
+    joined = F.concat_ws(vocabulary.separator.decode(), *(F.col(name).cast("string") for name in names))
+    first_row = F.when(F.col("place") == 0, F.col("row"))
+    pieces = runs.select("place", joined.cast("binary").alias("piece"), first_row.alias("row"))
     schema = pieces.select("row", F.col("piece").cast("string").alias("text")).schema
     decoded = pieces.mapInArrow(partial(_join_pieces, separator=vocabulary.separator), schema)
     return decoded.select("row.*", "text").drop("ids")
@@ -185,12 +195,12 @@ def _join_pieces(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterato
         yield _texts_of(pa.concat_batches(waiting), separator)
 
 
-def _texts_of(tokens: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:
-    places = tokens["place"].to_numpy()
+def _texts_of(runs: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:
+    places = runs["place"].to_numpy()
     if not ((np.diff(places, prepend=-1) == 1) | (places == 0)).all():
         raise RuntimeError("the join with the vocabulary has not kept the tokens in order")
-    starts = np.flatnonzero(places == 0)
-    bounds = np.searchsorted(np.flatnonzero(tokens["piece"].is_valid()), np.append(starts, len(places)))
-    pieces = pa.LargeListArray.from_arrays(bounds, tokens["piece"].drop_null())
-    texts = strings_of(pc.binary_join(pieces, pa.scalar(separator, tokens["piece"].type)))
-    return pa.record_batch({"row": tokens["row"].take(starts), "text": pa.array(texts, pa.string())})
+    starts, filled = np.flatnonzero(places == 0), np.flatnonzero(pc.binary_length(runs["piece"]))
+    bounds = np.searchsorted(filled, np.append(starts, len(places)))
+    pieces = pa.LargeListArray.from_arrays(bounds, runs["piece"].take(filled))
+    texts = strings_of(pc.binary_join(pieces, pa.scalar(separator, runs["piece"].type)))
+    return pa.record_batch({"row": runs["row"].take(starts), "text": pa.array(texts, pa.string())})
