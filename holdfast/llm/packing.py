@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
+from holdfast.llm.frames import look_up, spare_name
 from holdfast.llm.tokenizing import ID_TYPE, Encoder, id_bytes, token_ids
+from holdfast.operators.ordering import running_totals
 from holdfast.runtime import materialize
 
 _LOSS, _NO_LOSS = "\x01", "\x00"
@@ -45,30 +47,14 @@ def document_examples(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFra
     return docs.select("doc_id", ids.alias("ids")).withColumn("loss_mask", F.lit(None).cast("binary"))
 
 
-def conversation_examples(
-    turns: DataFrame, encoder: Encoder, end_id: int, loss_roles: Sequence[str] = ("assistant",), max_turns: int = 256
-) -> DataFrame:
-    """Examples from rows of `conv_id`, `turn`, `role` and `text`. Only the turns of `loss_roles` bear loss.
-
-    Each turn ends with `end_id`, and `conv_id` becomes `doc_id`. A conversation begins a new example every `max_turns`
-    turn numbers. Of several rows for one turn, the last by role and text counts; a null turn is an example by itself.
-    """
-    said = turns.groupBy("conv_id", "turn").agg(F.max(F.struct("role", "text")).alias("said"))
-    ids = F.concat(token_ids(turns.sparkSession, encoder, "said.text"), F.lit(id_bytes(end_id)))
-    bears_loss = F.when(F.col("role").isin(*loss_roles), _LOSS).otherwise(_NO_LOSS)
-    encoded = said.select("conv_id", "turn", "said.role", ids.alias("ids")).withColumn("loss_mask", _mask(bears_loss))
-    parts = encoded.groupBy("conv_id", F.floor(F.col("turn") / max_turns)).agg(_in_order("turn", "ids", "loss_mask"))
-    return parts.select(F.col("conv_id").alias("doc_id"), _joined("ids"), _joined("loss_mask"))
-
-
 def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row per piece: `doc_id`, `start`, `length`, `n_loss`, the example's `doc_tokens`, `ids` and `loss_mask`.
 
     An example that fits a sequence stays whole. Any other is cut into pieces that do, and none of its tokens is lost.
     Examples without tokens give no piece.
     """
-    stride = F.when(_n_loss() > limits.loss_tokens, min(limits.loss_tokens, limits.tokens)).otherwise(limits.tokens)
-    sized = examples.withColumns({"doc_tokens": _n_tokens(), "stride": stride}).where("doc_tokens > 0")
+    sizes = {"doc_tokens": _n_tokens(), "stride": _stride(_n_loss(), limits)}
+    sized = examples.withColumns(sizes).where("doc_tokens > 0")
     start, stride = F.col("start"), F.col("stride")
     pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, stride))).withColumns(
         {
@@ -81,32 +67,82 @@ def cut_examples(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return pieces.select("doc_id", *(n.cast("bigint").alias(name) for name, n in numbers.items()), "ids", mask)
 
 
+def conversation_pieces(
+    turns: DataFrame,
+    encoder: Encoder,
+    end_id: int,
+    limits: Limits = Limits(),
+    loss_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """The pieces of `cut_examples` for rows of `conv_id`, `turn`, `role` and `text`; only `loss_roles` bear loss.
+
+    A conversation is one example, whose `doc_id` is its `conv_id` and in which each turn ends with `end_id`. It is cut
+    only at the limits. Its turns are placed by a running total and meet piece by piece, so it may have any length.
+
+    Null ids form one conversation, a null turn comes first, a null text is empty, and a null role bears no loss. Of
+    several rows for one turn, the last by role and text counts. Further columns are ignored, and no turns give no rows.
+    """
+    said = turns.groupBy("conv_id", "turn").agg(F.max(F.struct("role", "text")).alias("said"))
+    ids = F.concat(token_ids(turns.sparkSession, encoder, "said.text"), F.lit(id_bytes(end_id)))
+    mark = F.when(F.col("said.role").isin(*loss_roles), _LOSS).otherwise(_NO_LOSS)
+    encoded = said.select("conv_id", "turn", ids.alias("ids"), mark.alias("mark"))
+    encoded = materialize(encoded.withColumns({"n": _n_tokens(), "turn_key": F.monotonically_increasing_id()}))
+
+    sizes = encoded.drop("ids")
+    ends = materialize(running_totals(sizes, ["conv_id", "turn"], {"end": F.col("n")}).rows)
+    totals = ends.groupBy("conv_id").agg(
+        F.expr("min(end - n) AS first"),
+        F.sum("n").alias("doc_tokens"),
+        _stride(F.sum(F.when(F.col("mark") == _LOSS, F.col("n"))), limits).alias("stride"),
+    )
+    placed = look_up(ends, materialize(totals), "conv_id", salt_by=["turn_key"])
+    places = placed.selectExpr("turn_key", "end - n - first AS at", "doc_tokens", "stride")
+
+    starts = F.expr("explode(sequence(at - at % stride, at + n - 1, bigint(stride)))")
+    skipped, reached = F.expr("int(greatest(start - at, 0))"), F.expr("int(least(start + stride - at, n))")
+    parts = (
+        encoded.join(places.hint("shuffle_hash"), "turn_key")
+        .withColumn("start", starts)
+        .withColumn("ids", F.substring("ids", skipped * ID_TYPE.itemsize + 1, (reached - skipped) * ID_TYPE.itemsize))
+        .withColumn("loss_mask", _mask(F.col("mark")))
+        .groupBy("conv_id", "start", "doc_tokens")
+        .agg(_in_order("at", "ids", "loss_mask"))
+    )
+    pieces = parts.select("conv_id", "start", "doc_tokens", _joined("ids"), _joined("loss_mask"))
+    counts = _n_tokens().cast("bigint").alias("length"), _n_loss().cast("bigint").alias("n_loss")
+    return pieces.select(F.col("conv_id").alias("doc_id"), "start", *counts, "doc_tokens", "ids", "loss_mask")
+
+
 def place_pieces(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` and `n_loss`. Offsets run gaplessly from 0.
 
-    Pieces are dealt to shards by their place in the input, so repeated rows are all packed and are spread like any
-    others. Sequence ids are unique but not consecutive. A piece that fits no sequence is an error. Columns of the
-    two names are replaced, and an empty table stays empty.
+    Only those two numbers reach the heuristic; its decisions are joined back to the pieces. Pieces are dealt to shards
+    by their place in the input, so repeated rows are all packed and are spread like any others. Sequence ids are unique
+    but not consecutive. A piece that fits no sequence is an error. Columns of the two names are replaced, and an empty
+    table stays empty.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    key = spare_name("piece")
+    # This hash of a single 64-bit number is one-to-one, so the keys are both unique and in random order.
+    ticket = F.xxhash64(F.monotonically_increasing_id())
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, ticket))
     n_shards = max(1, math.ceil(stored.count() / limits.pieces_per_shard))
-    ticketed = stored.withColumn("offset", F.xxhash64(F.monotonically_increasing_id()))
-    dealt = ticketed.select(*stored.columns, F.pmod("offset", F.lit(n_shards)).alias("sequence_id"), "offset")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("offset")
+        shard = shard.sort_by(key)
         sequences, offsets = dot_product_packing(shard["length"].to_numpy(), shard["n_loss"].to_numpy(), limits)
-        sequence_ids = sequences * n_shards + shard["sequence_id"].to_numpy()
-        placed = shard.drop_columns(["sequence_id", "offset"])
-        return placed.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        sequence_ids = sequences * n_shards + shard["shard"].to_numpy()
+        return pa.table({key: shard[key], "sequence_id": sequence_ids, "offset": offsets})
 
-    return dealt.groupBy("sequence_id").applyInArrow(pack_shard, dealt.schema)
+    demands = stored.select(key, "length", "n_loss", F.pmod(key, F.lit(n_shards)).alias("shard"))
+    places = demands.groupBy("shard").applyInArrow(pack_shard, f"{key} bigint, sequence_id bigint, offset bigint")
+    return stored.join(places.hint("shuffle_hash"), key).drop(key)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, limits: Limits = Limits()) -> DataFrame:
     """One row per `sequence_id`: its padded `ids` and `loss_mask`, and the `doc_ids` and `lengths` of its segments.
 
-    A sequence is padded to `limits.tokens` unless its length is a power of two.
+    A sequence is padded to `limits.tokens` unless its length is a power of two. Null ids stay in `doc_ids`, further
+    columns are ignored, and no pieces give no rows.
     """
     parts = placed.groupBy("sequence_id").agg(_in_order("offset", "doc_id", "length", "ids", "loss_mask"))
     segments = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths")
@@ -146,6 +182,11 @@ def dot_product_packing(lengths: np.ndarray, n_loss: np.ndarray, limits: Limits)
     return sequences, offsets
 
 
+def _stride(n_loss: Column, limits: Limits) -> Column:
+    """The length of an example's pieces: short enough for the loss limit only if the example exceeds that."""
+    return F.when(n_loss > limits.loss_tokens, min(limits.loss_tokens, limits.tokens)).otherwise(limits.tokens)
+
+
 def _n_tokens() -> Column:
     return (F.length("ids") / ID_TYPE.itemsize).cast("int")
 

@@ -20,6 +20,8 @@ from holdfast.llm.word_table import decode_documents, encode_documents
 from holdfast.runtime import materialize, scratch_folder, spread
 from holdfast.sources.tables import table_path
 
+CHAT_LIMITS = packing.Limits(tokens=2048, segments=8, loss_tokens=1536)
+
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -85,6 +87,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_token
     return packing.place_pieces(pieces).drop("n_loss")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `conversations` table as padded training sequences, in which only the assistant's turns bear loss."""
+    turns = ready_for_text_work(spark.read.parquet(table_path(data_dir, "conversations")))
+    pieces = packing.conversation_pieces(turns, Encoder.load("byte_bpe_50k.json"), end_id=0, limits=CHAT_LIMITS)
+    return packing.assemble_sequences(packing.place_pieces(pieces, CHAT_LIMITS), pad_id=0, limits=CHAT_LIMITS)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back from it."""
     folder, encoder = scratch_folder(spark), Encoder.load("word_bpe_49k.json", cached_words=2_000_000)

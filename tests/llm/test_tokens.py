@@ -26,11 +26,12 @@ from holdfast.llm.token_store import read_token_store, write_token_store
 from holdfast.llm.tokenizing import ID_TYPE, Encoder, id_bytes
 from holdfast.runtime import literal_table
 from holdfast.sources.tables import table_path
-from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 PIECES = [*"  \n\n\u00a0\u3000\u0301\x1caAÉΣ7'sS^.!*中", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TURNS = "conv_id bigint, turn int, role string, text string"
 
 encoder = cache(Encoder.load)
 
@@ -116,9 +117,9 @@ def test_conversations_are_packed_under_all_three_limits(spark):
     # Made-up chat turns.
     chats = [(no, [("user", prose(no, 1 + no % 7)), ("assistant", prose(-no, no % 13))]) for no in range(60)]
     turns = [(no, turn, *said) for no, chat in chats for turn, said in enumerate(chat)]
-    table = literal_table(spark, [*turns[::-1], turns[0]], "conv_id bigint, turn int, role string, text string")
+    table = literal_table(spark, [*turns[::-1], turns[0]], TURNS)
     limits = Limits(tokens=64, segments=3, loss_tokens=24, pieces_per_shard=30)
-    pieces = packing.cut_examples(packing.conversation_examples(table, encoder(BYTE_BPE), end_id=0), limits)
+    pieces = packing.conversation_pieces(table, encoder(BYTE_BPE), 0, limits)
     placed = packing.place_pieces(pieces, limits)
     found = placed.toPandas()
 
@@ -135,6 +136,44 @@ def test_conversations_are_packed_under_all_three_limits(spark):
         assert len(row.lengths) <= 3 and sum(row.loss_mask) <= 24 and 4 * len(row.loss_mask) == len(row.ids) <= 4 * 64
 
 
+@pytest.mark.parametrize(
+    ("limit", "n_sequences"), [({}, 1), ({"tokens": 60}, 2), ({"segments": 4}, 3), ({"loss_tokens": 9}, 4)]
+)
+def test_each_limit_binds_by_itself(limit, n_sequences):
+    sequences, _ = packing.dot_product_packing(np.full(12, 10), np.full(12, 3), Limits(**limit))
+    assert len(set(sequences)) == n_sequences
+
+
+def test_a_conversation_of_any_length_is_cut_only_at_the_limits(spark, many_slices):
+    # Made-up chat turns.
+    turns = [(no, turn, ("user", "assistant")[turn % 2], "hi") for no, n in ((1, 300), (2, 1300)) for turn in range(n)]
+    turns += [(3, 0, "user", prose(3, 900)), (None, None, "assistant", "first"), (None, 0, None, None)]
+    expected = []
+    for no in (1, 2, 3, None):
+        own = [(role, [*plain_ids(BYTE_BPE, text), 0]) for conv_id, _, role, text in turns if conv_id == no]
+        ids, mask = zip(*((each, role == "assistant") for role, ids in own for each in ids), strict=True)
+        stride = 500 if sum(mask) > 500 else 1024
+        for start in range(0, len(ids), stride):
+            piece, loss = ids[start : start + stride], bytes(mask[start : start + stride])
+            expected.append((no, start, len(piece), sum(loss), len(ids), id_bytes(*piece), loss))
+    assert [row[:3] for row in expected if row[0] == 1] == [(1, 0, 600)]
+
+    for rows, wanted in ((turns[::-1], expected), ([], [])):
+        table = with_clashing_columns(literal_table(spark, rows, TURNS))
+        pieces = packing.conversation_pieces(table, encoder(BYTE_BPE), 0, Limits(loss_tokens=500))
+        assert_same_rows(pieces.collect(), wanted)
+    assert packing.assemble_sequences(packing.place_pieces(pieces), pad_id=0).collect() == []
+
+
+def test_the_sample_conversations_fill_sequences_up_to_the_loss_limit(spark, sample_dir):
+    turns, limits = pd.read_parquet(table_path(sample_dir, "conversations")), queries.CHAT_LIMITS
+    n_tokens = turns.text.map(lambda text: len(plain_ids(BYTE_BPE, text)) + 1)
+    found = queries.packed_conversations(spark, sample_dir).toPandas()
+    filled, n_loss = found.lengths.map(sum), found.loss_mask.map(sum)
+    assert (filled.sum(), n_loss.sum()) == (n_tokens.sum(), n_tokens[turns.role == "assistant"].sum())
+    assert filled.max() <= limits.tokens and 0.99 * limits.loss_tokens < n_loss.max() <= limits.loss_tokens
+
+
 def test_a_token_file_is_an_ordinary_zstandard_stream_that_notices_any_damage():
     stored = [(5, np.arange(70_000, 70_050)), (None, np.array([2]))]
     buffer = io.BytesIO()
