@@ -1,6 +1,7 @@
 """From raw documents to packed tokens for training, in five stages.
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given.
+Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given, whatever further
+ones are called, and the last ignores those. All work on whole texts of any length and leave an empty table empty.
 """
 
 from __future__ import annotations
