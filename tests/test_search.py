@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from holdfast.models.churn import TrainingSet, with_log_odds
 from holdfast.models.search import Ending, Trial, draw_settings, random_search
 from holdfast.models.staging import with_staged_log_odds
 from holdfast.queries import churn
+from holdfast.runtime import concurrently
 from holdfast.settings import SearchSpace, Settings, Training, Trees
 from tests.support import pairwise_auc
 
@@ -121,3 +123,22 @@ def test_the_tuning_job_returns_every_settings_whole_curve(spark, small_dir, mon
         assert curve.n_trees.tolist() == list(range(1, min(n_chosen + 2, 10) + 1))
         assert n_chosen == curve.cv_auc_mean.argmax() + 1
     assert curves.index[curves.is_best].tolist() == [curves.cv_auc_mean.idxmax()]
+
+
+def test_the_full_search_hands_on_the_very_trees_that_it_judged(spark, sample_dir, monkeypatch):
+    searches = []
+
+    def recorded(training):
+        searches.append((training, random_search(training)))
+        return searches[-1][1]
+
+    monkeypatch.setattr(churn, "random_search", recorded)
+    table = churn.random_search_cv(spark, sample_dir).toPandas()
+    ((training, found),) = searches
+    (best_auc,) = table[table.is_best].cv_auc_mean
+    assert training.options == Training() and table.candidate_no.tolist() == list(range(1, 31))
+
+    folds = concurrently(spark, *(partial(held_log_odds, training, found.best.setting, fold) for fold in range(5)))
+    everyone = training.rows.select("days_since_last_purchase", "churned").toPandas()
+    assert best_auc == pytest.approx(np.mean([pairwise_auc(fold.score, fold.churned) for fold in folds]))
+    assert best_auc > pairwise_auc(everyone.days_since_last_purchase, everyone.churned) - 0.02
