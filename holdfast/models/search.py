@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 # The AUC of a fold that lacks a label, in which no ranking is better than another.
 _CHANCE = 0.5
 
-# A curve typically peaks before this many trees, divided by the root of the learning rate.
-_TYPICAL_PEAK = 12
-
 
 class Ending(StrEnum):
     """Why a setting got no further tree."""
@@ -162,9 +159,9 @@ def grow_to_end(training: TrainingSet, setting: Trees) -> Trial:
     twice the trees. A longer ensemble begins with the shorter one's trees, so the result does not depend on that guess.
     """
     options = training.options
-    n_trees = options.patience + math.ceil(_TYPICAL_PEAK / math.sqrt(setting.learning_rate))
+    n_trees = options.patience + _likely_peak(training.n_train, setting.learning_rate)
     while True:
-        is_near_ceiling = 3 * n_trees > 2 * options.max_trees
+        is_near_ceiling = 2 * n_trees > options.max_trees
         trial = validate(training, setting, options.max_trees if is_near_ceiling else n_trees)
         if trial.ending is not Ending.HEAT:
             return trial
@@ -186,3 +183,8 @@ def validate(training: TrainingSet, setting: Trees, n_trees: int) -> Trial:
     aucs = {(row.tree, row.cv_fold): row.auc for row in measured}
     fold_aucs = [[aucs.get((tree, cv_fold), _CHANCE) for cv_fold in folds] for tree in range(n_trees)]
     return Trial.of(setting, fold_aucs, training.options)
+
+
+def _likely_peak(n_customers: int, learning_rate: float) -> int:
+    """A rule of thumb for the trees within which a curve peaks: more customers and a lower rate both put it off."""
+    return math.ceil(n_customers**0.25 / learning_rate**0.5)

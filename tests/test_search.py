@@ -103,7 +103,7 @@ def test_heats_keep_the_best_of_every_rate_and_find_the_same_winner(spark, plant
 def test_a_first_fit_that_falls_short_changes_no_result(spark, planted, grown, monkeypatch):
     training, setting = training_set(spark, planted), Trees(learning_rate=0.02)
     generous = search.grow_to_end(training, setting)
-    monkeypatch.setattr(search, "_TYPICAL_PEAK", 0)
+    monkeypatch.setattr(search, "_likely_peak", lambda *_: 0)
     assert search.grow_to_end(training, setting) == generous and len(generous.means) == 55
     assert [n_trees for _, n_trees in grown] == [100, 10, 20, 40, 100]
 
