@@ -90,14 +90,14 @@ def grown(monkeypatch):
 
 def test_heats_keep_the_best_of_every_rate_and_find_the_same_winner(spark, planted, grown):
     complete = random_search(training_set(spark, planted, heat_trees=0))
-    n_complete = sum(n_trees for _, n_trees in grown)
     assert Ending.HEAT not in {trial.ending for trial in complete.trials}
 
+    grown.clear()
     raced = random_search(training_set(spark, planted))
     finished = [trial.setting.learning_rate for trial in raced.trials if trial.ending is not Ending.HEAT]
     assert sorted(finished) == list(SearchSpace().learning_rate)
     assert raced.best == complete.best and raced.best.setting.n_trees == 90
-    assert sum(n_trees for _, n_trees in grown) - n_complete < n_complete / 3
+    assert sorted(n_trees for _, n_trees in grown) == [*[8] * 30, 24, 29, 37, 100, 100]
 
 
 def test_a_first_fit_that_falls_short_changes_no_result(spark, planted, grown, monkeypatch):
