@@ -23,6 +23,8 @@ from holdfast.runtime import materialize
 
 _MIN_QUALITY = 1e-9
 
+_NEXT_WORD = r"\G[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"
+
 
 def with_size_and_quality(docs: DataFrame) -> DataFrame:
     """Add `size`, the words in `text`, and a plain `quality`: the squared share of their bytes that are not symbols.
@@ -49,13 +51,19 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> Data
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 42
+    docs: DataFrame,
+    weights: DataFrame,
+    budget_share: float = 1.0,
+    max_epochs: int = 3,
+    seed: int = 42,
+    cut_last: bool = False,
 ) -> DataFrame:
     """Decide how often the mix takes each row, given its `doc_id`, `source`, `size` and `quality`.
 
-    Adds `source_size`, the source's `target` (see `source_targets`), `n_copies` and `taken`, which is copies times
-    size. Documents are never cut: the last one is taken if that brings its source nearer to the target, so a source
-    misses it by at most half a document. Repeated rows all count, and are taken or left together.
+    Adds `source_size`, the source's `target` (see `source_targets`), the amount `taken` of the row, and the whole
+    `n_copies` in that. With `cut_last`, the last document drawn gives just what its source still lacks, so the source
+    meets its target but for rounding. Without, it is taken whole if that brings the source nearer, which then misses by
+    at most half a document. Repeated rows all count, and are taken, cut or left alike.
 
     A null source is a source like any other. A row without a positive size is never taken, and one without a positive
     quality is drawn last. The result depends only on the rows and `seed`. `docs` is read twice but only sizes and keys
@@ -74,13 +82,18 @@ def mix_sources(
     sources = materialize(sources.select("source", "source_size", "target", budget_end.alias("budget_end")))
     drawn = running_totals(entries.where("size > 0"), ["source", "key"], {"end": F.col("size")}).rows
     within_budget = look_up(drawn, sources.select("source", "budget_end"), "source", salt_by=["key"])
-    cutoff = spare_name("cutoff")
-    cutoffs = within_budget.where("end - size / 2 < budget_end").groupBy("source").agg(F.max("key").alias(cutoff))
+    needed = F.least((F.col("budget_end") - F.col("end")) / F.col("size") + 1, F.lit(1.0))
+    cutoff, last_share = spare_name("cutoff"), spare_name("last_share")
+    begun = within_budget.where("end - size < budget_end").groupBy("source")
+    share = needed if cut_last else (needed > 0.5).cast("double")
+    cutoffs = begun.agg(F.max("key").alias(cutoff), F.min(share).alias(last_share))
 
     plan = materialize(_merged(sources.drop("budget_end"), cutoffs))
-    n_copies = F.when(size > 0, epochs + F.coalesce((key <= F.col(cutoff)).cast("bigint"), F.lit(0))).otherwise(0)
+    last_part = F.round(F.col(last_share) * size).cast("bigint")
+    taken = epochs * size + F.when(key < F.col(cutoff), size).when(key == F.col(cutoff), last_part).otherwise(0)
+    n_copies = F.coalesce(F.floor(F.try_divide(taken, size)), F.lit(0))
     planned = look_up(docs, plan, "source", salt_by=["doc_id", "size"])
-    return planned.withColumns({"n_copies": n_copies, "taken": n_copies * size}).drop(cutoff)
+    return planned.withColumns({"n_copies": n_copies, "taken": taken}).drop(cutoff, last_share)
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -110,6 +123,18 @@ def repeat_taken(mixed: DataFrame) -> DataFrame:
     return mixed.where("n_copies > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), "n_copies")))
 
 
+def mixed_texts(mixed: DataFrame) -> DataFrame:
+    """`repeat_taken` for a mix with `cut_last` whose sizes count the words of `text`.
+
+    A document that was cut comes once more, in the epoch after its whole copies, with only the words that are taken.
+    """
+    n_words, epoch = F.try_mod("taken", "size").cast("int"), F.col("epoch")
+    epochs = F.sequence(F.lit(1), F.col("n_copies") + (n_words > 0).cast("int"))
+    beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_NEXT_WORD), 0), 1, n_words), "")
+    repeated = mixed.where("taken > 0").withColumn("epoch", F.explode(epochs))
+    return repeated.withColumn("text", F.when(epoch > F.col("n_copies"), beginning).otherwise(F.col("text")))
+
+
 def _sampling_key(seed: int) -> Column:
     bits = F.shiftrightunsigned(seeded_hash(seed, "mix", "doc_id", "size", "quality"), 12)
     quality = F.greatest(finite_or_null("quality").cast("double"), F.lit(_MIN_QUALITY))
