@@ -4,12 +4,15 @@
 2. One tree over a whole corpus would fit no task, so nodes are dealt into blocks. With shingles ordered from rare to
    frequent, two similar sets must share one from the front of both. A node goes to the blocks of the shingles at its
    front, and shingles that have the same first holder share a block. Most nodes go to none.
-3. A large block is cut into pages, and a task takes two pages at a time. It indexes them in R-trees, joins the trees
+3. What remains of a set from there on bounds its overlaps, and so the size of its partners. A node is in its block's
+   core if it has room for a partner as large as itself, as the smaller end of every link has. The others, the fringe,
+   meet only the core, and leave the block if none of it fits them. Texts that merely share a template go no further.
+4. A large block is cut into pages, and a task takes two pages at a time. It indexes them in R-trees, joins the trees
    and verifies the pairs that survive. It returns a count of links and a root per node, never the pairs.
-4. The roots are merged into components.
+5. The roots are merged into components.
 
-Counting every link takes all pairs of a block's pages. Dropping duplicates needs only the components, so it spares the
-pairs that are connected already, and its work on a closely linked group grows in proportion to the group.
+Counting every link takes all pairs of pages that may hold one. Finding only the components spares the pairs that are
+connected already, so its work on a closely linked group grows in proportion to the group.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +38,21 @@ from holdfast.llm.shared_shingles import Buckets, shared_shingles
 from holdfast.llm.text import shingle_sets, text_function
 from holdfast.runtime import materialize
 
-# The pages of a block are first connected along a tree in which each has this many children.
+# The pages of a block are first connected along a tree in which each has at least this many children.
 _CHILD_PAGES = 16
 
+# A block's pages hold four kinds of nodes, in this order. Two nodes meet if one is open and one is in the core, so
+# every kind meets a run of kinds, given by its first and last.
+_KINDS = _SETTLED_FRINGE, _SETTLED_CORE, _OPEN_CORE, _OPEN_FRINGE = range(4)
+_KINDS_MET = {
+    _SETTLED_FRINGE: (_OPEN_CORE, _OPEN_CORE),
+    _SETTLED_CORE: (_OPEN_CORE, _OPEN_FRINGE),
+    _OPEN_CORE: (_SETTLED_FRINGE, _OPEN_FRINGE),
+    _OPEN_FRINGE: (_SETTLED_CORE, _OPEN_CORE),
+}
+
+_MEMBER = ("block", "node", "n_shingles", "n_docs", "is_core")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -70,6 +86,11 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     return _joined(docs, similarity, _all_links).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of `jaccard_join` for any input, but without `n_links`, whose cost is the square of a group's size."""
+    return _joined(docs, similarity, _spanning_links).select("doc_id", "n_shingles", "component_id")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs`, that with the smallest `doc_id`, from each component of `jaccard_join`.
 
@@ -112,7 +133,8 @@ def _joined(
         )
     )
     shared = shared_shingles(texts, similarity.shingle_words, n_shingles, similarity.buckets)
-    linked = find_links(texts, _paged_blocks(nodes, shared, similarity), similarity)
+    paged = materialize(_paged(_block_members(nodes, shared, similarity), F.lit(True), similarity))
+    linked = find_links(texts, paged, similarity)
 
     outcomes = materialize(_outcomes(nodes, linked))
     joined = look_up(documents, outcomes, "digest", salt_by=["row_key"]).fillna({"n_links": 0})
@@ -136,68 +158,98 @@ def _documents(rows: DataFrame, width: int) -> DataFrame:
     return materialize(distinct.agg(F.count("*").alias("n_rows")))
 
 
-def _paged_blocks(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per node that may have a link and `block` that it goes to: its `page` among the block's `n_pages`.
+def _block_members(nodes: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node that may have a link and `block` that it goes to: whether it `is_core` there.
 
     A similar pair's rarest common shingle is followed, in both sets, by all others that they share. So it lies in a
-    class from which at least `percent` of the set remains, and both nodes go to the block of that class's pivot.
+    class from which at least `percent` of the set remains, and both nodes go to the block of that class's pivot. A
+    node's `room` is the largest set that it would link with if it shared all that remains.
     """
     onward = Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("pivot"))
     classes = shared.withColumnRenamed("holder", "node").join(nodes, "node")
     at_front = classes.withColumn("remaining", F.sum("n").over(onward)).where(
         100 * F.col("remaining") >= similarity.percent * F.col("n_shingles") * F.col("n_rows")
     )
-    members = materialize(at_front.select("node", "n_shingles", "n_docs", F.col("pivot").alias("block")).distinct())
+    size, percent = F.col("n_shingles"), similarity.percent
+    room = F.expr(f"({100 + percent} * remaining) DIV ({percent} * n_rows)") - size
+    by_block = at_front.groupBy(F.col("pivot").alias("block"), "node", "n_shingles", "n_docs")
+    members = materialize(by_block.agg(F.max(room).alias("room")))
 
-    sized = _with_page_count(members, F.lit(True), "n_pages", similarity).where("n_sets > 1").drop("n_sets")
-    return materialize(sized.withColumn("page", _page_among("n_pages")))
+    is_core = F.col("room") >= size
+    core_box = {"least_size": (F.min, F.when(is_core, size)), "most_room": (F.max, F.when(is_core, F.col("room")))}
+    boxed = with_group_totals(members, "block", ["node"], n_sets=(F.sum, F.lit(1)), load=(F.sum, size), **core_box)
+    fitting = boxed.where("n_sets > 1 AND room >= least_size AND n_shingles <= most_room")
+    # Setting the fringe of a single page apart would only send its core twice.
+    is_one_page = _page_count("n_sets", "load", similarity) == 1
+    return materialize(fitting.withColumn("is_core", is_core | is_one_page).select(*_MEMBER))
 
 
-def _with_page_count(members: DataFrame, counted: Column, name: str, similarity: Similarity) -> DataFrame:
-    """Add the `n_sets` of each block that are `counted`, and as `name` the number of pages that those fill."""
-    one = counted.cast("int")
-    sized = with_group_totals(members, "block", ["node"], n_sets=(F.sum, one), load=(F.sum, one * F.col("n_shingles")))
-    fill = F.greatest(F.col("n_sets") / similarity.sets_per_page, F.col("load") / similarity.shingles_per_page)
-    return sized.withColumn(name, F.least(F.ceil(fill), "n_sets")).drop("load")
+def _paged(members: DataFrame, is_open: Column, similarity: Similarity) -> DataFrame:
+    """Give each member a `page` among its block's `n_pages`, and the pages from `first_met` to `last_met` to meet.
+
+    Members that are not open are connected with each other already. One that has nobody to meet is left out. A tree of
+    pages with `n_children` each has only core pages as parents, provided that all members are open.
+    """
+    is_core, kind = F.col("is_core"), F.col("kind")
+    open_kind = F.when(is_core, _OPEN_CORE).otherwise(_OPEN_FRINGE)
+    own_kind = F.when(is_open, open_kind).when(is_core, _SETTLED_CORE).otherwise(_SETTLED_FRINGE)
+    totals = {
+        f"{name}_{no}": (F.sum, F.when(kind == no, amount).otherwise(0))
+        for no in _KINDS
+        for name, amount in (("n_sets", F.lit(1)), ("load", F.col("n_shingles")))
+    }
+    sized = with_group_totals(members.select(*_MEMBER, own_kind.alias("kind")), "block", ["node"], **totals)
+    counts = [_page_count(f"n_sets_{no}", f"load_{no}", similarity) for no in _KINDS]
+    laid_out = sized.withColumn("starts", F.array(*accumulate(counts, initial=F.lit(0))))
+
+    starts, n_pages = F.col("starts"), F.col("starts")[len(_KINDS)]
+    n_children = F.greatest(F.ceil(F.try_divide(n_pages, counts[_OPEN_CORE])), F.lit(_CHILD_PAGES))
+    paged = laid_out.where(sum(F.col(f"n_sets_{no}") for no in _KINDS) > 1).select(
+        *_MEMBER,
+        (starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])).alias("page"),
+        F.array(*(starts[first] for first, _ in _KINDS_MET.values()))[kind].alias("first_met"),
+        F.array(*(starts[last + 1] - 1 for _, last in _KINDS_MET.values()))[kind].alias("last_met"),
+        n_pages.alias("n_pages"),
+        n_children.alias("n_children"),
+    )
+    return paged.where("first_met <= last_met")
 
 
-def _page_among(n_pages: str) -> Column:
-    return F.pmod(F.xxhash64("node"), n_pages)
+def _page_count(n_sets: str, load: str, similarity: Similarity) -> Column:
+    """The pages that `n_sets` with `load` shingles in all fill."""
+    fill = F.greatest(F.col(n_sets) / similarity.sets_per_page, F.col(load) / similarity.shingles_per_page)
+    return F.least(F.ceil(fill), n_sets)
 
 
 def _all_links(texts: DataFrame, paged: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare every node with all of the first `n_pages` pages of its blocks."""
-    return _link_pages(texts, paged, F.sequence(F.lit(0), F.col("n_pages") - 1), similarity)
+    """Compare every node with all the pages that it has to meet."""
+    return _link_pages(texts, paged, F.sequence("first_met", "last_met"), similarity)
 
 
 def _spanning_links(texts: DataFrame, paged: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough links to give the components of `_all_links`. Their `n_links` only tells linked nodes from the others.
 
     Each page first meets itself, its parent and its children, which connects most of a group of near copies. A link
-    that could still merge two components has an end outside its block's largest one. Those outsiders then move to new
-    pages at the front of the block, which meet all pages.
+    that could still merge two components has an end outside its block's largest one. Only those outsiders stay open
+    when the block is paged again.
     """
-    page, n_pages = F.col("page"), F.col("n_pages")
-    children = F.sequence(_CHILD_PAGES * page + 1, _CHILD_PAGES * (page + 1))
-    family = F.concat(F.array(F.floor((page - 1) / _CHILD_PAGES), page), children)
-    linked = _link_pages(texts, paged, F.filter(family, lambda other: other.between(0, n_pages - 1)), similarity)
-    unfinished = paged.where(n_pages > 2)
+    page, n_children = F.col("page"), F.col("n_children")
+    children = F.sequence(n_children * page + 1, n_children * (page + 1))
+    family = F.concat(F.array(F.floor((page - 1) / n_children), page), children)
+    met_first = F.filter(family, lambda other: other.between(F.col("first_met"), F.col("last_met")))
+    linked = _link_pages(texts, paged, met_first, similarity)
+    unfinished = paged.where("n_pages > 2")
     if unfinished.isEmpty():
         return linked
 
     roots = connected_components(linked)
-    members = materialize(_with_roots(unfinished, roots))
+    members = materialize(_with_roots(unfinished.select(*_MEMBER), roots))
     sizes = members.groupBy("block", "root").count()
     largest = materialize(sizes.groupBy("block").agg(F.max(F.struct("count", "root"))["root"].alias("largest")))
-    is_outside, n_front = F.col("root") != F.col("largest"), F.col("n_front")
-    sized = _with_page_count(look_up(members, largest, "block", salt_by=["node"]), is_outside, "n_front", similarity)
-    repaged = sized.where(n_front > 0).withColumns(
-        {
-            "page": F.when(is_outside, _page_among("n_front")).otherwise(n_front + page),
-            "n_pages": F.when(is_outside, n_front + n_pages).otherwise(n_front),
-        }
-    )
-    return _with_roots(linked.drop("root"), roots).unionByName(_all_links(texts, repaged, similarity))
+    is_outside = F.col("root") != F.col("largest")
+    repaged = materialize(_paged(look_up(members, largest, "block", salt_by=["node"]), is_outside, similarity))
+    settled = _with_roots(linked.drop("root"), roots)
+    return settled if repaged.isEmpty() else settled.unionByName(_all_links(texts, repaged, similarity))
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -207,19 +259,21 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _link_pages(texts: DataFrame, paged: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
     """Per pair of pages and linked `node`: the smallest node it reaches there as `root`, and its `n_links` there.
 
-    `partners` lists the pages that a node meets, given its `page` and `n_pages`.
+    `partners` lists the pages that a node meets, given its columns in `paged`.
     """
-    blocks = F.collect_list(F.struct("block", "page", "n_pages")).alias("blocks")
+    blocks = F.collect_list(F.struct("block", "is_core", "page", "first_met", "last_met", "n_children")).alias("blocks")
     routes = materialize(paged.groupBy("node", "n_docs").agg(blocks))
     wanted = rows_with_keys(texts.withColumnRenamed("holder", "node"), routes.select("node"))
     routed = wanted.distinct().join(routes, "node").select("*", F.inline("blocks"))
+    earlier = F.filter("blocks", lambda other: other["block"] < F.col("block"))
     dealt = routed.select(
         "node",
         "n_docs",
         "text",
         "block",
         "page",
-        F.filter("blocks.block", lambda block: block < F.col("block")).alias("earlier_blocks"),
+        earlier["block"].alias("earlier_blocks"),
+        F.filter(earlier, lambda other: ~other["is_core"])["block"].alias("earlier_fringes"),
         F.explode(partners).alias("partner"),
     )
     tiles = dealt.withColumns({"low": F.least("page", "partner"), "high": F.greatest("page", "partner")})
@@ -236,7 +290,10 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     first, second = candidate_pairs(sets, None if pages[0] == partners[0] else pages < partners, similarity.percent)
 
     # A pair that meets in several blocks belongs to the first of them, so that its link is counted once.
-    belongs = overlaps(Ragged.from_arrow(tile["earlier_blocks"]), first, second) == 0
+    n_common, n_unmet = (
+        overlaps(Ragged.from_arrow(tile[name]), first, second) for name in ("earlier_blocks", "earlier_fringes")
+    )
+    belongs = n_common == n_unmet
     first, second = first[belongs], second[belongs]
     links = reaches(overlaps(sets, first, second), sets.sizes[first] + sets.sizes[second], similarity.percent)
     first, second = first[links], second[links]

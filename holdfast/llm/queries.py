@@ -9,7 +9,7 @@ from holdfast.llm import mixing, packing, pii
 from holdfast.llm.filter_audit import audit_filters, standard_filters
 from holdfast.llm.frames import rows_with_keys
 from holdfast.llm.host_rules import apply_host_rules
-from holdfast.llm.jaccard import jaccard_join
+from holdfast.llm.jaccard import near_duplicate_groups
 from holdfast.llm.language import fit_language_identifier
 from holdfast.llm.quality import fit_quality
 from holdfast.llm.token_store import read_token_store, write_token_store
@@ -41,7 +41,8 @@ def ready_for_text_work(docs: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the confirmed toxic documents outside a held-out fifth.
 
-    Labels of 0 serve only to estimate how common toxic texts are. Equal texts count once, there as in the fit.
+    Labels of 0 serve only to estimate how common toxic texts are. Equal texts count once, there as in the fit. A
+    document with a null label is unlabelled, and a label with a null or unknown id is ignored.
     """
     docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), _in_fold(0, of=5)
     labels = _training_labels(spark, data_dir, held_out)
@@ -59,14 +60,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 80% Jaccard similarity of five-word shingles."""
-    return jaccard_join(read_documents(spark, data_dir))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
     sized = mixing.with_size_and_quality(read_documents(spark, data_dir).select("doc_id", "source", "text"))
     sized = materialize(sized.drop("text"))
-    mixed = mixing.mix_sources(sized, mixing.cycling_weights(sized))
+    mixed = mixing.mix_sources(sized, mixing.cycling_weights(sized), cut_last=True)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "n_copies", "source", "quality")
 
 
