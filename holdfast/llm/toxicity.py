@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.errors import SettingsError
@@ -43,14 +43,24 @@ _MIN_EVIDENCE = 10.83
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """`max_confirmed` bounds the sample of distinct confirmed texts. Unlabelled texts are never sampled."""
+    """The sample of distinct confirmed texts is bounded in texts and in bytes. Unlabelled texts are never sampled.
+
+    All that is collected or broadcast comes from that sample. Eight of its lower-cased bytes give at most five terms,
+    and a term counts only if two texts hold it, so the model stays below five times the sample's size and the
+    sample's encoded passages below ten times, whatever the corpus. Ordinary prose takes a small fraction of either.
+    """
 
     max_confirmed: int = 10_000
+    max_confirmed_bytes: int = 32 << 20
     texts_per_shard: int = 20_000
     n_steps: int = 200
     step_size: float = 0.5
     ridge: float = 0.004
 
+    def __post_init__(self) -> None:
+        if min(self.max_confirmed, self.max_confirmed_bytes, self.texts_per_shard) < 1:
+            raise SettingsError("the sample of confirmed texts and the shards must have a size of at least 1")
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -89,7 +99,7 @@ def fit_toxicity(
         raise SettingsError("the share of toxic texts must lie between 0 and 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     text = F.coalesce("text", F.lit("")).alias("text")
-    sample = materialize(_bounded_sample(confirmed.select(text), training.max_confirmed))
+    sample = materialize(_bounded_sample(confirmed.select(text), training.max_confirmed, training.max_confirmed_bytes))
     unlabelled = distinct_rows(unlabelled.select(text))
     terms, scales = _telling_terms(sample, unlabelled, prior)
     if not len(terms):
@@ -166,10 +176,16 @@ def _minimise_risk(
     return parameters * np.append(scales, 1)
 
 
-def _bounded_sample(rows: DataFrame, n_rows: int) -> DataFrame:
-    """At most `n_rows` distinct texts, chosen by hash so that only tickets are sorted."""
+def _bounded_sample(rows: DataFrame, n_rows: int, n_bytes: int) -> DataFrame:
+    """At most `n_rows` distinct whole texts of at most `n_bytes` together, chosen by hash so that no text is sorted.
+
+    A text that would take more than half of the bytes is passed over, since it takes two texts to learn a term.
+    """
     ticketed = rows.select(_ticket(), "text")
-    chosen = ticketed.select("ticket").distinct().orderBy("ticket").limit(n_rows)
+    sized = ticketed.select("ticket", F.octet_length("text").alias("size")).where(F.col("size") <= n_bytes / 2)
+    drawn = sized.distinct().orderBy("ticket").limit(n_rows)
+    filled = drawn.withColumn("filled", F.sum("size").over(Window.orderBy("ticket")))
+    chosen = filled.where(F.col("filled") <= n_bytes).select("ticket")
     return ticketed.join(F.broadcast(chosen), "ticket", "left_semi").distinct().select("text")
 
 
