@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import GOLDEN, Ragged, run_starts, scramble
+from holdfast.llm.memory import release_freed_memory
 
 # Texts are worked on in slices of about this size, so that a task's memory follows its longest text, not its batch.
 SLICE_BYTES = 1 << 20
@@ -127,8 +128,14 @@ def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[list[p
 
 def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that hands `kernel` bounded slices of a text column, and of any columns after it."""
+    # Every task gets a copy of its own.
+    is_first_batch = True
 
     def over_texts(*columns: pa.Array) -> pa.Array:
+        nonlocal is_first_batch
+        if is_first_batch:
+            release_freed_memory()
+            is_first_batch = False
         bounds = _slice_bounds(columns[0], SLICE_BYTES)
         return pa.concat_arrays([kernel(*(column[start:end] for column in columns)) for start, end in bounds])
 
