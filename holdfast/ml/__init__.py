@@ -2,6 +2,7 @@
 
 from holdfast.ml.churn import CalibratedTrees, CalibratedTreesModel
 from holdfast.ml.markets import MarketEncoder, MarketEncoderModel
+from holdfast.ml.tuning import TunedTrees, TunedTreesModel
 from holdfast.ml.value import BgNbd, BgNbdModel, GammaGamma, GammaGammaModel, LifetimeValue, PosteriorValueModel
 
 __all__ = [
@@ -15,4 +16,6 @@ __all__ = [
     "MarketEncoder",
     "MarketEncoderModel",
     "PosteriorValueModel",
+    "TunedTrees",
+    "TunedTreesModel",
 ]

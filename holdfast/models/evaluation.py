@@ -81,12 +81,14 @@ def log_calibration(track: str, raw: tuple[float | None, float], calibrated: tup
         log.warning("%s: calibration did not lower the Brier score (%.4f to %.4f)", track, raw[1], calibrated[1])
 
 
-def benchmark(features: DataFrame, settings: Settings) -> Benchmark:
+def benchmark(features: DataFrame, settings: Settings, journal_folder: str | None = None) -> Benchmark:
     """Split, tune and calibrate each track by itself, and set its models against the baselines.
 
     A track of any size is split and has its baselines measured. Only models that it is too small to fit stay null.
+    Both searches can resume from a `journal_folder`.
     """
-    runs = (partial(_run_track, name, features.where(member), settings) for name, member in track_members().items())
+    run_track = partial(_run_track, settings=settings, journal_folder=journal_folder)
+    runs = (partial(run_track, name, features.where(member)) for name, member in track_members().items())
     tracks = dict(zip(track_members(), concurrently(features.sparkSession, *runs), strict=True))
     scores = reduce(
         DataFrame.unionByName,
@@ -97,11 +99,12 @@ def benchmark(features: DataFrame, settings: Settings) -> Benchmark:
     return Benchmark(tracks[POOLED], metrics)
 
 
-def _run_track(name: str, features: DataFrame, settings: Settings) -> Track:
+def _run_track(name: str, features: DataFrame, settings: Settings, journal_folder: str | None) -> Track:
     training, unknown = TrainingSet(features, settings.training, settings.seed), F.lit(None).cast("double")
+    own_folder = journal_folder and f"{journal_folder}/{name}"
     search, logistic = concurrently(
         training.spark,
-        lambda: random_search(training) if training.fills_folds else None,
+        lambda: random_search(training, own_folder) if training.fills_folds else None,
         lambda: training.fit_logistic() if training.n_train else unknown,
     )
     if search:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.churn import TrainingSet
+from holdfast.models.journal import FoldAucs, Journal
 from holdfast.models.staging import with_staged_log_odds
 from holdfast.operators.metrics import roc_auc
 from holdfast.runtime import concurrently, literal_table
@@ -30,6 +31,11 @@ log = logging.getLogger(__name__)
 # The AUC of a fold that lacks a label, in which no ranking is better than another.
 _CHANCE = 0.5
 
+# The fields of `Trees`, in their order.
+_SETTING = (
+    "max_depth int, learning_rate double, row_share double, column_share double, min_leaf_weight int, n_trees int"
+)
+
 
 class Ending(StrEnum):
     """Why a setting got no further tree."""
@@ -91,8 +97,7 @@ class Search:
             for no, trial in enumerate(self.trials, 1)
         )
         schema = (
-            "candidate_no int, max_depth int, learning_rate double, row_share double, column_share double, "
-            "min_leaf_weight int, n_trees int, l1 double, l2 double, cv_auc_mean double, cv_auc_std double, "
+            f"candidate_no int, {_SETTING}, l1 double, l2 double, cv_auc_mean double, cv_auc_std double, "
             "is_best boolean, ending string"
         )
         return literal_table(spark, rows, schema)
@@ -110,6 +115,20 @@ class Search:
         )
         return literal_table(spark, rows, schema)
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Store the trials as Parquet, for `read`."""
+        rows = (
+            (no, vars(trial.setting), trial.means, trial.deviations, trial.ending)
+            for no, trial in enumerate(self.trials, 1)
+        )
+        curves = "means array<double>, deviations array<double>, ending string"
+        literal_table(spark, rows, f"candidate_no int, setting struct<{_SETTING}>, {curves}").write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Search:
+        rows = sorted(spark.read.parquet(path).collect())
+        return cls(tuple(Trial(Trees(*own), *map(tuple, curves), Ending(ending)) for _, own, *curves, ending in rows))
+
 
 def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
     """`n` distinct settings drawn evenly from `space`, or all of them if it has no more."""
@@ -120,13 +139,15 @@ def draw_settings(space: SearchSpace, n: int, seed: int) -> list[Trees]:
     return [Trees(*(values[index] for values, index in zip(axes, place, strict=True))) for place in places]
 
 
-def random_search(training: TrainingSet) -> Search:
+def random_search(training: TrainingSet, journal_folder: str | None = None) -> Search:
     """Cross-validate the drawn settings after each added tree, and warn of any that ends while still improving.
 
     With `heat_trees`, settings first meet those of their own learning rate, among which an equal number of trees is
     fair. Each rate's leader is then grown to its end. Without, all are, and no setting influences another.
+
+    With a `journal_folder`, a search that was stopped goes on after its finished validations, to the same result.
     """
-    options = training.options
+    options, journal = training.options, Journal(training, journal_folder) if journal_folder else None
     drawn = draw_settings(options.search_space, options.n_candidates, training.seed)
 
     def each_of(settings: Sequence[Trees], judge: Callable[[Trees], Trial]) -> dict[Trees, Trial]:
@@ -136,11 +157,12 @@ def random_search(training: TrainingSet) -> Search:
 
     trials, finalists = {}, drawn
     if 0 < options.heat_trees < options.max_trees:
-        trials = each_of(drawn, lambda setting: validate(training, setting, options.heat_trees))
+        trials = each_of(drawn, lambda setting: validate(training, setting, options.heat_trees, journal))
         improving = [setting for setting in reversed(drawn) if trials[setting].ending is Ending.HEAT]
         best_last = sorted(improving, key=lambda setting: trials[setting].auc_mean)
         finalists = {setting.learning_rate: setting for setting in best_last}.values()
-    trials |= each_of(sorted(finalists, key=lambda setting: setting.learning_rate), partial(grow_to_end, training))
+    slowest_first = sorted(finalists, key=lambda setting: setting.learning_rate)
+    trials |= each_of(slowest_first, lambda setting: grow_to_end(training, setting, journal))
 
     search = Search(tuple(trials[setting] for setting in drawn))
     for no, trial in enumerate(search.trials, 1):
@@ -152,7 +174,7 @@ def random_search(training: TrainingSet) -> Search:
     return search
 
 
-def grow_to_end(training: TrainingSet, setting: Trees) -> Trial:
+def grow_to_end(training: TrainingSet, setting: Trees, journal: Journal | None = None) -> Trial:
     """Validate a setting up to its plateau or `max_trees`.
 
     MLlib cannot add trees to a fitted ensemble, so the first fit is generous, and one that falls short is repeated with
@@ -162,18 +184,25 @@ def grow_to_end(training: TrainingSet, setting: Trees) -> Trial:
     n_trees = options.patience + _likely_peak(training.n_train, setting.learning_rate)
     while True:
         is_near_ceiling = 2 * n_trees > options.max_trees
-        trial = validate(training, setting, options.max_trees if is_near_ceiling else n_trees)
+        trial = validate(training, setting, options.max_trees if is_near_ceiling else n_trees, journal)
         if trial.ending is not Ending.HEAT:
             return trial
         n_trees *= 2
 
 
-def validate(training: TrainingSet, setting: Trees, n_trees: int) -> Trial:
-    """Grow `n_trees` without each fold, and take the exact AUC of every prefix on the fold that it did not see."""
+def validate(training: TrainingSet, setting: Trees, n_trees: int, journal: Journal | None = None) -> Trial:
+    """Judge a setting by its first `n_trees`, which are grown unless the `journal` has their AUCs."""
+    grown = replace(setting, n_trees=n_trees)
+    measure = partial(staged_fold_aucs, training, grown)
+    return Trial.of(setting, journal.recall(grown, measure) if journal else measure(), training.options)
+
+
+def staged_fold_aucs(training: TrainingSet, setting: Trees) -> FoldAucs:
+    """Grow the trees without each fold, and take the exact AUC of every prefix on the fold that it did not see."""
     folds = range(training.options.n_folds)
 
     def staged_scores(cv_fold: int) -> DataFrame:
-        trees = training.fit_trees(replace(setting, n_trees=n_trees), without=cv_fold)
+        trees = training.fit_trees(setting, without=cv_fold)
         staged = with_staged_log_odds(training.held_out(cv_fold), trees, "staged")
         return staged.select("churned", F.lit(cv_fold).alias("cv_fold"), F.posexplode("staged").alias("tree", "score"))
 
@@ -181,8 +210,7 @@ def validate(training: TrainingSet, setting: Trees, n_trees: int) -> Trial:
     scores = reduce(DataFrame.union, concurrently(training.spark, *per_fold, at_most=training.options.concurrent_fits))
     measured = roc_auc(scores, ["tree", "cv_fold"]).dropna().collect()
     aucs = {(row.tree, row.cv_fold): row.auc for row in measured}
-    fold_aucs = [[aucs.get((tree, cv_fold), _CHANCE) for cv_fold in folds] for tree in range(n_trees)]
-    return Trial.of(setting, fold_aucs, training.options)
+    return [[aucs.get((tree, cv_fold), _CHANCE) for cv_fold in folds] for tree in range(setting.n_trees)]
 
 
 def _likely_peak(n_customers: int, learning_rate: float) -> int:

@@ -32,10 +32,13 @@ def profiles_at(activity: Activity, windows: Windows, options: Features) -> Data
     return customer_profiles(customers, known, windows.cutoff, options)
 
 
-def retention_chain(settings: Settings) -> Pipeline:
-    """From labelled `profiles_at` to value and churn risk: country flags, both value models and calibrated trees."""
+def retention_chain(settings: Settings, tuned: bool = False) -> Pipeline:
+    """From labelled `profiles_at` to value and churn risk: country flags, both value models and calibrated trees.
+
+    If `tuned`, the trees' setting and number come from the search that the churn stage makes.
+    """
     n_markets = settings.features.n_markets
-    trees = chains.churn_estimator(model_inputs(n_markets), settings).setTestShare(settings.training.test_share)
+    trees = chains.churn_estimator(model_inputs(n_markets), settings, tuned).setTestShare(settings.training.test_share)
     return Pipeline(stages=[MarketEncoder(numMarkets=n_markets), *chains.value_stages(settings), trees])
 
 

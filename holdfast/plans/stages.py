@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
-from holdfast.ml import CalibratedTreesModel, MarketEncoderModel, chains
+from holdfast.ml import MarketEncoderModel, TunedTreesModel, chains
 from holdfast.models import fitting, forecasts, posterior
 from holdfast.models.averaging import AveragedValueModel
 from holdfast.models.churn import ChurnModel
@@ -131,14 +131,15 @@ def feature_stage(workspace: Workspace, settings: Settings, purchase_model: Purc
     log.info("filled %d missing feature values with 0", n_filled)
 
 
-def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settings) -> None:
+def churn_stage(feature_table: DataFrame, workspace: Workspace, settings: Settings, resume: bool = True) -> None:
     """Tune, calibrate, benchmark and save the churn model, and store everyone's probability as `churn_scores`.
 
-    Training customers are scored too, since all compete for the budget; `fold` tells them apart.
+    Training customers are scored too, since all compete for the budget; `fold` tells them apart. With `resume`, the
+    searches keep a journal in the workspace, and skip what it already holds for these very customers.
     """
     spark = workspace.spark
     workspace.report("churn_base_rates").write(rfm.churn_base_rates(feature_table), "population")
-    result = benchmark(feature_table, settings)
+    result = benchmark(feature_table, settings, workspace.journal("search") if resume else None)
     pooled = result.pooled
     if pooled.model is None:
         raise ValidationError(f"{pooled.training.n_train} training customers are too few for a churn model")
@@ -207,7 +208,7 @@ def save_tuned_model(search: Search, model: ChurnModel, workspace: Workspace) ->
     spark = workspace.spark
     concurrently(
         spark,
-        lambda: workspace.model("churn").publish(CalibratedTreesModel(model).setSetting(search.best.setting).save),
+        lambda: workspace.model("churn").publish(TunedTreesModel(model, search).save),
         lambda: workspace.report("search_trials").write(search.table(spark)),
         lambda: workspace.report("search_curves").write(search.curves(spark)),
     )

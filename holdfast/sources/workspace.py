@@ -236,5 +236,8 @@ class Workspace:
     def stage_record(self, name: str) -> Output:
         return Output(self.spark, f"{self.root}/stages/{name}")
 
+    def journal(self, name: str) -> str:
+        return f"{self.root}/journals/{name}"
+
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/streams/{name}"

@@ -8,6 +8,7 @@ import pytest
 
 from holdfast.models import search
 from holdfast.models.churn import TrainingSet, with_log_odds
+from holdfast.models.journal import Journal
 from holdfast.models.search import Ending, Trial, draw_settings, random_search
 from holdfast.models.staging import with_staged_log_odds
 from holdfast.queries import churn
@@ -78,7 +79,7 @@ def grown(monkeypatch):
     """Made-up curves in place of fits: one peaks at 0.9 / rate trees, and higher for low rates and shallow trees."""
     calls = []
 
-    def validate(training, setting, n_trees):
+    def validate(training, setting, n_trees, _journal):
         calls.append((setting, n_trees))
         height = 0.8 - setting.learning_rate / 10 - setting.max_depth / 1000
         curve = [[height - abs(0.9 - no * setting.learning_rate) / 10] for no in range(1, n_trees + 1)]
@@ -108,6 +109,38 @@ def test_a_first_fit_that_falls_short_changes_no_result(spark, planted, grown, m
     assert [n_trees for _, n_trees in grown] == [100, 10, 20, 40, 100]
 
 
+def test_a_stopped_search_grows_only_what_its_journal_lacks(spark, planted, tmp_path, monkeypatch):
+    measured, measure = [], search.staged_fold_aucs
+
+    def stop_at_the_third(training, setting):
+        measured.append(setting)
+        if len(measured) == 3:
+            raise KeyboardInterrupt
+        return measure(training, setting)
+
+    options = {"n_candidates": 3, "max_trees": 2, "concurrent_fits": 2, "search_space": SearchSpace(max_depth=(1,))}
+    training = training_set(spark, planted, **options)
+    unbroken = random_search(training)
+    monkeypatch.setattr(search, "staged_fold_aucs", stop_at_the_third)
+    with pytest.raises(KeyboardInterrupt):
+        random_search(training, str(tmp_path))
+    assert random_search(training_set(spark, planted[::-1], **options), str(tmp_path)) == unbroken
+    assert measured[3:] == [measured[2]]
+
+
+def test_a_journal_answers_only_for_the_same_customers_seed_and_trees(spark, planted, tmp_path):
+    def recalled(training, auc, setting=SAMPLED):
+        return Journal(training, str(tmp_path)).recall(setting, lambda: [[auc]])
+
+    few = planted.head(40)
+    first = training_set(spark, few)
+    assert recalled(first, 0.1 + 0.2) == recalled(first, 0.9) == [[0.1 + 0.2]]
+    assert recalled(first, 0.4, replace(SAMPLED, n_trees=7)) == [[0.4]]
+    assert recalled(training_set(spark, few.assign(constant=8)), 0.5) == [[0.5]]
+    first.seed += 1
+    assert recalled(first, 0.6) == [[0.6]]
+
+
 def test_a_fold_that_lacks_a_label_counts_as_chance(spark, planted):
     trial = search.validate(training_set(spark, planted.head(20).assign(churned=1)), SAMPLED, 2)
     assert (trial.means, trial.deviations, trial.setting.n_trees) == ((0.5, 0.5), (0, 0), 1)
