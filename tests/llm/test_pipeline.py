@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from holdfast.llm.packing import assemble_sequences
-from holdfast.llm.tokenizing import ID_TYPE
+from holdfast.llm.tokenizing import ID_TYPE, id_bytes, read_definition
 from holdfast.runtime import materialize
-from tests.llm.corpus import SYLLABLES, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, edited, prose, with_clashing_columns, words_of
 
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "loss_mask", "sequence_id", "offset"]
 
@@ -44,13 +46,49 @@ def test_training_sequences_can_be_assembled_from_the_last_stage_alone(spark):
     assert sum(sum(row.loss_mask) for row in sequences.values()) == n_tokens > 1024
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_docs):
+    """What each stage by itself makes of the odd rows."""
+    return {name: materialize(stage(spark, odd_docs, "")) for name, stage in corpus_pipeline.STAGES}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, no_docs, name, stage):
-    result = stage(spark, odd_docs, "")
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, odd_docs, odd_results, no_docs, name, stage):
+    result = odd_results[name]
     assert result.columns == PIECES if name == "packing" else result.dtypes == odd_docs.dtypes
     assert result.collect() and not stage(spark, no_docs, "").collect()
 
 
+def test_odd_rows_without_a_letter_go_and_prose_stays_with_its_repeats(odd_docs, odd_results):
+    given, kept = Counter(odd_docs.collect()), Counter(odd_results["language_id"].collect())
+    assert kept <= given and all(any(map(str.isalpha, row.text)) for row in kept)
+    assert all(row.text in ODD_TEXTS for row in given - kept)
+
+
+def test_of_odd_rows_only_repeats_and_copies_with_a_larger_id_go(odd_docs, odd_results):
+    # Document 5 has the words of document 4 in another case, and 102 has the text of -5.
+    expected = {row for row in odd_docs.collect() if row.doc_id not in (5, 102)}
+    assert Counter(odd_results["near_duplicates"].collect()) == Counter(expected)
+
+
+def test_odd_rows_without_personal_data_are_not_changed(odd_docs, odd_results):
+    assert Counter(odd_results["personal_data"].collect()) == Counter(odd_docs.collect())
+
+
+def test_beside_one_huge_source_the_others_and_null_are_taken_three_times(odd_docs, odd_results):
+    thrice = Counter(row for row in 3 * odd_docs.collect() if words_of(row.text))
+    mixed = Counter(odd_results["source_mix"].collect())
+    assert mixed <= thrice and {row.source for row in thrice - mixed} == {"web"}
+
+
+def test_every_token_of_every_odd_row_is_packed_once(odd_docs, odd_results):
+    tokenizer, expected = Tokenizer.from_str(read_definition("byte_bpe_50k.json")), Counter()
+    for row in odd_docs.collect():
+        ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0]
+        expected.update((row.doc_id, at, id_bytes(*ids[at : at + 1024])) for at in range(0, len(ids), 1024))
+    assert Counter((row.doc_id, row.start, bytes(row.ids)) for row in odd_results["packing"].collect()) == expected
+
+
 def test_the_sample_documents_run_through(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).toPandas()
     assert pieces.columns.tolist() == PIECES

@@ -7,7 +7,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from holdfast.llm.structure import COUNTS, structure_counts
-from holdfast.llm.text import Words, shingle_sets, text_slices
+from holdfast.llm.text import Words, shingle_sets, text_function, text_slices
 from tests.llm.corpus import ODD_TEXTS, words_of
 
 PIECES = ["a ", "A ", "b ", "é", "\n", "\r", "\t", "#|", "\x00", "abcdefgh", "a b a b a b a b "]
@@ -53,3 +53,17 @@ def test_slices_keep_every_row_and_never_cut_a_text():
     slices = [batch["text"].to_pylist() for batch in text_slices([pa.record_batch({"text": texts})], 100)]
     assert sum(slices, []) == texts
     assert all(len("".join(filter(None, part[:-1]))) <= 100 for part in slices)
+
+
+def test_freed_memory_is_released_before_a_tasks_first_batch_only(spark, monkeypatch):
+    events = []
+
+    def kernel(texts):
+        events.append("batch")
+        return texts
+
+    monkeypatch.setattr("holdfast.llm.text.release_freed_memory", lambda: events.append("release"))
+    in_task = text_function(kernel, "string").func
+    for _ in range(2):
+        in_task(pa.array(["one"]))
+    assert events == ["release", "batch", "batch"]
