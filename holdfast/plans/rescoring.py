@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from holdfast.ml import CalibratedTreesModel, MarketEncoder, MarketEncoderModel, chains
 from holdfast.models.value import SCORES
 from holdfast.operators.dependence import HABITS
-from holdfast.operators.features import Activity, customer_profiles, model_inputs
+from holdfast.operators.features import Activity, customer_profiles, model_inputs, rolling_profiles
 from holdfast.operators.rfm import RFM, SUMMARY, customer_histories
 from holdfast.plans.stages import stored_activity
 from holdfast.runtime import concurrently
@@ -32,6 +33,12 @@ def profiles_at(activity: Activity, windows: Windows, options: Features) -> Data
     return customer_profiles(customers, known, windows.cutoff, options)
 
 
+def stored_profiles(snapshots: DataFrame, activity: Activity, cutoffs: Sequence[date], options: Features) -> DataFrame:
+    """The `rolling_profiles` of rows of `rolling_histories`, as a scratch table that is cheap to filter by cut-off."""
+    profiles = rolling_profiles(snapshots, activity, cutoffs, options)
+    return Workspace(snapshots.sparkSession).table("profiles").replace(profiles)
+
+
 def retention_chain(settings: Settings, tuned: bool = False) -> Pipeline:
     """From labelled `profiles_at` to value and churn risk: country flags, both value models and calibrated trees.
 

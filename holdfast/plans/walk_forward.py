@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.ml import MarketEncoderModel
 from holdfast.models import fitting
 from holdfast.models.churn import TrainingSet
 from holdfast.models.forecasts import with_holdout_forecast
@@ -16,6 +17,7 @@ from holdfast.models.likelihoods import PURCHASES, SPEND, Likelihood
 from holdfast.models.surface import Surface
 from holdfast.models.value import PurchaseModel, SpendModel
 from holdfast.operators import features, metrics, rfm
+from holdfast.plans.rescoring import stored_profiles
 from holdfast.runtime import concurrently, literal_table, materialize
 from holdfast.settings import Settings, Windows
 from holdfast.sources.workspace import Workspace
@@ -55,17 +57,18 @@ def walk_forward(
 
 
 class _Replay:
-    """The customer summaries at all cut-offs and training dates, with value models fitted to all in the same passes."""
+    """The customer profiles at all cut-offs and training dates, with value models fitted to all in the same passes."""
 
     def __init__(self, activity: features.Activity, cutoffs: Sequence[date], settings: Settings) -> None:
         self._activity, self._settings = activity, settings
         self._holdout = timedelta(settings.windows.holdout_days)
         dates = [*cutoffs, *(cutoff - self._holdout for cutoff in cutoffs)]
         self._snapshots = materialize(rfm.rolling_histories(activity.transactions, dates, settings.windows))
-        self.purchases, self._spend = concurrently(
+        self.purchases, self._spend, self._profiles = concurrently(
             self._snapshots.sparkSession,
             lambda: _fit_by_date(PURCHASES, self._snapshots),
             lambda: _fit_by_date(SPEND, self._snapshots.where(F.col("cutoff_date").isin(*cutoffs))),
+            lambda: stored_profiles(self._snapshots, activity, dates, settings.features),
         )
 
     def forecasts_at(self, cutoff: date) -> DataFrame:
@@ -91,8 +94,7 @@ class _Replay:
         examples, markets = self._training_examples(known, labelling)
         training = TrainingSet(examples, settings.training, settings.seed, with_test_set=False)
 
-        customers = self._snapshots.where(F.col("cutoff_date") == cutoff).drop("cutoff_date")
-        current = self._features(customers, known, cutoff, markets)
+        current = self._features(cutoff, markets)
         if training.fills_folds:
             scored = training.fit_calibrated(settings.training.trees).score(current)
         else:
@@ -103,17 +105,20 @@ class _Replay:
     def _training_examples(self, known: features.Activity, labelling: Windows) -> tuple[DataFrame, list[str]]:
         """The labelled inputs at the start of `labelling`, and the markets of that date.
 
-        Inputs and labels both come from `known`, which has passed the guard against rows after the cut-off.
+        The labels come from `known`, which like the profiles has passed the guard against rows after the cut-off.
         """
         earlier = known.as_of(labelling.cutoff)
         markets = features.top_markets(earlier.transactions, self._settings.features.n_markets)
-        labelled = rfm.customer_histories(known.transactions, labelling).select(*rfm.SUMMARY, "churned")
-        return materialize(self._features(labelled, earlier, labelling.cutoff, markets)), markets
+        labels = rfm.customer_histories(known.transactions, labelling).select("customer_id", "churned")
+        inputs = self._features(labelling.cutoff, markets).drop("churned")
+        return materialize(inputs.join(labels, "customer_id")), markets
 
-    def _features(self, customers: DataFrame, known: features.Activity, day: date, markets: list[str]) -> DataFrame:
+    def _features(self, day: date, markets: list[str]) -> DataFrame:
         alive = PurchaseModel(**self.purchases[day]).probability_alive() if day in self.purchases else F.lit(1.0)
-        with_alive = customers.withColumn("p_alive", alive)
-        return features.fill_missing(features.join_features(with_alive, known, day, markets, self._settings.features))
+        profiles = self._profiles.where(F.col("cutoff_date") == day).withColumn("p_alive", alive)
+        n_markets = self._settings.features.n_markets
+        flagged = MarketEncoderModel(markets=markets, numMarkets=n_markets).transform(profiles)
+        return features.fill_missing(flagged.select("customer_id", *features.model_inputs(n_markets), "churned"))
 
 
 def _fit_by_date(likelihood: Likelihood, snapshots: DataFrame) -> dict[date, Mapping[str, float]]:

@@ -7,12 +7,13 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from holdfast import runtime
 from holdfast.runtime import session_builder
 from holdfast.sources.workspace import Workspace
 from tests import awkward_data
-from tests.support import LARGE_DATA_PLANS
+from tests.support import LARGE_DATA_PLANS, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,32 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Deal even a handful of rows to three tasks ahead of a grouping, as large inputs are dealt to many."""
+    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", -1)
+    monkeypatch.setattr(runtime, "_grouping_tasks", lambda *_: 3)
+
+
+@pytest.fixture
+def stored_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plans of all that a test writes as Parquet or checkpoints."""
+    frame = type(spark.range(0))
+    plans, write, checkpoint = [], DataFrameWriter.parquet, frame.checkpoint
+
+    def noted_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    def noted_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    return plans
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

@@ -88,6 +88,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert all(_same(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def scatters_lines(plan: str) -> bool:
+    """Whether the reading tasks group all their lines in memory, and then send each product to another task."""
+    return any("Exchange hashpartitioning" in step and "stock_code" in step for step in plan.splitlines())
+
+
 def pairwise_auc(scores: Sequence[float], churned: Sequence[int]) -> float:
     """AUC by its definition, from every pair of a churner and a stayer."""
     scores, churned = np.asarray(scores, float), np.asarray(churned) == 1
