@@ -17,7 +17,8 @@ from holdfast.ml import BgNbdModel, MarketEncoder, chains
 from holdfast.models.value import PurchaseModel
 from holdfast.operators.drift import sketch_columns, sketch_distances
 from holdfast.operators.features import model_inputs
-from holdfast.plans.rescoring import as_trained, profiles_at, saved_chain
+from holdfast.operators.rfm import rolling_histories
+from holdfast.plans.rescoring import as_trained, profiles_at, saved_chain, stored_profiles
 from holdfast.plans.stages import stored_activity
 from holdfast.runtime import concurrently, literal_table, materialize
 from holdfast.settings import Settings
@@ -54,9 +55,11 @@ def report_drift(chain: PipelineModel, cutoffs: Sequence[date], workspace: Works
     """
     spark, activity, trained_on = workspace.spark, stored_activity(workspace), settings.windows.cutoff
     dates, inputs = sorted({trained_on, *cutoffs}), model_inputs(settings.features.n_markets)
+    snapshots = rolling_histories(activity.as_of(dates[-1]).transactions, dates, settings.windows).drop("churned")
+    profiles = stored_profiles(snapshots, activity, dates, settings.features)
 
     def sketch_at(cutoff: date) -> DataFrame:
-        scored = chain.transform(profiles_at(activity, settings.windows.unlabelled_at(cutoff), settings.features))
+        scored = chain.transform(profiles.where(F.col("cutoff_date") == cutoff).drop("cutoff_date"))
         watched = [name for name in (*inputs, _SCORE) if name in scored.columns]
         return materialize(sketch_columns(scored, watched)).withColumn("cutoff_date", F.lit(cutoff))
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from holdfast.errors import ValidationError
 from holdfast.ml import MarketEncoderModel
 from holdfast.operators import features, rfm
-from holdfast.plans import stages
+from holdfast.plans import monitoring, stages
 from holdfast.plans.walk_forward import walk_forward
 from holdfast.settings import DEFAULTS
 from holdfast.sources.workspace import Workspace
@@ -74,3 +75,10 @@ def test_rows_after_their_own_cutoff_fail_the_guard(loaded, monkeypatch):
 def test_a_backtest_totals_the_lines_once_for_all_its_dates(loaded, workspace, stored_plans):
     assert walk_forward(stages.stored_activity(loaded), CUTOFFS, workspace, DEFAULTS).count() == 3
     assert n_passes_over_lines(stored_plans) == 1
+
+
+def test_a_drift_report_totals_the_lines_once_for_all_its_dates(loaded, stored_plans):
+    report = monitoring.report_drift(PipelineModel([MarketEncoderModel(markets=["Away"])]), CUTOFFS, loaded, DEFAULTS)
+    cancelled = report.where("feature = 'n_cancelled_orders'").select("n_customers", "mean_value")
+    assert cancelled.collect() == [(1, 3.0), (2, 3.0)]
+    assert n_passes_over_lines(stored_plans) == 1
