@@ -21,7 +21,7 @@ from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
 from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
 from holdfast.operators.features import up_to
-from holdfast.runtime import materialize
+from holdfast.runtime import dealt_in_ranges, materialize
 from holdfast.settings import Cleaning, Settings
 from holdfast.sources.schemas import LINE
 from holdfast.sources.workspace import BatchTable, Output, PartitionBy, Workspace
@@ -70,13 +70,17 @@ class LineLedger:
 
     def add(self, lines: DataFrame) -> None:
         """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared."""
-        offered = lines.withColumn("_stored", F.lit(False))
+        offered, n_lines = lines.withColumn("_stored", F.lit(False)), lines.count()
         if self.table.version():
             invoices = ChangedKeys(lines, INVOICE_KEY, day="invoice_date")
-            stored = invoices.rows_of(self.on_days(invoices.days))
-            offered = offered.unionByName(stored.withColumn("_stored", F.lit(True)))
+            stored = self.on_days(invoices.days)
+            offered = offered.unionByName(invoices.rows_of(stored).withColumn("_stored", F.lit(True)))
+            n_lines += stored.count()
         others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
-        self.table.append(offered.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored"))
+        # For a large delivery, one shuffle into ranges of time both brings copies together and arranges the months.
+        dealt = dealt_in_ranges(offered, n_lines, "invoice_date", *INVOICE_KEY, "stock_code")
+        new = dealt.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored")
+        self.table.append(new, rebalance=dealt is offered)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -109,7 +113,8 @@ class Transactions:
             listed = new.select(_invoice_series(), _month("invoice_date").alias("month")).dropna().distinct()
             self._series_months.append(listed, reflects=lines.version())
         if not self.table.version():
-            self.table.replace(self._totals(lines.read()), reflects=lines.version())
+            merged = lines.read()
+            self.table.replace(self._totals(merged, merged.count()), reflects=lines.version())
         elif (new := _pending(lines, self.table)) is not None:
             self._update(new)
 
@@ -124,6 +129,7 @@ class Transactions:
         known = ChangedKeys(new, INVOICE_KEY).rows_of(earlier).withColumn("is_new", F.lit(False))
         totals = self._totals(
             known.unionByName(new.withColumn("is_new", F.lit(True))),
+            earlier.count() + new.count(),
             F.expr("bool_or(is_new) AS has_gained"),
             F.when(~F.bool_and("is_new"), _month("min(invoice_date) FILTER (WHERE NOT is_new)")).alias("old_month"),
         )
@@ -134,9 +140,9 @@ class Transactions:
         self.table.replace(updated.unionByName(unchanged), months, reflects=lines.version())
 
     @staticmethod
-    def _totals(lines: DataFrame, *more: Column) -> DataFrame:
+    def _totals(lines: DataFrame, n_lines: int, *more: Column) -> DataFrame:
         deliveries = F.min("delivery_no").alias("first_delivery"), F.max("delivery_no").alias("last_delivery")
-        return invoice_totals(lines, *deliveries, *more)
+        return invoice_totals(lines, *deliveries, *more, n_stored=n_lines)
 
 
 class CustomerSummaries:

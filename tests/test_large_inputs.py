@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, physical_plan, scatters_lines
 
 QUERIES = {
     loading.load_transactions_job: loading_sql.LOAD_TRANSACTIONS_JOB,
+    loading.transactions_upsert: loading_sql.TRANSACTIONS_UPSERT,
 }
 
 
