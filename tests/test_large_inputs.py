@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdfast import runtime
-from holdfast.queries import loading, loading_sql
+from holdfast.queries import loading, loading_sql, streams, streams_sql
 from holdfast.sources.schemas import LINE
 from tests import test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, physical_plan, scatters_lines
 QUERIES = {
     loading.load_transactions_job: loading_sql.LOAD_TRANSACTIONS_JOB,
     loading.transactions_upsert: loading_sql.TRANSACTIONS_UPSERT,
+    streams.stream_clean_lines: streams_sql.STREAM_CLEAN_LINES,
 }
 
 
