@@ -14,6 +14,7 @@ QUERIES = {
     loading.load_transactions_job: loading_sql.LOAD_TRANSACTIONS_JOB,
     loading.transactions_upsert: loading_sql.TRANSACTIONS_UPSERT,
     streams.stream_clean_lines: streams_sql.STREAM_CLEAN_LINES,
+    streams.stream_daily_purchases: streams_sql.STREAM_DAILY_PURCHASES,
 }
 
 
