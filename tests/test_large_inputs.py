@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdfast import runtime
-from holdfast.queries import loading, loading_sql, streams, streams_sql
+from holdfast.queries import histories, histories_sql, loading, loading_sql, streams, streams_sql
 from holdfast.sources.schemas import LINE
 from tests import test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
@@ -29,3 +29,8 @@ def test_lines_are_dealt_before_they_are_grouped(spark, awkward_dir, small_tasks
 def test_dealt_lines_overload_no_task_with_a_large_group(spark, many_slices, monkeypatch, shared):
     monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", test_plans.N_ROWS // 8)
     test_plans.test_half_of_all_lines_in_one_group_overload_no_task(spark, many_slices, shared)
+
+
+def test_the_summaries_that_the_value_stage_reads_come_from_dealt_lines(spark, awkward_dir, small_tasks, stored_plans):
+    assert_matches_sql(histories.rfm_labels_job(spark, awkward_dir), histories_sql.RFM_LABELS_JOB, awkward_dir)
+    assert stored_plans and not any(map(scatters_lines, stored_plans))
