@@ -15,6 +15,7 @@ QUERIES = {
     loading.transactions_upsert: loading_sql.TRANSACTIONS_UPSERT,
     streams.stream_clean_lines: streams_sql.STREAM_CLEAN_LINES,
     streams.stream_daily_purchases: streams_sql.STREAM_DAILY_PURCHASES,
+    loading.split_cancellations: loading_sql.SPLIT_CANCELLATIONS,
 }
 
 
