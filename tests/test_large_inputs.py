@@ -16,6 +16,7 @@ QUERIES = {
     streams.stream_clean_lines: streams_sql.STREAM_CLEAN_LINES,
     streams.stream_daily_purchases: streams_sql.STREAM_DAILY_PURCHASES,
     loading.split_cancellations: loading_sql.SPLIT_CANCELLATIONS,
+    loading.cleaning_audit: loading_sql.CLEANING_AUDIT,
 }
 
 
