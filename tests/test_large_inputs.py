@@ -17,6 +17,7 @@ QUERIES = {
     streams.stream_daily_purchases: streams_sql.STREAM_DAILY_PURCHASES,
     loading.split_cancellations: loading_sql.SPLIT_CANCELLATIONS,
     loading.cleaning_audit: loading_sql.CLEANING_AUDIT,
+    loading.sheet_overlap_report: loading_sql.SHEET_OVERLAP_REPORT,
 }
 
 
