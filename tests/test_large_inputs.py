@@ -18,6 +18,7 @@ QUERIES = {
     loading.split_cancellations: loading_sql.SPLIT_CANCELLATIONS,
     loading.cleaning_audit: loading_sql.CLEANING_AUDIT,
     loading.sheet_overlap_report: loading_sql.SHEET_OVERLAP_REPORT,
+    histories.rfm_roll_forward: histories_sql.RFM_ROLL_FORWARD,
 }
 
 
