@@ -5,7 +5,16 @@ from __future__ import annotations
 import pytest
 
 from holdfast import runtime
-from holdfast.queries import histories, histories_sql, loading, loading_sql, streams, streams_sql
+from holdfast.queries import (
+    features,
+    features_sql,
+    histories,
+    histories_sql,
+    loading,
+    loading_sql,
+    streams,
+    streams_sql,
+)
 from holdfast.sources.schemas import LINE
 from tests import test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
@@ -19,6 +28,7 @@ QUERIES = {
     loading.cleaning_audit: loading_sql.CLEANING_AUDIT,
     loading.sheet_overlap_report: loading_sql.SHEET_OVERLAP_REPORT,
     histories.rfm_roll_forward: histories_sql.RFM_ROLL_FORWARD,
+    features.leakage_guard: features_sql.LEAKAGE_GUARD,
 }
 
 
