@@ -29,6 +29,7 @@ QUERIES = {
     loading.sheet_overlap_report: loading_sql.SHEET_OVERLAP_REPORT,
     histories.rfm_roll_forward: histories_sql.RFM_ROLL_FORWARD,
     features.leakage_guard: features_sql.LEAKAGE_GUARD,
+    loading.drop_anonymous_lines: loading_sql.DROP_ANONYMOUS_LINES,
 }
 
 
