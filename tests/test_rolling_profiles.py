@@ -12,6 +12,7 @@ from holdfast.errors import ValidationError
 from holdfast.ml import MarketEncoderModel
 from holdfast.operators import features, rfm
 from holdfast.plans import monitoring, stages
+from holdfast.plans.rescoring import profiles_at
 from holdfast.plans.walk_forward import walk_forward
 from holdfast.settings import DEFAULTS
 from holdfast.sources.workspace import Workspace
@@ -82,3 +83,10 @@ def test_a_drift_report_totals_the_lines_once_for_all_its_dates(loaded, stored_p
     cancelled = report.where("feature = 'n_cancelled_orders'").select("n_customers", "mean_value")
     assert cancelled.collect() == [(1, 3.0), (2, 3.0)]
     assert n_passes_over_lines(stored_plans) == 1
+
+
+def test_profiles_for_rescoring_keep_a_customers_products_together(loaded, small_tasks):
+    profiles = profiles_at(stages.stored_activity(loaded), DEFAULTS.windows, DEFAULTS.features)
+    assert features.CUTOFF not in profiles.columns and not scatters_lines(physical_plan(profiles))
+    found = profiles.select("customer_id", "n_distinct_stock_codes", "churned")
+    assert sorted(found.collect()) == [(1, 3, 0), (2, 1, 1)]
