@@ -30,6 +30,7 @@ QUERIES = {
     histories.rfm_roll_forward: histories_sql.RFM_ROLL_FORWARD,
     features.leakage_guard: features_sql.LEAKAGE_GUARD,
     loading.drop_anonymous_lines: loading_sql.DROP_ANONYMOUS_LINES,
+    streams.stream_customer_rfm: streams_sql.STREAM_CUSTOMER_RFM,
 }
 
 
