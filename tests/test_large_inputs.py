@@ -31,6 +31,7 @@ QUERIES = {
     features.leakage_guard: features_sql.LEAKAGE_GUARD,
     loading.drop_anonymous_lines: loading_sql.DROP_ANONYMOUS_LINES,
     streams.stream_customer_rfm: streams_sql.STREAM_CUSTOMER_RFM,
+    loading.drop_non_product_lines: loading_sql.DROP_NON_PRODUCT_LINES,
 }
 
 
