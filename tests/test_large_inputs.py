@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.queries import (
@@ -10,6 +11,8 @@ from holdfast.queries import (
     features_sql,
     histories,
     histories_sql,
+    inputs,
+    inputs_sql,
     loading,
     loading_sql,
     streams,
@@ -32,6 +35,7 @@ QUERIES = {
     loading.drop_anonymous_lines: loading_sql.DROP_ANONYMOUS_LINES,
     streams.stream_customer_rfm: streams_sql.STREAM_CUSTOMER_RFM,
     loading.drop_non_product_lines: loading_sql.DROP_NON_PRODUCT_LINES,
+    inputs.clean_order_lines: inputs_sql.CLEAN_ORDER_LINES,
 }
 
 
@@ -51,3 +55,9 @@ def test_dealt_lines_overload_no_task_with_a_large_group(spark, many_slices, mon
 def test_the_summaries_that_the_value_stage_reads_come_from_dealt_lines(spark, awkward_dir, small_tasks, stored_plans):
     assert_matches_sql(histories.rfm_labels_job(spark, awkward_dir), histories_sql.RFM_LABELS_JOB, awkward_dir)
     assert stored_plans and not any(map(scatters_lines, stored_plans))
+
+
+def test_the_tasks_that_drop_copies_keep_to_their_size(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", 2000)
+    per_task = inputs.clean_order_lines(spark, sample_dir).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in per_task.collect()) < 2 * 2000
