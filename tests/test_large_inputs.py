@@ -36,6 +36,7 @@ QUERIES = {
     streams.stream_customer_rfm: streams_sql.STREAM_CUSTOMER_RFM,
     loading.drop_non_product_lines: loading_sql.DROP_NON_PRODUCT_LINES,
     inputs.clean_order_lines: inputs_sql.CLEAN_ORDER_LINES,
+    loading.dedup_order_lines: loading_sql.DEDUP_ORDER_LINES,
 }
 
 
