@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from holdfast.models import search
+from holdfast.models import search, staging
 from holdfast.models.churn import TrainingSet, with_log_odds
 from holdfast.models.journal import Journal
 from holdfast.models.search import Ending, Trial, draw_settings, random_search
@@ -14,7 +14,7 @@ from holdfast.models.staging import with_staged_log_odds
 from holdfast.queries import churn
 from holdfast.runtime import concurrently
 from holdfast.settings import SearchSpace, Settings, Training, Trees
-from tests.support import pairwise_auc
+from tests.support import pairwise_auc, physical_plan
 
 SAMPLED = Trees(max_depth=3, learning_rate=0.1, row_share=0.7, column_share=0.6, min_leaf_weight=3, n_trees=6)
 
@@ -50,6 +50,31 @@ def test_every_prefix_scores_and_is_judged_like_an_ensemble_of_that_size(spark,
         assert trial.deviations[n_trees - 1] == pytest.approx(np.std(aucs))
 
 
+def test_validation_makes_no_row_per_customer_and_tree(spark, planted, monkeypatch):
+    training, frame, plans = training_set(spark, planted), type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    search.staged_fold_aucs(training, replace(SAMPLED, n_trees=2))
+    assert any("running_sums" in plan for plan in plans) and not any("explode" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("per_range", [1000, 70, 7])
+def test_staged_auc_is_exact_however_the_scores_are_divided(spark, monkeypatch, per_range):
+    monkeypatch.setattr(staging, "CUSTOMERS_PER_RANGE", per_range)
+    random, folds = np.random.default_rng(3), np.arange(300) % 3
+    churned = np.where(folds == 2, 1, random.integers(0, 2, 300))
+    untied = random.normal(churned)
+    scores = np.column_stack([np.zeros(300), untied.round(), untied])
+    rows = zip(folds.tolist(), churned.tolist(), scores.tolist(), strict=True)
+    staged = spark.createDataFrame(rows, "cv_fold int, churned int, staged array<double>")
+    measured = staging.staged_auc(staged, 3, 300).collect()
+    assert [row.n_scored for row in measured] == [100] * 9
+    for row in measured:
+        own = folds == row.cv_fold
+        expected = pairwise_auc(scores[own, row.tree], churned[own]) if row.cv_fold < 2 else None
+        assert row.auc == pytest.approx(expected, abs=1e-12)
+
+
 @pytest.mark.parametrize(
     ("curve", "n_chosen", "n_validated", "ending"),
     [
