@@ -19,7 +19,7 @@ from holdfast.functions.columns import midnight, ratio_or_zero, sum_or_zero
 from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
-from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, sale_lines
+from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, is_sale, line_revenue, sale_lines
 from holdfast.operators.features import up_to
 from holdfast.runtime import dealt_in_ranges, materialize
 from holdfast.settings import Cleaning, Settings
@@ -68,19 +68,26 @@ class LineLedger:
     def __init__(self, workspace: Workspace, name: str) -> None:
         self.table = workspace.batch_table(name, _by_month("invoice_date"))
 
-    def add(self, lines: DataFrame) -> None:
-        """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared."""
+    def add(self, lines: DataFrame, *derived: Column) -> None:
+        """Store, once each, those of `lines` that are not stored yet. Only the business columns are compared.
+
+        The `derived` columns are added once the copies are gone, so they are neither shuffled nor grouped.
+        """
         offered, n_lines = lines.withColumn("_stored", F.lit(False)), lines.count()
         if self.table.version():
             invoices = ChangedKeys(lines, INVOICE_KEY, day="invoice_date")
-            stored = self.on_days(invoices.days)
+            stored = self.on_days(invoices.days).select(*lines.columns)
             offered = offered.unionByName(invoices.rows_of(stored).withColumn("_stored", F.lit(True)))
             n_lines += stored.count()
         others = (F.max(name).alias(name) for name in offered.columns if name not in LINE)
         # For a large delivery, one shuffle into ranges of time both brings copies together and arranges the months.
         dealt = dealt_in_ranges(offered, n_lines, "invoice_date", *INVOICE_KEY, "stock_code")
         new = dealt.groupBy(*LINE).agg(*others).where("NOT _stored").drop("_stored")
-        self.table.append(new, rebalance=dealt is offered)
+        self.table.append(new.select("*", *derived), rebalance=dealt is offered)
+
+    def add_sales(self, delivery: DataFrame, rules: Cleaning, *derived: Column) -> None:
+        """`add` the sales among raw order lines, with their `line_revenue`."""
+        self.add(delivery.where(is_sale(rules)).select(*LINE), line_revenue(), *derived)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -39,7 +39,7 @@ def route_lines(lines: DataFrame, workspace: Workspace, rules: Cleaning) -> Data
     def route(batch: DataFrame, _batch_no: int) -> None:
         concurrently(
             workspace.spark,
-            lambda: sales.add(cleaning.sale_lines(batch, rules)),
+            lambda: sales.add_sales(batch, rules),
             lambda: cancellations.add(batch.where(cleaning.is_cancellation())),
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from holdfast.queries import (
     streams_sql,
 )
 from holdfast.sources.schemas import LINE
-from tests import test_plans
+from tests import awkward_data, test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
 
 QUERIES = {
@@ -62,3 +64,40 @@ def test_the_tasks_that_drop_copies_keep_to_their_size(spark, sample_dir, monkey
     monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", 2000)
     per_task = inputs.clean_order_lines(spark, sample_dir).groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in per_task.collect()) < 2 * 2000
+
+
+UNBUFFERED = [
+    streams.stream_clean_lines,
+]
+
+LEDGER_USERS = [
+    streams.stream_clean_lines,
+]
+
+
+def most_dealt_tasks(*plans: str) -> int:
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", "\n".join(plans))))
+
+
+@pytest.mark.parametrize("deal", [runtime.dealt_by, runtime.dealt_in_ranges])
+def test_tasks_stretch_only_so_far_to_spare_the_shuffle_its_buffer(spark, deal):
+    def tasks(n_rows):
+        return most_dealt_tasks(physical_plan(deal(spark.range(10), n_rows, "id")))
+
+    assert tasks(5_000_000) < tasks(110_000_000) == tasks(400_000_000) == 200
+    assert tasks(400_000_001) > 800
+
+
+@pytest.mark.parametrize("query", UNBUFFERED)
+def test_reading_tasks_do_not_buffer_their_lines(spark, awkward_dir, stored_plans, monkeypatch, query):
+    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", len(awkward_data.order_lines()) / 600)
+    result = query(spark, awkward_dir)
+    assert most_dealt_tasks(*stored_plans, physical_plan(result)) == 200
+    assert_matches_sql(result, QUERIES[query], awkward_dir)
+
+
+@pytest.mark.parametrize("query", LEDGER_USERS)
+def test_revenue_is_derived_after_copies_are_dropped(spark, awkward_dir, stored_plans, query):
+    query(spark, awkward_dir)
+    groupings = [step for plan in stored_plans for step in plan.splitlines() if "Aggregate(keys=[invoice#" in step]
+    assert groupings and not any("max(line_revenue" in step for step in groupings)
