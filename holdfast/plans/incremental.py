@@ -201,7 +201,7 @@ class DailyTotals:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the days on which raw order lines bring something new."""
-        self._ledger.add(sale_lines(delivery, self._rules))
+        self._ledger.add_sales(delivery, self._rules)
         lines = self._ledger.table
         if not self.table.version():
             self.table.replace(daily_totals(lines.read()), reflects=lines.version())

@@ -68,10 +68,12 @@ def test_the_tasks_that_drop_copies_keep_to_their_size(spark, sample_dir, monkey
 
 UNBUFFERED = [
     streams.stream_clean_lines,
+    streams.stream_daily_purchases,
 ]
 
 LEDGER_USERS = [
     streams.stream_clean_lines,
+    streams.stream_daily_purchases,
 ]
 
 
