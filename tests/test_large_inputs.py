@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
+from holdfast.operators import cleaning
 from holdfast.queries import (
     features,
     features_sql,
@@ -20,6 +21,7 @@ from holdfast.queries import (
     streams,
     streams_sql,
 )
+from holdfast.settings import DEFAULTS
 from holdfast.sources.schemas import LINE
 from tests import awkward_data, test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
@@ -69,6 +71,7 @@ def test_the_tasks_that_drop_copies_keep_to_their_size(spark, sample_dir, monkey
 UNBUFFERED = [
     streams.stream_clean_lines,
     streams.stream_daily_purchases,
+    loading.load_transactions_job,
 ]
 
 LEDGER_USERS = [
@@ -103,3 +106,12 @@ def test_revenue_is_derived_after_copies_are_dropped(spark, awkward_dir, stored_
     query(spark, awkward_dir)
     groupings = [step for plan in stored_plans for step in plan.splitlines() if "Aggregate(keys=[invoice#" in step]
     assert groupings and not any("max(line_revenue" in step for step in groupings)
+
+
+def test_the_audit_does_not_shuffle_stored_lines_again(spark, awkward_dir, monkeypatch):
+    lines, rules = inputs.order_lines(spark, awkward_dir), DEFAULTS.cleaning
+    stored, dealt = (cleaning.clean_lines(lines, rules), cleaning.cancellation_lines(lines)), []
+    monkeypatch.setattr(cleaning, "with_copies_together", lambda rows: dealt.append(rows) or rows)
+    assert_matches_sql(cleaning.cleaning_audit(lines, rules, *stored), loading_sql.CLEANING_AUDIT, awkward_dir)
+    (others,) = dealt
+    assert others.where(cleaning.is_sale(rules) | cleaning.is_cancellation()).isEmpty()
