@@ -72,6 +72,7 @@ UNBUFFERED = [
     streams.stream_clean_lines,
     streams.stream_daily_purchases,
     loading.load_transactions_job,
+    loading.split_cancellations,
 ]
 
 LEDGER_USERS = [
