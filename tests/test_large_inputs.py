@@ -73,6 +73,7 @@ UNBUFFERED = [
     streams.stream_daily_purchases,
     loading.load_transactions_job,
     loading.split_cancellations,
+    loading.cleaning_audit,
 ]
 
 LEDGER_USERS = [
