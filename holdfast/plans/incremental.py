@@ -114,7 +114,7 @@ class Transactions:
 
     def merge(self, delivery: DataFrame, delivery_no: int) -> None:
         """Insert new invoices and update those that gain lines, noting the first and last delivery to add one."""
-        self._ledger.add(sale_lines(delivery, self._rules).withColumn("delivery_no", F.lit(delivery_no)))
+        self._ledger.add_sales(delivery, self._rules, F.lit(delivery_no).alias("delivery_no"))
         lines = self._ledger.table
         if (new := _pending(lines, self._series_months)) is not None:
             listed = new.select(_invoice_series(), _month("invoice_date").alias("month")).dropna().distinct()

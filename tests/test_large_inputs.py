@@ -74,11 +74,13 @@ UNBUFFERED = [
     loading.load_transactions_job,
     loading.split_cancellations,
     loading.cleaning_audit,
+    histories.rfm_roll_forward,
 ]
 
 LEDGER_USERS = [
     streams.stream_clean_lines,
     streams.stream_daily_purchases,
+    histories.rfm_roll_forward,
 ]
 
 
