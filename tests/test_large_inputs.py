@@ -75,6 +75,7 @@ UNBUFFERED = [
     loading.split_cancellations,
     loading.cleaning_audit,
     histories.rfm_roll_forward,
+    features.leakage_guard,
 ]
 
 LEDGER_USERS = [
