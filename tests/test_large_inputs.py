@@ -76,6 +76,7 @@ UNBUFFERED = [
     loading.cleaning_audit,
     histories.rfm_roll_forward,
     features.leakage_guard,
+    loading.drop_anonymous_lines,
 ]
 
 LEDGER_USERS = [
