@@ -19,7 +19,7 @@ from holdfast.functions.columns import midnight, ratio_or_zero, sum_or_zero
 from holdfast.models.value import PurchaseModel
 from holdfast.operators import rfm
 from holdfast.operators.activity import daily_totals
-from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, is_sale, line_revenue, sale_lines
+from holdfast.operators.cleaning import INVOICE_KEY, invoice_totals, is_sale, line_revenue
 from holdfast.operators.features import up_to
 from holdfast.runtime import dealt_in_ranges, materialize
 from holdfast.settings import Cleaning, Settings
@@ -229,7 +229,7 @@ class CustomerActivity:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert or update the customers for whom raw order lines bring something new."""
-        self._ledger.add(sale_lines(delivery, self._rules))
+        self._ledger.add_sales(delivery, self._rules)
         if (new := _pending(self._ledger.table, self._days)) is not None:
             self._days.append(self._day_entries(new), reflects=self._ledger.table.version())
 

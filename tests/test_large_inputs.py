@@ -77,12 +77,14 @@ UNBUFFERED = [
     histories.rfm_roll_forward,
     features.leakage_guard,
     loading.drop_anonymous_lines,
+    streams.stream_customer_rfm,
 ]
 
 LEDGER_USERS = [
     streams.stream_clean_lines,
     streams.stream_daily_purchases,
     histories.rfm_roll_forward,
+    streams.stream_customer_rfm,
 ]
 
 
