@@ -78,6 +78,7 @@ UNBUFFERED = [
     features.leakage_guard,
     loading.drop_anonymous_lines,
     streams.stream_customer_rfm,
+    loading.drop_non_product_lines,
 ]
 
 LEDGER_USERS = [
