@@ -79,6 +79,7 @@ UNBUFFERED = [
     loading.drop_anonymous_lines,
     streams.stream_customer_rfm,
     loading.drop_non_product_lines,
+    inputs.clean_order_lines,
 ]
 
 LEDGER_USERS = [
@@ -104,7 +105,8 @@ def test_tasks_stretch_only_so_far_to_spare_the_shuffle_its_buffer(spark, deal):
 
 @pytest.mark.parametrize("query", UNBUFFERED)
 def test_reading_tasks_do_not_buffer_their_lines(spark, awkward_dir, stored_plans, monkeypatch, query):
-    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", len(awkward_data.order_lines()) / 600)
+    n_deliveries = 2 if query is histories.rfm_roll_forward else 1
+    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", len(awkward_data.order_lines()) / n_deliveries / 600)
     result = query(spark, awkward_dir)
     assert most_dealt_tasks(*stored_plans, physical_plan(result)) == 200
     assert_matches_sql(result, QUERIES[query], awkward_dir)
