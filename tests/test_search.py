@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 
 from holdfast.models import search, staging
 from holdfast.models.churn import TrainingSet, with_log_odds
@@ -200,3 +201,37 @@ def test_the_full_search_hands_on_the_very_trees_that_it_judged(spark, sample_di
     everyone = training.rows.select("days_since_last_purchase", "churned").toPandas()
     assert best_auc == pytest.approx(np.mean([pairwise_auc(fold.score, fold.churned) for fold in folds]))
     assert best_auc > pairwise_auc(everyone.days_since_last_purchase, everyone.churned) - 0.02
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The fold that each ensemble grown by a test leaves out."""
+    folds, fit = [], TrainingSet.fit_trees
+
+    def noted_fit(training, setting, without=None):
+        folds.append(without)
+        return fit(training, setting, without)
+
+    monkeypatch.setattr(TrainingSet, "fit_trees", noted_fit)
+    return folds
+
+
+def test_calibration_takes_over_the_trees_that_were_validated(spark, planted, fits, tmp_path):
+    training, shorter = training_set(spark, planted), replace(SAMPLED, n_trees=2)
+    regrown = training.fit_calibrated(shorter)
+    search.validate(training, SAMPLED, 3)
+    search.validate(training, replace(SAMPLED, max_depth=1), 1)
+    fits.clear()
+    kept = training.fit_calibrated(shorter)
+    assert not fits
+    assert kept.score(training.rows).collect() == regrown.score(training.rows).collect()
+
+    kept.trees[0].save(str(tmp_path / "trees"))
+    saved, fitted = GBTClassificationModel.load(str(tmp_path / "trees")), regrown.trees[0]
+    assert (saved.treeWeights, saved.numFeatures) == (fitted.treeWeights, fitted.numFeatures)
+    assert all(saved.getOrDefault(param.name) == value for param, value in fitted.extractParamMap().items())
+
+    for other in (replace(shorter, n_trees=4), replace(shorter, max_depth=2)):
+        fits.clear()
+        training.fit_calibrated(other)
+        assert sorted(fits) == [0, 1]
