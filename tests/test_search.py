@@ -235,3 +235,16 @@ def test_calibration_takes_over_the_trees_that_were_validated(spark, planted, fi
         fits.clear()
         training.fit_calibrated(other)
         assert sorted(fits) == [0, 1]
+
+
+def test_a_search_reads_its_customers_from_a_cache_that_it_releases(spark, planted, monkeypatch):
+    training, plans = training_set(spark, planted, n_candidates=2), []
+
+    def level_curve(training, setting):
+        plans.append(physical_plan(training.held_out(0)))
+        return [[0.5]] * setting.n_trees
+
+    monkeypatch.setattr(search, "staged_fold_aucs", level_curve)
+    random_search(training)
+    assert plans and all("InMemoryTableScan" in plan for plan in plans)
+    assert "InMemoryTableScan" not in physical_plan(training.held_out(0))
