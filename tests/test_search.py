@@ -248,3 +248,12 @@ def test_a_search_reads_its_customers_from_a_cache_that_it_releases(spark, plant
     random_search(training)
     assert plans and all("InMemoryTableScan" in plan for plan in plans)
     assert "InMemoryTableScan" not in physical_plan(training.held_out(0))
+
+
+def test_deep_trees_at_a_high_rate_are_not_grown_far_beyond_their_peak(spark, planted, grown):
+    training, deep = training_set(spark, planted), Trees(max_depth=7, learning_rate=0.2)
+    training.n_train = 160_000
+    trial = search.grow_to_end(training, deep)
+    search.grow_to_end(training, replace(deep, max_depth=4))
+    assert [n_trees for _, n_trees in grown] == [30, 100]
+    assert trial == search.validate(training, deep, 100, None)
