@@ -257,3 +257,10 @@ def test_deep_trees_at_a_high_rate_are_not_grown_far_beyond_their_peak(spark, pl
     search.grow_to_end(training, replace(deep, max_depth=4))
     assert [n_trees for _, n_trees in grown] == [30, 100]
     assert trial == search.validate(training, deep, 100, None)
+
+
+def test_neither_track_grows_its_winners_folds_twice(spark, small_dir, fits, monkeypatch):
+    options = Training(n_folds=2, n_candidates=1, max_trees=2, search_space=SearchSpace(max_depth=(1,)))
+    monkeypatch.setattr(churn, "DEFAULTS", Settings(training=options))
+    assert churn.two_track_evaluation(spark, small_dir).where("auc IS NOT NULL").count() == 12
+    assert [fits.count(fold) for fold in (0, 1, None)] == [2, 2, 2]
