@@ -23,6 +23,7 @@ from holdfast.queries import (
 )
 from holdfast.settings import DEFAULTS
 from holdfast.sources.schemas import LINE
+from holdfast.sources.tables import table_path
 from tests import awkward_data, test_plans
 from tests.support import assert_matches_sql, physical_plan, scatters_lines
 
@@ -126,3 +127,40 @@ def test_the_audit_does_not_shuffle_stored_lines_again(spark, awkward_dir, monke
     assert_matches_sql(cleaning.cleaning_audit(lines, rules, *stored), loading_sql.CLEANING_AUDIT, awkward_dir)
     (others,) = dealt
     assert others.where(cleaning.is_sale(rules) | cleaning.is_cancellation()).isEmpty()
+
+
+CROWDED = [
+    loading.dedup_order_lines,
+    loading.sheet_overlap_report,
+    loading.split_cancellations,
+]
+
+
+@pytest.fixture
+def crowded_dir(spark, tmp_path):
+    """Made-up lines, each in two sheets, of which half share one customer, invoice and time."""
+    lines = spark.range(0, 8000, 1, 2).selectExpr("id DIV 4000 AS sheet", "id % 4000 AS n")
+    lines.withColumn("booking", F.expr("n % 2 * n")).selectExpr(
+        "concat(if(booking % 3 = 1, 'C', ''), booking) AS invoice",
+        "if(n % 11 = 0, 'POST', 'A') AS stock_code",
+        "string(NULL) AS description",
+        "1 + n % 13 AS quantity",
+        "CASE n WHEN 2 THEN if(sheet = 0, 0D, double('-0.0')) WHEN 4 THEN double('NaN') ELSE n / 4 END AS price",
+        "TIMESTAMP_NTZ '2010-01-01' + make_dt_interval(int(booking % 700)) AS invoice_date",
+        "nullif(booking % 7, 1) AS customer_id",
+        "'Norhaven' AS country",
+        "string(sheet) AS sheet_name",
+        "TIMESTAMP_NTZ '2012-01-01' AS loaded_at",
+    ).write.parquet(table_path(tmp_path, "order_lines"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("query", CROWDED)
+def test_a_crowded_booking_is_divided_among_tasks(spark, crowded_dir, stored_plans, monkeypatch, query):
+    dealt = []
+    monkeypatch.setattr(runtime, "MAX_GROUPED_ROWS", 1000)
+    monkeypatch.setattr(cleaning, "dealt_by", lambda *given: dealt.append(runtime.dealt_by(*given)) or dealt[-1])
+    result = query(spark, crowded_dir)
+    assert max(size for rows in dealt for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 2 * 1000
+    assert not any(map(scatters_lines, [*stored_plans, physical_plan(result)]))
+    assert_matches_sql(result, QUERIES[query], crowded_dir)
